@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creektally.execution import materialize
 from creektally.operators.aggregates import sum_by, with_group_totals
 from creektally.operators.components import with_components
 from creektally.operators.joins import lookup, stack
 from creektally.plans.roster import crew_members
 from creektally.plans.visits import load_visits
-from creektally.scratch import materialize
 
 # Members of a crew up to this size are listed as partners. Larger crews are counted, not listed.
 SMALL_CREW = 64

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from creektally.analytics.redds import mapped_redds
 from creektally.codes import YES
+from creektally.execution import materialize
 from creektally.functions.geo import grid_cell, is_usable
 from creektally.operators.aggregates import sum_by, with_group_totals
 from creektally.operators.columns import require
@@ -12,7 +13,6 @@ from creektally.operators.components import with_components
 from creektally.operators.joins import stack
 from creektally.plans.carcasses import new_carcasses
 from creektally.plans.visits import load_visits, on_visits
-from creektally.scratch import materialize
 
 _CELL = ("cell_x", "cell_y")
 

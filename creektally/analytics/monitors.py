@@ -42,7 +42,8 @@ def distinct_redd_estimates(visits: DataFrame, live_fish: DataFrame) -> DataFram
 def entry_lag_quantiles(visits: DataFrame, live_fish: DataFrame) -> DataFrame:
     """Per year, quantiles of the hours from a visit to the creation of its sightings."""
     entered = require(live_fish, "CreationDate")
-    hours = seconds_between("dtmDate", "CreationDate").cast("double") / 3600
+    microseconds = (seconds_between("dtmDate", "CreationDate") * 1_000_000).cast("long")
+    hours = microseconds / 3_600_000_000
     shares = [percent / 100 for percent in _LAG_PERCENTS]
     quantiles = F.percentile_approx(hours, shares, _QUANTILE_ACCURACY)
     return (

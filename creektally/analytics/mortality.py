@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.codes import NO, YES
+from creektally.execution import materialize
 from creektally.functions.numbers import total
 from creektally.operators.aggregates import sum_by, with_group_totals
 from creektally.plans.carcasses import NEW_BY_SEX, carcasses_by_species, counted_last
 from creektally.plans.visits import load_visits, located
-from creektally.scratch import materialize
 
 
 def female_shares(visits: DataFrame, carcasses: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from creektally.functions.text import ascii_upper
 from creektally.operators.columns import require
 from creektally.operators.proximity import NearbySearch
 from creektally.plans.visits import load_visits, located, on_visits
-from creektally.scratch import materialize
 
 _CREEK_YEAR = ("strStream", "survey_year")
 
@@ -60,11 +59,11 @@ def flag_histories(visits: DataFrame, live_fish: DataFrame) -> DataFrame:
 
 def overlying_redds(visits: DataFrame, live_fish: DataFrame, radius_m: float = 5) -> DataFrame:
     """Redds within ``radius_m`` of another species' redds of an earlier day, same creek and year."""
-    redds = materialize(_redd_targets(visits, live_fish))
-    probes = redds.withColumns({"probe": F.col("label.globalid"), "day": F.date_sub("day", 1)})
+    redds = _redd_targets(visits, live_fish)
+    probes = redds.withColumnRenamed("label", "own").withColumn("day", F.date_sub("day", 1))
     search = NearbySearch(_CREEK_YEAR, radius_m, other_kinds=True, count_matches=True)
-    return search.run(probes, redds).join(probes.select("probe", *_CREEK_YEAR), "probe").select(
-        F.col("probe").alias("globalid"),
+    return require(search.run(probes, redds), "matches").select(
+        "own.globalid",
         *_CREEK_YEAR,
         F.col("matches").alias("earlier_sightings"),
         F.col("distance_m").alias("nearest_m"),
@@ -77,11 +76,10 @@ def nearest_redds(
     """Each find's nearest redd of its species, creek and year that was seen by that day, if any."""
     mapped = require(carcasses, "strCarcassSpecies").where(is_usable())
     finds = on_visits(mapped, located(visits), *_CREEK_YEAR, "survey_day")
-    probes = materialize(_searchable(finds, "strCarcassSpecies", F.col("globalid").alias("probe")))
+    probes = _searchable(finds, "strCarcassSpecies", F.col("globalid"))
     search = NearbySearch([*_CREEK_YEAR, "species"], radius_m)
-    nearest = search.run(probes, _redd_targets(visits, live_fish))
-    return probes.join(nearest, "probe", "left").select(
-        F.col("probe").alias("globalid"), F.col("label.globalid").alias("redd_sighting"), "distance_m"
+    return search.run(probes, _redd_targets(visits, live_fish)).select(
+        "globalid", F.col("label.globalid").alias("redd_sighting"), "distance_m"
     )
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creektally.codes import PROTOCOL_CUTOVER
+from creektally.execution import materialize
 from creektally.functions.times import utc_literal
 from creektally.operators.aggregates import sum_by
 from creektally.operators.columns import require
 from creektally.operators.joins import lookup, stack
 from creektally.plans.live_fish import RUN, fish_by_species
 from creektally.plans.visits import countable, load_visits
-from creektally.scratch import materialize
 
 _YEAR_SPECIES = ("survey_year", "strLiveSpecies")
 # The grain of a subtotal, by the cube's grouping id.

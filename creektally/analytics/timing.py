@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creektally.execution import materialize
 from creektally.functions.times import week_start
 from creektally.operators.columns import require
 from creektally.plans.live_fish import RUN, daily_fish, fish_by_species
 from creektally.plans.visits import countable, load_visits
-from creektally.scratch import materialize
 
 
 def weekly_runs(visits: DataFrame, live_fish: DataFrame) -> DataFrame:

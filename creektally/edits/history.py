@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creektally.codes import DELETE
+from creektally.execution import scratch_folder
 from creektally.operators.joins import stack
 from creektally.operators.ordering import sequence_block
-from creektally.scratch import scratch_folder
-from creektally.sources.datasets import read_dataset, write_dataset
+from creektally.sources.datasets import read_dataset, require_new, write_dataset
 from creektally.sources.snapshot import load_all
 
 _BEFORE_ALL_EDITS = -(2**63)
@@ -55,6 +55,7 @@ def survey_version_history(spark: SparkSession, folder: str, out: str | None = N
     """Write the history of all survey columns to a new dataset, and return its main ones."""
     out = out or scratch_folder(spark, "survey-history")
     history = version_history(*load_all(spark, folder, "surveys", "survey_edits"))
+    require_new(spark, out)
     write_dataset(history, out)
     return read_dataset(spark, out, history.schema).select(
         *("globalid", "version_no", "edit_id", "valid_from", "valid_to", "is_current"),

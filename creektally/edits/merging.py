@@ -6,10 +6,10 @@ from pyspark.sql.types import StructType
 
 from creektally import schemas
 from creektally.codes import DELETE
+from creektally.execution import scratch_folder
 from creektally.operators.aggregates import latest_by
 from creektally.operators.columns import require
 from creektally.operators.joins import lookup
-from creektally.scratch import scratch_folder
 from creektally.sources.deliveries import in_deliveries
 from creektally.sources.snapshot import load
 from creektally.sources.stored_tables import KeyedTable

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.edits.merging import apply_edits
+from creektally.execution import materialize, scratch_folder
 from creektally.operators.aggregates import sum_by
 from creektally.operators.joins import lookup, stack
 from creektally.plans.carcasses import COUNTED_COLUMNS, carcasses_by_species
 from creektally.plans.live_fish import fish_by_species
 from creektally.plans.visits import as_visits, load_visits, located
-from creektally.scratch import materialize, scratch_folder
 from creektally.sources.stored_tables import KeyedTable
 
 _VISIT = ("globalid", "strStream", "dtmDate", "survey_year", "new_protocol")

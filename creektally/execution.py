@@ -1,11 +1,13 @@
-"""Working folders in the cluster's shared storage, for results that must outlive an executor."""
+"""Running parts of a job: working tables in shared storage, caching, and concurrent actions."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,6 +40,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables at the same time."""
+    return run_together(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
+    """Run independent Spark actions at the same time, so that the cluster stays busy.
+
+    All of them end before their results are returned or the first failure is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""

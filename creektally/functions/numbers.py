@@ -1,5 +1,6 @@
 """Arithmetic in which a missing count means that nothing was counted."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import add
 
@@ -30,5 +31,11 @@ def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 
 
 def steady_sum(value: ColumnOrName) -> Column:
-    """Aggregate: a sum of fractions, to nine places, that does not depend on the order of rows."""
-    return total(as_column(value).cast("decimal(28,9)")).cast("double")
+    """Aggregate: a sum of fractions, to 15 places, that does not depend on the order of rows."""
+    return total(as_column(value).cast("decimal(36,15)")).cast("double")
+
+
+def fractions(values: Iterable[float]) -> Column:
+    """A constant array of doubles, such as the coefficients of a fitted model."""
+    listed = ", ".join(f"{float(value)!r}D" for value in values)
+    return F.expr(f"CAST(array({listed}) AS array<double>)")

@@ -18,6 +18,8 @@ DATE_PATTERN = "MM/dd/yyyy"
 TIME_PATTERN = "MM/dd/yyyy HH:mm:ss"
 ZONED_PATTERN = "MM/dd/yyyy HH:mm:ss zzzZ"
 
+WEEKS_PER_YEAR = 53
+
 _EPOCH = datetime(1970, 1, 1)
 # Epoch milliseconds of the first and last instant of the years 1 to 9999.
 _CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creektally.functions.numbers import or_zero, ratio_or_zero
+from creektally.execution import cached, materialize
+from creektally.functions.numbers import fractions, or_zero, ratio_or_zero
 from creektally.plans.live_fish import fish_by_visit
 from creektally.plans.visits import countable, load_visits
-from creektally.scratch import cached, materialize
 
 
 def fit_abundance_index(visits: DataFrame, live_fish: DataFrame, passes: int = 20) -> DataFrame:
@@ -52,8 +52,7 @@ def fit_abundance_index(visits: DataFrame, live_fish: DataFrame, passes: int = 2
 
 
 def _as_map(index: dict[int, float]) -> Column:
-    years, values = F.lit(list(index)), F.lit(list(index.values()))
-    return F.map_from_arrays(years.cast("array<int>"), values.cast("array<double>"))
+    return F.map_from_arrays(fractions(index).cast("array<int>"), fractions(index.values()))
 
 
 def _creek_factor(index: dict[int, float]) -> Column:

@@ -11,13 +11,14 @@
 Counts alone show only relative detection, so the chance under the best conditions is a parameter.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creektally.codes import SPECIES, VIEWING_CONDITIONS
-from creektally.functions.numbers import or_zero, steady_sum
-from creektally.functions.text import coded_or_other
-from creektally.functions.times import week_of_year
+from creektally.execution import materialize
+from creektally.functions.numbers import fractions, or_zero, steady_sum
+from creektally.functions.times import WEEKS_PER_YEAR, week_of_year
 from creektally.models.intervals import with_interval
 from creektally.operators.aggregates import sum_by, with_group_totals
 from creektally.operators.joins import lookup
@@ -25,12 +26,13 @@ from creektally.plans.carcasses import carcasses_by_species
 from creektally.plans.live_fish import RUN, fish_by_species
 from creektally.plans.roster import crew_members
 from creektally.plans.visits import countable, load_visits
-from creektally.scratch import materialize
 
 _CREEK_YEAR = ["strStream", "survey_year"]
 _VISIT = ["globalid", *_CREEK_YEAR, "survey_day", "week", "viewing"]
 
-# How many typical visits it takes for a condition's or a person's own record to count half.
+_FITTING_PASSES = 4
+# How many typical visits it takes for a week's, a condition's or a person's record to count half.
+_WEEK_PRIOR = 1
 _CONDITION_PRIOR = 3
 _OBSERVER_PRIOR = 20
 # Neither poor detection nor missed weeks scale a count up more than tenfold.
@@ -48,11 +50,9 @@ def estimate_spawners(
     best_detection: float = 0.9,
 ) -> DataFrame:
     """Spawners with a 95 percent interval, per creek, year and known species that was seen alive."""
+    viewing = F.array_position(F.lit(list(VIEWING_CONDITIONS)), F.col("strViewingConditions"))
     visits = countable(visits).withColumns(
-        {
-            "week": week_of_year("survey_day"),
-            "viewing": coded_or_other("strViewingConditions", VIEWING_CONDITIONS),
-        }
+        {"week": week_of_year("survey_day"), "viewing": or_zero(viewing).cast("int")}
     )
     known = live_fish.where(F.col("strLiveSpecies").isin(*SPECIES))
     counts = materialize(
@@ -73,7 +73,7 @@ def estimate_spawners(
         sum_by(dead, RUN, ["new_carcasses"]), list(RUN), "left"
     )
 
-    coverage = F.least(F.greatest("coverage", F.lit(_LEAST_SHARE)), F.lit(1.0))
+    coverage = _bounded_share(F.col("coverage"))
     scale = 7 / residence_days / coverage
     spawners = scale * F.col("present")
     variance = scale**2 * F.col("variance") + (_FILL_ERROR * (1 - coverage) * spawners) ** 2
@@ -91,15 +91,26 @@ def estimate_spawners(
 
 def detection_chances(counts: DataFrame, observers: DataFrame, best_detection: float) -> DataFrame:
     """Per visit, the ``chance`` that a fish present was counted. ``counts`` has a row per visit."""
-    levelled = with_group_totals(
-        materialize(counts), _CREEK_YEAR, F.avg("fish").alias("level"), spread_by="globalid"
+    counts = materialize(counts)
+    # A creek's year is one row, of at most 53 weeks by 5 conditions.
+    seasons = materialize(
+        counts.groupBy(*_CREEK_YEAR, "week", "viewing")
+        .agg(F.count("*").alias("visits"), F.sum("fish").alias("fish"))
+        .groupBy(*_CREEK_YEAR)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("week", "viewing", "visits", "fish"))).alias("cells"),
+            F.sum("fish").alias("all_fish"),
+        )
+        .where("all_fish > 0")
     )
-    # Counts are taken relative to their creek's year, so that no big river decides for all.
-    relative = materialize(
-        levelled.where("level > 0").selectExpr("globalid", "week", "viewing", "fish / level AS seen")
+    by_week, by_view = _fit_conditions(seasons)
+    levels = seasons.select(*_CREEK_YEAR, _level(by_week, by_view).alias("level"))
+    judged = lookup(counts, levels, _CREEK_YEAR, spread_by="globalid").select(
+        "globalid",
+        fractions(by_view)[F.col("viewing")].alias("view"),
+        (fractions(by_week)[F.col("week")] * fractions(by_view)[F.col("viewing")]).alias("due"),
+        (F.col("fish") / F.col("level")).alias("seen"),
     )
-    conditions = F.broadcast(materialize(_viewing_effects(relative)))
-    judged = relative.join(conditions, ["week", "viewing"])
 
     crews = materialize(crew_members(judged, observers, "seen", "due"))
     skill = (steady_sum("seen") + _OBSERVER_PRIOR) / (steady_sum("due") + _OBSERVER_PRIOR)
@@ -108,27 +119,46 @@ def detection_chances(counts: DataFrame, observers: DataFrame, best_detection: f
         .groupBy(F.col("parentglobalid").alias("globalid"))
         .agg((steady_sum("skill") / F.count("*")).alias("skill"))
     )
-    best_view = conditions.select(F.max("view")).scalar()
-    chance = best_detection * F.col("view") / best_view * F.coalesce("skill", F.lit(1.0))
+    chance = best_detection * F.col("view") * F.coalesce("skill", F.lit(1.0))
     return judged.join(crew_skill, "globalid", "left").select(
-        "globalid", F.least(F.greatest(chance, F.lit(_LEAST_SHARE)), F.lit(1.0)).alias("chance")
+        "globalid", _bounded_share(chance).alias("chance")
     )
 
 
-def _viewing_effects(relative: DataFrame) -> DataFrame:
-    """At most 53 weeks by 5 conditions: the condition's effect ``view``, and the count ``due``."""
-    cells = relative.groupBy("week", "viewing").agg(
-        F.count("*").alias("visits"), F.sum(F.col("seen").cast("decimal(28,9)")).alias("seen")
-    )
-    week, viewing = Window.partitionBy("week"), Window.partitionBy("viewing")
-    usual = F.sum("seen").over(week) / F.sum("visits").over(week)
-    expected = F.sum(F.col("visits") * F.col("usual")).over(viewing)
-    view = (F.sum("seen").over(viewing) + _CONDITION_PRIOR) / (expected + _CONDITION_PRIOR)
-    return (
-        cells.withColumn("usual", usual)
-        .withColumn("view", view.cast("double"))
-        .selectExpr("week", "viewing", "view", "usual * view AS due")
-    )
+def _fit_conditions(seasons: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Fit counts as a season's level times a factor per week and one per viewing condition.
+
+    The best condition's factor is 1. Counts are taken relative to their season's level, so that no
+    big river decides for all.
+    """
+    by_week, by_view = np.ones(WEEKS_PER_YEAR), np.ones(len(VIEWING_CONDITIONS) + 1)
+    visits, seen = np.zeros((2, len(by_week), len(by_view)))
+    for _ in range(_FITTING_PASSES):
+        levelled = seasons.select(_level(by_week, by_view).alias("level"), "cells")
+        sums = (
+            levelled.select("level", F.inline("cells"))
+            .groupBy("week", "viewing")
+            .agg(F.sum("visits"), steady_sum(F.col("fish") / F.col("level")))
+        )
+        for week, viewing, *figures in sums.collect():
+            visits[week, viewing], seen[week, viewing] = figures
+        by_week = (seen.sum(axis=1) + _WEEK_PRIOR) / (visits @ by_view + _WEEK_PRIOR)
+        by_view = (seen.sum(axis=0) + _CONDITION_PRIOR) / (by_week @ visits + _CONDITION_PRIOR)
+    return by_week * by_view.max(), by_view / by_view.max()
+
+
+def _level(by_week: np.ndarray, by_view: np.ndarray) -> Column:
+    """A season's fish over what its visits would have found at a level of 1."""
+
+    def add_due(so_far: Column, cell: Column) -> Column:
+        per_visit = fractions(by_week)[cell["week"]] * fractions(by_view)[cell["viewing"]]
+        return so_far + cell["visits"] * per_visit
+
+    return F.col("all_fish") / F.aggregate("cells", F.lit(0.0), add_due)
+
+
+def _bounded_share(share: Column) -> Column:
+    return F.least(F.greatest(share, F.lit(_LEAST_SHARE)), F.lit(1.0))
 
 
 def _weekly_presence(counts: DataFrame, effort: DataFrame) -> DataFrame:

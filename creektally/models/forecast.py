@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.codes import VIEWING_CONDITIONS
+from creektally.execution import materialize
 from creektally.functions.numbers import or_zero, ratio_or_zero, steady_sum
 from creektally.functions.text import coded_or_other
 from creektally.functions.times import week_of_year
 from creektally.operators.joins import lookup
 from creektally.plans.live_fish import fish_by_visit
 from creektally.plans.visits import LAST_FULL_YEAR, countable, load_visits
-from creektally.scratch import materialize
 
 # The groups that get an effect, in fitting order, each with the number of visits at which its own
 # evidence counts half.

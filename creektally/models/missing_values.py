@@ -9,24 +9,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creektally.codes import DECOMPOSED, FLOWS, FRESH, NO, SPECIES, YES
+from creektally.execution import materialize
 from creektally.functions.geo import grid_cell, is_usable
-from creektally.functions.numbers import row_sum, steady_sum
+from creektally.functions.numbers import fractions, row_sum, steady_sum
 from creektally.functions.text import coded_or_other
-from creektally.functions.times import week_of_year
+from creektally.functions.times import WEEKS_PER_YEAR, week_of_year
 from creektally.operators.aggregates import with_group_totals
 from creektally.operators.columns import require
 from creektally.operators.joins import lookup
 from creektally.plans.carcasses import NEW_BY_SEX
 from creektally.plans.visits import LAST_FULL_YEAR, load_visits, on_visits
-from creektally.scratch import materialize
 
 # How many records a group needs before its own evidence weighs as much as the wider group's.
 _FIND_PRIOR = 30
+_WEEK_PRIOR = 30
 _CREEK_PRIOR = 2
 _PLACE_PRIOR = 50
 
 _PLACES_PER_DEGREE = 100
-_WEEKS = 53
 
 
 def predict_counted_last(
@@ -105,7 +105,7 @@ def _split(is_labelled: Column, test_from: int) -> Column:
 
 def _weekly_shares(sightings: DataFrame) -> dict[str, Column]:
     """Each species' share of a row's ``week``. A thin week borrows from the weeks around it."""
-    counts = np.zeros((_WEEKS, len(SPECIES)))
+    counts = np.zeros((WEEKS_PER_YEAR, len(SPECIES)))
     by_species = (F.count_if(F.col("known_species") == name) for name in SPECIES)
     for week, *seen in sightings.groupBy("week").agg(*by_species).collect():
         counts[week] = seen
@@ -115,8 +115,8 @@ def _weekly_shares(sightings: DataFrame) -> dict[str, Column]:
 
     overall = as_shares(counts.sum(axis=0) + 1)
     nearby = as_shares(sum(np.roll(counts, shift, axis=0) for shift in range(-2, 3)) + overall)
-    shares = as_shares(counts + _FIND_PRIOR * nearby)
-    return {name: F.lit(column.tolist())[F.col("week")] for name, column in zip(SPECIES, shares.T)}
+    shares = as_shares(counts + _WEEK_PRIOR * nearby)
+    return {name: fractions(column)[F.col("week")] for name, column in zip(SPECIES, shares.T)}
 
 
 def _place_factors(sightings: DataFrame, place: list[str], shares: dict[str, Column]) -> DataFrame:

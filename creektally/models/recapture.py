@@ -9,12 +9,12 @@ were never found.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creektally.execution import materialize
 from creektally.functions.numbers import total
 from creektally.models.intervals import with_interval
 from creektally.operators.aggregates import sum_by, with_group_totals
 from creektally.plans.carcasses import carcasses_by_species
 from creektally.plans.visits import load_visits, located
-from creektally.scratch import materialize
 
 _RUN = ("strStream", "survey_year", "strCarcassSpecies")
 

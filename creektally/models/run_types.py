@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.codes import SPECIES
+from creektally.execution import materialize
 from creektally.functions.numbers import row_sum, steady_sum
 from creektally.operators.aggregates import sum_by
 from creektally.operators.columns import require
-from creektally.scratch import materialize
 from creektally.sources.snapshot import load_all
 
+_CREEKS_PER_TASK = 100_000
+
 
 def species_profiles(surveys: DataFrame, live_fish: DataFrame, min_sightings: int = 20) -> DataFrame:
     """Per creek with enough ``sightings`` of the known species, each species' share of them."""
@@ -28,15 +30,15 @@ def species_profiles(surveys: DataFrame, live_fish: DataFrame, min_sightings: in
 
 def cluster_profiles(profiles: DataFrame, types: int = 4, seed: int = 0) -> DataFrame:
     """Give each profile a ``run_type`` by k-means, and its squared distance to that type's mean."""
-    # The seeded start depends on how rows are laid out, so the layout is fixed first.
-    partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     profiles = materialize(profiles)
+    creeks = profiles.count()
+    # The seeded start depends on how the rows are laid out, so only the data may decide that.
     points = (
-        profiles.repartition(partitions, "strStream")
+        profiles.repartition(creeks // _CREEKS_PER_TASK + 1, "strStream")
         .sortWithinPartitions("strStream")
         .withColumn("features", array_to_vector(F.array(*SPECIES)))
     )
-    if profiles.isEmpty():
+    if creeks == 0:
         typed = profiles.withColumn("run_type", F.lit(0))
     else:
         typed = KMeans(k=types, seed=seed, predictionCol="run_type").fit(points).transform(points)

@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creektally.execution import materialize
 from creektally.operators.joins import lookup
-from creektally.scratch import materialize
 
 # A task connects this many Arrow batches of links at a time, which bounds its memory.
 BATCHES_PER_PIECE = 100

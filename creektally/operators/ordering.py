@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creektally.execution import materialize
 from creektally.functions import ColumnOrName
-from creektally.scratch import materialize
 
 # monotonically_increasing_id holds the partition's number above this many bits.
 _ROW_BITS = 33

@@ -13,16 +13,18 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creektally.execution import materialize, materialize_all
 from creektally.functions.geo import EARTH_RADIUS_M, distance_m, earth_centred
 from creektally.operators.joins import lookup, stack
-from creektally.scratch import materialize
 
 _AXES = ("u", "v", "w")
 _DIMENSIONS = (*_AXES, "day")
+_BOUNDS = [f"{end}_{name}" for end in ("min", "max") for name in _DIMENSIONS]
 _CUTS_PER_DIMENSION = 4
+_RADII_PER_CUBE = 8
 # Boxes are judged with this margin, far above floating-point error. Points are judged exactly.
 _SLACK_M = 1e-6
 
@@ -43,42 +45,76 @@ class NearbySearch:
     radius_m: float
     other_kinds: bool = False
     count_matches: bool = False
-    box_size: int = 256
+    box_size: int = 512
 
     def run(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        """Per ``probe`` with a match: ``matches``, and the nearest's ``distance_m`` and ``label``.
+        """Add ``matches``, and the nearest one's ``distance_m`` and ``label``: null without any.
 
-        Both inputs have the scope columns, ``kind``, ``x``, ``y`` and a date ``day``. Probes have a
-        unique ``probe``. Targets have a ``label``, of which the least wins a tie.
+        Both inputs have the scope columns, ``kind``, ``x``, ``y`` and a date ``day``. Targets also
+        have a ``label``, of which the least wins a tie.
+        """
+        probes, points = materialize_all(
+            probes.withColumn("probe", F.monotonically_increasing_id()),
+            self._distinct_points(targets),
+        )
+        placed = self._placed_probes(probes)
+        opened, leaves, counted = self._descend(self._enter_cubes(placed), points)
+
+        # Breaking ties takes a sort. So the least distance is found first, and only the points at
+        # that distance are looked at again.
+        per_box = (
+            self._matches(opened, leaves)
+            .groupBy("probe", "box")
+            .agg(F.sum("weight").alias("weight"), F.min("chord").alias("least"))
+        )
+        own = Window.partitionBy("probe")
+        closest_boxes = materialize(
+            stack([per_box, *counted])
+            .withColumn("matches", F.sum("weight").over(own))
+            .withColumn("bound", F.min("least").over(own) + _SLACK_M)
+            .where("least <= bound")
+            .select("probe", "box", "matches", "bound")
+        )
+        match = F.struct(distance_m("probe_x", "probe_y", "x", "y").alias("distance_m"), "label")
+        nearest = (
+            self._matches(closest_boxes.join(placed, "probe"), leaves)
+            .where("chord <= bound")
+            .groupBy("probe", "matches")
+            .agg(F.min(match).alias("nearest"))
+            .select("probe", "matches", "nearest.*")
+        )
+        return probes.join(nearest, "probe", "left").drop("probe")
+
+    def _descend(
+        self, frontier: DataFrame, points: DataFrame
+    ) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+        """Split crowded boxes until none is left, taking the probes down with them.
+
+        Returns the boxes that each probe opens, the points by their final box, and the weights of
+        the boxes that were counted whole.
         """
         keys = [*self.scope, "box"]
-        frontier = self._entering_probes(probes)
-        points = materialize(self._distinct_points(targets))
-        boxes = _bounding_boxes(points, keys)
-        found = []
-        while not (crowded := boxes.where(self._is_crowded())).isEmpty():
-            sparse = lookup(points, crowded.select(*keys), keys, "left_anti", spread_by="label")
-            found.append(self._compare(frontier, sparse))
-
-            bounds = crowded.drop("weight", "kind", "parent")
+        crowded = materialize(self._bounding_boxes(points, keys).where("crowded"))
+        opened, leaves, counted = [frontier], [], []
+        while not crowded.isEmpty():
+            bounds = crowded.select(*keys, *_BOUNDS)
+            leaves.append(lookup(points, bounds, keys, "left_anti", spread_by="label"))
             points = materialize(_split(lookup(points, bounds, keys, spread_by="label")))
-            boxes = materialize(_bounding_boxes(points, [*keys, "parent", "kind"]))
-            reached = materialize(self._reach(frontier, boxes))
-            found.append(reached.where("weight > 0").select("probe", "weight"))
-            frontier = reached.where("open").select(*frontier.columns)
-        found.append(self._compare(frontier, points))
+            boxes = materialize(self._bounding_boxes(points, [*keys, "parent", "kind"]))
+            crowded = boxes.where("crowded")
 
-        best = stack(found).groupBy("probe").agg(
-            F.sum("weight").alias("matches"), F.min("match").alias("nearest")
-        )
-        return best.select("probe", "matches", "nearest.*")
+            reached = materialize(self._reach(frontier, boxes))
+            counted.append(reached.where("weight > 0").select("probe", "weight"))
+            opened.append(reached.where("open AND NOT crowded").select(*frontier.columns))
+            frontier = reached.where("open AND crowded").select(*frontier.columns)
+        return stack(opened), stack([*leaves, points]), counted
 
     @property
     def _chord_m(self) -> float:
         return 2 * EARTH_RADIUS_M * math.sin(self.radius_m / (2 * EARTH_RADIUS_M))
 
     def _cube(self, metres: Column) -> Column:
-        return F.floor(metres / (4 * self.radius_m))
+        return F.floor(metres / (_RADII_PER_CUBE * self.radius_m))
 
     def _distinct_points(self, targets: DataFrame) -> DataFrame:
         """Targets at one spot on one day become one weighted point, filed under its cube."""
@@ -87,9 +123,8 @@ class NearbySearch:
         placed = points.withColumns(dict(zip(_AXES, earth_centred("x", "y"))))
         return placed.withColumn("box", F.xxhash64(*(self._cube(F.col(axis)) for axis in _AXES)))
 
-    def _entering_probes(self, probes: DataFrame) -> DataFrame:
-        """One row per probe and cube that its radius touches: at most eight."""
-        rows = probes.select(
+    def _placed_probes(self, probes: DataFrame) -> DataFrame:
+        return probes.select(
             "probe",
             *self.scope,
             *(F.col(name).alias(f"probe_{name}") for name in ("kind", "x", "y")),
@@ -97,34 +132,38 @@ class NearbySearch:
             F.unix_date("day").alias("probe_day"),
             F.lit(self.count_matches).alias("counting"),
         )
-        kept, reach = rows.columns, self._chord_m + _SLACK_M
+
+    def _enter_cubes(self, placed: DataFrame) -> DataFrame:
+        """One row per probe and cube that its radius touches: two on average, at most eight."""
+        rows, reach = placed, self._chord_m + _SLACK_M
         for axis in _AXES:
             at = F.col(f"probe_{axis}")
             cubes = F.sequence(self._cube(at - reach), self._cube(at + reach))
             rows = rows.withColumn(axis, F.explode(cubes))
-        return rows.select(*kept, F.xxhash64(*_AXES).alias("box"))
-
-    def _is_crowded(self) -> Column:
-        extents = (F.col(f"max_{name}") > F.col(f"min_{name}") for name in _DIMENSIONS)
-        return (F.col("points") > self.box_size) & reduce(or_, extents)
+        return rows.select(*placed.columns, F.xxhash64(*_AXES).alias("box"))
+
+    def _bounding_boxes(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+        has_extent = reduce(or_, (F.max(name) > F.min(name) for name in _DIMENSIONS))
+        return points.groupBy(*keys).agg(
+            ((F.count("*") > self.box_size) & has_extent).alias("crowded"),
+            F.sum("weight").alias("weight"),
+            *(F.min(name).alias(f"min_{name}") for name in _DIMENSIONS),
+            *(F.max(name).alias(f"max_{name}") for name in _DIMENSIONS),
+        )
 
     def _may_match(self, day: str, chord: Column) -> Column:
         possible = (F.col(day) <= F.col("probe_day")) & (chord <= self._chord_m + _SLACK_M)
         return possible & (F.col("kind") != F.col("probe_kind")) if self.other_kinds else possible
 
-    def _compare(self, frontier: DataFrame, points: DataFrame) -> DataFrame:
+    def _matches(self, opened: DataFrame, points: DataFrame) -> DataFrame:
         """The matches among the points of the boxes that probes have opened."""
         chord = _length([F.col(axis) - F.col(f"probe_{axis}") for axis in _AXES])
-        pairs = (
-            lookup(frontier, points, [*self.scope, "box"], spread_by="probe")
-            .where(self._may_match("day", chord))
-            .withColumn("distance_m", distance_m("probe_x", "probe_y", "x", "y"))
-            .where((chord < self._chord_m - _SLACK_M) | (F.col("distance_m") <= self.radius_m))
-        )
-        return pairs.select(
-            "probe",
-            F.when(F.col("counting"), F.col("weight")).alias("weight"),
-            F.struct("distance_m", "label").alias("match"),
+        clearly_within = chord < self._chord_m - _SLACK_M
+        just_within = distance_m("probe_x", "probe_y", "x", "y") <= self.radius_m
+        return (
+            lookup(opened, points, [*self.scope, "box"], spread_by="probe")
+            .where(self._may_match("day", chord) & (clearly_within | just_within))
+            .withColumns({"chord": chord, "weight": F.when(F.col("counting"), F.col("weight"))})
         )
 
     def _reach(self, frontier: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -140,7 +179,7 @@ class NearbySearch:
             return pairs.where(self._may_match("min_day", near))
 
         # A box's far corner bounds the nearest match. Pairing twice spares shuffling the pairs.
-        bounds = in_reach(frontier).groupBy("probe").agg(F.min(far).alias("bound"))
+        bounds = materialize(in_reach(frontier).groupBy("probe").agg(F.min(far).alias("bound")))
         whole = (far < self._chord_m - _SLACK_M) & (F.col("max_day") <= F.col("probe_day"))
         partly_counted = F.col("counting") & ~whole
         judged = in_reach(frontier.join(bounds, "probe")).withColumns(
@@ -150,29 +189,21 @@ class NearbySearch:
                 "open": partly_counted | (near <= F.col("bound") + _SLACK_M),
             }
         )
-        return judged.where("open OR weight > 0").select(*frontier.columns, "weight", "open")
+        kept = judged.where("open OR weight > 0")
+        return kept.select(*frontier.columns, "weight", "open", "crowded")
 
 
 def _length(sides: Sequence[Column]) -> Column:
     return F.sqrt(reduce(add, (side * side for side in sides)))
 
 
-def _bounding_boxes(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return points.groupBy(*keys).agg(
-        F.count("*").alias("points"),
-        F.sum("weight").alias("weight"),
-        *(F.min(name).alias(f"min_{name}") for name in _DIMENSIONS),
-        *(F.max(name).alias(f"max_{name}") for name in _DIMENSIONS),
-    )
-
-
 def _split(points: DataFrame) -> DataFrame:
     """Refile points that carry their box's bounds under smaller boxes, each of a single kind."""
-    cuts, bounds = [], []
-    for name in _DIMENSIONS:
+
+    def cut(name: str) -> Column:
         low, high = F.col(f"min_{name}"), F.col(f"max_{name}")
-        cut = F.floor(F.try_divide(F.col(name) - low, high - low) * _CUTS_PER_DIMENSION)
-        cuts.append(F.least(cut, F.lit(_CUTS_PER_DIMENSION - 1)))
-        bounds += [f"min_{name}", f"max_{name}"]
-    refiled = points.withColumns({"parent": F.col("box"), "box": F.xxhash64("box", "kind", *cuts)})
-    return refiled.drop("points", *bounds)
+        along = F.floor(F.try_divide(F.col(name) - low, high - low) * _CUTS_PER_DIMENSION)
+        return F.least(along, F.lit(_CUTS_PER_DIMENSION - 1))
+
+    smaller = F.xxhash64("box", "kind", *map(cut, _DIMENSIONS))
+    return points.withColumns({"parent": F.col("box"), "box": smaller}).drop(*_BOUNDS)

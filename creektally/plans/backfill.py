@@ -5,13 +5,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creektally.execution import scratch_folder
 from creektally.operators.aggregates import sum_by
 from creektally.operators.joins import stack
 from creektally.plans import layouts
 from creektally.plans.outputs import SeasonOptions
 from creektally.plans.season import season_rows
 from creektally.plans.visits import DEFAULT_YEAR
-from creektally.scratch import scratch_folder
 from creektally.sources import folders
 from creektally.sources.datasets import mark_finished, read_dataset, set_aside, write_bundle
 from creektally.sources.snapshot import Snapshot, read_snapshot

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from creektally import schemas
 from creektally.codes import LOCAL_SUFFIX
+from creektally.execution import scratch_folder
 from creektally.functions import stored_column
 from creektally.functions.times import parse_utc_text, to_epoch_ms
 from creektally.operators.joins import stack
 from creektally.operators.timestamps import decode_epoch_ms, format_timestamps, with_local_times
 from creektally.plans import layouts
 from creektally.plans.outputs import RunOutputs, SeasonOptions
-from creektally.scratch import scratch_folder
 from creektally.sources.datasets import read_dataset, require_finished, write_bundle
 from creektally.sources.snapshot import Snapshot, read_snapshot, write_snapshot
 

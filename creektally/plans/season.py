@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally import schemas
+from creektally.execution import cached, run_together, scratch_folder
 from creektally.functions.numbers import total
 from creektally.operators.aggregates import sum_by
 from creektally.operators.columns import require, unpack_position
@@ -23,15 +24,8 @@ from creektally.plans.outputs import RunOutputs, SeasonOptions, new_stamp
 from creektally.plans.roster import with_roster
 from creektally.plans.service_load import load_download
 from creektally.plans.visits import DEFAULT_YEAR, LAST_FULL_YEAR, load_season, report_visits
-from creektally.scratch import cached, scratch_folder
 from creektally.sources import folders
-from creektally.sources.datasets import (
-    read_dataset,
-    require_finished,
-    run_together,
-    write_bundle,
-    write_dataset,
-)
+from creektally.sources.datasets import read_dataset, require_finished, write_bundle, write_dataset
 from creektally.sources.service import read_download
 from creektally.sources.snapshot import Snapshot, read_snapshot
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creektally import schemas
+from creektally.execution import scratch_folder
 from creektally.operators.aggregates import latest_by
 from creektally.operators.joins import stack
 from creektally.plans.backup import with_decoded_times
-from creektally.scratch import scratch_folder
 from creektally.sources.datasets import read_dataset, write_bundle
 from creektally.sources.service import bad_lines, parse_layer, read_download
 from creektally.sources.snapshot import Snapshot, table_file, table_path

@@ -56,10 +56,11 @@ def report_visits(
     dated = require(surveys, "dtmDate") if year is None else filter_year(surveys, "dtmDate", year)
     start = at_clock("survey_day", "dtmManualTimeStart")
     end = at_clock("survey_day", "dtmManualTimeEnd")
-    return as_visits(dated, zone, cutover).withColumns(
+    timed = as_visits(dated, zone, cutover).withColumn("seconds", elapsed(start, end))
+    return timed.withColumns(
         {
             "dtmDate_Pacific": date_text("survey_day"),
-            "dtmManualTimeTotal": duration_text(elapsed(start, end)),
+            "dtmManualTimeTotal": duration_text("seconds"),
             "CreationDate_Pacific": zoned_text("CreationDate", zone),
             "created_with_offset": offset_text("CreationDate", zone),
         }

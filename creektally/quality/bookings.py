@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creektally.execution import materialize
 from creektally.functions.clocks import clock_minutes
 from creektally.operators.aggregates import with_group_totals
 from creektally.operators.joins import lookup
 from creektally.plans.roster import crew_members
 from creektally.plans.visits import load_visits, located
-from creektally.scratch import materialize
 
 _DAY = ("observer_name", "survey_day")
 

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creektally.execution import materialize
 from creektally.functions.geo import is_usable
 from creektally.operators.aggregates import with_group_totals
 from creektally.operators.columns import require, unpack_position
 from creektally.operators.joins import lookup
 from creektally.operators.ordering import sequence_block, with_running_total
 from creektally.quality.links import with_child_rows
-from creektally.scratch import materialize
 from creektally.sources.snapshot import load, load_all
 
 SAME_VISIT = ("strStream", "dtmDate", "dtmManualTimeStart", "dtmManualTimeEnd", "Creator")

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creektally.codes import NO, YES
+from creektally.execution import materialize
 from creektally.functions.numbers import or_zero
 from creektally.functions.text import ascii_lower, without_braces
 from creektally.operators.aggregates import sum_by
 from creektally.operators.joins import attach_totals, lookup, stack
 from creektally.plans.carcasses import carcasses_by_species
 from creektally.plans.visits import load_visits, located
-from creektally.scratch import materialize
 from creektally.sources.snapshot import load_all
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creektally.execution import materialize
 from creektally.functions.text import ascii_lower, full_name
 from creektally.operators.aggregates import with_group_totals
 from creektally.operators.columns import require
 from creektally.operators.components import with_components
-from creektally.scratch import materialize
 from creektally.sources.snapshot import load
 
 

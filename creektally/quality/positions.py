@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creektally.execution import materialize
 from creektally.functions.geo import distance_m, is_usable
 from creektally.operators.columns import require
 from creektally.operators.joins import lookup, stack
 from creektally.operators.medians import exact_medians
 from creektally.plans.observations import observations
 from creektally.plans.visits import on_visits
-from creektally.scratch import materialize
 from creektally.sources.snapshot import load_all
 
 

@@ -7,21 +7,21 @@ which is what makes every job here safe to restart.
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from creektally.execution import run_together
 from creektally.functions import stored_column
 from creektally.operators.columns import columns_of_type
 from creektally.sources import folders
 
 log = logging.getLogger(__name__)
 
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
 FINISHED_MARK = "_SUCCESS"
 
 # Plain RFC 4180 quoting, under which padding, backslashes and line breaks come back unchanged.
@@ -73,6 +73,12 @@ def require_finished(spark: SparkSession, path: str) -> None:
         raise UnfinishedOutput(f"{path} is missing or was not written to its end")
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds a finished output, which a write would keep and not replace."""
+    if is_finished(spark, path):
+        raise FileExistsError(f"{path} already holds a finished output")
+
+
 def read_dataset(
     spark: SparkSession, path: str, schema: StructType | None = None, file_format: str = "parquet"
 ) -> DataFrame:
@@ -125,14 +131,6 @@ def set_aside(spark: SparkSession, path: str, shelf: str) -> None:
         folders.move(spark, path, f"{parent}{slash}{shelf}/{uuid.uuid4().hex}/{name}")
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
-    """Run independent Spark actions at the same time, so that the cluster stays busy."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
-
-
 def _read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     if schema is None:
         return spark.read.csv(path, **_CSV_OPTIONS)

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creektally.execution import cached
 from creektally.operators.aggregates import latest_by
 from creektally.operators.joins import join_on
-from creektally.scratch import cached
 from creektally.sources import folders
 from creektally.sources.datasets import is_finished, write_dataset
 

@@ -52,21 +52,18 @@ def survey_wall_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def survey_seconds(spark: SparkSession, folder: str) -> DataFrame:
     """Each survey's length in seconds by the clock, negative if it ends before it starts."""
-    return _beside_clocks(spark, folder, _length().alias("seconds"))
+    return _beside_clocks(spark, folder, elapsed(_wall(_START), _wall(_END)).alias("seconds"))
 
 
 def survey_duration_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each survey's length as the report writes it."""
-    return _beside_clocks(spark, folder, duration_text(_length()).alias("dtmManualTimeTotal"))
+    timed = survey_seconds(spark, folder)
+    return timed.withColumn("dtmManualTimeTotal", duration_text("seconds")).drop("seconds")
 
 
 def _wall(clock: str) -> Column:
     return at_clock(local_day("dtmDate"), clock)
 
 
-def _length() -> Column:
-    return elapsed(_wall(_START), _wall(_END))
-
-
 def _beside_clocks(spark: SparkSession, folder: str, *columns: Column) -> DataFrame:
     return load(spark, folder, "surveys").select("globalid", _START, _END, *columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally import schemas
+from creektally.execution import scratch_folder
 from creektally.operators.columns import unpack_position
 from creektally.operators.joins import stack
 from creektally.plans import layouts
@@ -11,7 +12,6 @@ from creektally.plans.backup import back_up_folder, read_backup
 from creektally.plans.outputs import RunOutputs
 from creektally.plans.season import live_fish_csv_extract, read_report, season_rows, write_report
 from creektally.plans.visits import LAST_FULL_YEAR
-from creektally.scratch import scratch_folder
 from creektally.sources.datasets import read_table
 from creektally.sources.service import parse_layer, read_download
 from creektally.sources.snapshot import read_snapshot, table_path

@@ -8,11 +8,10 @@ from pyspark.sql.types import StructType
 
 from creektally import schemas
 from creektally.edits.merging import EditedTable
+from creektally.execution import run_together, scratch_folder
 from creektally.functions.times import local_day, seconds_between
 from creektally.operators.aggregates import sum_by
 from creektally.plans.carcasses import COUNTED_COLUMNS, carcass_sums
-from creektally.scratch import scratch_folder
-from creektally.sources.datasets import run_together
 from creektally.sources.snapshot import load
 from creektally.sources.stored_tables import KeyedTable
 from creektally.streaming.job import StreamJob

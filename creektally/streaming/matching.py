@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.codes import PROTOCOL_CUTOVER
+from creektally.execution import cached, run_together, scratch_folder
 from creektally.functions.times import seconds_between
 from creektally.operators.columns import require
 from creektally.operators.joins import lookup, stack
 from creektally.plans.live_fish import protocol_name
 from creektally.plans.visits import as_visits
-from creektally.scratch import cached, scratch_folder
-from creektally.sources.datasets import run_together
 from creektally.sources.stored_tables import AppendedTable, KeyedTable
 from creektally.streaming.job import StreamJob
 

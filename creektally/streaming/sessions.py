@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creektally.execution import cached, scratch_folder
 from creektally.functions.times import to_epoch_ms
 from creektally.operators.columns import require
-from creektally.scratch import cached, scratch_folder
 from creektally.sources.stored_tables import KeyedTable
 from creektally.streaming.job import StreamJob
 

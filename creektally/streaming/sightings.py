@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creektally.execution import scratch_folder
 from creektally.operators.columns import require
 from creektally.plans.live_fish import RUN, fish_by_species
 from creektally.plans.visits import countable, load_visits, located
-from creektally.scratch import scratch_folder
 from creektally.sources.stored_tables import KeyedTable
 from creektally.streaming.job import StreamJob
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -50,6 +51,11 @@ def assert_same_table(actual: DataFrame, expected: pa.Table):
     assert_same_rows(rows_of(table), rows_of(expected))
 
 
+def files_in(folder: str) -> dict[str, int]:
+    """Every file below a folder with the time it was written, to tell whether any was touched."""
+    return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*") if p.is_file()}
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
