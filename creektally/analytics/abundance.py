@@ -46,7 +46,7 @@ def run_totals(visits: DataFrame, live_fish: DataFrame, carcasses: DataFrame) ->
 
 
 def run_peaks(visits: DataFrame, live_fish: DataFrame, carcasses: DataFrame) -> DataFrame:
-    """The day with the most live plus dead fish, recounted ones included. The earliest wins ties."""
+    """The earliest day with the most live plus dead fish, recounted ones included."""
     records = live_and_dead(visits, require(live_fish, "strLiveSpecies"), carcasses)
     days = (
         sum_by(records, [*_SPECIES_RUN, "survey_day"], ["live_total", "dead_total"])

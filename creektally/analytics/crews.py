@@ -14,7 +14,9 @@ from creektally.plans.visits import load_visits
 SMALL_CREW = 64
 
 
-def crew_networks(visits: DataFrame, observers: DataFrame, small_crew: int = SMALL_CREW) -> DataFrame:
+def crew_networks(
+    visits: DataFrame, observers: DataFrame, small_crew: int = SMALL_CREW
+) -> DataFrame:
     """Per name: its surveys, its distinct partners, and the network that partners chain it into."""
     listed = crew_members(visits, observers).toDF("crew", "name").where(F.trim("name") != "")
     members = materialize(

@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.codes import REDD_LABELS
+from creektally.execution import measured
 from creektally.functions.geo import is_usable
+from creektally.functions.numbers import or_zero
 from creektally.functions.text import ascii_upper
+from creektally.operators.aggregates import sum_by
 from creektally.operators.columns import require
+from creektally.operators.joins import lookup
 from creektally.operators.proximity import NearbySearch
+from creektally.plans.carcasses import carcasses_by_species
 from creektally.plans.visits import load_visits, located, on_visits
 
 _CREEK_YEAR = ("strStream", "survey_year")
@@ -57,8 +62,33 @@ def flag_histories(visits: DataFrame, live_fish: DataFrame) -> DataFrame:
     )
 
 
+def spawners_from_redds(
+    visits: DataFrame, live_fish: DataFrame, carcasses: DataFrame, prior_pairs: float = 10
+) -> DataFrame:
+    """Distinct flagged redds per creek, year and species, times the fish that each stands for.
+
+    A redd is one female, plus males in the ratio of that year's new carcasses across all creeks.
+    ``prior_pairs`` imagined pairs pull the ratio toward even where few carcasses were sexed.
+    """
+    region = ["survey_year", "species"]
+    named = require(flag_histories(visits, live_fish), "species")
+    redds = named.groupBy("strStream", *region).agg(F.count("*").alias("redds"))
+    dead = carcasses_by_species(located(visits), carcasses.where("intNumCarcasses > 0"))
+    sexes = sum_by(
+        dead.withColumnRenamed("strCarcassSpecies", "species"),
+        region,
+        ["intNewMales", "intNewFemales"],
+    )
+    males, females = (or_zero(name) + prior_pairs for name in ("intNewMales", "intNewFemales"))
+    return (
+        lookup(redds, measured(sexes), region, "left", spread_by="strStream")
+        .select(*redds.columns, (1 + males / females).alias("fish_per_redd"))
+        .withColumn("spawners", F.col("redds") * F.col("fish_per_redd"))
+    )
+
+
 def overlying_redds(visits: DataFrame, live_fish: DataFrame, radius_m: float = 5) -> DataFrame:
-    """Redds within ``radius_m`` of another species' redds of an earlier day, same creek and year."""
+    """Redds within ``radius_m`` of another species' earlier redds in that creek and year."""
     redds = _redd_targets(visits, live_fish)
     probes = redds.withColumnRenamed("label", "own").withColumn("day", F.date_sub("day", 1))
     search = NearbySearch(_CREEK_YEAR, radius_m, other_kinds=True, count_matches=True)
@@ -105,6 +135,11 @@ def redd_histories(spark: SparkSession, folder: str) -> DataFrame:
     return flag_histories(*load_visits(spark, folder, "live_fish"))
 
 
+def escapement_from_redds(spark: SparkSession, folder: str) -> DataFrame:
+    """Spawners from the nests they dug: a check on live counts that murky water cannot spoil."""
+    return spawners_from_redds(*load_visits(spark, folder, "live_fish", "carcasses"))
+
+
 def redd_superimposition(spark: SparkSession, folder: str) -> DataFrame:
     """Redds dug on top of another species' earlier redds, where eggs are likely to be lost."""
     return overlying_redds(*load_visits(spark, folder, "live_fish"))

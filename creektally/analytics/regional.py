@@ -38,10 +38,11 @@ def regional_subtotals(visits: DataFrame, live_fish: DataFrame) -> DataFrame:
         )
     )
     all_species = F.grouping("strLiveSpecies") == 1
+    surveys = F.when(all_species, F.sum("first_surveys")).otherwise(F.sum("surveys"))
     cube = runs.cube(*_YEAR_SPECIES).agg(
         F.lit(_GRAINS)[F.grouping_id().cast("int")].alias("grain"),
         F.sum("fish").alias("live_total"),
-        F.when(all_species, F.sum("first_surveys")).otherwise(F.sum("surveys")).alias("survey_count"),
+        surveys.alias("survey_count"),
         F.count_distinct("strStream").alias("creek_count"),
     )
     # A cube over no rows has no grand total, so a row of zeros is added to it.
@@ -71,7 +72,7 @@ def leading_creeks(visits: DataFrame, live_fish: DataFrame, places: int = 10) ->
     rivals = year_before.withColumnsRenamed({"strStream": "rival", "live_total": "rival_total"})
     previous_ranks = (
         lookup(rivals, leaders, _YEAR_SPECIES, spread_by="rival")
-        .where("rival_total > previous_total OR rival_total = previous_total AND rival <= strStream")
+        .where("(-rival_total, rival) <= (-previous_total, strStream)")
         .groupBy(*RUN)
         .agg(F.count("*").alias("previous_rank"))
     )

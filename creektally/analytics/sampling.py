@@ -12,9 +12,9 @@ from creektally.plans.visits import countable, load_visits
 # The leading bits of a lot cut every stratum into 4,096 ordered blocks of equal expected size.
 _LOT_BLOCK_BITS = 12
 
-_INTERVAL = (
-    "survey_year int, survey_count long, mean_fish double, std_error double, low double, high double"
-)
+_INTERVAL = """
+    survey_year int, survey_count long, mean_fish double, std_error double, low double, high double
+"""
 
 
 def stratified_draw(visits: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -67,5 +67,5 @@ def review_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
 
 
 def mean_count_bootstrap(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """A resampling interval on each year's mean count, since counts are too skewed for a formula."""
+    """A resampling interval on each year's mean count, since the counts are very skewed."""
     return bootstrap_mean_counts(*load_visits(spark, folder, "live_fish"), seed=seed)

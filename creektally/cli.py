@@ -10,15 +10,17 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from creektally.catalog import find_queries, summary
+from creektally.edits.corrected import corrected_snapshot
 from creektally.plans.backfill import backfill
 from creektally.plans.backup import restore_backup
 from creektally.plans.outputs import SeasonOptions
 from creektally.plans.season import BlockedSeason, run_from_download, run_from_snapshot
 from creektally.plans.visits import load_visits
+from creektally.quality.repairs import repair_snapshot
 from creektally.session import build_session
 from creektally.sources.datasets import FILE_FORMATS, UnfinishedOutput, require_new, write_dataset
 from creektally.sources.service import read_download
-from creektally.sources.snapshot import SnapshotError, load, read_snapshot
+from creektally.sources.snapshot import SnapshotError, load, read_snapshot, write_snapshot
 from creektally.streaming.corrections import CarcassTotals, SyncActivity
 from creektally.streaming.ingest import ServiceIngest
 from creektally.streaming.matching import SightingMatcher
@@ -79,6 +81,14 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     restore_backup(spark, args.backup, args.out, args.suffix)
 
 
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    require_new(spark, args.out)
+    snapshot = (corrected_snapshot if args.edits else read_snapshot)(spark, args.data)
+    if args.repairs:
+        snapshot = repair_snapshot(snapshot, load(spark, args.data, "coded_values"))
+    write_snapshot(snapshot, args.out)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.job in _FEED_JOBS:
         job = _FEED_JOBS[args.job](spark, args.out)
@@ -98,8 +108,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _options(args: argparse.Namespace) -> SeasonOptions:
-    given = vars(args)
-    return SeasonOptions(**{f.name: given[f.name] for f in fields(SeasonOptions) if f.name in given})
+    known = {option.name for option in fields(SeasonOptions)}
+    return SeasonOptions(**{name: value for name, value in vars(args).items() if name in known})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -126,6 +136,13 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("--suffix", default=SeasonOptions.suffix, help="of the local-time copies")
     restore.set_defaults(run=_restore)
 
+    correct = commands.add_parser("correct", help="write a corrected copy of a snapshot")
+    correct.add_argument("data", help="the folder of input tables")
+    correct.add_argument("out", help="the folder of the new snapshot")
+    correct.add_argument("--edits", action="store_true", help="apply the three edit feeds")
+    correct.add_argument("--repairs", action="store_true", help="apply what the checks suggest")
+    correct.set_defaults(run=_correct)
+
     stream = commands.add_parser("stream", help="take in the new files in OUT/inbox/<table>")
     stream.add_argument("job", choices=[*_FEED_JOBS, *_SNAPSHOT_JOBS])
     stream.add_argument("out", help="the job's own folder")

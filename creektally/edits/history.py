@@ -45,7 +45,7 @@ def version_history(records: DataFrame, edits: DataFrame) -> DataFrame:
         {"version_no": version_no.cast("int"), "valid_to": valid_to}
     )
     return dated.where("is_version").select(
-        *("globalid", "version_no", "edit_id", F.col("synced_at").alias("valid_from"), "valid_to"),
+        "globalid", "version_no", "edit_id", F.col("synced_at").alias("valid_from"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
         *(name for name in records.columns if name != "globalid"),
     )
@@ -58,6 +58,6 @@ def survey_version_history(spark: SparkSession, folder: str, out: str | None = N
     require_new(spark, out)
     write_dataset(history, out)
     return read_dataset(spark, out, history.schema).select(
-        *("globalid", "version_no", "edit_id", "valid_from", "valid_to", "is_current"),
-        *("strStream", "dtmDate", "ysnLiveFish", "ysnCarcasses"),
+        "globalid", "version_no", "edit_id", "valid_from", "valid_to", "is_current",
+        "strStream", "dtmDate", "ysnLiveFish", "ysnCarcasses",
     )

@@ -100,8 +100,8 @@ def survey_edits_upsert(spark: SparkSession, folder: str, out: str | None = None
     for delivery in in_deliveries(spark, folder, "survey_edits"):
         table.merge(delivery)
     return table.read().select(
-        *("globalid", "objectid", "strStream", "dtmDate", "dtmManualTimeStart", "dtmManualTimeEnd"),
-        *("ysnLiveFish", "ysnCarcasses", "strComments", "CreationDate", "EditDate", "last_edit_id"),
+        "globalid", "objectid", "strStream", "dtmDate", "dtmManualTimeStart", "dtmManualTimeEnd",
+        "ysnLiveFish", "ysnCarcasses", "strComments", "CreationDate", "EditDate", "last_edit_id",
     )
 
 
@@ -115,6 +115,6 @@ def live_fish_edits_upsert(spark: SparkSession, folder: str, out: str | None = N
     table.merge(load(spark, folder, "live_fish_edits"))
     table.follow_surveys(load(spark, folder, "survey_edits"))
     return table.read().select(
-        *("globalid", "objectid", "parentglobalid", "strLiveSpecies", "strLiveSex", "ysnPairs"),
-        *("intNumRedds", "strLiveFishRedd", "strReddID", "SHAPE.*", "EditDate", "last_edit_id"),
+        "globalid", "objectid", "parentglobalid", "strLiveSpecies", "strLiveSex", "ysnPairs",
+        "intNumRedds", "strLiveFishRedd", "strReddID", "SHAPE.*", "EditDate", "last_edit_id",
     )

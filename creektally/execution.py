@@ -45,6 +45,15 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return run_together(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """Materialize a summary of large data that is about to be joined back to it.
+
+    Spark estimates an aggregate at about the size of its input. It would shuffle the large side of
+    the join before finding out that the summary is small enough to broadcast.
+    """
+    return summary if is_small(summary) else materialize(summary)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Run independent Spark actions at the same time, so that the cluster stays busy.
 
@@ -65,6 +74,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows, or all the data they derive from, are within the broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    inputs = sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
+    return min(_estimated_bytes(plan), inputs) <= threshold
+
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 @cache
 def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="creektally-", ignore_cleanup_errors=True)

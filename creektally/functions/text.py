@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from creektally.functions import ColumnOrName, as_column
 
-_SPACE = r"[\s\x1c-\x1f]"
-# The look-behind keeps the match linear when a text has long inner runs of white space.
-_OUTER_SPACE = rf"(?U)\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
+# Every white-space character. The ideographic space, U+3000, is the last of them.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3000 + 1))))
 
 
 def strip(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends. Spark's ``trim`` removes only U+0020."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def without_braces(text: ColumnOrName) -> Column:

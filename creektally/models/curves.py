@@ -11,7 +11,7 @@ _FLATTEST_BELL = -0.00005
 
 
 def bell_curves(visits: DataFrame, live_fish: DataFrame, min_days: int = 4) -> DataFrame:
-    """Fit a parabola to each run's log counts: its peak, in days since 1 January, and its spread."""
+    """Fit a parabola to each run's log counts: its peak (days since 1 January) and spread."""
     day = F.datediff("survey_day", F.make_date("survey_year", F.lit(1), F.lit(1)))
     points = daily_fish(visits, live_fish).withColumn(
         "centre", F.avg(day).over(Window.partitionBy(*RUN))

@@ -49,7 +49,7 @@ def estimate_spawners(
     residence_days: float = 10,
     best_detection: float = 0.9,
 ) -> DataFrame:
-    """Spawners with a 95 percent interval, per creek, year and known species that was seen alive."""
+    """Spawners with a 95 percent interval, per creek, year and known species seen alive."""
     viewing = F.array_position(F.lit(list(VIEWING_CONDITIONS)), F.col("strViewingConditions"))
     visits = countable(visits).withColumns(
         {"week": week_of_year("survey_day"), "viewing": or_zero(viewing).cast("int")}
@@ -93,12 +93,13 @@ def detection_chances(counts: DataFrame, observers: DataFrame, best_detection: f
     """Per visit, the ``chance`` that a fish present was counted. ``counts`` has a row per visit."""
     counts = materialize(counts)
     # A creek's year is one row, of at most 53 weeks by 5 conditions.
+    cell = F.struct("week", "viewing", "visits", "fish")
     seasons = materialize(
         counts.groupBy(*_CREEK_YEAR, "week", "viewing")
         .agg(F.count("*").alias("visits"), F.sum("fish").alias("fish"))
         .groupBy(*_CREEK_YEAR)
         .agg(
-            F.sort_array(F.collect_list(F.struct("week", "viewing", "visits", "fish"))).alias("cells"),
+            F.sort_array(F.collect_list(cell)).alias("cells"),
             F.sum("fish").alias("all_fish"),
         )
         .where("all_fish > 0")
@@ -114,10 +115,11 @@ def detection_chances(counts: DataFrame, observers: DataFrame, best_detection: f
 
     crews = materialize(crew_members(judged, observers, "seen", "due"))
     skill = (steady_sum("seen") + _OBSERVER_PRIOR) / (steady_sum("due") + _OBSERVER_PRIOR)
-    crew_skill = (
-        with_group_totals(crews, ["observer_name"], skill.alias("skill"), spread_by="parentglobalid")
-        .groupBy(F.col("parentglobalid").alias("globalid"))
-        .agg((steady_sum("skill") / F.count("*")).alias("skill"))
+    rated = with_group_totals(
+        crews, ["observer_name"], skill.alias("skill"), spread_by="parentglobalid"
+    )
+    crew_skill = rated.groupBy(F.col("parentglobalid").alias("globalid")).agg(
+        (steady_sum("skill") / F.count("*")).alias("skill")
     )
     chance = best_detection * F.col("view") * F.coalesce("skill", F.lit(1.0))
     return judged.join(crew_skill, "globalid", "left").select(

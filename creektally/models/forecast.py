@@ -22,7 +22,9 @@ _EFFECTS = (
 )
 
 
-def forecast_counts(visits: DataFrame, live_fish: DataFrame, year: int = LAST_FULL_YEAR) -> DataFrame:
+def forecast_counts(
+    visits: DataFrame, live_fish: DataFrame, year: int = LAST_FULL_YEAR
+) -> DataFrame:
     """Predict each visit of ``year`` from the years before it, beside what it actually found.
 
     ln(1 + fish) is modelled as a mean plus effects of the week, the viewing conditions, the creek
@@ -32,7 +34,7 @@ def forecast_counts(visits: DataFrame, live_fish: DataFrame, year: int = LAST_FU
     counted = fish_by_visit(countable(visits).where(F.col("survey_year") <= year), live_fish)
     rows = materialize(
         counted.select(
-            *("globalid", "strStream", "survey_year", "fish"),
+            "globalid", "strStream", "survey_year", "fish",
             week_of_year("survey_day").alias("week"),
             F.floor(week_of_year("survey_day") / 3).alias("three_weeks"),
             coded_or_other("strViewingConditions", VIEWING_CONDITIONS).alias("viewing"),

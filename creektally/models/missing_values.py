@@ -74,7 +74,8 @@ def predict_species(
     """
     place = ["strStream", "cell_x", "cell_y"]
     species = F.col("strLiveSpecies")
-    dated = on_visits(live_fish, require(visits, "dtmDate"), "strStream", "survey_year", "survey_day")
+    context = ("strStream", "survey_year", "survey_day")
+    dated = on_visits(live_fish, require(visits, "dtmDate"), *context)
     sightings = materialize(
         dated.select(
             "globalid",

@@ -42,7 +42,7 @@ def estimate_dead_spawners(
     variance = dead * (1 - rate) / rate + dead**2 * (1 - rate) / (rate * (evidence + 1))
     return runs.select(
         *_RUN,
-        *("survey_days", "new_carcasses", "marked", "recaptured"),
+        "survey_days", "new_carcasses", "marked", "recaptured",
         F.round(rate, 4).alias("recovery_rate"),
         *with_interval("dead_spawners", dead, variance, at_least=found),
     )

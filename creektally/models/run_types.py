@@ -15,7 +15,9 @@ from creektally.sources.snapshot import load_all
 _CREEKS_PER_TASK = 100_000
 
 
-def species_profiles(surveys: DataFrame, live_fish: DataFrame, min_sightings: int = 20) -> DataFrame:
+def species_profiles(
+    surveys: DataFrame, live_fish: DataFrame, min_sightings: int = 20
+) -> DataFrame:
     """Per creek with enough ``sightings`` of the known species, each species' share of them."""
     species = F.col("strLiveSpecies")
     per_survey = live_fish.groupBy(F.col("parentglobalid").alias("globalid")).agg(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from creektally.execution import measured
 from creektally.functions import ColumnOrName
 from creektally.functions.numbers import total
 from creektally.operators.columns import columns_of_type, require
@@ -76,5 +77,5 @@ def with_group_totals(
     rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: ColumnOrName
 ) -> DataFrame:
     """Put aggregates of its group on every row. A window would pull each group into one task."""
-    totals = rows.groupBy(*keys).agg(*aggregates)
+    totals = measured(rows.groupBy(*keys).agg(*aggregates))
     return lookup(rows, totals, keys, spread_by=spread_by, match_nulls=True)

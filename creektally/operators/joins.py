@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creektally.execution import is_small
 from creektally.functions import ColumnOrName, as_column
 
 # A key is spread if it is among the most frequent ones and has at least this many rows. Every
 # other key holds under a thousandth of the table, and joins like in any shuffle.
 HOT_KEY_LIMIT = 1_000
 HOT_KEY_MIN_ROWS = 1_000
+_SALTS_PER_PARTITION = 4
 
 
 def join_on(
@@ -42,12 +44,13 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     join = join_on if match_nulls else DataFrame.join
-    hot = [] if _is_small(table) or _is_small(rows) else _hot_key_hashes(rows, keys)
+    hot = [] if is_small(table) or is_small(rows) else _hot_key_hashes(rows, keys)
     if not hot:
         return join(rows, table, list(keys), how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(hot), 4 * partitions).otherwise(1).cast("long")
+    is_hot = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).isin(hot)
+    salts = F.when(is_hot, _SALTS_PER_PARTITION * partitions).otherwise(1).cast("long")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(salted, copied, [*keys, "_salt"], how).drop("_salt")
@@ -97,19 +100,6 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the rows, or all the data they derive from, are within the broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    inputs = sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
-    return min(_estimated_bytes(plan), inputs) <= threshold
-
-
-def _estimated_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     key_hash = F.xxhash64(*keys).alias("key_hash")
     frequent = rows.groupBy(key_hash).count().where(F.col("count") >= HOT_KEY_MIN_ROWS)

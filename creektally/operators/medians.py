@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creektally.execution import measured
 from creektally.functions import ColumnOrName
 from creektally.operators.joins import lookup
 
@@ -32,7 +33,7 @@ def exact_medians(
         .when(value > F.col("_band")[1], math.inf)
         .otherwise(value)
     )
-    banded = lookup(rows, bands, keys, spread_by=spread_by)
+    banded = lookup(rows, measured(bands), keys, spread_by=spread_by)
     tally = banded.groupBy(*keys, clamped.alias(column)).count()
 
     group = Window.partitionBy(*keys)

@@ -1,5 +1,6 @@
 """Sorting, numbering and running totals that never put a whole group into one task."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +13,7 @@ from creektally.functions import ColumnOrName
 _ROW_BITS = 33
 
 
-def sort_report(
-    rows: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] = ()
-) -> DataFrame:
+def sort_report(rows: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] = ()) -> DataFrame:
     """Sort ascending, nulls last. ``tiebreak`` also lets a frequent key span many partitions."""
     return rows.orderBy(*(F.asc_nulls_last(name) for name in (*keys, *tiebreak)))
 
@@ -35,7 +34,7 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str = "row_no")
     for part in range(max(sizes, default=0) + 1):
         shifts.append(first - (part << _ROW_BITS))
         first += sizes.get(part, 0)
-    shift = F.lit(shifts).cast("array<bigint>")[F.col("_part").cast("int")]
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_part").cast("int")]
     return placed.select((F.col("_place") + shift).alias(name), *rows.columns)
 
 

@@ -167,7 +167,7 @@ class NearbySearch:
         )
 
     def _reach(self, frontier: DataFrame, boxes: DataFrame) -> DataFrame:
-        """Move probes down a level: the ``weight`` of boxes counted whole, and which to ``open``."""
+        """Move probes down a level: the ``weight`` counted whole, and the boxes to ``open``."""
         below = [F.col(f"min_{axis}") - F.col(f"probe_{axis}") for axis in _AXES]
         above = [F.col(f"probe_{axis}") - F.col(f"max_{axis}") for axis in _AXES]
         near = _length([F.greatest(low, high, F.lit(0.0)) for low, high in zip(below, above)])

@@ -9,7 +9,7 @@ from creektally.execution import scratch_folder
 from creektally.functions import stored_column
 from creektally.functions.times import parse_utc_text, to_epoch_ms
 from creektally.operators.joins import stack
-from creektally.operators.timestamps import decode_epoch_ms, format_timestamps, with_local_times
+from creektally.operators.timestamps import format_timestamps, with_local_times
 from creektally.plans import layouts
 from creektally.plans.outputs import RunOutputs, SeasonOptions
 from creektally.sources.datasets import read_dataset, require_finished, write_bundle
@@ -24,19 +24,13 @@ _FREE_TEXT = {
 }
 
 
-def with_decoded_times(snapshot: Snapshot) -> Snapshot:
-    """The snapshot with the carcasses' epoch milliseconds as UTC timestamps."""
-    carcasses = decode_epoch_ms(snapshot.carcasses, schemas.CARCASS_EPOCH_COLUMNS)
-    return snapshot._replace(carcasses=carcasses)
-
-
 def with_local_copies(snapshot: Snapshot, options: SeasonOptions = SeasonOptions()) -> Snapshot:
     """Give every timestamp a local copy. Carcass audit times get one only in the legacy edition."""
     return Snapshot._make(
         with_local_times(
             layer, options.suffix, target_zone=options.zone, include_zoned=options.legacy
         )
-        for layer in with_decoded_times(snapshot)
+        for layer in snapshot.with_decoded_times()
     )
 
 
@@ -61,18 +55,18 @@ def restore_backup(
 
     It equals the snapshot that was backed up, except that times have lost their fractions.
     """
-    restored = Snapshot._make(_restore_times(rows, suffix) for rows in read_backup(spark, backup))
-    carcasses = restored.carcasses
-    for name in schemas.CARCASS_EPOCH_COLUMNS:
-        is_text = carcasses.schema[name].dataType == schemas.TEXT
-        carcasses = carcasses.withColumn(name, to_epoch_ms(parse_utc_text(name) if is_text else name))
-    write_snapshot(restored._replace(carcasses=carcasses), target)
+    layers = read_backup(spark, backup).layers()
+    restored = (_restore_times(rows, name, suffix) for name, rows in layers.items())
+    write_snapshot(Snapshot._make(restored), target)
 
 
-def _restore_times(rows: DataFrame, suffix: str) -> DataFrame:
-    times = [name for name in rows.columns if name + suffix in rows.columns]
-    parsed = rows.withColumns({name: parse_utc_text(stored_column(name)) for name in times})
-    return parsed.drop(*(name + suffix for name in times))
+def _restore_times(rows: DataFrame, layer: str, suffix: str) -> DataFrame:
+    """A column was a timestamp if it has a local copy. Epoch columns are known by name."""
+    copied = [name for name in rows.columns if name + suffix in rows.columns]
+    times = {name: parse_utc_text(stored_column(name)) for name in copied}
+    if layer == "carcasses":
+        times |= {name: to_epoch_ms(parse_utc_text(name)) for name in schemas.CARCASS_EPOCH_COLUMNS}
+    return rows.withColumns(times).drop(*(name + suffix for name in copied))
 
 
 def back_up_folder(spark: SparkSession, folder: str, out: str | None = None) -> str:
@@ -84,12 +78,13 @@ def back_up_folder(spark: SparkSession, folder: str, out: str | None = None) ->
 def raw_backup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the backup, and list each record read back from it with its ids and time texts."""
     written = read_backup(spark, back_up_folder(spark, folder, out)).layers()
+    times = (n + end for n in ("dtmDate", "CreationDate", "EditDate") for end in ("", LOCAL_SUFFIX))
+    shown = ["globalid", "parentglobalid", *times]
     records = stack(
-        _declared(name, rows).withColumn("dataset", F.lit(layouts.BACKUP[name]))
+        rows.select(F.lit(layouts.BACKUP[name]).alias("dataset"), *_present(shown, rows))
         for name, rows in written.items()
     )
-    times = (n + end for n in ("dtmDate", "CreationDate", "EditDate") for end in ("", LOCAL_SUFFIX))
-    return records.select("dataset", "globalid", "parentglobalid", *times)
+    return records.select("dataset", *shown)
 
 
 def backup_restore(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -97,20 +92,16 @@ def backup_restore(spark: SparkSession, folder: str, out: str | None = None) ->
     backup = back_up_folder(spark, folder, out)
     target = f"{backup}_restored"
     restore_backup(spark, backup, target)
-    restored = with_decoded_times(read_snapshot(spark, target)).layers()
+    restored = read_snapshot(spark, target).declared().with_decoded_times()
     records = stack(
-        _declared(name, rows).withColumns(
-            {"layer": F.lit(name), "free_text": F.col(_FREE_TEXT[name])}
-        )
-        for name, rows in restored.items()
+        rows.withColumns({"layer": F.lit(name), "free_text": F.col(_FREE_TEXT[name])})
+        for name, rows in restored.layers().items()
     )
     return records.select(
-        *("layer", "globalid", "objectid", "parentglobalid", "free_text"),
-        *("dtmDate", "CreationDate", "EditDate", "SHAPE.*"),
+        "layer", "globalid", "objectid", "parentglobalid", "free_text",
+        "dtmDate", "CreationDate", "EditDate", "SHAPE.*",
     )
 
 
-def _declared(layer: str, rows: DataFrame) -> DataFrame:
-    """Leave out extra columns, whose types may differ from one layer to the next."""
-    declared = schemas.LAYERS[layer].names
-    return rows.select(*(n for n in rows.columns if n.removesuffix(LOCAL_SUFFIX) in declared))
+def _present(columns: list[str], rows: DataFrame) -> list[str]:
+    return [name for name in columns if name in rows.columns]

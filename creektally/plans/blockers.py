@@ -10,12 +10,9 @@ from creektally.sources.snapshot import load_all
 
 def find_blockers(surveys: DataFrame, observers: DataFrame) -> DataFrame:
     """One row per offending value, among dated surveys and observers that name a survey."""
-    clocks = _values(
-        require(surveys, "dtmDate"), "surveys", "bad_clock", "dtmManualTimeStart", "dtmManualTimeEnd"
-    )
-    names = _values(
-        require(observers, "parentglobalid"), "observers", "null_name", "strFirstName", "strLastName"
-    )
+    dated, assigned = require(surveys, "dtmDate"), require(observers, "parentglobalid")
+    clocks = _values(dated, "surveys", "bad_clock", "dtmManualTimeStart", "dtmManualTimeEnd")
+    names = _values(assigned, "observers", "null_name", "strFirstName", "strLastName")
     return clocks.where(~is_clock("bad_value")).unionByName(names.where("bad_value IS NULL"))
 
 

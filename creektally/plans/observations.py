@@ -46,7 +46,7 @@ def clocks_in_utc(surveys: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         .withColumns({f"{leg}_utc": unambiguous_utc(F.col(f"{leg}_wall"), zone) for leg in clocks})
     )
     return timed.select(
-        *("globalid", "survey_day", "start_utc", "turn_utc", "end_utc"),
+        "globalid", "survey_day", "start_utc", "turn_utc", "end_utc",
         (elapsed("start_wall", "end_wall") / 60).cast("long").alias("wall_minutes"),
         (elapsed("start_utc", "end_utc") / 60).cast("long").alias("elapsed_minutes"),
     )
@@ -57,8 +57,8 @@ def observations_union(spark: SparkSession, folder: str) -> DataFrame:
     visits, live_fish, carcasses = load_visits(spark, folder, "live_fish", "carcasses")
     stacked = observations(live_fish, carcasses)
     return on_visits(stacked, visits, "strStream", "survey_day", how="left").select(
-        *("layer", "globalid", "parentglobalid", "strStream", "survey_day", "species", "sex"),
-        *("intNumRedds", "intNumCarcasses", "SHAPE.*"),
+        "layer", "globalid", "parentglobalid", "strStream", "survey_day", "species", "sex",
+        "intNumRedds", "intNumCarcasses", "SHAPE.*",
         shift_zone("created_utc", UTC, LOCAL_ZONE).alias("created_pacific"),
     )
 

@@ -85,5 +85,10 @@ class RunOutputs:
         """The list of malformed clocks and missing name parts."""
         return f"{self._named(year)}_problems"
 
+    def all_paths(self, year: int) -> list[str]:
+        """Everything that a finished run of this edition has written."""
+        extract = [] if self.options.legacy else [self.extract(year)]
+        return [self.backup, self.problems(year), *extract, self.report(year)]
+
     def _named(self, label: int | str) -> str:
         return f"{self.out}/{self.options.prefix}_{label}_{self.stamp}"

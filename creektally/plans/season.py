@@ -9,24 +9,25 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from creektally import schemas
-from creektally.execution import cached, run_together, scratch_folder
-from creektally.functions.numbers import total
-from creektally.operators.aggregates import sum_by
-from creektally.operators.columns import require, unpack_position
-from creektally.operators.joins import attach_totals, stack
+from creektally.execution import cached, run_together
+from creektally.operators.columns import require
+from creektally.operators.timestamps import filter_year
 from creektally.plans import layouts, tables
-from creektally.plans.backup import read_backup, write_backup
+from creektally.plans.backup import write_backup
 from creektally.plans.blockers import find_blockers
 from creektally.plans.outputs import RunOutputs, SeasonOptions, new_stamp
 from creektally.plans.roster import with_roster
 from creektally.plans.service_load import load_download
-from creektally.plans.visits import DEFAULT_YEAR, LAST_FULL_YEAR, load_season, report_visits
+from creektally.plans.visits import report_visits
 from creektally.sources import folders
-from creektally.sources.datasets import read_dataset, require_finished, write_bundle, write_dataset
-from creektally.sources.service import read_download
+from creektally.sources.datasets import (
+    is_finished,
+    read_dataset,
+    require_finished,
+    write_bundle,
+    write_dataset,
+)
 from creektally.sources.snapshot import Snapshot, read_snapshot
 
 
@@ -42,20 +43,19 @@ def season_rows(
 
     What several outputs share stays cached while the context is open.
     """
-    surveys = snapshot.surveys.select(*schemas.SURVEYS.names)
+    surveys, live_fish, carcasses, observers = snapshot.declared()
     visits = report_visits(surveys, year, options.zone, options.cutover)
-    live_fish = snapshot.live_fish
     counted = require(live_fish, "strLiveSpecies") if options.legacy else live_fish
     with (
-        cached(with_roster(visits, snapshot.observers, options.braced_ids)) as rostered,
+        cached(with_roster(visits, observers, options.braced_ids)) as rostered,
         cached(tables.sighting_rows(visits, live_fish)) as sightings,
     ):
         report = {
             layouts.METADATA: rostered,
             layouts.LIVE_FISH: tables.detail_table(sightings),
-            layouts.CARCASSES: tables.carcass_table(visits, snapshot.carcasses),
+            layouts.CARCASSES: tables.carcass_table(visits, carcasses),
             layouts.LIVE_FISH_SUMMARY: tables.live_summary_table(rostered, counted),
-            layouts.CARCASS_SUMMARY: tables.carcass_summary_table(rostered, snapshot.carcasses),
+            layouts.CARCASS_SUMMARY: tables.carcass_summary_table(rostered, carcasses),
         }
         yield report, sightings
 
@@ -97,14 +97,12 @@ def read_extract(spark: SparkSession, outputs: RunOutputs, year: int) -> DataFra
 def run_season(snapshot: Snapshot, year: int, outputs: RunOutputs) -> None:
     """Write whichever outputs of a season run are not finished yet."""
     spark, options = snapshot.surveys.sparkSession, outputs.options
-    problems = find_blockers(report_visits(snapshot.surveys, year), snapshot.observers)
-    run_together(
-        spark,
-        [
-            partial(write_backup, snapshot, outputs),
-            partial(write_dataset, problems, outputs.problems(year)),
-        ],
-    )
+    if all(is_finished(spark, path) for path in outputs.all_paths(year)):
+        return
+
+    problems = find_blockers(filter_year(snapshot.surveys, "dtmDate", year), snapshot.observers)
+    list_problems = partial(write_dataset, problems, outputs.problems(year))
+    run_together(spark, [partial(write_backup, snapshot, outputs), list_problems])
     if options.strict and not read_dataset(spark, outputs.problems(year)).isEmpty():
         raise BlockedSeason(f"Correct the values listed in {outputs.problems(year)} first")
 
@@ -140,7 +138,7 @@ def run_from_download(
     """Load a service download, setting its bad lines aside, and run the season job on it."""
     outputs = _open_run(lines.sparkSession, int(year), out, stamp, options)
     loaded = load_download(lines, outputs.loaded_layers)
-    run_season(Snapshot._make(layer.drop("line_no") for layer in loaded), int(year), outputs)
+    run_season(loaded.declared(), int(year), outputs)
     return outputs
 
 
@@ -152,121 +150,3 @@ def _open_run(
     if stamp is None and folders.exists(spark, outputs.report(year)):
         raise FileExistsError(f"{outputs.report(year)} exists; give its stamp to resume that run")
     return outputs
-
-
-def survey_receipts(spark: SparkSession, outputs: RunOutputs, year: int) -> DataFrame:
-    """What the written outputs hold for each survey: its rows in each, and its two totals."""
-    report = read_report(spark, outputs, year)
-    survey = F.col("globalid").alias("globalid_x")
-    one = F.lit(1)
-    entries = stack(
-        [
-            report[layouts.LIVE_FISH].select("globalid_x", one.alias("live_rows")),
-            report[layouts.CARCASSES].select("globalid_x", one.alias("carcass_rows")),
-            read_extract(spark, outputs, year).select("globalid_x", one.alias("csv_rows")),
-            report[layouts.LIVE_FISH_SUMMARY].select(
-                survey, F.col("intLiveFish").alias("live_total")
-            ),
-            report[layouts.CARCASS_SUMMARY].select(
-                survey, F.col("intTotalCarcasses").alias("carcass_total")
-            ),
-        ]
-    )
-    header = ["globalid", "strStream", "dtmDate_Pacific", "strFullName", "dtmManualTimeTotal"]
-    surveys = report[layouts.METADATA].select(*outputs.options.headers(header))
-    figures = sum_by(entries, ["globalid_x"])
-    return attach_totals(surveys, figures, "globalid", "globalid_x", figures.columns[1:])
-
-
-def season_report_from_snapshot(
-    spark: SparkSession, folder: str, year: int = LAST_FULL_YEAR, out: str | None = None
-) -> DataFrame:
-    """Run the whole season job on the folder's snapshot, and return a receipt per survey."""
-    outputs = run_from_snapshot(spark, folder, year, out or scratch_folder(spark, "season"))
-    return survey_receipts(spark, outputs, year)
-
-
-def season_report_from_service(
-    spark: SparkSession, folder: str, year: int = LAST_FULL_YEAR, out: str | None = None
-) -> DataFrame:
-    """Run the whole season job on the folder's download, and return a receipt per survey."""
-    lines = read_download(spark, folder)
-    outputs = run_from_download(lines, year, out or scratch_folder(spark, "season"))
-    return survey_receipts(spark, outputs, year)
-
-
-def season_report(
-    spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, out: str | None = None
-) -> DataFrame:
-    """Run the whole season job, and return the Live Fish Summary as it was written."""
-    outputs = run_from_snapshot(spark, folder, year, out or scratch_folder(spark, "season"))
-    return read_report(spark, outputs, year)[layouts.LIVE_FISH_SUMMARY]
-
-
-def season_report_legacy(
-    spark: SparkSession, folder: str, year: int | str = DEFAULT_YEAR, out: str | None = None
-) -> DataFrame:
-    """Rebuild a report in its 2022 edition, and return its two summaries stacked."""
-    out = out or scratch_folder(spark, "season")
-    outputs = run_from_snapshot(spark, folder, year, out, options=SeasonOptions(legacy=True))
-    report = read_report(spark, outputs, int(year))
-    figures = {
-        layouts.LIVE_FISH_SUMMARY: "strLiveSpecies intLiveFish intMales intFemales intUnknown",
-        layouts.CARCASS_SUMMARY: (
-            "strCarcassSpecies intTotalCarcasses intNewMales intNewFemales intNewUnknown"
-        ),
-    }
-    return stack(
-        report[name]
-        .select(F.lit(name), "globalid", *columns.split())
-        .toDF("dataset", "globalid", "species", "total", "males", "females", "unknown_sex")
-        for name, columns in figures.items()
-    )
-
-
-def season_report_restart(
-    spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, out: str | None = None
-) -> DataFrame:
-    """A recovery drill: stop a run partway through its report, resume it, and count the outputs."""
-    outputs = RunOutputs(out or scratch_folder(spark, "season"))
-    snapshot = read_snapshot(spark, folder)
-    write_backup(snapshot, outputs)
-    with season_rows(snapshot, year, outputs.options) as (report, _):
-        first_table = outputs.options.publish(layouts.METADATA, report[layouts.METADATA])
-        write_dataset(first_table, f"{outputs.report(year)}/{layouts.METADATA}")
-
-    run_from_snapshot(spark, folder, year, outputs.out, outputs.stamp)
-    return inventory(spark, outputs, year)
-
-
-def inventory(spark: SparkSession, outputs: RunOutputs, year: int) -> DataFrame:
-    """One row per dataset of a finished run, with its row count and a summary's grand total."""
-    backup = read_backup(spark, outputs.backup).layers()
-    bundles = {
-        "backup": {layouts.BACKUP[layer]: rows for layer, rows in backup.items()},
-        "report": read_report(spark, outputs, year),
-        "extract": {layouts.LIVE_FISH: read_extract(spark, outputs, year)},
-    }
-    totals = {
-        layouts.LIVE_FISH_SUMMARY: total("intLiveFish"),
-        layouts.CARCASS_SUMMARY: total("intTotalCarcasses"),
-    }
-    return stack(
-        rows.select(
-            F.lit(bundle).alias("bundle"),
-            F.lit(name).alias("dataset"),
-            F.count("*").alias("row_count"),
-            totals.get(name, F.lit(None).cast("long")).alias("total"),
-        )
-        for bundle, datasets in bundles.items()
-        for name, rows in datasets.items()
-    )
-
-
-def live_fish_csv_extract(
-    spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, out: str | None = None
-) -> DataFrame:
-    """Write a year's CSV extract on its own, and return its rows as read back."""
-    outputs = RunOutputs(out or scratch_folder(spark, "extract"))
-    write_extract(tables.sighting_rows(*load_season(spark, folder, year, "live_fish")), outputs, year)
-    return unpack_position(read_extract(spark, outputs, year))

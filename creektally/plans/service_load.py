@@ -8,8 +8,7 @@ from creektally import schemas
 from creektally.execution import scratch_folder
 from creektally.operators.aggregates import latest_by
 from creektally.operators.joins import stack
-from creektally.plans.backup import with_decoded_times
-from creektally.sources.datasets import read_dataset, write_bundle
+from creektally.sources.datasets import read_dataset, require_new, write_bundle
 from creektally.sources.service import bad_lines, parse_layer, read_download
 from creektally.sources.snapshot import Snapshot, table_file, table_path
 
@@ -43,16 +42,17 @@ def load_download(lines: DataFrame, target: str) -> Snapshot:
 
 
 def service_layers_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Load the folder's download, and list from the written tables each loaded and each bad line."""
+    """Load the folder's download, and list each loaded and each bad line as written."""
     out = out or scratch_folder(spark, "service-load")
+    require_new(spark, out)
     lines = read_download(spark, folder)
-    layers = with_decoded_times(load_download(lines, out)).layers()
+    layers = load_download(lines, out).with_decoded_times().layers()
     loaded = stack(rows.withColumn("layer", F.lit(name)) for name, rows in layers.items())
     bad = read_dataset(spark, f"{out}/{QUARANTINE}", lines.schema)
     outcomes = {"loaded": loaded, "bad": bad}
     return stack(rows.withColumn("status", F.lit(name)) for name, rows in outcomes.items()).select(
-        *("line_no", "layer", "status", "globalid", "objectid", "parentglobalid"),
+        "line_no", "layer", "status", "globalid", "objectid", "parentglobalid",
         F.coalesce(*_SUBJECT).alias("subject"),
         F.coalesce(*_QUANTITY).alias("quantity"),
-        *("dtmDate", "CreationDate", "SHAPE.*"),
+        "dtmDate", "CreationDate", "SHAPE.*",
     )

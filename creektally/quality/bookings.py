@@ -32,7 +32,7 @@ def clashing_shifts(visits: DataFrame, observers: DataFrame) -> DataFrame:
         return F.when(other["strStream"] != F.col("strStream"), minutes)
 
     return lookup(clashing, _longest_shifts(shifts), _DAY, spread_by="globalid").select(
-        *("observer_name", "globalid", "survey_day", "clashes"),
+        "observer_name", "globalid", "survey_day", "clashes",
         F.array_max(F.transform("longest", overlap)).alias("max_overlap_minutes"),
     )
 

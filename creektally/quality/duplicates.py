@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creektally.execution import materialize
+from creektally.execution import materialize, measured
 from creektally.functions.geo import is_usable
 from creektally.operators.aggregates import with_group_totals
 from creektally.operators.columns import require, unpack_position
@@ -16,8 +16,8 @@ from creektally.sources.snapshot import load, load_all
 
 SAME_VISIT = ("strStream", "dtmDate", "dtmManualTimeStart", "dtmManualTimeEnd", "Creator")
 SAME_SIGHTING = (
-    *("parentglobalid", "x", "y", "strLiveSpecies", "strLiveSex", "ysnPairs"),
-    *("ysnReddBuilding", "intNumRedds", "strLiveFishRedd", "strReddID"),
+    "parentglobalid", "x", "y", "strLiveSpecies", "strLiveSex", "ysnPairs",
+    "ysnReddBuilding", "intNumRedds", "strLiveFishRedd", "strReddID",
 )
 
 
@@ -28,7 +28,7 @@ def repeated_records(records: DataFrame, content: Sequence[str]) -> DataFrame:
     whose hash repeats are then grouped by the content itself, in which null equals null.
     """
     hashed = records.select("globalid", "objectid", *content, F.xxhash64(*content).alias("hash"))
-    repeats = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    repeats = measured(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     suspects = materialize(lookup(hashed, repeats, ["hash"], "left_semi", spread_by="globalid"))
     grouped = with_group_totals(
         suspects,
@@ -43,7 +43,8 @@ def repeated_records(records: DataFrame, content: Sequence[str]) -> DataFrame:
 def resubmitted_visits(surveys: DataFrame, live_fish: DataFrame, carcasses: DataFrame) -> DataFrame:
     """All surveys that share creek, date, clocks and account, with the records on each copy."""
     repeated = repeated_records(require(surveys, "strStream", "dtmDate"), SAME_VISIT)
-    return with_child_rows(repeated.select("globalid", "original_id", "copies"), live_fish, carcasses)
+    copies = repeated.select("globalid", "original_id", "copies")
+    return with_child_rows(copies, live_fish, carcasses)
 
 
 def resent_sightings(live_fish: DataFrame) -> DataFrame:

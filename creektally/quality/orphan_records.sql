@@ -9,7 +9,8 @@ orphans AS (
         (
             SELECT min(s.globalid)
             FROM surveys s
-            WHERE translate(s.globalid, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ{}', 'abcdefghijklmnopqrstuvwxyz')
+            WHERE
+                translate(s.globalid, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ{}', 'abcdefghijklmnopqrstuvwxyz')
                 = translate(r.link, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ{}', 'abcdefghijklmnopqrstuvwxyz')
         ) AS likely_survey
     FROM records r ANTI JOIN surveys ON surveys.globalid = link

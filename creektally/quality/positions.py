@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creektally.execution import materialize
+from creektally.execution import materialize, measured
 from creektally.functions.geo import distance_m, is_usable
 from creektally.operators.columns import require
 from creektally.operators.joins import lookup, stack
@@ -32,11 +32,11 @@ def misplaced_records(
         in_creeks.select("layer", "globalid", "strStream", "SHAPE.*", is_usable().alias("usable"))
     )
     usable = records.where("usable")
-    measured = lookup(usable, _centres(usable), ["strStream"], spread_by="globalid").withColumn(
+    placed = lookup(usable, _centres(usable), ["strStream"], spread_by="globalid").withColumn(
         "distance_m", distance_m("centre_x", "centre_y", "x", "y")
     )
-    typical = exact_medians(measured, ["strStream"], "distance_m", spread_by="globalid")
-    distant = measured.where(F.col("distance_m") > min_distance_m)
+    typical = measured(exact_medians(placed, ["strStream"], "distance_m", spread_by="globalid"))
+    distant = placed.where(F.col("distance_m") > min_distance_m)
     far = lookup(distant, typical, ["strStream"], spread_by="globalid").where(
         F.col("distance_m") > median_multiple * F.col("median")
     )

@@ -13,7 +13,7 @@ from creektally.operators.columns import columns_of_type, require
 from creektally.operators.joins import stack
 from creektally.sources.snapshot import load, read_snapshot, read_verified
 
-_CODED_LAYERS = ("surveys", "live_fish", "carcasses")
+CODED_LAYERS = ("surveys", "live_fish", "carcasses")
 
 
 def profile_columns(layer: str, rows: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def snapshot_load_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def coded_value_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Entered values outside the allowed codes, which the exact counting rules silently miss."""
-    layers = dict(zip(_CODED_LAYERS, read_verified(spark, folder, *_CODED_LAYERS)))
+    layers = dict(zip(CODED_LAYERS, read_verified(spark, folder, *CODED_LAYERS)))
     return uncoded_values(layers, load(spark, folder, "coded_values"))
 
 

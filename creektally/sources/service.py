@@ -63,11 +63,9 @@ def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
     them otherwise. It also stops after the first value of a text; an envelope makes it read on,
     so that whatever trails the object is noticed.
     """
-    attributes = ", ".join(
-        f"{f.name}: {'string' if f.dataType == schemas.TEXT and f.name != 'globalid' else 'variant'}"
-        for f in schema
-        if f.name != _GEOMETRY
-    )
+    texts = {field.name for field in schema if field.dataType == schemas.TEXT} - {"globalid"}
+    names = [name for name in schema.names if name != _GEOMETRY]
+    attributes = ", ".join(f"{name}: {'string' if name in texts else 'variant'}" for name in names)
     feature = f"struct<attributes: struct<{attributes}>, geometry: variant>"
     envelope = F.from_json(
         F.concat(F.lit('{"features":['), "feature_json", F.lit('],"closed":true}')),

@@ -1,11 +1,14 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from creektally import schemas
+from creektally.execution import run_together
+from creektally.operators.timestamps import decode_epoch_ms
 from creektally.sources import folders
 from creektally.sources.datasets import read_table, write_bundle
 
@@ -26,6 +29,16 @@ class Snapshot(NamedTuple):
         """The tables by layer name."""
         return self._asdict()
 
+    def declared(self) -> "Snapshot":
+        """The layers without any extra columns."""
+        columns = (schema.names for schema in schemas.LAYERS.values())
+        return self._make(layer.select(*names) for layer, names in zip(self, columns))
+
+    def with_decoded_times(self) -> "Snapshot":
+        """The layers with the carcasses' epoch milliseconds as UTC timestamps."""
+        decoded = decode_epoch_ms(self.carcasses, schemas.CARCASS_EPOCH_COLUMNS)
+        return self._replace(carcasses=decoded)
+
 
 def table_file(name: str) -> str:
     """What a table is called inside a data folder. It may be one file or a folder of files."""
@@ -53,18 +66,11 @@ def read_verified(spark: SparkSession, folder: str, *names: str) -> list[DataFra
     Extra columns are accepted, and zoned timestamps are read as UTC. Everything that is wrong is
     named in one ``SnapshotError``.
     """
-    tables, faults = [], []
-    for name in names:
-        path = table_path(folder, name)
-        if not folders.exists(spark, path):
-            faults.append(f"table {name} is missing")
-            continue
-        stored = StructType([_in_utc(field) for field in spark.read.parquet(path).schema])
-        faults += _faults(name, stored)
-        tables.append(read_table(spark, path, stored))
-    if faults:
+    paths = [table_path(folder, name) for name in names]
+    stored = run_together(spark, (partial(_stored_schema, spark, path) for path in paths))
+    if faults := [fault for name, schema in zip(names, stored) for fault in _faults(name, schema)]:
         raise SnapshotError(f"Cannot use the snapshot in {folder}: {'; '.join(faults)}")
-    return tables
+    return [read_table(spark, path, schema) for path, schema in zip(paths, stored)]
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
@@ -77,12 +83,20 @@ def write_snapshot(snapshot: Snapshot, folder: str) -> None:
     write_bundle({table_file(name): rows for name, rows in snapshot.layers().items()}, folder)
 
 
+def _stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    if not folders.exists(spark, path):
+        return None
+    return StructType([_in_utc(field) for field in spark.read.parquet(path).schema])
+
+
 def _in_utc(field: StructField) -> StructField:
     zoned = isinstance(field.dataType, TimestampType)
     return StructField(field.name, schemas.TIME if zoned else field.dataType)
 
 
-def _faults(name: str, stored: StructType) -> list[str]:
+def _faults(name: str, stored: StructType | None) -> list[str]:
+    if stored is None:
+        return [f"table {name} is missing"]
     found = {field.name: field.dataType.simpleString() for field in stored}
     faults = []
     for field in schemas.TABLES[name]:

@@ -10,7 +10,8 @@ from creektally.operators.joins import stack
 from creektally.plans import layouts
 from creektally.plans.backup import back_up_folder, read_backup
 from creektally.plans.outputs import RunOutputs
-from creektally.plans.season import live_fish_csv_extract, read_report, season_rows, write_report
+from creektally.plans.receipts import live_fish_csv_extract
+from creektally.plans.season import read_report, season_rows, write_report
 from creektally.plans.visits import LAST_FULL_YEAR
 from creektally.sources.datasets import read_table
 from creektally.sources.service import parse_layer, read_download

@@ -10,7 +10,6 @@ from creektally import schemas
 from creektally.execution import run_together, scratch_folder
 from creektally.operators.aggregates import latest_by
 from creektally.operators.joins import stack
-from creektally.plans.backup import with_decoded_times
 from creektally.sources.service import bad_lines, parse_layer
 from creektally.sources.snapshot import Snapshot
 from creektally.sources.stored_tables import AppendedTable, KeyedTable
@@ -46,12 +45,14 @@ class ServiceIngest(StreamJob):
 
     def snapshot(self) -> Snapshot:
         """The current layers, on which a season run can start."""
-        current = (table.read() for table in self.layers.values())
-        return Snapshot._make(rows.drop("line_no", "deliveries") for rows in current)
+        return self._stored().declared()
+
+    def _stored(self) -> Snapshot:
+        return Snapshot._make(table.read() for table in self.layers.values())
 
     def result(self) -> DataFrame:
-        current = with_decoded_times(Snapshot._make(table.read() for table in self.layers.values()))
-        features = stack(rows.withColumn("layer", F.lit(n)) for n, rows in current.layers().items())
+        current = self._stored().with_decoded_times().layers()
+        features = stack(rows.withColumn("layer", F.lit(name)) for name, rows in current.items())
         return features.select(
             "layer", "globalid", "line_no", "deliveries", "parentglobalid", "EditDate"
         )
@@ -64,5 +65,5 @@ def _last_delivered(features: DataFrame) -> DataFrame:
 
 
 def stream_service_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Stream the folder's download into current tables, and list each feature with its last line."""
+    """Stream the folder's download into current tables, and list each feature's last line."""
     return ServiceIngest(spark, out or scratch_folder(spark, "ingest")).replay(folder)

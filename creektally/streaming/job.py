@@ -67,10 +67,10 @@ class StreamJob(ABC):
         streams = [open_inbox(self.spark, self.inbox(feed), feed) for feed in self.feeds]
         self.start(*streams, every=every).awaitTermination()
 
-    def replay(self, data_folder: str, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
+    def replay(self, source: str, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
         """Send whole stored feeds through the job, which stops and resumes between deliveries."""
         pending = f"{self.folder}/pending"
-        cut = {feed: with_delivery(self.spark, data_folder, feed, deliveries) for feed in self.feeds}
+        cut = {feed: with_delivery(self.spark, source, feed, deliveries) for feed in self.feeds}
         write_bundle(cut, pending, partition_by=["delivery"])
         for number in range(deliveries):
             for feed in self.feeds:

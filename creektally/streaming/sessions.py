@@ -53,8 +53,8 @@ class EntrySessions(StreamJob):
             (F.min("session_start") - F.lit(self.gap)).alias("earliest"),
             (F.max("session_end") + F.lit(self.gap)).alias("latest"),
         )
-        touches = F.expr("Creator = account AND session_end >= earliest AND session_start <= latest")
-        return stored.join(reach, touches, "left_semi")
+        touches = "Creator = account AND session_end >= earliest AND session_start <= latest"
+        return stored.join(reach, F.expr(touches), "left_semi")
 
     def _merged(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("Creator").orderBy("session_start")

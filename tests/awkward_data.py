@@ -17,26 +17,25 @@ MOMENTS = """
     2021-03-14T02:30 2021-03-14T10:00 2021-01-01T00:00 2021-01-01T03:00 2021-12-31T23:59:59.5
     2022-01-01T03:00 2024-01-01T00:00 2024-03-10T20:00 2024-11-03T20:00 1969-12-31T23:59:59.5
 """.split()
-CREEKS = ["Alder"] * 6 + ["Birch Run"] * 4 + [
-    *("alder", " Alder", "Birch  Run", "BIRCH RUN ", "Élan", "élan", "～Full", "🐟 Fork"),
-    *("", " ", 'Say "Hi", Creek\\', None),
-]
-CLOCKS = ["09:00", "9:05", "10:00", "11:30", "12:00", "14:5", "0:30", "1:30", "02:30", "3:00"] * 2 + [
-    *("23:59", "24:00", "9:60", "noon", "", " 9:05", "9:05\n", "٩:٠٥", "009:05", None),
-]
+ODD_CREEKS = ["alder", " Alder", "Birch  Run", "BIRCH RUN ", "Élan", "élan", "～Full", "🐟 Fork"]
+CREEKS = ["Alder"] * 6 + ["Birch Run"] * 4 + ODD_CREEKS + ["", " ", 'Say "Hi", Creek\\', None]
+USUAL_CLOCKS = ["09:00", "9:05", "10:00", "11:30", "12:00", "14:5", "0:30", "1:30", "02:30", "3:00"]
+ODD_CLOCKS = ["23:59", "24:00", "9:60", "noon", "", " 9:05", "9:05\n", "٩:٠٥", "009:05", None]
+CLOCKS = USUAL_CLOCKS * 2 + ODD_CLOCKS
 FLAGS = ["yes", "no"] * 3 + ["Yes", "no ", "", None, None]
 SPECIES_TEXTS = [*SPECIES, "Chum", "Chum", "Chum", "Coho", "Coho", "chum", "Chum ", "", None]
 SEXES = ["M", "F", "Unk"] * 2 + ["J", "m", "", None]
 NOTES = [
-    *("CM-1", " cm-1 ", "CM-2", "é-1", "É-1", "", "  ", "a,b", 'say "x"', '"', "back\\", '\\"'),
-    *("two\nlines", "cr\rhere", "crlf\r\nhere", "\tpad\t", "#hash", "null", "🐟", None, None),
+    "CM-1", " cm-1 ", "CM-2", "é-1", "É-1", "", "  ", "a,b", 'say "x"', '"', "back\\", '\\"',
+    "two\nlines", "cr\rhere", "crlf\r\nhere", "\tpad\t", "#hash", "null", "🐟", None, None,
 ]
 FIRST_NAMES = ["Zoe", " Zoe", "zoe", "Zoë", "Zo", "{Zoe}", "Al", " Al\t", "Ali", "🐟l", "", None]
 LAST_NAMES = ["Reed", "Reed ", "REED", "Red", "Moss", "{ Moss}", "de  Lake\n", "", None]
 # A creek, a spot on the date line, and one next to the pole.
 PLACES = [(-123.5, 46.25)] * 5 + [(180.0, 10.0), (0.0, 89.99999)]
-BAD_POINTS = [None, point(0, 0), point(-0.0, 0), point(None, 46.0), point(46.0, -123.0)] + [
-    *(point(math.nan, 1), point(math.inf, 1), point(-123.4, 46.25), point(0, 1), point(-180, -90)),
+BAD_POINTS = [
+    None, point(0, 0), point(-0.0, 0), point(None, 46.0), point(46.0, -123.0),
+    point(math.nan, 1), point(math.inf, 1), point(-123.4, 46.25), point(0, 1), point(-180, -90),
 ]
 
 
@@ -85,7 +84,8 @@ class _Draw(random.Random):
     survey_ids = [f"s{n}" for n in range(160)] + ["S1", "{s2}", "{braced}", ""]
 
     def ids(self, globalid: str) -> dict:
-        return {"globalid": globalid, "objectid": self.randrange(-(2**20), 2 ** self.choice([20, 40]))}
+        objectid = self.randrange(-(2**20), 2 ** self.choice([20, 40]))
+        return {"globalid": globalid, "objectid": objectid}
 
     def moment(self) -> datetime | None:
         if self.random() < 0.3:
@@ -174,7 +174,7 @@ class _Draw(random.Random):
             if kind == "delete":
                 record = {name: record[name] for name in ("globalid", "objectid", "EditDate")}
             synced = self.moment() or at("2025-03-09T10:00")
-            feed.append({"edit_id": number * 5_000, "edit_type": kind, "synced_at": synced, **record})
+            feed.append(dict(record, edit_id=number * 5_000, edit_type=kind, synced_at=synced))
         feed += self.choices(feed, k=25)
         self.shuffle(feed)
         return feed
@@ -191,7 +191,7 @@ class _Draw(random.Random):
                 (layer, feature_json(record | mistyped)),
                 (layer, whole[: self.randrange(len(whole))]),
                 (layer, whole + self.choice(["}", " x", whole, f",{whole}", "]"])),
-                (layer, self.choice([None, "", "null", "7", f"[{whole}]", '{"error":{"code":504}}'])),
+                (layer, self.choice([None, "", "null", "7", f"[{whole}]", '{"error":{}}'])),
                 (layer, feature_json(record | {"globalid": self.choice([None, 7, ["s1"]])})),
                 (self.choice(["Surveys", "photos"]), whole),
             ]

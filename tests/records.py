@@ -49,7 +49,7 @@ def observer(parent: str | None, first: str | None, last: str | None) -> dict:
 def edit(edit_id: int, edit_type: str, record: dict) -> dict:
     """A change that the server took ``edit_id`` seconds into 2025."""
     synced = datetime(2025, 1, 1) + timedelta(seconds=edit_id)
-    return {"edit_id": edit_id, "edit_type": edit_type, "synced_at": synced, "objectid": 0, **record}
+    return dict(edit_id=edit_id, edit_type=edit_type, synced_at=synced, objectid=0) | record
 
 
 def arrow_table(name: str, records: Sequence[dict]) -> pa.Table:

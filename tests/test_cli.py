@@ -7,7 +7,7 @@ import pytest
 
 from creektally.cli import main
 from creektally.sources.snapshot import read_snapshot
-from tests.records import arrow_table, sighting
+from tests.records import arrow_table, edit, sighting, survey, write_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -29,7 +29,7 @@ def test_season_then_restore(spark, example_folder, tmp_path, capsys):
 
 
 def test_backfill_of_one_year(example_folder, tmp_path):
-    assert main(["backfill", example_folder, str(tmp_path), "--year", "2022", "--format", "csv"]) == 0
+    assert main(["backfill", example_folder, str(tmp_path), "--year=2022", "--format=csv"]) == 0
     assert [path.name for path in tmp_path.glob("Metadata/survey_year=*")] == ["survey_year=2022"]
 
 
@@ -52,3 +52,16 @@ def test_stream_takes_in_its_inbox(example_folder, tmp_path, capsys):
 def test_a_missing_snapshot_is_reported_in_plain_words(tmp_path, capsys):
     assert main(["season", str(tmp_path), f"{tmp_path}/out", "--year", "2021"]) == 1
     assert "table surveys is missing" in capsys.readouterr().err
+
+
+def test_correct_applies_edits_and_then_repairs(spark, tmp_path):
+    folder = write_folder(
+        tmp_path / "data",
+        surveys=[survey("s1"), survey("s2"), survey("s3", strStream=" alder")],
+        live_fish_edits=[edit(1, "add", sighting("{S1}", strLiveSpecies="CHUM "))],
+        coded_values=[{"layer": "live_fish", "field_name": "strLiveSpecies", "code": "Chum"}],
+    )
+    assert main(["correct", folder, f"{tmp_path}/new", "--edits", "--repairs"]) == 0
+    corrected = read_snapshot(spark, f"{tmp_path}/new")
+    assert corrected.live_fish.select("parentglobalid", "strLiveSpecies").first() == ("s1", "Chum")
+    assert corrected.surveys.where("strStream = 'Alder'").count() == 3

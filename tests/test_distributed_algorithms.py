@@ -47,7 +47,8 @@ def test_medians_are_exact_for_groups_of_any_size(spark, as_if_large):
     groups = {f"n{size}": [draw.lognormvariate(0, 3) for _ in range(size)] for size in sizes}
     groups |= {"ties": [1.0] * 9_000 + [2.0] * 9_000, "flat": [-7.5] * 20_000}
     rows = [(key, value) for key, group in groups.items() for value in group]
-    medians = exact_medians(table_of(spark, rows, "k string, v double").repartition(5), ["k"], "v", "v")
+    table = table_of(spark, rows, "k string, v double").repartition(5)
+    medians = exact_medians(table, ["k"], "v", spread_by="v")
     assert dict(rows_of(medians)) == {key: statistics.median(v) for key, v in groups.items()}
 
 

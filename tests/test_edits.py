@@ -3,12 +3,15 @@
 import random
 
 from creektally import schemas
+from creektally.edits.corrected import FEEDS, edit_field_changes, season_report_with_edits
 from creektally.edits.merging import EditedTable, apply_edits
 from creektally.edits.totals import LiveTotals
+from creektally.plans.receipts import season_report_from_snapshot
 from creektally.plans.visits import as_visits
+from creektally.statements import statement_for, with_shared_rows
 from tests.awkward_data import awkward_tables
-from tests.comparing import assert_same_rows, rows_of
-from tests.records import edit, frame, sighting, survey
+from tests.comparing import assert_same_rows, assert_same_table, rows_of, run_sql
+from tests.records import edit, frame, sighting, survey, write_folder
 
 
 def newest_changes(table):
@@ -33,7 +36,8 @@ def test_a_late_older_edit_neither_overwrites_nor_revives(spark, tmp_path):
         table.merge(frame(spark, "survey_edits", batch))
 
     current = table.read().select("globalid", "strStream", "last_edit_id")
-    assert_same_rows(current, [("kept", "Alder", None), ("moved", None, 5), ("unknown", "Alder", 4)])
+    expected = [("kept", "Alder", None), ("moved", None, 5), ("unknown", "Alder", 4)]
+    assert_same_rows(current, expected)
     assert newest_changes(table.stored).isEmpty()
     assert table.read().columns == [*schemas.SURVEYS.names, "last_edit_id"]
 
@@ -81,3 +85,28 @@ def test_a_refresh_rewrites_only_what_the_edits_change(spark, tmp_path):
     assert refresh(moves) == set()
     expected = [("c", "Chum", 1, 1), ("d", "Chum", 1, 1), ("e", "Chum", 1, 2)]
     assert_same_rows(totals.table.read(), expected)
+
+
+def test_the_corrected_report_is_that_of_the_edited_tables(spark, awkward_folder, tmp_path):
+    def records(name):
+        return run_sql(awkward_folder, with_shared_rows(f"FROM {name}")).to_pylist()
+
+    edited = {layer: records(f"edited_{layer}") for layer in FEEDS}
+    folder = write_folder(tmp_path, observers=records("observers"), **edited)
+    expected = run_sql(folder, statement_for(season_report_from_snapshot))
+    assert_same_table(season_report_with_edits(spark, awkward_folder), expected)
+
+
+def test_only_the_deciding_edit_of_a_known_record_counts_as_a_correction(spark, tmp_path):
+    surveys = [survey("a"), survey("b", strWeather="Fog"), survey("c"), survey("unedited")]
+    feed = [
+        edit(1, "update", survey("a", strStream="Undone", strComments="undone")),
+        *[edit(2, "update", survey("a", strWeather="Snow", objectid=1))] * 2,
+        edit(3, "update", survey("b", strStream="Birch", objectid=2)),
+        edit(4, "delete", {"globalid": "c"}),
+        edit(5, "add", survey("new")),
+    ]
+    changes = edit_field_changes(spark, write_folder(tmp_path, surveys=surveys, survey_edits=feed))
+    expected = [("surveys", "strStream", 2, 0, 0, 1), ("surveys", "strWeather", 2, 1, 1, 0)]
+    assert_same_rows(changes.where("filled + cleared + replaced > 0"), expected)
+    assert changes.count() == sum(len(schemas.LAYERS[layer]) - 1 for layer in FEEDS)

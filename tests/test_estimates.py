@@ -19,7 +19,8 @@ def folder(request):
 
 def check_distinct_redds(spark, folder):
     exact = """
-        SELECT survey_year, strLiveSpecies, count(*), count(DISTINCT (strStream, survey_year, redd_id))
+        SELECT survey_year, strLiveSpecies, count(*),
+            count(DISTINCT (strStream, survey_year, redd_id))
         FROM sightings
         WHERE located AND redd_id IS NOT NULL AND strLiveSpecies IS NOT NULL
         GROUP BY ROLLUP (survey_year, strLiveSpecies)

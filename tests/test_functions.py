@@ -79,7 +79,7 @@ def test_time_texts_in_any_session_zone(spark, evaluate, session_zone, zone):
 
 def test_text_reads_back_cut_to_whole_seconds(evaluate):
     moments = [at(moment) for moment in MOMENTS] + [datetime(1, 1, 1), datetime.max]
-    read_back = evaluate(lambda value: times.parse_utc_text(times.zoned_text(value, "UTC")), moments)
+    read_back = evaluate(lambda utc: times.parse_utc_text(times.zoned_text(utc, "UTC")), moments)
     assert read_back == [moment.replace(microsecond=0) for moment in moments]
 
 

@@ -55,7 +55,9 @@ def test_bell_curves_equal_a_polynomial_fit(spark, folder):
 
 
 def test_the_abundance_index_equals_the_fit_on_a_full_matrix(spark, folder):
-    cells = "SELECT strStream, survey_year, count(*), sum(fish)::BIGINT FROM counted_visits GROUP BY ALL"
+    cells = """
+        SELECT strStream, survey_year, count(*), sum(fish)::BIGINT FROM counted_visits GROUP BY ALL
+    """
     seen = {row[:2]: row[2:] for row in sql_rows(folder, cells)}
     creeks, years = sorted({creek for creek, _ in seen}), sorted({year for _, year in seen})
     matrix = [[seen.get((creek, year), (0, 0)) for year in years] for creek in creeks]
@@ -79,7 +81,8 @@ def test_the_abundance_index_equals_the_fit_on_a_full_matrix(spark, folder):
 def test_counted_last_beats_the_overall_share(spark, folder):
     known = """
         SELECT globalid, survey_year,
-            if(ysnCountedLast IN ('yes', 'no'), if(survey_year < 2024, 'train', 'test'), 'unlabelled'),
+            if(ysnCountedLast IN ('yes', 'no'), if(survey_year < 2024, 'train', 'test'),
+                'unlabelled'),
             ysnCountedLast = 'yes'
         FROM finds
         WHERE dtmDate IS NOT NULL
@@ -97,10 +100,12 @@ def test_counted_last_beats_the_overall_share(spark, folder):
 
 
 def test_species_suggestions_beat_the_commonest_species(spark, folder):
-    known = "SELECT globalid, survey_year, strLiveSpecies FROM sightings WHERE dtmDate IS NOT NULL"
+    known = """
+        SELECT globalid, survey_year < 2024, strLiveSpecies FROM sightings WHERE dtmDate IS NOT NULL
+    """
     truth = {
-        (name, ("train" if year < 2024 else "test") if species in SPECIES else "unlabelled"): species
-        for name, year, species in sql_rows(folder, known)
+        (name, "unlabelled" if species not in SPECIES else "train" if early else "test"): species
+        for name, early, species in sql_rows(folder, known)
     }
     rows = rows_of(missing_values.missing_species_model(spark, folder))
     assert_same_rows([row[:2] for row in rows], truth)

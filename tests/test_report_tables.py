@@ -127,7 +127,8 @@ def plan_of(spark, query, folder):
 
 def test_the_year_reaches_the_scan_as_a_range(spark, sample_folder):
     plan = plan_of(spark, tables.live_fish_summary, sample_folder)
-    assert "GreaterThanOrEqual(dtmDate,2021-01-01T00:00), LessThan(dtmDate,2022-01-01T00:00)" in plan
+    assert "GreaterThanOrEqual(dtmDate,2021-01-01T00:00)" in plan
+    assert "LessThan(dtmDate,2022-01-01T00:00)" in plan
 
 
 def test_totals_read_few_columns_and_sum_before_the_join(spark, sample_folder):

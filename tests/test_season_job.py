@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from creektally import schemas
-from creektally.plans import layouts, season, tables
+from creektally.plans import layouts, receipts, season, tables
 from creektally.plans.backfill import backfill, read_backfilled
 from creektally.plans.backup import back_up_folder, read_backup, restore_backup, write_backup
 from creektally.plans.outputs import RunOutputs, SeasonOptions
@@ -60,23 +60,27 @@ def test_a_run_writes_every_output_under_one_stamp(spark, sample_folder, tmp_pat
 
 
 def test_a_download_gives_the_report_of_the_same_records_in_a_snapshot(spark, tmp_path):
-    def to_milliseconds(record):
-        times = {name: v for name, v in record.items() if isinstance(v, datetime)}
-        return record | {n: v.replace(microsecond=v.microsecond // 1000 * 1000) for n, v in times.items()}
-
-    records = {name: [*map(to_milliseconds, rows)] for name, rows in awkward_tables(seed=2).items()}
+    def as_sent(value):
+        is_time = isinstance(value, datetime)
+        return value.replace(microsecond=value.microsecond // 1000 * 1000) if is_time else value
+
+    records = {
+        table: [{name: as_sent(value) for name, value in row.items()} for row in rows]
+        for table, rows in awkward_tables(seed=2).items()
+    }
     folder = write_folder(tmp_path, **records)
-    expected = run_sql(folder, statement_for(season.season_report_from_snapshot))
+    expected = run_sql(folder, statement_for(receipts.season_report_from_snapshot))
     assert expected.num_rows > 20
-    assert_same_table(season.season_report_from_service(spark, folder), expected)
+    assert_same_table(receipts.season_report_from_service(spark, folder), expected)
 
 
 def test_a_feature_fetched_twice_counts_once(spark, tmp_path):
-    fish = sighting("s1", globalid="f1")
-    records = [("live_fish", fish), ("surveys", survey("s1", "2024-10-01 20:00")), ("live_fish", fish)]
+    fish = ("live_fish", sighting("s1", globalid="f1"))
+    records = [fish, ("surveys", survey("s1", "2024-10-01 20:00")), fish]
     lines = [{"layer": layer, "feature_json": feature_json(record)} for layer, record in records]
-    receipts = season.season_report_from_service(spark, write_folder(tmp_path, service_features=lines))
-    assert rows_of(receipts) == [("s1", "Alder", "10/01/2024", None, "NaT", 1, 0, 1, 1, 0)]
+    folder = write_folder(tmp_path, service_features=lines)
+    expected = [("s1", "Alder", "10/01/2024", None, "NaT", 1, 0, 1, 1, 0)]
+    assert rows_of(receipts.season_report_from_service(spark, folder)) == expected
 
 
 def test_a_broken_snapshot_stops_the_run_before_any_output(spark, tmp_path):
@@ -85,7 +89,7 @@ def test_a_broken_snapshot_stops_the_run_before_any_output(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_year_without_surveys_gives_empty_tables_with_all_columns(spark, example_folder, tmp_path):
+def test_a_year_without_surveys_gives_empty_but_complete_tables(spark, example_folder, tmp_path):
     outputs = season.run_from_snapshot(spark, example_folder, 1999, str(tmp_path))
     for name, columns in layouts.REPORT.items():
         stored = spark.read.parquet(f"{outputs.report(1999)}/{name}")
@@ -127,8 +131,8 @@ def test_a_failed_run_resumes_without_redoing_finished_outputs(
     run()
     complete = files_in(tmp_path)
     assert finished and finished.items() <= complete.items()
-    expected = run_sql(example_folder, statement_for(season.season_report_restart))
-    assert_same_table(season.inventory(spark, outputs, 2021), expected)
+    expected = run_sql(example_folder, statement_for(receipts.season_report_restart))
+    assert_same_table(receipts.inventory(spark, outputs, 2021), expected)
 
     run()
     assert files_in(tmp_path) == complete
@@ -161,7 +165,7 @@ def test_another_region_as_csv(spark, example_folder, tmp_path):
     report = season.read_report(spark, outputs, 2021)
     first = report[layouts.METADATA].where("globalid = 's1'").first()
     assert first.CreationDate_Eastern == "10/20/2021 16:00:00 EDT-0400"
-    receipt = season.survey_receipts(spark, outputs, 2021).where("globalid = 's1'").first()
+    receipt = receipts.survey_receipts(spark, outputs, 2021).where("globalid = 's1'").first()
     assert (receipt.csv_rows, receipt.live_total) == (4, 7)
 
 
@@ -173,7 +177,8 @@ def test_a_restored_backup_equals_its_source_to_the_second(spark, awkward_folder
         return value // 1000 * 1000 if isinstance(value, int) else value.replace(microsecond=0)
 
     outputs = RunOutputs(str(tmp_path), options=SeasonOptions(legacy=legacy))
-    restore_backup(spark, write_backup(read_snapshot(spark, awkward_folder), outputs), f"{tmp_path}/new")
+    backup = write_backup(read_snapshot(spark, awkward_folder), outputs)
+    restore_backup(spark, backup, f"{tmp_path}/new")
     for name in schemas.LAYERS:
         source = pq.read_table(f"{awkward_folder}/{name}.parquet")
         restored = pq.read_table(f"{tmp_path}/new/{name}.parquet")
@@ -194,7 +199,8 @@ def test_undeclared_columns_reach_the_backup_and_come_back(spark, tmp_path):
     assert saved["checked.at"] == "11/05/2021 07:00:00 UTC+0000" and saved.depth == 1.5
     assert saved["checked.at_Pacific"] == "11/05/2021 00:00:00 PDT-0700"
     restore_backup(spark, backup, f"{tmp_path}/new")
-    assert_same_rows(read_snapshot(spark, f"{tmp_path}/new").surveys, read_snapshot(spark, folder).surveys)
+    restored = read_snapshot(spark, f"{tmp_path}/new")
+    assert_same_rows(restored.surveys, read_snapshot(spark, folder).surveys)
 
 
 def test_backfilled_years_are_stored_in_report_order(spark, awkward_folder, tmp_path, as_if_large):

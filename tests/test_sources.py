@@ -114,8 +114,9 @@ def test_bad_lines_are_told_apart(spark):
     # Made-up lines, broken on purpose.
     good = '{"attributes": {"globalid": "a"}}'
     broken = [None, "", "7", good[:-1], good + "}", good * 2, f"[{good}]", good.replace('"', "'")]
-    no_id = ['{"error": {}}', '{"attributes": {"globalid": 7}}', '{"attributes": {"GLOBALID": "a"}}']
-    reasons = bad_lines(download(spark, f" {good}\n", *broken, *no_id)).select("feature_json", "reason")
+    no_id = ['{"error": {}}', good.replace('"a"', "7"), good.replace("globalid", "GLOBALID")]
+    lines = download(spark, f" {good}\n", *broken, *no_id)
+    reasons = bad_lines(lines).select("feature_json", "reason")
     expected = [(t, "not_a_json_object") for t in broken] + [(t, "no_globalid") for t in no_id]
     assert_same_rows(reasons, expected)
     assert bad_lines(download(spark, good, layer="photos")).first().reason == "unknown_layer"

@@ -16,7 +16,7 @@ SALTED = """
     duplicate_sightings position_outliers observer_double_booking creek_name_variants
     carcass_sex_ratio top_creeks_year_over_year redd_histories redd_superimposition
     carcass_nearest_redd spawning_density_grid spawning_ground_clusters observer_crew_networks
-    observer_effort stream_survey_sighting_match
+    observer_effort escapement_from_redds repair_impact stream_survey_sighting_match
 """.split()
 
 # The queries that write, loop or promise a row even when there is no data.

@@ -98,7 +98,8 @@ def test_a_first_arrival_is_announced_once_and_corrected(spark, tmp_path):
 def test_a_sighting_is_held_only_until_its_survey_arrives(spark, tmp_path):
     job = matching.SightingMatcher(spark, str(tmp_path))
     created = {"in-time": "2022-11-02 20:00", "too-late": "2022-11-02 20:00:00.000001"}
-    deliver(job, live_fish=[sighting("s1", globalid=n, CreationDate=at(t)) for n, t in created.items()])
+    early = [sighting("s1", globalid=name, CreationDate=at(t)) for name, t in created.items()]
+    deliver(job, live_fish=early)
     assert job.waiting.read().count() == 2 and job.result().isEmpty()
     deliver(job, surveys=[survey("s1")])
     assert job.waiting.read().isEmpty()

@@ -17,10 +17,8 @@ def table(text: str) -> list[tuple]:
 
 
 def _records(columns: str, text: str) -> list[dict]:
-    return [
-        {name: at(value) if name.endswith("Date") else value for name, value in zip(columns.split(), row)}
-        for row in table(text)
-    ]
+    rows = (zip(columns.split(), row) for row in table(text))
+    return [{name: at(v) if name.endswith("Date") else v for name, v in row} for row in rows]
 
 
 SEASON = {
