@@ -10,8 +10,13 @@ from functools import cache, partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from creektally.functions import ColumnOrName
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ROW_GROUP_BYTES = 128 * 2**20
+_MIN_TASK_BYTES = 2**20
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path below ``spark.checkpoint.dir``.
@@ -78,9 +83,25 @@ def is_small(rows: DataFrame) -> bool:
     """Whether the rows, or all the data they derive from, are within the broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plan = rows._jdf.queryExecution().optimizedPlan()
+    return min(_estimated_bytes(plan), _input_bytes(plan)) <= threshold
+
+
+def spread_out(rows: DataFrame, by: ColumnOrName) -> DataFrame:
+    """Before costly work on every row, deal out a table that too few tasks would read.
+
+    A Parquet file splits only between row groups, so a modest table in one file is a single task.
+    A table that already keeps the cluster busy is left as it is. ``by`` has many distinct values.
+    """
+    size = _input_bytes(rows._jdf.queryExecution().analyzed())
+    wanted = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    if 2 * (size // _ROW_GROUP_BYTES) >= wanted or 2 * len(rows.inputFiles()) >= wanted:
+        return rows
+    return rows.repartition(wanted, by)
+
+
+def _input_bytes(plan) -> int:
     leaves = plan.collectLeaves()
-    inputs = sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
-    return min(_estimated_bytes(plan), inputs) <= threshold
+    return sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
 
 
 def _estimated_bytes(plan) -> int:

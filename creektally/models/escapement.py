@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from creektally.codes import SPECIES, VIEWING_CONDITIONS
 from creektally.execution import materialize
-from creektally.functions.numbers import fractions, or_zero, steady_sum
+from creektally.functions.numbers import fractions, or_zero, ratio_or_zero, steady_sum
 from creektally.functions.times import WEEKS_PER_YEAR, week_of_year
 from creektally.models.intervals import with_interval
 from creektally.operators.aggregates import sum_by, with_group_totals
@@ -60,7 +60,9 @@ def estimate_spawners(
     )
     detection = detection_chances(sum_by(counts, _VISIT, ["fish"]), observers, best_detection)
     effort = materialize(
-        counts.groupBy(*_CREEK_YEAR, "week").agg(F.count_distinct("survey_day").alias("days"))
+        counts.groupBy(*_CREEK_YEAR, "week")
+        .agg(F.count_distinct("survey_day").alias("days"))
+        .withColumn("surveyed_weeks", F.count("*").over(Window.partitionBy(*_CREEK_YEAR)))
     )
     weekly = materialize(_weekly_presence(counts.join(detection, "globalid"), effort))
 
@@ -181,23 +183,32 @@ def _weekly_presence(counts: DataFrame, effort: DataFrame) -> DataFrame:
 
 
 def _coverage(runs: DataFrame, weekly: DataFrame, effort: DataFrame) -> DataFrame:
-    """Per run, the share of the species' regional curve that lies in the weeks surveyed."""
+    """Per run, the share of the species' regional curve that lies in the weeks surveyed.
+
+    A run shapes the curve by how many weeks it was surveyed in. A single week says nothing about
+    timing, and a week that few creeks were walked in is shrunk toward having no fish.
+    """
+    other_weeks = F.col("surveyed_weeks") - 1
     share_of_run = F.col("present") / F.sum("present").over(Window.partitionBy(*RUN))
-    height = F.col("shares") / F.col("count")
+    walked = effort.groupBy("week").agg(
+        steady_sum(other_weeks / F.col("surveyed_weeks")).alias("walked")
+    )
+    height = F.col("shares") / (F.col("walked") + _WEEK_PRIOR)
+    of_species = F.sum(height).over(Window.partitionBy("strLiveSpecies"))
     # At most 53 weeks of each known species.
     curve = (
-        weekly.withColumn("share", share_of_run)
+        weekly.withColumn("share", share_of_run * other_weeks)
         .groupBy("strLiveSpecies", "week")
         .agg(steady_sum("share").alias("shares"))
-        .join(effort.groupBy("week").count(), "week")
-        .withColumn("share", height / F.sum(height).over(Window.partitionBy("strLiveSpecies")))
+        .join(walked, "week")
+        .withColumn("share", ratio_or_zero(height, of_species))
     )
     return (
         runs.select(*RUN)
         .join(effort, _CREEK_YEAR)
         .join(F.broadcast(curve), ["strLiveSpecies", "week"], "left")
-        .groupBy(*RUN)
-        .agg(F.count("*").alias("surveyed_weeks"), steady_sum("share").alias("coverage"))
+        .groupBy(*RUN, "surveyed_weeks")
+        .agg(steady_sum("share").alias("coverage"))
     )
 
 

@@ -43,7 +43,9 @@ def cluster_profiles(profiles: DataFrame, types: int = 4, seed: int = 0) -> Data
     if creeks == 0:
         typed = profiles.withColumn("run_type", F.lit(0))
     else:
-        typed = KMeans(k=types, seed=seed, predictionCol="run_type").fit(points).transform(points)
+        # The default solver fails when there are fewer distinct profiles than types.
+        k_means = KMeans(k=types, seed=seed, solver="row", predictionCol="run_type")
+        typed = k_means.fit(points).transform(points)
 
     means = typed.groupBy("run_type").agg(
         *((steady_sum(name) / F.count("*")).alias(f"mean_{name}") for name in SPECIES)

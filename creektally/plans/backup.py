@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creektally import schemas
 from creektally.codes import LOCAL_SUFFIX
-from creektally.execution import scratch_folder
+from creektally.execution import scratch_folder, spread_out
 from creektally.functions import stored_column
 from creektally.functions.times import parse_utc_text, to_epoch_ms
 from creektally.operators.joins import stack
@@ -36,7 +36,8 @@ def with_local_copies(snapshot: Snapshot, options: SeasonOptions = SeasonOptions
 
 def write_backup(snapshot: Snapshot, outputs: RunOutputs) -> str:
     """Write every row and column of the four layers, and return the backup's folder."""
-    layers = with_local_copies(snapshot, outputs.options).layers()
+    spread = Snapshot._make(spread_out(layer, "objectid") for layer in snapshot)
+    layers = with_local_copies(spread, outputs.options).layers()
     datasets = {layouts.BACKUP[name]: format_timestamps(rows) for name, rows in layers.items()}
     write_bundle(datasets, outputs.backup)
     return outputs.backup

@@ -41,15 +41,13 @@ def season_rows(
 ) -> Iterator[tuple[dict[str, DataFrame], DataFrame]]:
     """The rows of the five report tables by name, and the joined sightings behind them.
 
-    What several outputs share stays cached while the context is open.
+    The surveys with their rosters, which three tables share, stay cached while the context is open.
     """
     surveys, live_fish, carcasses, observers = snapshot.declared()
     visits = report_visits(surveys, year, options.zone, options.cutover)
     counted = require(live_fish, "strLiveSpecies") if options.legacy else live_fish
-    with (
-        cached(with_roster(visits, observers, options.braced_ids)) as rostered,
-        cached(tables.sighting_rows(visits, live_fish)) as sightings,
-    ):
+    sightings = tables.sighting_rows(visits, live_fish)
+    with cached(with_roster(visits, observers, options.braced_ids)) as rostered:
         report = {
             layouts.METADATA: rostered,
             layouts.LIVE_FISH: tables.detail_table(sightings),
@@ -107,10 +105,12 @@ def run_season(snapshot: Snapshot, year: int, outputs: RunOutputs) -> None:
         raise BlockedSeason(f"Correct the values listed in {outputs.problems(year)} first")
 
     with season_rows(snapshot, year, options) as (report, sightings):
-        writes = [partial(write_report, report, outputs, year)]
-        if not options.legacy:
-            writes.append(partial(write_extract, sightings, outputs, year))
-        run_together(spark, writes)
+        write_tables = partial(write_report, report, outputs, year)
+        if options.legacy:
+            write_tables()
+            return
+        with cached(sightings):
+            run_together(spark, [write_tables, partial(write_extract, sightings, outputs, year)])
 
 
 def run_from_snapshot(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creektally import schemas
-from creektally.execution import scratch_folder
+from creektally.execution import scratch_folder, spread_out
 from creektally.operators.aggregates import latest_by
 from creektally.operators.joins import stack
 from creektally.sources.datasets import read_dataset, require_new, write_bundle
@@ -31,7 +31,7 @@ def load_download(lines: DataFrame, target: str) -> Snapshot:
     ``target`` is then a snapshot like any other. Beside its declared columns, each table has the
     ``line_no`` that a record came from.
     """
-    spark = lines.sparkSession
+    spark, lines = lines.sparkSession, spread_out(lines, "line_no")
     tables = {table_file(layer): current_features(lines, layer) for layer in schemas.LAYERS}
     write_bundle({**tables, QUARANTINE: bad_lines(lines)}, target)
     origin = schemas.fields(line_no=schemas.INTEGER)

@@ -29,7 +29,7 @@ class CarcassTotals(StreamJob):
     The job keeps the finds themselves too, so it can take back what a changed one had added.
     """
 
-    feeds = ("carcass_edits",)
+    feeds = {"carcass_edits": ("edit_id", "edit_type", *COUNTED_COLUMNS)}
 
     def __init__(self, folder: str, carcasses: DataFrame):
         """Open the job's tables, starting them from the snapshot's finds if they are new."""
@@ -43,9 +43,6 @@ class CarcassTotals(StreamJob):
             [partial(self.finds.initialize, carcasses), partial(self.totals.initialize, starting)],
         )
 
-    def prepare(self, edits: DataFrame) -> DataFrame:
-        return edits.select("edit_id", "edit_type", *COUNTED_COLUMNS)
-
     def process(self, batch: DataFrame, version: int) -> None:
         self.finds.merge(batch, version)
         taken_out, put_in = self.finds.effect_of(version)
@@ -69,7 +66,7 @@ class SyncActivity(StreamJob):
     of an edit. On a cluster, use the RocksDB state store, which keeps those ids off the heap.
     """
 
-    feeds = ("live_fish_edits",)
+    feeds = {"live_fish_edits": ("edit_id", "edit_type", "synced_at", "EditDate")}
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):

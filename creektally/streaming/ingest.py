@@ -19,7 +19,7 @@ from creektally.streaming.job import StreamJob
 class ServiceIngest(StreamJob):
     """Keeps one typed table per layer current, and a quarantine of the lines that cannot load."""
 
-    feeds = ("service_features",)
+    feeds = {"service_features": ("line_no", "layer", "feature_json")}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -31,9 +31,6 @@ class ServiceIngest(StreamJob):
         rejected = schemas.TABLES["service_features"].fields + schemas.fields(reason=schemas.TEXT)
         self.quarantine = AppendedTable(spark, f"{folder}/quarantine", StructType(rejected))
 
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        return lines
-
     def process(self, batch: DataFrame, version: int) -> None:
         upserts = [partial(self._upsert, batch, name, version) for name in self.layers]
         set_aside = partial(self.quarantine.append, bad_lines(batch), version)

@@ -1,11 +1,13 @@
 """What all streaming jobs share: their inbox, their checkpoint, and replaying a stored feed."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creektally import schemas
+from creektally.operators.joins import stack
 from creektally.sources import folders
 from creektally.sources.datasets import write_bundle
 from creektally.sources.deliveries import DEFAULT_DELIVERIES, with_delivery
@@ -24,17 +26,17 @@ class StreamJob(ABC):
     written again. A batch that Spark repeats after a failure therefore takes effect exactly once.
     """
 
-    # The input tables that the job reads as streams, in the order that ``start`` takes them.
-    feeds: tuple[str, ...]
+    # The tables that the job reads as streams, with the columns that it needs of each.
+    feeds: Mapping[str, Sequence[str]]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the work, which yields the rows of each batch."""
+        return stack(streams)
 
     @abstractmethod
     def process(self, batch: DataFrame, version: int) -> None:
@@ -45,10 +47,14 @@ class StreamJob(ABC):
         """The job's current result, read from its stored tables."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. The job stops once it has caught up, unless ``every`` is an interval."""
+        """Start or resume, given one stream per feed.
+
+        The job stops once it has caught up, unless ``every`` is an interval like ``5 minutes``.
+        """
+        fed = zip(streams, self.feeds.values(), strict=True)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(*streams)
+            self.prepare(*(stream.select(*columns) for stream, columns in fed))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, batch_id: self.process(batch, batch_id + 1))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -70,8 +76,11 @@ class StreamJob(ABC):
     def replay(self, source: str, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
         """Send whole stored feeds through the job, which stops and resumes between deliveries."""
         pending = f"{self.folder}/pending"
-        cut = {feed: with_delivery(self.spark, source, feed, deliveries) for feed in self.feeds}
-        write_bundle(cut, pending, partition_by=["delivery"])
+        numbered = {
+            feed: with_delivery(self.spark, source, feed, deliveries).select(*columns, "delivery")
+            for feed, columns in self.feeds.items()
+        }
+        write_bundle(numbered, pending, partition_by=["delivery"])
         for number in range(deliveries):
             for feed in self.feeds:
                 delivery = f"{pending}/{feed}/delivery={number}"

@@ -32,7 +32,10 @@ class SightingMatcher(StreamJob):
     while it waits for its survey.
     """
 
-    feeds = ("surveys", "live_fish")
+    feeds = {
+        "surveys": ("globalid", "strStream", "dtmDate", "CreationDate"),
+        "live_fish": ("globalid", "parentglobalid", "strLiveSpecies", "CreationDate"),
+    }
 
     def __init__(
         self,

@@ -25,7 +25,7 @@ class EntrySessions(StreamJob):
     merges them, however large its upload.
     """
 
-    feeds = ("live_fish",)
+    feeds = {"live_fish": ("Creator", "CreationDate", "strLiveSpecies")}
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)

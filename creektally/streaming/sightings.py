@@ -16,7 +16,7 @@ _RUN_SCHEMA = "strStream string, survey_year int, strLiveSpecies string"
 class RunTotals(StreamJob):
     """Sightings, live fish and the latest day seen, for sightings of the given stored visits."""
 
-    feeds = ("live_fish",)
+    feeds = {"live_fish": ("parentglobalid", "strLiveSpecies", "strLiveSex", "ysnPairs")}
 
     def __init__(self, folder: str, visits: DataFrame):
         super().__init__(visits.sparkSession, folder)
@@ -24,9 +24,6 @@ class RunTotals(StreamJob):
         schema = f"{_RUN_SCHEMA}, sightings bigint, live_total bigint, latest_day date"
         self.totals = KeyedTable(self.spark, f"{folder}/totals", schema, RUN)
 
-    def prepare(self, live_fish: DataFrame) -> DataFrame:
-        return live_fish.select("parentglobalid", "strLiveSpecies", "strLiveSex", "ysnPairs")
-
     def process(self, batch: DataFrame, version: int) -> None:
         per_visit = fish_by_species(self.visits, batch).withColumnsRenamed(
             {"fish": "live_total", "survey_day": "latest_day"}
@@ -48,7 +45,7 @@ def _add_up(parts: DataFrame) -> DataFrame:
 class FirstArrivals(StreamJob):
     """Each species' first sighting of the year per creek, corrected when an earlier one syncs."""
 
-    feeds = ("live_fish",)
+    feeds = {"live_fish": ("parentglobalid", "strLiveSpecies", "objectid", "globalid")}
 
     def __init__(self, folder: str, visits: DataFrame):
         super().__init__(visits.sparkSession, folder)
@@ -58,8 +55,7 @@ class FirstArrivals(StreamJob):
         self.arrivals = KeyedTable(self.spark, f"{folder}/arrivals", schema, RUN)
 
     def prepare(self, live_fish: DataFrame) -> DataFrame:
-        named = require(live_fish, "strLiveSpecies")
-        return named.select("parentglobalid", "strLiveSpecies", "objectid", "globalid")
+        return require(live_fish, "strLiveSpecies")
 
     def process(self, batch: DataFrame, version: int) -> None:
         per_visit = batch.groupBy(F.col("parentglobalid").alias("visit"), "strLiveSpecies").agg(

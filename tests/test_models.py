@@ -172,6 +172,17 @@ def test_run_types_are_tight_groups_of_profiles(spark, folder):
         assert sum(row[3] for row in rows) <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_fewer_distinct_profiles_than_types(spark, tmp_path):
+    species = {"Alder": "Chum", "Birch": "Chum", "Cedar": "Coho"}
+    folder = write_folder(
+        tmp_path,
+        surveys=[survey(creek, strStream=creek) for creek in species],
+        live_fish=[sighting(creek, strLiveSpecies=name) for creek, name in species.items()] * 20,
+    )
+    alder, birch, cedar = sorted(rows_of(run_types.creek_run_type_clusters(spark, folder)))
+    assert alder[2] == birch[2] != cedar[2] and alder[3] == cedar[3] == 0
+
+
 @pytest.mark.parametrize("query", OPEN_MODELS)
 def test_a_fit_does_not_depend_on_partitioning(spark, sample_folder, query):
     first = sorted(rows_of(query(spark, sample_folder)))
@@ -199,7 +210,7 @@ def weekly_survey(creek, week, **values):
 
 def assert_recovers(estimates, truth, tolerance):
     """The estimates are right in total and mostly hold the truth within their intervals."""
-    rows = {creek: figures for creek, *figures in rows_of(estimates)}
+    rows = {creek: figures for creek, *figures in rows_of(estimates) if creek in truth}
     assert sum(row[0] for row in rows.values()) == pytest.approx(sum(truth.values()), rel=tolerance)
     assert np.median([abs(rows[creek][0] / n - 1) for creek, n in truth.items()]) < 0.15
     assert np.mean([rows[creek][1] <= n <= rows[creek][2] for creek, n in truth.items()]) >= 0.85
@@ -222,6 +233,10 @@ def test_escapement_recovers_made_up_runs_despite_murk_novices_and_gaps(spark, t
             observers.append(observer(visit["globalid"], person, "Ash"))
             live_fish += [sighting(visit["globalid"])] * seen
 
+    for stray in range(5):
+        surveys.append(weekly_survey(f"walked-once-{stray}", week=-8 - stray))
+        live_fish += [sighting(surveys[-1]["globalid"])] * 3
+
     assert len(live_fish) * 7 / 10 < 0.5 * sum(truth.values())
     folder = write_folder(tmp_path, surveys=surveys, live_fish=live_fish, observers=observers)
     estimates = escapement.detection_adjusted_escapement(spark, folder)

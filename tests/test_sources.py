@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from creektally import schemas
+from creektally import execution, schemas
 from creektally.execution import materialize, scratch_folder
 from creektally.operators.aggregates import sum_by
 from creektally.plans.service_load import current_features, load_download
@@ -182,3 +182,14 @@ def test_an_unfinished_version_is_invisible_and_written_again(spark, tmp_path):
     assert table.newest_version() == 1 and table.read().count() == 2
     table.append(spark.range(7, 9), 2)
     assert_same_rows(table.read(), [(0,), (1,), (7,), (8,)])
+
+
+def test_only_a_table_of_too_few_files_is_spread_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "_MIN_TASK_BYTES", 1)
+    cores = spark.sparkContext.defaultParallelism
+    for files in {1, cores}:
+        spark.range(0, 100, 1, files).write.parquet(f"{tmp_path}/{files}")
+        table = spark.read.parquet(f"{tmp_path}/{files}")
+        spread = execution.spread_out(table, "id")
+        assert (spread is table) == (2 * files >= cores)
+        assert_same_rows(spread, table)
