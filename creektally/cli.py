@@ -1,11 +1,14 @@
 """The command line: ``python -m creektally <command>``."""
 
 import argparse
+import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +54,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if args.command == "stream" and args.job in _SNAPSHOT_JOBS and not args.data:
         parser.error(f"the job {args.job} needs --data")
+    if args.command == "query":
+        _, _, *accepted = inspect.signature(find_queries()[args.name]).parameters
+        if unknown := dict(args.parameters).keys() - accepted:
+            parser.error(f"{args.name} has no parameter {', '.join(sorted(unknown))}")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("creektally").setLevel(logging.INFO)
@@ -77,12 +84,10 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
-    require_new(spark, args.out)
     restore_backup(spark, args.backup, args.out, args.suffix)
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
-    require_new(spark, args.out)
     snapshot = (corrected_snapshot if args.edits else read_snapshot)(spark, args.data)
     if args.repairs:
         snapshot = repair_snapshot(snapshot, load(spark, args.data, "coded_values"))
@@ -99,7 +104,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    query = find_queries()[args.name]
+    query = partial(find_queries()[args.name], **dict(args.parameters))
     if args.out:
         require_new(spark, args.out)
         write_dataset(query(spark, args.data), args.out, args.format)
@@ -107,6 +112,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         query(spark, args.data).show(truncate=40)
 
 
+def _parameter(text: str) -> tuple[str, float]:
+    name, _, number = text.partition("=")
+    return name, json.loads(number)
+
+
 def _options(args: argparse.Namespace) -> SeasonOptions:
     known = {option.name for option in fields(SeasonOptions)}
     return SeasonOptions(**{name: value for name, value in vars(args).items() if name in known})
@@ -153,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="show or save the result of a query")
     query.add_argument("name", choices=list(find_queries()), metavar="name")
     query.add_argument("data", help="the folder of input tables")
+    query.add_argument("parameters", nargs="*", type=_parameter, help="such as year=2024")
     query.add_argument("--out", help="write all rows to this new folder")
     query.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     query.set_defaults(run=_query)

@@ -1,6 +1,7 @@
 """Running parts of a job: working tables in shared storage, caching, and concurrent actions."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _MIN_TASK_BYTES = 2**20
+_PROCESS_FOLDER_LOCK = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -29,7 +31,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = f"file://{_process_folder().name}"
+        with _PROCESS_FOLDER_LOCK:
+            root = f"file://{_process_folder().name}"
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 

@@ -32,20 +32,16 @@ def species_profiles(
 
 def cluster_profiles(profiles: DataFrame, types: int = 4, seed: int = 0) -> DataFrame:
     """Give each profile a ``run_type`` by k-means, and its squared distance to that type's mean."""
-    profiles = materialize(profiles)
+    profiles = materialize(profiles).withColumn("features", array_to_vector(F.array(*SPECIES)))
     creeks = profiles.count()
-    # The seeded start depends on how the rows are laid out, so only the data may decide that.
-    points = (
-        profiles.repartition(creeks // _CREEKS_PER_TASK + 1, "strStream")
-        .sortWithinPartitions("strStream")
-        .withColumn("features", array_to_vector(F.array(*SPECIES)))
-    )
     if creeks == 0:
         typed = profiles.withColumn("run_type", F.lit(0))
     else:
+        # The seeded start depends on how the rows are laid out, so only the data may decide that.
+        laid_out = profiles.repartition(creeks // _CREEKS_PER_TASK + 1, "strStream")
         # The default solver fails when there are fewer distinct profiles than types.
         k_means = KMeans(k=types, seed=seed, solver="row", predictionCol="run_type")
-        typed = k_means.fit(points).transform(points)
+        typed = k_means.fit(laid_out.sortWithinPartitions("strStream")).transform(profiles)
 
     means = typed.groupBy("run_type").agg(
         *((steady_sum(name) / F.count("*")).alias(f"mean_{name}") for name in SPECIES)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creektally.functions.text import full_name, without_braces
 from creektally.operators.aggregates import concat_by
 from creektally.operators.columns import require, strip_braces
-from creektally.operators.joins import attach_lookup
+from creektally.operators.joins import attach_lookup, lookup
 from creektally.plans.visits import on_visits
 from creektally.sources.snapshot import load
 
@@ -30,7 +30,10 @@ def rosters(observers: DataFrame, on_null: Literal["error", "skip"] = "skip") ->
 def with_roster(visits: DataFrame, observers: DataFrame, braced_ids: bool = False) -> DataFrame:
     """Add ``strFullName``. Set ``braced_ids`` for a source that braces the surveys' own ids too."""
     key = without_braces("globalid") if braced_ids else F.col("globalid")
-    names = rosters(observers).select("parentglobalid", "strFullName")
+    wanted = visits.select(key.alias("survey"))
+    pointing = observers.withColumn("survey", without_braces("parentglobalid"))
+    present = lookup(pointing, wanted, ["survey"], "left_semi", spread_by="objectid")
+    names = rosters(present).select("parentglobalid", "strFullName")
     return attach_lookup(visits, names, key, "parentglobalid")
 
 

@@ -74,9 +74,9 @@ def require_finished(spark: SparkSession, path: str) -> None:
 
 
 def require_new(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds a finished output, which a write would keep and not replace."""
-    if is_finished(spark, path):
-        raise FileExistsError(f"{path} already holds a finished output")
+    """Refuse a path that holds anything, where a write must not keep or disturb what is there."""
+    if folders.list_names(spark, path):
+        raise FileExistsError(f"{path} already exists and is not an empty folder")
 
 
 def read_dataset(
@@ -95,6 +95,9 @@ def write_dataset(
     if is_finished(spark, path):
         log.info("Keeping finished %s", path)
         return
+    ours = ("part-", "_temporary", ".", *(f"{name}=" for name in partition_by))
+    if not all(name.startswith(ours) for name in folders.list_names(spark, path)):
+        raise FileExistsError(f"{path} holds files that no stopped run has left there")
     set_aside(spark, path, "_unfinished")
 
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}

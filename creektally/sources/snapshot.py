@@ -10,7 +10,7 @@ from creektally import schemas
 from creektally.execution import run_together
 from creektally.operators.timestamps import decode_epoch_ms
 from creektally.sources import folders
-from creektally.sources.datasets import read_table, write_bundle
+from creektally.sources.datasets import read_table, require_new, write_bundle
 
 
 class SnapshotError(ValueError):
@@ -79,7 +79,8 @@ def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
 
 
 def write_snapshot(snapshot: Snapshot, folder: str) -> None:
-    """Store the four layers so that ``read_snapshot`` can open them."""
+    """Store the four layers in a new folder, from which ``read_snapshot`` can open them."""
+    require_new(snapshot.surveys.sparkSession, folder)
     write_bundle({table_file(name): rows for name, rows in snapshot.layers().items()}, folder)
 
 

@@ -13,10 +13,13 @@ from creektally.sources.datasets import write_bundle
 from creektally.sources.deliveries import DEFAULT_DELIVERIES, with_delivery
 
 
-def open_inbox(spark: SparkSession, inbox: str, table: str, **options: str) -> DataFrame:
-    """Stream the Parquet files that land anywhere below ``inbox``, as rows of a declared table."""
+def open_inbox(spark: SparkSession, inbox: str, table: str, batch_bytes: int = 2**38) -> DataFrame:
+    """Stream the Parquet files that land anywhere below ``inbox``, as rows of a declared table.
+
+    A backlog is worked off in batches of about ``batch_bytes``.
+    """
     reader = spark.readStream.schema(schemas.TABLES[table])
-    return reader.options(recursiveFileLookup=True, **options).parquet(inbox)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(inbox)
 
 
 class StreamJob(ABC):

@@ -7,6 +7,7 @@ import pytest
 
 from creektally.cli import main
 from creektally.sources.snapshot import read_snapshot
+from tests.comparing import files_in
 from tests.records import arrow_table, edit, sighting, survey, write_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -65,3 +66,17 @@ def test_correct_applies_edits_and_then_repairs(spark, tmp_path):
     corrected = read_snapshot(spark, f"{tmp_path}/new")
     assert corrected.live_fish.select("parentglobalid", "strLiveSpecies").first() == ("s1", "Chum")
     assert corrected.surveys.where("strStream = 'Alder'").count() == 3
+
+
+def test_a_snapshot_is_never_corrected_in_place(example_folder):
+    before = files_in(example_folder)
+    assert main(["correct", example_folder, example_folder, "--edits"]) == 1
+    assert files_in(example_folder) == before
+
+
+def test_a_query_takes_its_own_parameters_only(example_folder, capsys):
+    assert main(["query", "surveys_of_year", example_folder, "year=2022"]) == 0
+    assert "s6" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["query", "surveys_of_year", example_folder, "month=11"])
+    assert "no parameter month" in capsys.readouterr().err

@@ -84,6 +84,15 @@ def test_leftovers_are_set_aside_and_never_deleted(spark, tmp_path):
     assert kept.read_text() == "half a file"
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_other_files_are_never_taken_for_leftovers(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    before = files_in(tmp_path)
+    with pytest.raises(FileExistsError):
+        write_dataset(spark.range(3), str(tmp_path / target))
+    assert files_in(tmp_path) == before
+
+
 def test_working_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
