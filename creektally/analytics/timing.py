@@ -22,6 +22,7 @@ def weekly_runs(visits: DataFrame, live_fish: DataFrame) -> DataFrame:
         .groupBy(*week, "strLiveSpecies")
         .agg(F.sum("fish").alias("live_total"))
     )
+    # A year has at most 54 weeks, and each gets a row for every species of that year.
     species_of_year = counts.select("survey_year", "strLiveSpecies").distinct()
     so_far = Window.partitionBy("survey_year", "strLiveSpecies").orderBy("week_start")
     return (

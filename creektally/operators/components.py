@@ -56,6 +56,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
         .withColumns({"node_rank": rank("node"), "other_rank": rank("other")})
         .mapInPandas(_root_finder(BATCHES_PER_PIECE), f"node {kind}, root {kind}")
     )
+    # Even a hub has only one root per piece.
     rooted = pieces.groupBy("node").agg(
         F.min_by("root", rank("root")).alias("parent"), F.collect_set("root").alias("roots")
     )

@@ -41,4 +41,6 @@ def exact_medians(
     lower = F.min(F.when(F.col("_surplus") >= 0, value))
     upper = F.min(F.when(F.col("_surplus") > 0, value))
     ranked = tally.withColumn("_surplus", surplus)
-    return ranked.groupBy(*keys).agg(((lower + upper) / 2).alias("median"))
+    inside = (lower > -math.inf) & (upper < math.inf)
+    median = F.when(inside, (lower + upper) / 2).otherwise(F.raise_error("Median outside its band"))
+    return ranked.groupBy(*keys).agg(median.alias("median"))

@@ -88,6 +88,7 @@ def flag_conflicts(surveys: DataFrame, live_fish: DataFrame, carcasses: DataFram
 def recount_excess(visits: DataFrame, carcasses: DataFrame) -> DataFrame:
     """Per creek, day and species: carcasses flagged as counted, against the previous day's find."""
     visits = located(visits)
+    # Both windows hold at most one row per calendar day.
     by_creek = Window.partitionBy("strStream").orderBy("survey_day")
     calendar = (
         visits.select("strStream", "survey_day")

@@ -51,7 +51,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of one table. Nothing is read until an action needs it."""
+    """The declared columns of one table, in which zoned timestamps are read as UTC.
+
+    The files are not checked, so a column that they lack is null. ``read_verified`` checks them.
+    """
     return read_table(spark, table_path(folder, name), schemas.TABLES[name])
 
 

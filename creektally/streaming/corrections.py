@@ -63,7 +63,7 @@ class SyncActivity(StreamJob):
     """Distinct sighting edits per local day and type: all, delayed, and with a clock ahead.
 
     A repeat may come at any time, so Spark's state store remembers every edit id, and nothing else
-    of an edit. On a cluster, use the RocksDB state store, which keeps those ids off the heap.
+    of an edit. ``build_session`` chooses the RocksDB store, which keeps those ids off the heap.
     """
 
     feeds = {"live_fish_edits": ("edit_id", "edit_type", "synced_at", "EditDate")}

@@ -1,10 +1,12 @@
 """The command line."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from creektally.catalog import find_queries
 from creektally.cli import main
 from creektally.sources.snapshot import read_snapshot
 from tests.comparing import files_in
@@ -19,6 +21,11 @@ def test_list_describes_the_queries(capsys):
     assert any(line.startswith("live_fish_summary ") and "main table" in line for line in lines)
 
 
+def test_the_query_guide_is_complete():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == set(find_queries())
+
+
 def test_season_then_restore(spark, example_folder, tmp_path, capsys):
     assert main(["season", example_folder, str(tmp_path), "--year", "2021", "--prefix", "Bay"]) == 0
     report = Path(capsys.readouterr().out.strip())

@@ -52,6 +52,13 @@ def test_medians_are_exact_for_groups_of_any_size(spark, as_if_large):
     assert dict(rows_of(medians)) == {key: statistics.median(v) for key, v in groups.items()}
 
 
+@pytest.mark.parametrize("size", [300_000, 300_001])
+def test_the_band_holds_when_many_sketches_of_sorted_data_merge(spark, size):
+    rows = spark.range(0, size, 1, 150).selectExpr("'k' AS k", "pow(id, 3) AS v")
+    expected = (((size - 1) // 2) ** 3 + (size // 2) ** 3) / 2
+    assert rows_of(exact_medians(rows, ["k"], "v", spread_by="v")) == [("k", expected)]
+
+
 def test_components_of_chains_hubs_and_loners(spark, as_if_large, monkeypatch):
     draw = random.Random(4)
     scrambled = draw.sample(range(1_000, 1_400), 400)

@@ -11,6 +11,7 @@ from creektally.plans.visits import as_visits, load_visits
 from creektally.sources.snapshot import load
 from creektally.statements import statement_for
 from creektally.streaming import corrections, ingest, matching, sessions, sightings
+from creektally.streaming.job import open_inbox
 from tests.awkward_data import awkward_tables
 from tests.comparing import assert_same_rows, assert_same_table, rows_of, run_sql
 from tests.records import arrow_table, at, frame, sighting, survey
@@ -104,3 +105,18 @@ def test_a_sighting_is_held_only_until_its_survey_arrives(spark, tmp_path):
     deliver(job, surveys=[survey("s1")])
     assert job.waiting.read().isEmpty()
     assert_same_rows(job.result(), [("in-time", "s1", "Alder", "Chum", "new", 86_400_000)])
+
+
+def test_a_running_job_takes_in_files_as_they_land(spark, tmp_path):
+    job = sightings.RunTotals(f"{tmp_path}/job", as_visits(frame(spark, "surveys", [survey("s1")])))
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    running = job.start(open_inbox(spark, str(inbox), "live_fish"), every="100 milliseconds")
+    try:
+        for landed in (1, 2):
+            pq.write_table(arrow_table("live_fish", [sighting("s1")]), tmp_path / "upload")
+            (tmp_path / "upload").rename(inbox / f"{landed}.parquet")
+            running.processAllAvailable()
+            assert job.result().first().live_total == landed
+    finally:
+        running.stop()
