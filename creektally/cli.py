@@ -84,7 +84,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
-    restore_backup(spark, args.backup, args.out, args.suffix)
+    restore_backup(spark, args.backup, args.out)
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,7 +143,6 @@ def _parser() -> argparse.ArgumentParser:
     restore = commands.add_parser("restore", help="rebuild a snapshot from a backup")
     restore.add_argument("backup", help="the backup's folder")
     restore.add_argument("out", help="the folder of the new snapshot")
-    restore.add_argument("--suffix", default=SeasonOptions.suffix, help="of the local-time copies")
     restore.set_defaults(run=_restore)
 
     correct = commands.add_parser("correct", help="write a corrected copy of a snapshot")

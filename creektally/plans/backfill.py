@@ -26,9 +26,10 @@ def backfill(
 
     All five tables are written in full before any is swapped in, so a job that fails leaves the
     published years as they were. A replaced year is kept in its table's ``_replaced`` folder, and
-    a year that no longer has rows is withdrawn the same way.
+    a year that no longer has rows is withdrawn the same way. One folder has one set of options.
     """
     spark = snapshot.surveys.sparkSession
+    options.pin(spark, out)
     staging = f"{out}/_staging/{uuid.uuid4().hex}"
     with season_rows(snapshot, year, options) as (report, _):
         staged = {name: options.publish(name, rows, _YEAR) for name, rows in report.items()}

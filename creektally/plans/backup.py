@@ -15,6 +15,7 @@ from creektally.plans.outputs import RunOutputs, SeasonOptions
 from creektally.sources.datasets import read_dataset, require_finished, write_bundle
 from creektally.sources.snapshot import Snapshot, read_snapshot, write_snapshot
 
+_TIMES = ("dtmDate", "CreationDate", "EditDate")
 # The column of each layer that is hardest to store faithfully.
 _FREE_TEXT = {
     "surveys": "strComments",
@@ -49,18 +50,23 @@ def read_backup(spark: SparkSession, backup: str) -> Snapshot:
     return Snapshot._make(read_dataset(spark, f"{backup}/{n}") for n in layouts.BACKUP.values())
 
 
-def restore_backup(
-    spark: SparkSession, backup: str, target: str, suffix: str = LOCAL_SUFFIX
-) -> None:
+def restore_backup(spark: SparkSession, backup: str, target: str) -> None:
     """Write a usable snapshot to ``target`` from a backup alone.
 
     It equals the snapshot that was backed up, except that times have lost their fractions.
     """
-    layers = read_backup(spark, backup).layers()
-    restored = (_restore_times(rows, name, suffix) for name, rows in layers.items())
+    saved = read_backup(spark, backup)
+    suffix = _suffix_of_copies(saved.surveys.columns)
+    restored = (_restore_times(rows, name, suffix) for name, rows in saved.layers().items())
     write_snapshot(Snapshot._make(restored), target)
 
 
+def _suffix_of_copies(columns: list[str]) -> str:
+    """The suffix with which all three survey times recur. The copies are the last columns."""
+    endings = (name.removeprefix(_TIMES[0]) for name in reversed(columns))
+    return next(end for end in endings if all(name + end in columns for name in _TIMES))
+
+
 def _restore_times(rows: DataFrame, layer: str, suffix: str) -> DataFrame:
     """A column was a timestamp if it has a local copy. Epoch columns are known by name."""
     copied = [name for name in rows.columns if name + suffix in rows.columns]
@@ -79,7 +85,7 @@ def back_up_folder(spark: SparkSession, folder: str, out: str | None = None) ->
 def raw_backup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the backup, and list each record read back from it with its ids and time texts."""
     written = read_backup(spark, back_up_folder(spark, folder, out)).layers()
-    times = (n + end for n in ("dtmDate", "CreationDate", "EditDate") for end in ("", LOCAL_SUFFIX))
+    times = (name + end for name in _TIMES for end in ("", LOCAL_SUFFIX))
     shown = ["globalid", "parentglobalid", *times]
     records = stack(
         rows.select(F.lit(layouts.BACKUP[name]).alias("dataset"), *_present(shown, rows))

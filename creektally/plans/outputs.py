@@ -1,12 +1,16 @@
 """The settings of a season run, and where it puts its outputs."""
 
-from dataclasses import dataclass, field
+import hashlib
+from dataclasses import astuple, dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from creektally.codes import LOCAL_SUFFIX, LOCAL_ZONE, PROTOCOL_CUTOVER
 from creektally.plans import layouts
+from creektally.sources import folders
+
+_OPTIONS_MARK = "_OPTIONS-"
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,15 @@ class SeasonOptions:
     strict: bool = False
     braced_ids: bool = False
 
+    def pin(self, spark: SparkSession, folder: str) -> None:
+        """Mark a folder as written with these options, or refuse it if it was with others."""
+        shaping = repr(astuple(replace(self, strict=False)))
+        mark = _OPTIONS_MARK + hashlib.sha256(shaping.encode()).hexdigest()[:16]
+        marks = {n for n in folders.list_names(spark, folder) if n.startswith(_OPTIONS_MARK)}
+        if marks - {mark}:
+            raise FileExistsError(f"{folder} was begun with other report options")
+        folders.touch(spark, f"{folder}/{mark}")
+
     def headers(self, columns: list[str]) -> list[str]:
         """Column names as published, with this region's suffix."""
         return [name.replace(LOCAL_SUFFIX, self.suffix) for name in columns]

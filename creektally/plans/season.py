@@ -1,7 +1,7 @@
 """The season job: a backup of everything, then one year's CSV extract and five-table report.
 
 Every output is written once and marked when finished. To resume a run that stopped, start it again
-with the same output folder and stamp.
+with the same data, output folder, options and stamp.
 """
 
 from collections.abc import Iterator
@@ -95,6 +95,7 @@ def read_extract(spark: SparkSession, outputs: RunOutputs, year: int) -> DataFra
 def run_season(snapshot: Snapshot, year: int, outputs: RunOutputs) -> None:
     """Write whichever outputs of a season run are not finished yet."""
     spark, options = snapshot.surveys.sparkSession, outputs.options
+    options.pin(spark, outputs.backup)
     if all(is_finished(spark, path) for path in outputs.all_paths(year)):
         return
 
@@ -102,7 +103,7 @@ def run_season(snapshot: Snapshot, year: int, outputs: RunOutputs) -> None:
     list_problems = partial(write_dataset, problems, outputs.problems(year))
     run_together(spark, [partial(write_backup, snapshot, outputs), list_problems])
     if options.strict and not read_dataset(spark, outputs.problems(year)).isEmpty():
-        raise BlockedSeason(f"Correct the values listed in {outputs.problems(year)} first")
+        raise BlockedSeason(f"Correct the values in {outputs.problems(year)}, then start a new run")
 
     with season_rows(snapshot, year, options) as (report, sightings):
         write_tables = partial(write_report, report, outputs, year)
@@ -145,8 +146,10 @@ def run_from_download(
 def _open_run(
     spark: SparkSession, year: int, out: str, stamp: str | None, options: SeasonOptions
 ) -> RunOutputs:
-    """Only a given stamp resumes a run. A new run must not pass off an older one's report."""
+    """Only a given stamp resumes a run. A new run must not adopt another one's outputs."""
     outputs = RunOutputs(out, stamp or new_stamp(), options)
-    if stamp is None and folders.exists(spark, outputs.report(year)):
-        raise FileExistsError(f"{outputs.report(year)} exists; give its stamp to resume that run")
+    if stamp is None:
+        for path in (outputs.loaded_layers, *outputs.all_paths(year)):
+            if folders.exists(spark, path):
+                raise FileExistsError(f"{path} exists; give its stamp to resume, or wait a minute")
     return outputs

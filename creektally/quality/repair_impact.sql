@@ -1,22 +1,10 @@
--- Creek names and most coded fields change no total, so only the fields that count are repaired.
+-- Repairs to the surveys and observers change no total, so they are left out.
 WITH letters AS (
     SELECT 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS big, 'abcdefghijklmnopqrstuvwxyz' AS small
 ),
-kept AS (
-    SELECT *
-    FROM live_fish
-    QUALIFY row_number() OVER (
-        PARTITION BY
-            parentglobalid, SHAPE, strLiveSpecies, strLiveSex, ysnPairs, ysnReddBuilding,
-            intNumRedds, strLiveFishRedd, strReddID
-        ORDER BY objectid, globalid
-    ) = 1
-        OR (abs(SHAPE.x) <= 180 AND abs(SHAPE.y) <= 90 AND (SHAPE.x <> 0 OR SHAPE.y <> 0))
-            IS NOT TRUE
-),
 cells AS (
     SELECT 'live_fish' AS layer, globalid, field_name, entered
-    FROM kept UNPIVOT (entered FOR field_name IN (strLiveSpecies, strLiveSex, ysnPairs))
+    FROM live_fish UNPIVOT (entered FOR field_name IN (COLUMNS('^(str|ysn)')))
     UNION ALL
     SELECT 'carcasses', globalid, field_name, entered
     FROM carcasses
@@ -36,18 +24,22 @@ mended_cells AS (
     GROUP BY layer, globalid, field_name, entered
 ),
 mended AS (
-    SELECT layer, globalid, map_from_entries(list((field_name, meant))) AS field
+    SELECT layer, globalid, map_from_entries(list((field_name, meant) ORDER BY field_name)) AS field
     FROM mended_cells
     GROUP BY ALL
 ),
 relinked AS (
     SELECT
-        layer, r.globalid, intNumCarcasses,
+        layer, r.globalid, r.objectid, r.SHAPE.x AS x, r.SHAPE.y AS y, quantity,
         coalesce(min(s.globalid) FILTER (s.globalid = parentglobalid), min(s.globalid))
             AS globalid_x
     FROM (
-        SELECT 'live_fish' AS layer, globalid, parentglobalid, 0 AS intNumCarcasses FROM kept
-        UNION ALL SELECT 'carcasses', globalid, parentglobalid, intNumCarcasses FROM carcasses
+        SELECT
+            'live_fish' AS layer, globalid, objectid, parentglobalid, SHAPE, intNumRedds AS quantity
+        FROM live_fish
+        UNION ALL
+        SELECT 'carcasses', globalid, objectid, parentglobalid, SHAPE, intNumCarcasses
+        FROM carcasses
     ) r, surveys s
     WHERE translate(s.globalid, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ{}', 'abcdefghijklmnopqrstuvwxyz')
         = translate(parentglobalid, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ{}', 'abcdefghijklmnopqrstuvwxyz')
@@ -56,6 +48,11 @@ relinked AS (
 repaired AS (
     FROM relinked JOIN visit_context USING (globalid_x) LEFT JOIN mended USING (layer, globalid)
     WHERE countable
+    QUALIFY layer = 'carcasses'
+        OR (abs(x) <= 180 AND abs(y) <= 90 AND (x <> 0 OR y <> 0)) IS NOT TRUE
+        OR row_number() OVER (
+            PARTITION BY layer, globalid_x, x, y, quantity, field ORDER BY objectid, globalid
+        ) = 1
 ),
 figures AS (
     SELECT survey_year, strLiveSpecies AS species, fish AS live_entered
@@ -81,7 +78,7 @@ figures AS (
         if(
             coalesce(field['ysnCountedLast'] = 'yes', field['strDecomposedFresh'] = 'Decomposed'),
             0,
-            intNumCarcasses
+            quantity
         ) AS carcasses_repaired
     FROM repaired
     WHERE layer = 'carcasses' AND species IS NOT NULL

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.analytics.abundance import live_and_dead
-from creektally.execution import materialize_all, measured
+from creektally.execution import materialize, measured
 from creektally.operators.aggregates import sum_by
 from creektally.operators.columns import require
 from creektally.operators.joins import lookup, stack
@@ -42,18 +42,17 @@ def suggested_repairs(snapshot: Snapshot, coded_values: DataFrame) -> DataFrame:
 
 
 def repair_snapshot(snapshot: Snapshot, coded_values: DataFrame) -> Snapshot:
-    """The snapshot with the suggested values put in, and without the re-sent sightings."""
-    repairs, resent = materialize_all(
-        suggested_repairs(snapshot, coded_values),
-        resent_sightings(snapshot.live_fish).select("globalid"),
-    )
+    """The snapshot with the suggested values put in, and then without the re-sent sightings."""
+    repairs = materialize(suggested_repairs(snapshot, coded_values))
     layers = snapshot.layers()
-    layers["live_fish"] = snapshot.live_fish.join(resent, "globalid", "left_anti")
     # At most one row per column of the four layers.
     for layer, field in repairs.select("layer", "field_name").distinct().collect():
         own = repairs.where((F.col("layer") == layer) & (F.col("field_name") == field))
         layers[layer] = _replace_values(layers[layer], field, own.select("entered", "meant"))
-    return Snapshot(**layers)
+
+    sightings = materialize(layers["live_fish"])
+    resent = measured(resent_sightings(sightings).select("globalid"))
+    return Snapshot(**layers | {"live_fish": sightings.join(resent, "globalid", "left_anti")})
 
 
 def _replace_values(records: DataFrame, field: str, replacements: DataFrame) -> DataFrame:

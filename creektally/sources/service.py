@@ -48,7 +48,7 @@ def parse_layer(lines: DataFrame, layer: str) -> DataFrame:
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, with their text and the ``reason``."""
     reason = (
-        F.when(~F.col("layer").isin(*schemas.LAYERS), "unknown_layer")
+        F.when(F.col("layer").isNull() | ~F.col("layer").isin(*schemas.LAYERS), "unknown_layer")
         .when(~_is_complete(), "not_a_json_object")
         .when(~_is_good(), "no_globalid")
     )

@@ -17,7 +17,10 @@ from creektally.streaming.job import StreamJob
 
 
 class ServiceIngest(StreamJob):
-    """Keeps one typed table per layer current, and a quarantine of the lines that cannot load."""
+    """Keeps one typed table per layer current, and a quarantine of the lines that cannot load.
+
+    The greatest ``line_no`` wins, so it must keep growing from one download to the next.
+    """
 
     feeds = {"service_features": ("line_no", "layer", "feature_json")}
 

@@ -29,7 +29,7 @@ class SightingMatcher(StreamJob):
 
     A stream-to-stream join would either drop late records at a watermark or hold every sighting in
     its state for good, those of a bulk upload all in one partition. Here a sighting is stored only
-    while it waits for its survey.
+    while it waits for its survey. Each survey and each sighting must be delivered only once.
     """
 
     feeds = {

@@ -1,4 +1,8 @@
-"""Running figures per creek, year and species, from a stream of sightings."""
+"""Running figures per creek, year and species, from a stream of sightings.
+
+Both jobs match sightings to the stored visits that they were opened with. A sighting of any other
+survey is an orphan and is not looked at again, so store a survey before its sightings land.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

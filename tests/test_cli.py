@@ -10,7 +10,7 @@ from creektally.catalog import find_queries
 from creektally.cli import main
 from creektally.sources.snapshot import read_snapshot
 from tests.comparing import files_in
-from tests.records import arrow_table, edit, sighting, survey, write_folder
+from tests.records import arrow_table, edit, point, sighting, survey, write_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -63,15 +63,18 @@ def test_a_missing_snapshot_is_reported_in_plain_words(tmp_path, capsys):
 
 
 def test_correct_applies_edits_and_then_repairs(spark, tmp_path):
+    spot = point(-123.5, 46.25)
     folder = write_folder(
         tmp_path / "data",
         surveys=[survey("s1"), survey("s2"), survey("s3", strStream=" alder")],
-        live_fish_edits=[edit(1, "add", sighting("{S1}", strLiveSpecies="CHUM "))],
+        live_fish=[sighting("s1", SHAPE=spot)],
+        live_fish_edits=[edit(1, "add", sighting("{S1}", strLiveSpecies="CHUM ", SHAPE=spot))],
         coded_values=[{"layer": "live_fish", "field_name": "strLiveSpecies", "code": "Chum"}],
     )
     assert main(["correct", folder, f"{tmp_path}/new", "--edits", "--repairs"]) == 0
     corrected = read_snapshot(spark, f"{tmp_path}/new")
-    assert corrected.live_fish.select("parentglobalid", "strLiveSpecies").first() == ("s1", "Chum")
+    (kept,) = corrected.live_fish.select("globalid", "parentglobalid", "strLiveSpecies").collect()
+    assert kept == ("live_fish_edits-1", "s1", "Chum")
     assert corrected.surveys.where("strStream = 'Alder'").count() == 3
 
 

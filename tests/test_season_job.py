@@ -138,15 +138,27 @@ def test_a_failed_run_resumes_without_redoing_finished_outputs(
     assert files_in(tmp_path) == complete
 
 
-def test_a_new_run_does_not_adopt_a_report_of_the_same_minute(
-    spark, example_folder, tmp_path, monkeypatch
+@pytest.mark.parametrize("label", ["2021", "BKUP", "LOAD"])
+def test_a_new_run_adopts_no_output_of_the_same_minute(
+    spark, example_folder, tmp_path, monkeypatch, label
 ):
     monkeypatch.setattr(season, "new_stamp", lambda: STAMP)
-    Path(RunOutputs(str(tmp_path), STAMP).report(2021)).mkdir()
+    (tmp_path / f"Spawning_Survey_{label}_{STAMP}").mkdir()
     with pytest.raises(FileExistsError):
         season.run_from_snapshot(spark, example_folder, 2021, str(tmp_path))
 
 
+def test_outputs_are_never_continued_with_other_options(spark, example_folder, tmp_path):
+    snapshot, outputs = read_snapshot(spark, example_folder), RunOutputs(str(tmp_path), STAMP)
+    for folder in (outputs.backup, f"{tmp_path}/years"):
+        SeasonOptions(report_format="csv").pin(spark, folder)
+        SeasonOptions(report_format="csv", strict=True).pin(spark, folder)
+    with pytest.raises(FileExistsError, match="other report options"):
+        season.run_season(snapshot, 2021, outputs)
+    with pytest.raises(FileExistsError, match="other report options"):
+        backfill(snapshot, f"{tmp_path}/years", 2021)
+
+
 def test_the_legacy_edition(spark, example_folder, tmp_path):
     options = SeasonOptions(legacy=True)
     outputs = season.run_from_snapshot(spark, example_folder, "2021", str(tmp_path), None, options)
@@ -169,14 +181,16 @@ def test_another_region_as_csv(spark, example_folder, tmp_path):
     assert (receipt.csv_rows, receipt.live_total) == (4, 7)
 
 
-@pytest.mark.parametrize("legacy", [False, True])
-def test_a_restored_backup_equals_its_source_to_the_second(spark, awkward_folder, tmp_path, legacy):
+@pytest.mark.parametrize(
+    "options", [SeasonOptions(), SeasonOptions(zone="US/Alaska", suffix="_AK", legacy=True)]
+)
+def test_a_restored_backup_is_its_source_to_the_second(spark, awkward_folder, tmp_path, options):
     def to_seconds(name, value):
         if value is None or not name.endswith("Date"):
             return value
         return value // 1000 * 1000 if isinstance(value, int) else value.replace(microsecond=0)
 
-    outputs = RunOutputs(str(tmp_path), options=SeasonOptions(legacy=legacy))
+    outputs = RunOutputs(str(tmp_path), options=options)
     backup = write_backup(read_snapshot(spark, awkward_folder), outputs)
     restore_backup(spark, backup, f"{tmp_path}/new")
     for name in schemas.LAYERS:

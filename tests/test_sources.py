@@ -128,7 +128,8 @@ def test_bad_lines_are_told_apart(spark):
     reasons = bad_lines(lines).select("feature_json", "reason")
     expected = [(t, "not_a_json_object") for t in broken] + [(t, "no_globalid") for t in no_id]
     assert_same_rows(reasons, expected)
-    assert bad_lines(download(spark, good, layer="photos")).first().reason == "unknown_layer"
+    for layer in ("photos", None):
+        assert bad_lines(download(spark, good, layer=layer)).first().reason == "unknown_layer"
 
 
 def test_a_wrong_value_costs_only_itself(spark):
