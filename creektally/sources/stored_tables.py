@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creektally.execution import cached
+from creektally.execution import materialize
 from creektally.operators.aggregates import latest_by
 from creektally.operators.joins import join_on
 from creektally.sources import folders
@@ -95,15 +95,21 @@ class KeyedTable:
 
     def read(self, through: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood at a version."""
-        copied = self._copies.newest_version(through)
-        rows = self._copies.read_versions([copied] if copied >= 0 else []).drop("version")
-        later = self.changes.versions(after=copied, through=through)
+        copy, later = self._versions(through)
+        rows = self._copies.read_versions(copy).drop("version")
         if not later:
             return rows
         changes = self.changes.read_versions(later)
         untouched = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
-        newest = changes if len(later) == 1 else latest_by(changes, self.keys, "version")
-        return untouched.unionByName(newest.where(~F.col(REMOVED)).select(*self.columns))
+        return untouched.unionByName(self._newest(changes, len(later)))
+
+    def rows_for(self, wanted: DataFrame, through: int | None = None) -> DataFrame:
+        """The rows whose keys occur in ``wanted``. Only their versions are compared."""
+        copy, later = self._versions(through)
+        copied = self._copies.read_versions(copy).withColumn(REMOVED, F.lit(False))
+        history = copied.unionByName(self.changes.read_versions(later))
+        matching = join_on(history, wanted.select(*self.keys), self.keys, "left_semi")
+        return self._newest(matching, len(copy + later))
 
     def commit(self, version: int, rows: DataFrame, removed: Column | bool = False) -> None:
         """Insert or replace the rows all at once, or remove their keys where ``removed`` holds.
@@ -132,10 +138,15 @@ class KeyedTable:
         removed: Column | bool = False,
     ) -> None:
         """Merge a batch's rows with the stored rows of the same keys, which ``combine`` folds."""
-        with cached(incoming.select(*self.columns)) as rows:
-            held = self.rows_for(rows, through=version - 1)
-            self.commit(version, combine(held.unionByName(rows)), removed)
+        rows = materialize(incoming.select(*self.columns))
+        held = self.rows_for(rows, through=version - 1)
+        self.commit(version, combine(held.unionByName(rows)), removed)
 
-    def rows_for(self, wanted: DataFrame, through: int | None = None) -> DataFrame:
-        """The stored rows whose keys occur in ``wanted``."""
-        return join_on(self.read(through), wanted.select(*self.keys), self.keys, "left_semi")
+    def _versions(self, through: int | None) -> tuple[list[int], list[int]]:
+        """The version of the last complete copy, if any, and those of the changes after it."""
+        copied = self._copies.newest_version(through)
+        return [copied] if copied >= 0 else [], self.changes.versions(copied, through)
+
+    def _newest(self, history: DataFrame, versions: int) -> DataFrame:
+        newest = latest_by(history, self.keys, "version") if versions > 1 else history
+        return newest.where(~F.col(REMOVED)).select(*self.columns)

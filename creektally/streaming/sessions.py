@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creektally.execution import cached, scratch_folder
+from creektally.execution import scratch_folder
 from creektally.functions.times import to_epoch_ms
 from creektally.operators.columns import require
 from creektally.sources.stored_tables import KeyedTable
@@ -44,9 +44,9 @@ class EntrySessions(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         slot = F.floor(to_epoch_ms("session_start") / (self.gap / timedelta(milliseconds=1)))
-        with cached(_pooled(batch, slot)) as spans:
-            nearby = self._within_reach(self.sessions.read(version - 1), spans)
-            self.sessions.replace(version, nearby, self._merged(nearby.unionByName(spans)))
+        nearby = self._within_reach(self.sessions.read(version - 1), batch)
+        merged = self._merged(nearby.unionByName(_pooled(batch, slot)))
+        self.sessions.replace(version, nearby, merged)
 
     def _within_reach(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
         reach = spans.groupBy(F.col("Creator").alias("account")).agg(
