@@ -62,8 +62,8 @@ class _Circles:
     """Partners through large crews. Names that are in the very same large crews form a circle.
 
     A circle's partners are everyone in its largest crew, its *anchor*, whose size is known, plus
-    the circles that it meets only in its other crews. So the members of a huge crew are never set
-    against each other.
+    the circles that it meets only in its other crews. The largest crew thus costs nothing. Any
+    other costs its circles times those of them that are anchored in a still larger crew.
     """
 
     def __init__(self, members: DataFrame):
@@ -82,7 +82,8 @@ class _Circles:
             .agg(F.count("*").alias("circle_size"))
         )
         others = self.seats.select("crew", F.col("circle").alias("other"), "circle_size")
-        away = self.seats.where("crew != anchor").drop("circle_size")
+        tasks = members.sparkSession.sparkContext.defaultParallelism
+        away = self.seats.where("crew != anchor").drop("circle_size").repartition(tasks, "circle")
         met = lookup(away, others, ["crew"], spread_by="circle").drop("crew").distinct()
         self.met_elsewhere = materialize(self._outside_anchor(met))
 

@@ -9,9 +9,6 @@ from creektally.operators.ordering import with_running_total
 from creektally.plans.live_fish import fish_by_visit
 from creektally.plans.visits import countable, load_visits
 
-# The leading bits of a lot cut every stratum into 4,096 ordered blocks of equal expected size.
-_LOT_BLOCK_BITS = 12
-
 _INTERVAL = """
     survey_year int, survey_count long, mean_fish double, std_error double, low double, high double
 """
@@ -24,9 +21,8 @@ def stratified_draw(visits: DataFrame, one_in: int = 10, seed: int = 0) -> DataF
     """
     stratum = ["strStream", "survey_year"]
     lots = visits.select("globalid", *stratum, F.xxhash64(F.lit(seed), "globalid").alias("lot"))
-    block = F.shiftright("lot", 64 - _LOT_BLOCK_BITS)
     return (
-        with_running_total(lots, stratum, ["lot", "globalid"], block)
+        with_running_total(lots, stratum, ["lot", "globalid"])
         .withColumn("sample_size", F.ceil(F.col("group_total") / one_in))
         .where("running_total <= sample_size")
         .select("globalid", *stratum, F.col("group_total").alias("stratum_size"), "sample_size")

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creektally.codes import DELETE
-from creektally.edits.merging import apply_edits, deciding_edits
+from creektally.edits.merging import apply_edits, deciding_edits, is_delete
 from creektally.execution import scratch_folder
 from creektally.operators.joins import stack
 from creektally.plans.outputs import RunOutputs
@@ -28,7 +27,7 @@ def corrected_snapshot(spark: SparkSession, folder: str) -> Snapshot:
 def corrected_fields(records: DataFrame, edits: DataFrame) -> DataFrame:
     """Per field, the number of records in which the edits filled, cleared or replaced its value."""
     fields = [name for name in records.columns if name != "globalid"]
-    surviving = deciding_edits(edits).where(F.col("edit_type") != DELETE)
+    surviving = deciding_edits(edits).where(~is_delete())
     pairs = records.alias("old").join(surviving.alias("new"), "globalid")
 
     def tally(name: str) -> Column:

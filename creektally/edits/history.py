@@ -3,29 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creektally.codes import DELETE
+from creektally.edits.merging import is_delete
 from creektally.execution import scratch_folder
 from creektally.operators.joins import stack
-from creektally.operators.ordering import sequence_block
+from creektally.operators.ordering import with_blocks
 from creektally.sources.datasets import read_dataset, require_new, write_dataset
 from creektally.sources.snapshot import load_all
 
-_BEFORE_ALL_EDITS = -(2**63)
-
 
 def version_history(records: DataFrame, edits: DataFrame) -> DataFrame:
     """One row per version of a record, with ``version_no`` and the period it was in force.
 
     The snapshot's row comes first and has no ``edit_id``. A delete ends a period but is no version.
-    Changes are ordered within blocks of edit ids, and the blocks among themselves, so a record
-    that was edited without end still spreads over many tasks.
+    Changes are ordered within blocks of edits, and the blocks among themselves, so a record that
+    was edited without end still spreads over many tasks.
     """
-    changes = stack(
-        [
-            records.withColumn("block", F.lit(_BEFORE_ALL_EDITS)),
-            edits.dropDuplicates(["edit_id"]).withColumn("block", sequence_block("edit_id")),
-        ]
-    ).withColumn("is_version", ~F.col("edit_type").eqNullSafe(DELETE))
+    later = with_blocks(edits.dropDuplicates(["edit_id"]), ["globalid", "edit_id"])
+    changes = stack([records.withColumn("block", F.lit(-1)), later]).withColumn(
+        "is_version", ~is_delete()
+    )
 
     piece = ["globalid", "block"]
     across = Window.partitionBy("globalid").orderBy("block")

@@ -1,6 +1,6 @@
 """Merging edits into a layer, on the fly or in a stored table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,11 @@ from creektally.sources.stored_tables import KeyedTable
 ACTIVE, DELETED, WITHDRAWN = "active", "deleted", "withdrawn"
 
 
+def is_delete() -> Column:
+    """Whether an edit removes its record. Never null."""
+    return F.col("edit_type").eqNullSafe(DELETE)
+
+
 def deciding_edits(edits: DataFrame) -> DataFrame:
     """The one edit that counts for each record."""
     return latest_by(edits, ["globalid"], "edit_id")
@@ -27,7 +32,7 @@ def apply_edits(records: DataFrame, edits: DataFrame) -> DataFrame:
     """The records as they stand after the edits."""
     unedited = records.join(edits.select("globalid").distinct(), "globalid", "left_anti")
     edited = deciding_edits(edits.select("edit_id", "edit_type", *records.columns))
-    return unedited.unionByName(edited.where(F.col("edit_type") != DELETE).select(*records.columns))
+    return unedited.unionByName(edited.where(~is_delete()).select(*records.columns))
 
 
 class EditedTable:
@@ -59,7 +64,7 @@ class EditedTable:
         newer = incoming.join(applied, outranked, "left_anti").withColumns(
             {
                 "last_edit_id": F.col("edit_id"),
-                "status": F.when(F.col("edit_type") == DELETE, DELETED).otherwise(ACTIVE),
+                "status": F.when(is_delete(), DELETED).otherwise(ACTIVE),
             }
         )
         self.stored.commit(version, newer)
@@ -67,10 +72,11 @@ class EditedTable:
     def follow_surveys(self, survey_edits: DataFrame) -> None:
         """Withdraw the records of deleted surveys, and restore those whose survey has returned.
 
-        ``survey_edits`` is the whole survey feed so far.
+        ``survey_edits`` is the whole survey feed so far. A merge knows nothing of surveys and puts
+        every edited record in force, so call this after merging.
         """
         fates = deciding_edits(survey_edits.select("globalid", "edit_id", "edit_type"))
-        deleted = fates.where(F.col("edit_type") == DELETE).select(
+        deleted = fates.where(is_delete()).select(
             F.col("globalid").alias("parentglobalid"), F.lit(WITHDRAWN).alias("due")
         )
         records = self.stored.read().where(F.col("status") != DELETED)

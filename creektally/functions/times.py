@@ -18,7 +18,7 @@ DATE_PATTERN = "MM/dd/yyyy"
 TIME_PATTERN = "MM/dd/yyyy HH:mm:ss"
 ZONED_PATTERN = "MM/dd/yyyy HH:mm:ss zzzZ"
 
-WEEKS_PER_YEAR = 53
+WEEKS_PER_YEAR = 52
 
 _EPOCH = datetime(1970, 1, 1)
 # Epoch milliseconds of the first and last instant of the years 1 to 9999.
@@ -73,8 +73,8 @@ def week_start(day: ColumnOrName) -> Column:
 
 
 def week_of_year(day: ColumnOrName) -> Column:
-    """The seven-day period since 1 January that a date is in, from 0 to 52."""
-    return F.floor((F.dayofyear(day) - 1) / 7).cast("int")
+    """Whole weeks since 1 January, from 0 to 51. The last week takes the year's odd days too."""
+    return F.least(F.floor((F.dayofyear(day) - 1) / 7), F.lit(WEEKS_PER_YEAR - 1)).cast("int")
 
 
 def date_text(day: ColumnOrName) -> Column:

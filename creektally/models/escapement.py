@@ -94,7 +94,7 @@ def estimate_spawners(
 def detection_chances(counts: DataFrame, observers: DataFrame, best_detection: float) -> DataFrame:
     """Per visit, the ``chance`` that a fish present was counted. ``counts`` has a row per visit."""
     counts = materialize(counts)
-    # A creek's year is one row, of at most 53 weeks by 5 conditions.
+    # A creek's year is one row, of at most 52 weeks by 5 conditions.
     cell = F.struct("week", "viewing", "visits", "fish")
     seasons = materialize(
         counts.groupBy(*_CREEK_YEAR, "week", "viewing")
@@ -132,8 +132,8 @@ def detection_chances(counts: DataFrame, observers: DataFrame, best_detection: f
 def _fit_conditions(seasons: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Fit counts as a season's level times a factor per week and one per viewing condition.
 
-    The best condition's factor is 1. Counts are taken relative to their season's level, so that no
-    big river decides for all.
+    The best condition on the form that occurs has the factor 1, and none has more. Counts are taken
+    relative to their season's level, so that no big river decides for all.
     """
     by_week, by_view = np.ones(WEEKS_PER_YEAR), np.ones(len(VIEWING_CONDITIONS) + 1)
     visits, seen = np.zeros((2, len(by_week), len(by_view)))
@@ -148,7 +148,9 @@ def _fit_conditions(seasons: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             visits[week, viewing], seen[week, viewing] = figures
         by_week = (seen.sum(axis=1) + _WEEK_PRIOR) / (visits @ by_view + _WEEK_PRIOR)
         by_view = (seen.sum(axis=0) + _CONDITION_PRIOR) / (by_week @ visits + _CONDITION_PRIOR)
-    return by_week * by_view.max(), by_view / by_view.max()
+    # Conditions are numbered from 1, best first; 0 stands for a missing or unknown one.
+    best = by_view[next((n for n in range(1, len(by_view)) if visits[:, n].any()), 0)]
+    return by_week * best, np.minimum(by_view / best, 1)
 
 
 def _level(by_week: np.ndarray, by_view: np.ndarray) -> Column:
@@ -195,7 +197,7 @@ def _coverage(runs: DataFrame, weekly: DataFrame, effort: DataFrame) -> DataFram
     )
     height = F.col("shares") / (F.col("walked") + _WEEK_PRIOR)
     of_species = F.sum(height).over(Window.partitionBy("strLiveSpecies"))
-    # At most 53 weeks of each known species.
+    # At most 52 weeks of each known species.
     curve = (
         weekly.withColumn("share", share_of_run * other_weeks)
         .groupBy("strLiveSpecies", "week")

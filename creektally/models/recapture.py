@@ -10,32 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.execution import materialize
-from creektally.functions.numbers import total
+from creektally.functions.numbers import ratio_or_zero, steady_sum, total
 from creektally.models.intervals import with_interval
 from creektally.operators.aggregates import sum_by, with_group_totals
-from creektally.plans.carcasses import carcasses_by_species
+from creektally.plans.carcasses import classify_carcasses
 from creektally.plans.visits import load_visits, located
 
 _RUN = ("strStream", "survey_year", "strCarcassSpecies")
 
 
 def estimate_dead_spawners(
-    visits: DataFrame, carcasses: DataFrame, prior_marks: float = 20
+    visits: DataFrame, carcasses: DataFrame, prior_finds: float = 15
 ) -> DataFrame:
     """Estimated dead spawners per creek, year and species, with a 95 percent interval.
 
-    A run with few marks borrows the species' recovery rate over all creeks, which weighs as much
-    as ``prior_marks`` marks of its own.
+    The carcasses of one find share their fate, so a run's own recovery rate weighs as much as its
+    effective number of marked finds: about one if a single huge count dominates. The species' rate
+    over all creeks is added with the weight of ``prior_finds``.
     """
-    pooled_rate = (F.sum("recaptured") + 1) / (F.sum("marked") + 2)
+    own_evidence = F.col("marked_finds") * ratio_or_zero("recaptured", "marked")
+    pooled_rate = (steady_sum(own_evidence) + 1) / (steady_sum("marked_finds") + 2)
     runs = with_group_totals(
         materialize(_marks_and_recaptures(located(visits), carcasses)),
         ["strCarcassSpecies"],
         pooled_rate.alias("pooled_rate"),
         spread_by="strStream",
     )
-    evidence = F.col("marked") + prior_marks
-    rate = (F.col("recaptured") + prior_marks * F.col("pooled_rate")) / evidence
+    evidence = F.col("marked_finds") + prior_finds
+    rate = (own_evidence + prior_finds * F.col("pooled_rate")) / evidence
     found = F.col("new_carcasses")
     dead = found / rate
     # Chance decides which carcasses are found, and the rate itself is only estimated.
@@ -55,26 +57,33 @@ def _marks_and_recaptures(visits: DataFrame, carcasses: DataFrame) -> DataFrame:
         F.min(day).alias("first_day"),
         F.max(day).alias("last_day"),
     )
-    per_visit = carcasses_by_species(visits, carcasses.where("intNumCarcasses > 0"))
-    daily = sum_by(per_visit, [*_RUN, "survey_day"], ["intNumCarcasses", "intCountedLast"])
-
     # Nothing can be a recapture on a season's first day, or be recaptured after its last.
     recounted = total(F.when(day > F.col("first_day"), F.col("intCountedLast")))
     marked = total(F.when(day < F.col("last_day"), F.col("intNumCarcasses")))
+    squares = total(F.when(day < F.col("last_day"), F.col("squared")))
     recaptured = F.least(recounted, marked)
+    distinct = F.greatest(F.sum("intNumCarcasses") - recaptured, F.max("intNumCarcasses"))
     return (
-        daily.join(seasons, creek_year)
+        _daily_finds(visits, carcasses)
+        .join(seasons, creek_year)
         .groupBy(*_RUN, "survey_days")
         .agg(
-            F.greatest(F.sum("intNumCarcasses") - recaptured, F.max("intNumCarcasses")).alias(
-                "new_carcasses"
-            ),
+            distinct.alias("new_carcasses"),
             marked.alias("marked"),
             recaptured.alias("recaptured"),
+            ratio_or_zero(marked**2, squares).alias("marked_finds"),
         )
     )
 
 
+def _daily_finds(visits: DataFrame, carcasses: DataFrame) -> DataFrame:
+    count, measures = F.col("intNumCarcasses"), ["intNumCarcasses", "intCountedLast", "squared"]
+    finds = classify_carcasses(carcasses.where(count > 0)).withColumn("squared", count**2)
+    sums = sum_by(finds, ["parentglobalid", "strCarcassSpecies"], measures, keep_null_keys=False)
+    placed = visits.join(sums, F.col("globalid") == F.col("parentglobalid"))
+    return sum_by(placed, [*_RUN, "survey_day"], measures)
+
+
 def carcass_mark_recapture(spark: SparkSession, folder: str) -> DataFrame:
     """Each creek's dead spawners per year and species, including those that were never found."""
     return estimate_dead_spawners(*load_visits(spark, folder, "carcasses"))

@@ -12,7 +12,9 @@ from creektally.functions import ColumnOrName
 from creektally.functions.numbers import total
 from creektally.operators.columns import columns_of_type, require
 from creektally.operators.joins import lookup
-from creektally.operators.ordering import sequence_block
+
+# A stretch holds the texts of at most 65,536 different positions.
+_STRETCH_BITS = 16
 
 
 def sum_by(
@@ -56,7 +58,7 @@ def concat_by(
 
     stretches = (
         require(rows, key)
-        .groupBy(key, sequence_block(order_by).alias("_block"))
+        .groupBy(key, F.shiftright(order_by, _STRETCH_BITS).alias("_block"))
         .agg(joined(order_by, text), F.count(text).alias(count_as))
     )
     return stretches.groupBy(key).agg(

@@ -1,5 +1,7 @@
 """Equi-joins between parents and children, safe when one key holds much of the table."""
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from creektally.execution import is_small
 from creektally.functions import ColumnOrName, as_column
 
-# A key is spread if it is among the most frequent ones and has at least this many rows. Every
+# A key is spread if it is among the most frequent ones and has more than this many rows. Every
 # other key holds under a thousandth of the table, and joins like in any shuffle.
 HOT_KEY_LIMIT = 1_000
 HOT_KEY_MIN_ROWS = 1_000
@@ -44,13 +46,13 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     join = join_on if match_nulls else DataFrame.join
-    hot = [] if is_small(table) or is_small(rows) else _hot_key_hashes(rows, keys)
+    hot = {} if is_small(table) or is_small(rows) else _hot_key_hashes(rows, keys)
     if not hot:
         return join(rows, table, list(keys), how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).isin(hot)
-    salts = F.when(is_hot, _SALTS_PER_PARTITION * partitions).otherwise(1).cast("long")
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    by_heat = (F.when(key_hash.isin(hashes), count) for count, hashes in hot.items())
+    salts = F.coalesce(*by_heat, F.lit(1)).cast("long")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(salted, copied, [*keys, "_salt"], how).drop("_salt")
@@ -100,7 +102,13 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the hot keys by their number of salts, which grows with their rows."""
     key_hash = F.xxhash64(*keys).alias("key_hash")
-    frequent = rows.groupBy(key_hash).count().where(F.col("count") >= HOT_KEY_MIN_ROWS)
-    return [row.key_hash for row in frequent.orderBy(F.desc("count")).take(HOT_KEY_LIMIT)]
+    frequent = rows.groupBy(key_hash).count().where(F.col("count") > HOT_KEY_MIN_ROWS)
+    most = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_salts = defaultdict(list)
+    for hashed, count in frequent.orderBy(F.desc("count")).take(HOT_KEY_LIMIT):
+        power_of_four = 4 ** math.ceil(math.log(count / HOT_KEY_MIN_ROWS, 4))
+        by_salts[min(power_of_four, most)].append(hashed)
+    return by_salts

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creektally.execution import materialize
-from creektally.functions import ColumnOrName
 
 # monotonically_increasing_id holds the partition's number above this many bits.
 _ROW_BITS = 33
@@ -38,33 +37,32 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str = "row_no")
     return placed.select((F.col("_place") + shift).alias(name), *rows.columns)
 
 
-def sequence_block(sequence: ColumnOrName) -> Column:
-    """Cut an integer sequence into ordered blocks of at most 65,536 different values."""
-    return F.shiftright(sequence, 16)
+def with_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``block`` number that never decreases along ``order``, one per task's worth of rows.
+
+    The rows are written out, since a second evaluation might cut the ranges elsewhere.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
 def with_running_total(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    block: Column,
-    value: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column | None = None
 ) -> DataFrame:
-    """Add ``running_total`` and ``group_total`` of a non-null ``value``, by default of 1 per row.
+    """Add ``group_total`` and ``running_total`` of a non-null ``value``, by default of 1 per row.
 
-    ``block`` must not be null and never decrease along ``order``. Each task sums one block of one
-    group, starting from the subtotals of the blocks before it, so a group may be of any size.
+    Each task sums one block of one group, starting from the subtotals of the blocks before it, so
+    a group may be of any size.
     """
     value = F.lit(1) if value is None else value
     # Structs compare equal even where their fields are null, so one shuffle serves window and join.
-    piece = ["_block", "_group"]
-    rows = rows.withColumns({"_block": block, "_group": F.struct(*keys)})
+    piece = ["block", "_group"]
+    rows = with_blocks(rows, [*keys, *order]).withColumn("_group", F.struct(*keys))
 
     group = Window.partitionBy("_group")
     subtotals = rows.groupBy(*piece).agg(F.sum(value).alias("_subtotal"))
     starts = subtotals.select(
         *piece,
-        (F.sum("_subtotal").over(group.orderBy("_block")) - F.col("_subtotal")).alias("_start"),
+        (F.sum("_subtotal").over(group.orderBy("block")) - F.col("_subtotal")).alias("_start"),
         F.sum("_subtotal").over(group).alias("group_total"),
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

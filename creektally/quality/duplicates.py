@@ -10,7 +10,7 @@ from creektally.functions.geo import is_usable
 from creektally.operators.aggregates import with_group_totals
 from creektally.operators.columns import require, unpack_position
 from creektally.operators.joins import lookup
-from creektally.operators.ordering import sequence_block, with_running_total
+from creektally.operators.ordering import with_running_total
 from creektally.quality.links import with_child_rows
 from creektally.sources.snapshot import load, load_all
 
@@ -50,10 +50,9 @@ def resubmitted_visits(surveys: DataFrame, live_fish: DataFrame, carcasses: Data
 def resent_sightings(live_fish: DataFrame) -> DataFrame:
     """The later copies of sightings that agree in survey, exact position and all entered values."""
     comparable = unpack_position(require(live_fish, "parentglobalid").where(is_usable()))
-    repeated = repeated_records(comparable, SAME_SIGHTING)
-    numbered = with_running_total(
-        repeated, ["original_id"], ["objectid", "globalid"], sequence_block("objectid")
-    )
+    ids = ("globalid", "objectid", "parentglobalid", "original_id")
+    repeated = repeated_records(comparable, SAME_SIGHTING).select(*ids)
+    numbered = with_running_total(repeated, ["original_id"], ["objectid", "globalid"])
     return numbered.where("running_total > 1").select(
         "globalid", "parentglobalid", "original_id", F.col("running_total").alias("copy_no")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from creektally.functions.geo import EARTH_RADIUS_M
 from creektally.operators import components
 from creektally.operators.medians import exact_medians
-from creektally.operators.ordering import sequence_block, with_row_number, with_running_total
+from creektally.operators.ordering import with_row_number, with_running_total
 from creektally.operators.proximity import NearbySearch
 from tests.comparing import assert_same_rows, rows_of, settings
 from tests.graphs import groups_of
@@ -37,7 +37,7 @@ def test_running_totals_carry_across_blocks(spark, as_if_large):
         sums = list(accumulate(value for _, _, value in group))
         expected += [(*row, sums[-1], so_far) for row, so_far in zip(group, sums)]
     table = table_of(spark, rows, "k string, n long, value long")
-    totalled = with_running_total(table, ["k"], ["n"], sequence_block("n"), F.col("value"))
+    totalled = with_running_total(table, ["k"], ["n"], F.col("value"))
     assert_same_rows(totalled, expected)
 
 

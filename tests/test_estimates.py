@@ -75,9 +75,10 @@ def test_a_tenth_of_every_stratum_is_drawn_without_favour(spark, folder):
         assert abs(position - 0.5) < 1.5 / math.sqrt(len(drawn))
 
 
-def test_the_draw_depends_on_the_seed_and_nothing_else(spark, sample_folder):
+def test_the_draw_depends_on_the_seed_and_nothing_else(spark, sample_folder, request):
     (visits,) = load_visits(spark, sample_folder)
     first = rows_of(sampling.stratified_draw(visits, seed=1))
+    request.getfixturevalue("as_if_large")
     assert_same_rows(sampling.stratified_draw(visits.repartition(7), seed=1), first)
     shared = set(first) & set(rows_of(sampling.stratified_draw(visits, seed=2)))
     assert len(shared) < len(first) / 2

@@ -263,3 +263,27 @@ def test_recapture_recovers_made_up_deaths_of_which_a_third_are_never_found(spar
     )
     assert estimates.agg(F.sum("new_carcasses")).first()[0] < 0.67 * sum(truth.values())
     assert_recovers(estimates.select("strStream", "dead_spawners", "low", "high"), truth, 0.05)
+
+
+def test_one_absurd_count_does_not_ruin_the_recovery_rate(spark, tmp_path):
+    surveys = [weekly_survey(creek, week) for creek in ("typo", "clean") for week in (0, 1)]
+    carcasses = [find("typo/0", 999)]
+    for creek in ("typo", "clean"):
+        carcasses += [find(f"{creek}/0")] * 40 + [find(f"{creek}/1", counted="yes")] * 20
+    folder = write_folder(tmp_path, surveys=surveys, carcasses=carcasses)
+    rates = rows_of(recapture.carcass_mark_recapture(spark, folder).select("recovery_rate"))
+    assert [rate for (rate,) in rates] == pytest.approx([0.5, 0.5], abs=0.06)
+
+
+@pytest.mark.parametrize("viewing", [None, "Poor"])
+def test_a_bulk_upload_does_not_rescale_detection_elsewhere(spark, tmp_path, viewing):
+    surveys = [
+        weekly_survey(f"creek-{n}", week, strViewingConditions="Excellent")
+        for n in range(20)
+        for week in range(10)
+    ]
+    live_fish = [sighting(visit["globalid"]) for visit in surveys] * 10 + [sighting("bulk")] * 1_000
+    surveys.append(weekly_survey("creek-0", 5, strViewingConditions=viewing) | {"globalid": "bulk"})
+    folder = write_folder(tmp_path, surveys=surveys, live_fish=live_fish)
+    other = escapement.detection_adjusted_escapement(spark, folder).where("strStream = 'creek-5'")
+    assert rows_of(other.select("detection", "spawners")) == [(0.9, 77.78)]

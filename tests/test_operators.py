@@ -12,7 +12,7 @@ from creektally.operators.timestamps import (
     with_local_time,
     with_local_times,
 )
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -88,6 +88,12 @@ def test_a_lookup_spreads_hot_and_null_keys_over_the_tasks(lopsided, as_if_large
     assert largest_share(joins.lookup(rows, table, ["k"], "left", spread_by="id")) < 0.4
 
 
+def test_a_key_gets_no_more_salts_than_its_rows_can_use(spark, lopsided):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        by_salts = joins._hot_key_hashes(lopsided[0], ["k"])
+    assert {salts: len(hashes) for salts, hashes in by_salts.items()} == {4: 2}
+
+
 def test_a_small_lookup_runs_no_job_while_it_is_planned(lopsided, monkeypatch):
     monkeypatch.delattr(joins, "_hot_key_hashes")
     assert joins.lookup(*lopsided, ["k"], spread_by="id").count() == 5_000
