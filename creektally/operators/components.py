@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from itertools import batched, count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +54,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
         .distinct()
         .orderBy("node", "other")
         .withColumns({"node_rank": rank("node"), "other_rank": rank("other")})
-        .mapInPandas(_root_finder(BATCHES_PER_PIECE), f"node {kind}, root {kind}")
+        .mapInArrow(_root_finder(BATCHES_PER_PIECE), f"node {kind}, root {kind}")
     )
     # Even a hub has only one root per piece.
     rooted = pieces.groupBy("node").agg(
@@ -63,16 +63,18 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     return rooted.withColumn("pieces", F.size("roots"))
 
 
-def _root_finder(piece_size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _root_finder(piece_size: int) -> Callable:
     """A self-contained task function, so executors need not have this package installed."""
 
-    def find_roots(batches):
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in batched(batches, piece_size):
-            links = pd.concat(piece)
-            ends = np.concatenate([links["node"], links["other"]])
+            links = pa.Table.from_batches(piece)
+            ends = pa.concat_arrays(links["node"].chunks + links["other"].chunks)
             by_rank = np.argsort(np.concatenate([links["node_rank"], links["other_rank"]]))
-            numbers = np.empty_like(by_rank)
-            numbers[by_rank], nodes = pd.factorize(ends[by_rank])
+            # Nodes are numbered in order of first appearance, which is now the order of rank.
+            encoded = ends.take(by_rank).dictionary_encode()
+            nodes, numbers = encoded.dictionary, np.empty_like(by_rank)
+            numbers[by_rank] = encoded.indices
 
             left, right = np.split(numbers, 2)
             root = np.arange(len(nodes))
@@ -81,7 +83,7 @@ def _root_finder(piece_size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator
                 np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
                 while (root[root] != root).any():
                     root = root[root]
-            yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+            yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
     return find_roots
 

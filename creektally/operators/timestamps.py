@@ -17,6 +17,7 @@ from creektally.functions import stored_column
 from creektally.functions.times import (
     TIME_PATTERN,
     from_epoch_ms,
+    parse_utc_text,
     shift_zone,
     utc_literal,
     zoned_text,
@@ -95,12 +96,21 @@ def format_timestamps(rows: DataFrame) -> DataFrame:
     A naive value has nothing after the last space. Fractions are cut and null stays null.
     """
     texts = {
-        name: _as_text(rows.schema[name], rows.schema).alias(name)
-        for name in columns_of_type(rows, TimestampNTZType)
+        field.name: _as_text(field, rows.schema).alias(field.name, metadata=field.metadata)
+        for field in rows.schema
+        if isinstance(field.dataType, TimestampNTZType)
     }
     return _replace(rows, texts)
 
 
+def parse_timestamps(rows: DataFrame) -> DataFrame:
+    """Undo ``with_local_times`` and ``format_timestamps``, by the tags that they left."""
+    copies = [field.name for field in rows.schema if _COPY_OF in field.metadata]
+    originals = rows.drop(*copies)
+    in_utc = [field.name for field in originals.schema if field.metadata.get(_ZONE) == UTC]
+    return originals.withColumns({name: parse_utc_text(stored_column(name)) for name in in_utc})
+
+
 def _as_text(field: StructField, schema: StructType) -> Column:
     if _ZONE not in field.metadata:
         return F.concat(zoned_text(stored_column(field.name), UTC, TIME_PATTERN), F.lit(" "))

@@ -13,10 +13,19 @@ from creektally.plans.outputs import SeasonOptions
 from creektally.plans.season import season_rows
 from creektally.plans.visits import DEFAULT_YEAR
 from creektally.sources import folders
-from creektally.sources.datasets import mark_finished, read_dataset, set_aside, write_bundle
+from creektally.sources.datasets import (
+    FINISHED_MARK,
+    is_finished,
+    mark_finished,
+    read_table,
+    require_finished,
+    set_aside,
+    write_bundle,
+)
 from creektally.sources.snapshot import Snapshot, read_snapshot
 
 _YEAR = "survey_year"
+_ALL_YEARS = "all"
 
 
 def backfill(
@@ -24,25 +33,43 @@ def backfill(
 ) -> None:
     """Build one year, or all years in a single pass, and put it in place of what was there.
 
-    All five tables are written in full before any is swapped in, so a job that fails leaves the
-    published years as they were. A replaced year is kept in its table's ``_replaced`` folder, and
-    a year that no longer has rows is withdrawn the same way. One folder has one set of options.
+    All five tables are staged in full before any is swapped in. The folder counts as unfinished
+    during the swap, and the next call completes a swap that was cut short. Replaced years, and
+    years that no longer have rows, are kept in ``_replaced``. One folder has one set of options.
     """
     spark = snapshot.surveys.sparkSession
     options.pin(spark, out)
-    staging = f"{out}/_staging/{uuid.uuid4().hex}"
+    for run in folders.list_names(spark, f"{out}/_staging"):
+        if is_finished(spark, f"{out}/_staging/{run}/new"):
+            _swap_in(spark, out, run)
+
+    run = f"{_ALL_YEARS if year is None else year}_{uuid.uuid4().hex}"
     with season_rows(snapshot, year, options) as (report, _):
         staged = {name: options.publish(name, rows, _YEAR) for name, rows in report.items()}
-        write_bundle(staged, staging, options.report_format, partition_by=[_YEAR])
+        write_bundle(staged, f"{out}/_staging/{run}/new", options.report_format, [_YEAR])
+    _swap_in(spark, out, run)
+
+
+def _swap_in(spark: SparkSession, out: str, run: str) -> None:
+    """Move a staged run's outdated years out and its new ones in. Safe to repeat from any point."""
+    staging, scope = f"{out}/_staging/{run}", run.partition("_")[0]
+    if is_finished(spark, out):
+        set_aside(spark, f"{out}/{FINISHED_MARK}", f"_staging/{run}")
+    if not is_finished(spark, f"{staging}/old"):
+        _move_years(spark, out, f"{staging}/old", scope)
+        mark_finished(spark, f"{staging}/old")
+    _move_years(spark, f"{staging}/new", out, scope)
+    mark_finished(spark, out)
+    folders.move(spark, staging, f"{out}/_replaced/{run}")
 
-    for name in layouts.REPORT:
-        fresh = _partitions(spark, f"{staging}/{name}")
-        outdated = _partitions(spark, f"{out}/{name}") if year is None else {f"{_YEAR}={year}"}
-        for partition in sorted(fresh | outdated):
-            set_aside(spark, f"{out}/{name}/{partition}", "_replaced")
-            if partition in fresh:
-                folders.move(spark, f"{staging}/{name}/{partition}", f"{out}/{name}/{partition}")
-        mark_finished(spark, f"{out}/{name}")
+
+def _move_years(spark: SparkSession, source: str, target: str, scope: str) -> None:
+    for table in layouts.REPORT:
+        for name in folders.list_names(spark, f"{source}/{table}"):
+            column, _, year = name.partition("=")
+            if column == _YEAR and scope in (year, _ALL_YEARS):
+                folders.move(spark, f"{source}/{table}/{name}", f"{target}/{table}/{name}")
+        folders.make(spark, f"{target}/{table}")
 
 
 def read_backfilled(
@@ -50,11 +77,8 @@ def read_backfilled(
 ) -> DataFrame:
     """One backfilled table. A filter on ``survey_year`` reads that year's files only."""
     schema = layouts.schema_of(options.report_headers(table)).add(_YEAR, "integer")
-    return read_dataset(spark, f"{out}/{table}", schema, options.report_format)
-
-
-def _partitions(spark: SparkSession, table: str) -> set[str]:
-    return {name for name in folders.list_names(spark, table) if name.startswith(f"{_YEAR}=")}
+    require_finished(spark, out)
+    return read_table(spark, f"{out}/{table}", schema, options.report_format)
 
 
 def all_years_backfill(

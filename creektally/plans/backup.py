@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from creektally import schemas
 from creektally.codes import LOCAL_SUFFIX
 from creektally.execution import scratch_folder, spread_out
-from creektally.functions import stored_column
-from creektally.functions.times import parse_utc_text, to_epoch_ms
+from creektally.functions.times import to_epoch_ms
 from creektally.operators.joins import stack
-from creektally.operators.timestamps import format_timestamps, with_local_times
+from creektally.operators.timestamps import format_timestamps, parse_timestamps, with_local_times
 from creektally.plans import layouts
 from creektally.plans.outputs import RunOutputs, SeasonOptions
-from creektally.sources.datasets import read_dataset, require_finished, write_bundle
+from creektally.sources.datasets import read_dataset, require_finished, require_new, write_bundle
 from creektally.sources.snapshot import Snapshot, read_snapshot, write_snapshot
 
 _TIMES = ("dtmDate", "CreationDate", "EditDate")
@@ -55,30 +54,15 @@ def restore_backup(spark: SparkSession, backup: str, target: str) -> None:
 
     It equals the snapshot that was backed up, except that times have lost their fractions.
     """
-    saved = read_backup(spark, backup)
-    suffix = _suffix_of_copies(saved.surveys.columns)
-    restored = (_restore_times(rows, name, suffix) for name, rows in saved.layers().items())
-    write_snapshot(Snapshot._make(restored), target)
-
-
-def _suffix_of_copies(columns: list[str]) -> str:
-    """The suffix with which all three survey times recur. The copies are the last columns."""
-    endings = (name.removeprefix(_TIMES[0]) for name in reversed(columns))
-    return next(end for end in endings if all(name + end in columns for name in _TIMES))
-
-
-def _restore_times(rows: DataFrame, layer: str, suffix: str) -> DataFrame:
-    """A column was a timestamp if it has a local copy. Epoch columns are known by name."""
-    copied = [name for name in rows.columns if name + suffix in rows.columns]
-    times = {name: parse_utc_text(stored_column(name)) for name in copied}
-    if layer == "carcasses":
-        times |= {name: to_epoch_ms(parse_utc_text(name)) for name in schemas.CARCASS_EPOCH_COLUMNS}
-    return rows.withColumns(times).drop(*(name + suffix for name in copied))
+    restored = Snapshot._make(map(parse_timestamps, read_backup(spark, backup)))
+    as_epoch = {name: to_epoch_ms(name) for name in schemas.CARCASS_EPOCH_COLUMNS}
+    write_snapshot(restored._replace(carcasses=restored.carcasses.withColumns(as_epoch)), target)
 
 
 def back_up_folder(spark: SparkSession, folder: str, out: str | None = None) -> str:
     """Back up the snapshot in ``folder`` below ``out`` under a new stamp, and return the backup."""
     outputs = RunOutputs(out or scratch_folder(spark, "backup"))
+    require_new(spark, outputs.backup)
     return write_backup(read_snapshot(spark, folder), outputs)
 
 

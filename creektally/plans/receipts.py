@@ -9,9 +9,10 @@ from creektally.operators.aggregates import sum_by
 from creektally.operators.columns import unpack_position
 from creektally.operators.joins import attach_totals, stack
 from creektally.plans import layouts, tables
-from creektally.plans.backup import read_backup, write_backup
+from creektally.plans.backup import read_backup
 from creektally.plans.outputs import RunOutputs, SeasonOptions
 from creektally.plans.season import (
+    begin_season,
     read_extract,
     read_report,
     run_from_download,
@@ -21,8 +22,7 @@ from creektally.plans.season import (
     write_extract,
 )
 from creektally.plans.visits import DEFAULT_YEAR, LAST_FULL_YEAR, load_season
-from creektally.sources import folders
-from creektally.sources.datasets import write_dataset
+from creektally.sources.datasets import MARK_OPTION, require_new, write_dataset
 from creektally.sources.service import read_download
 from creektally.sources.snapshot import Snapshot, read_snapshot
 
@@ -106,20 +106,21 @@ def season_report_restart(
     """
     outputs = RunOutputs(out or scratch_folder(spark, "season"))
     snapshot = read_snapshot(spark, folder)
-    _run_until_second_table(snapshot, year, outputs)
+    _stop_midway(snapshot, year, outputs)
     for _ in range(2):
         run_season(snapshot, year, outputs)
     return inventory(spark, outputs, year)
 
 
-def _run_until_second_table(snapshot: Snapshot, year: int, outputs: RunOutputs) -> None:
-    """Leave a finished backup, one finished report table, and one that was only begun."""
-    first, second, *_ = layouts.REPORT
-    folder = outputs.report(year)
-    write_backup(snapshot, outputs)
+def _stop_midway(snapshot: Snapshot, year: int, outputs: RunOutputs) -> None:
+    """Begin a run, finish one report table, and leave the files of another without their mark."""
+    done, cut_short = layouts.METADATA, layouts.CARCASS_SUMMARY
+    folder, publish = outputs.report(year), outputs.options.publish
+    begin_season(snapshot, year, outputs)
     with season_rows(snapshot, year, outputs.options) as (report, _):
-        write_dataset(outputs.options.publish(first, report[first]), f"{folder}/{first}")
-    folders.make(snapshot.surveys.sparkSession, f"{folder}/{second}")
+        write_dataset(publish(done, report[done]), f"{folder}/{done}")
+        unmarked = publish(cut_short, report[cut_short]).write.option(MARK_OPTION, False)
+        unmarked.parquet(f"{folder}/{cut_short}")
 
 
 def inventory(spark: SparkSession, outputs: RunOutputs, year: int) -> DataFrame:
@@ -151,6 +152,7 @@ def live_fish_csv_extract(
 ) -> DataFrame:
     """Write a year's CSV extract on its own, and return its rows as read back."""
     outputs = RunOutputs(out or scratch_folder(spark, "extract"))
+    require_new(spark, outputs.extract(year))
     sightings = tables.sighting_rows(*load_season(spark, folder, year, "live_fish"))
     write_extract(sightings, outputs, year)
     return unpack_position(read_extract(spark, outputs, year))

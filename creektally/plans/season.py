@@ -92,19 +92,27 @@ def read_extract(spark: SparkSession, outputs: RunOutputs, year: int) -> DataFra
     return read_dataset(spark, outputs.extract(year), schema, "csv")
 
 
+def begin_season(snapshot: Snapshot, year: int, outputs: RunOutputs) -> None:
+    """Write the backup and list the unusable values of all years. A strict run may stop here."""
+    spark, surveys, observers = snapshot.surveys.sparkSession, snapshot.surveys, snapshot.observers
+    outputs.options.pin(spark, outputs.backup)
+    writes = [partial(write_dataset, find_blockers(surveys, observers), outputs.problems(year))]
+    if not is_finished(spark, outputs.backup):
+        writes.append(partial(write_backup, snapshot, outputs))
+    run_together(spark, writes)
+
+    this_year = filter_year(surveys, "dtmDate", year)
+    if outputs.options.strict and not find_blockers(this_year, observers).isEmpty():
+        raise BlockedSeason(f"Correct the values in {outputs.problems(year)}, then start a new run")
+
+
 def run_season(snapshot: Snapshot, year: int, outputs: RunOutputs) -> None:
     """Write whichever outputs of a season run are not finished yet."""
     spark, options = snapshot.surveys.sparkSession, outputs.options
-    options.pin(spark, outputs.backup)
+    begin_season(snapshot, year, outputs)
     if all(is_finished(spark, path) for path in outputs.all_paths(year)):
         return
 
-    problems = find_blockers(filter_year(snapshot.surveys, "dtmDate", year), snapshot.observers)
-    list_problems = partial(write_dataset, problems, outputs.problems(year))
-    run_together(spark, [partial(write_backup, snapshot, outputs), list_problems])
-    if options.strict and not read_dataset(spark, outputs.problems(year)).isEmpty():
-        raise BlockedSeason(f"Correct the values in {outputs.problems(year)}, then start a new run")
-
     with season_rows(snapshot, year, options) as (report, sightings):
         write_tables = partial(write_report, report, outputs, year)
         if options.legacy:

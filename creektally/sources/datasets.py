@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 FINISHED_MARK = "_SUCCESS"
+MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # Plain RFC 4180 quoting, under which padding, backslashes and line breaks come back unchanged.
 _CSV_OPTIONS = {
@@ -100,7 +101,7 @@ def write_dataset(
         raise FileExistsError(f"{path} holds files that no stopped run has left there")
     set_aside(spark, path, "_unfinished")
 
-    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    options = {MARK_OPTION: True}
     if file_format == "csv":
         nested = columns_of_type(rows, StructType)
         rows = rows.withColumns({name: F.to_json(stored_column(name)) for name in nested})

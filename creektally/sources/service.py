@@ -15,6 +15,7 @@ from creektally.operators.joins import stack
 from creektally.sources.snapshot import load
 
 _GEOMETRY = "SHAPE"
+_END = "end_of_downloaded_line"
 _ID_ONLY = StructType(schemas.fields(globalid=schemas.TEXT))
 
 
@@ -57,19 +58,19 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``features``, ``closed`` and ``broken`` from one pass of the JSON parser.
+    """Add ``features`` and ``broken`` from one pass of the JSON parser.
 
     Values whose JSON type matters are read as variants, since the parser would quietly convert
-    them otherwise. It also stops after the first value of a text; an envelope makes it read on,
-    so that whatever trails the object is noticed.
+    them otherwise. It also stops after the first value of a text, so the line is put in an array
+    before an end mark, which is the second element only if the line is exactly one value.
     """
     texts = {field.name for field in schema if field.dataType == schemas.TEXT} - {"globalid"}
     names = [name for name in schema.names if name != _GEOMETRY]
     attributes = ", ".join(f"{name}: {'string' if name in texts else 'variant'}" for name in names)
-    feature = f"struct<attributes: struct<{attributes}>, geometry: variant>"
+    feature = f"struct<attributes: struct<{attributes}>, geometry: variant, {_END}: boolean>"
     envelope = F.from_json(
-        F.concat(F.lit('{"features":['), "feature_json", F.lit('],"closed":true}')),
-        f"features array<{feature}>, closed boolean, broken string",
+        F.concat(F.lit('{"features":['), "feature_json", F.lit(f',{{"{_END}":true}}]}}')),
+        f"features array<{feature}>, broken string",
         {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"},
     )
     # Filters are not pushed through a generator, so they cannot make Spark parse a line again.
@@ -77,7 +78,7 @@ def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _is_complete() -> Column:
-    whole = F.col("broken").isNull() & F.col("closed") & (F.size("features") == 1)
+    whole = F.col("broken").isNull() & F.get("features", 1)[_END]
     return F.coalesce(whole, F.lit(False))
 
 

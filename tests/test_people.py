@@ -53,7 +53,7 @@ def test_chains_swaps_and_long_names(spark, tmp_path, as_if_large):
 def test_partners_of_overlapping_large_crews_are_exact(spark, tmp_path, small_crew):
     draw = random.Random(2)
     crews = [draw.sample(range(120), size) for size in [70, 50, 20, 20, 9, 7] + [1, 2, 3, 6] * 12]
-    crews += [[200], [201, 202], [202, 203], list(range(300, 330))]
+    crews += [[200], [201, 202], [202, 203], list(range(300, 330)), ["\0a", 400], ["\0b", 401]]
     folder = write_folder(
         tmp_path,
         surveys=[survey(f"s{n}") for n in range(len(crews))],

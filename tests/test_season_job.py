@@ -16,6 +16,7 @@ from creektally.plans import layouts, receipts, season, tables
 from creektally.plans.backfill import backfill, read_backfilled
 from creektally.plans.backup import back_up_folder, read_backup, restore_backup, write_backup
 from creektally.plans.outputs import RunOutputs, SeasonOptions
+from creektally.sources import folders
 from creektally.sources.datasets import UnfinishedOutput, read_dataset
 from creektally.sources.snapshot import SnapshotError, read_snapshot
 from creektally.statements import statement_for
@@ -107,11 +108,19 @@ def test_a_strict_run_backs_up_lists_the_problems_and_stops(spark, tmp_path):
         season.run_season(read_snapshot(spark, folder), 2022, outputs)
 
     problems = read_dataset(spark, outputs.problems(2022)).select("field_name", "bad_value")
-    assert_same_rows(problems, [("dtmManualTimeStart", "25:00"), ("strLastName", None)])
+    listed = [("dtmManualTimeStart", "25:00"), ("dtmManualTimeEnd", "noon"), ("strLastName", None)]
+    assert_same_rows(problems, listed)
     assert read_backup(spark, outputs.backup).surveys.count() == 2
     assert not Path(outputs.report(2022)).exists()
 
 
+def test_a_bad_clock_of_another_year_does_not_stop_a_strict_run(spark, tmp_path):
+    folder = write_folder(tmp_path, surveys=[survey("s1", "2020-10-01", dtmManualTimeEnd="noon")])
+    outputs = RunOutputs(f"{tmp_path}/out", STAMP, SeasonOptions(strict=True))
+    season.begin_season(read_snapshot(spark, folder), 2022, outputs)
+    assert read_dataset(spark, outputs.problems(2022)).count() == 1
+
+
 def test_a_failed_run_resumes_without_redoing_finished_outputs(
     spark, example_folder, tmp_path, monkeypatch
 ):
@@ -206,6 +215,7 @@ def test_undeclared_columns_reach_the_backup_and_come_back(spark, tmp_path):
     folder = write_folder(tmp_path / "data")
     surveys = arrow_table("surveys", [survey("s1")])
     surveys = surveys.append_column("checked.at", pa.array([at("2021-11-05 07:00")]))
+    surveys = surveys.append_column("depth_Pacific", pa.array(["not a copy"]))
     pq.write_table(surveys.append_column("depth", pa.array([1.5])), f"{folder}/surveys.parquet")
 
     backup = back_up_folder(spark, folder, str(tmp_path))
@@ -240,4 +250,27 @@ def test_a_rerun_replaces_its_own_year_only(spark, example_folder, tmp_path):
     assert rows_by_year(layouts.METADATA) == {2021: 2, 2022: 1}
     assert rows_by_year(layouts.LIVE_FISH) == {2022: 1}
     assert other_year and other_year.items() <= files_in(out).items()
-    assert list(Path(out).glob("Live Fish/_replaced/*/survey_year=2021/part-*"))
+    assert list(Path(out).glob("_replaced/2021_*/old/Live Fish/survey_year=2021/part-*"))
+
+
+@pytest.mark.parametrize("moves_before_crash", [3, 8])
+def test_a_swap_cut_short_is_not_read_and_is_completed_next_time(
+    spark, example_folder, tmp_path, monkeypatch, moves_before_crash
+):
+    def stored():
+        contents = (rows_of(read_backfilled(spark, out, name)) for name in layouts.REPORT)
+        return [sorted(rows, key=repr) for rows in contents]
+
+    snapshot, out = read_snapshot(spark, example_folder), str(tmp_path)
+    backfill(snapshot, out)
+    before = stored()
+
+    moves = iter([folders.move] * moves_before_crash)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(folders, "move", lambda *paths: next(moves)(*paths))
+        backfill(snapshot, out, 2021)
+    with pytest.raises(UnfinishedOutput):
+        stored()
+
+    backfill(snapshot, out, 2022)
+    assert stored() == before

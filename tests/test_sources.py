@@ -123,6 +123,7 @@ def test_bad_lines_are_told_apart(spark):
     # Made-up lines, broken on purpose.
     good = '{"attributes": {"globalid": "a"}}'
     broken = [None, "", "7", good[:-1], good + "}", good * 2, f"[{good}]", good.replace('"', "'")]
+    broken += [good + '],"fields":[', good + "]}", f"{good},{good}"]
     no_id = ['{"error": {}}', good.replace('"a"', "7"), good.replace("globalid", "GLOBALID")]
     lines = download(spark, f" {good}\n", *broken, *no_id)
     reasons = bad_lines(lines).select("feature_json", "reason")
