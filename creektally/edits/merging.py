@@ -80,9 +80,9 @@ class EditedTable:
             F.col("globalid").alias("parentglobalid"), F.lit(WITHDRAWN).alias("due")
         )
         records = self.stored.read().where(F.col("status") != DELETED)
-        judged = lookup(records, deleted, ["parentglobalid"], "left", spread_by="globalid")
+        matched = lookup(records, deleted, ["parentglobalid"], "left", spread_by="globalid")
         due = F.coalesce("due", F.lit(ACTIVE))
-        changed = judged.where(due != F.col("status")).withColumn("status", due)
+        changed = matched.where(due != F.col("status")).withColumn("status", due)
         self.stored.commit(self.stored.next_version(), changed)
 
     def read(self, through: int | None = None) -> DataFrame:

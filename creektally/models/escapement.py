@@ -1,40 +1,30 @@
 """True spawner numbers from live counts, allowing for visibility, observer skill and missed weeks.
 
-1. Each visit's count is compared with what its creek, year and week lead one to expect. How far
-   counts fall short under each viewing condition, and with each observer, gives the visit's chance
-   of detecting a fish.
-2. Counts divided by that chance are averaged per week and summed to fish-days.
-3. The species' regional run curve says what share of the run those weeks cover, and the fish-days
+1. Counts are divided by their visit's chance of detection, averaged per week, and summed to
+   fish-days.
+2. The species' regional run curve says what share of the run those weeks cover, and the fish-days
    are scaled up to the whole run.
-4. Fish-days over the days that a fish stays are spawners, and never fewer than the new carcasses.
-
-Counts alone show only relative detection, so the chance under the best conditions is a parameter.
+3. Fish-days over the days that a fish stays are spawners, and never fewer than the new carcasses.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creektally.codes import SPECIES, VIEWING_CONDITIONS
+from creektally.codes import SPECIES
 from creektally.execution import materialize
-from creektally.functions.numbers import fractions, or_zero, ratio_or_zero, steady_sum
-from creektally.functions.times import WEEKS_PER_YEAR, week_of_year
+from creektally.functions.numbers import or_zero, ratio_or_zero, steady_sum
+from creektally.models.detection import detection_chances, with_conditions
 from creektally.models.intervals import with_interval
-from creektally.operators.aggregates import sum_by, with_group_totals
-from creektally.operators.joins import lookup
+from creektally.operators.aggregates import sum_by
 from creektally.plans.carcasses import carcasses_by_species
 from creektally.plans.live_fish import RUN, fish_by_species
-from creektally.plans.roster import crew_members
 from creektally.plans.visits import countable, load_visits
 
 _CREEK_YEAR = ["strStream", "survey_year"]
 _VISIT = ["globalid", *_CREEK_YEAR, "survey_day", "week", "viewing"]
 
-_FITTING_PASSES = 4
-# How many typical visits it takes for a week's, a condition's or a person's record to count half.
+# The regional curve imagines this many further creeks without fish in every week.
 _WEEK_PRIOR = 1
-_CONDITION_PRIOR = 3
-_OBSERVER_PRIOR = 20
 # Neither poor detection nor missed weeks scale a count up more than tenfold.
 _LEAST_SHARE = 0.1
 # The relative error of the part of a run that is filled in from the regional curve.
@@ -50,31 +40,23 @@ def estimate_spawners(
     best_detection: float = 0.9,
 ) -> DataFrame:
     """Spawners with a 95 percent interval, per creek, year and known species seen alive."""
-    viewing = F.array_position(F.lit(list(VIEWING_CONDITIONS)), F.col("strViewingConditions"))
-    visits = countable(visits).withColumns(
-        {"week": week_of_year("survey_day"), "viewing": or_zero(viewing).cast("int")}
-    )
+    visits = with_conditions(countable(visits))
     known = live_fish.where(F.col("strLiveSpecies").isin(*SPECIES))
     counts = materialize(
         fish_by_species(visits, known, "left").select(*_VISIT, "strLiveSpecies", "fish")
     )
     detection = detection_chances(sum_by(counts, _VISIT, ["fish"]), observers, best_detection)
-    effort = materialize(
-        counts.groupBy(*_CREEK_YEAR, "week")
-        .agg(F.count_distinct("survey_day").alias("days"))
-        .withColumn("surveyed_weeks", F.count("*").over(Window.partitionBy(*_CREEK_YEAR)))
-    )
+    effort = materialize(_weekly_effort(counts))
     weekly = materialize(_weekly_presence(counts.join(detection, "globalid"), effort))
 
     sums = ("fish_seen", "corrected", "present", "variance")
     runs = weekly.groupBy(*RUN).agg(*(steady_sum(name).alias(name) for name in sums))
-    dead = carcasses_by_species(visits, carcasses.where("intNumCarcasses > 0")).withColumnsRenamed(
-        {"strCarcassSpecies": "strLiveSpecies", "intNewNumCarcasses": "new_carcasses"}
-    )
-    runs = runs.join(_coverage(runs, weekly, effort), list(RUN)).join(
-        sum_by(dead, RUN, ["new_carcasses"]), list(RUN), "left"
-    )
+    covered = runs.join(_coverage(runs, weekly, effort), list(RUN))
+    with_dead = covered.join(_known_dead(visits, carcasses), list(RUN), "left")
+    return _scaled_up(with_dead, residence_days)
 
+
+def _scaled_up(runs: DataFrame, residence_days: float) -> DataFrame:
     coverage = _bounded_share(F.col("coverage"))
     scale = 7 / residence_days / coverage
     spawners = scale * F.col("present")
@@ -91,92 +73,36 @@ def estimate_spawners(
     )
 
 
-def detection_chances(counts: DataFrame, observers: DataFrame, best_detection: float) -> DataFrame:
-    """Per visit, the ``chance`` that a fish present was counted. ``counts`` has a row per visit."""
-    counts = materialize(counts)
-    # A creek's year is one row, of at most 52 weeks by 5 conditions.
-    cell = F.struct("week", "viewing", "visits", "fish")
-    seasons = materialize(
-        counts.groupBy(*_CREEK_YEAR, "week", "viewing")
-        .agg(F.count("*").alias("visits"), F.sum("fish").alias("fish"))
-        .groupBy(*_CREEK_YEAR)
-        .agg(
-            F.sort_array(F.collect_list(cell)).alias("cells"),
-            F.sum("fish").alias("all_fish"),
-        )
-        .where("all_fish > 0")
-    )
-    by_week, by_view = _fit_conditions(seasons)
-    levels = seasons.select(*_CREEK_YEAR, _level(by_week, by_view).alias("level"))
-    judged = lookup(counts, levels, _CREEK_YEAR, spread_by="globalid").select(
-        "globalid",
-        fractions(by_view)[F.col("viewing")].alias("view"),
-        (fractions(by_week)[F.col("week")] * fractions(by_view)[F.col("viewing")]).alias("due"),
-        (F.col("fish") / F.col("level")).alias("seen"),
-    )
-
-    crews = materialize(crew_members(judged, observers, "seen", "due"))
-    skill = (steady_sum("seen") + _OBSERVER_PRIOR) / (steady_sum("due") + _OBSERVER_PRIOR)
-    rated = with_group_totals(
-        crews, ["observer_name"], skill.alias("skill"), spread_by="parentglobalid"
-    )
-    crew_skill = rated.groupBy(F.col("parentglobalid").alias("globalid")).agg(
-        (steady_sum("skill") / F.count("*")).alias("skill")
-    )
-    chance = best_detection * F.col("view") * F.coalesce("skill", F.lit(1.0))
-    return judged.join(crew_skill, "globalid", "left").select(
-        "globalid", _bounded_share(chance).alias("chance")
-    )
-
-
-def _fit_conditions(seasons: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Fit counts as a season's level times a factor per week and one per viewing condition.
-
-    The best condition on the form that occurs has the factor 1, and none has more. Counts are taken
-    relative to their season's level, so that no big river decides for all.
-    """
-    by_week, by_view = np.ones(WEEKS_PER_YEAR), np.ones(len(VIEWING_CONDITIONS) + 1)
-    visits, seen = np.zeros((2, len(by_week), len(by_view)))
-    for _ in range(_FITTING_PASSES):
-        levelled = seasons.select(_level(by_week, by_view).alias("level"), "cells")
-        sums = (
-            levelled.select("level", F.inline("cells"))
-            .groupBy("week", "viewing")
-            .agg(F.sum("visits"), steady_sum(F.col("fish") / F.col("level")))
-        )
-        for week, viewing, *figures in sums.collect():
-            visits[week, viewing], seen[week, viewing] = figures
-        by_week = (seen.sum(axis=1) + _WEEK_PRIOR) / (visits @ by_view + _WEEK_PRIOR)
-        by_view = (seen.sum(axis=0) + _CONDITION_PRIOR) / (by_week @ visits + _CONDITION_PRIOR)
-    # Conditions are numbered from 1, best first; 0 stands for a missing or unknown one.
-    best = by_view[next((n for n in range(1, len(by_view)) if visits[:, n].any()), 0)]
-    return by_week * best, np.minimum(by_view / best, 1)
-
-
-def _level(by_week: np.ndarray, by_view: np.ndarray) -> Column:
-    """A season's fish over what its visits would have found at a level of 1."""
+def _bounded_share(share: Column) -> Column:
+    return F.least(F.greatest(share, F.lit(_LEAST_SHARE)), F.lit(1.0))
 
-    def add_due(so_far: Column, cell: Column) -> Column:
-        per_visit = fractions(by_week)[cell["week"]] * fractions(by_view)[cell["viewing"]]
-        return so_far + cell["visits"] * per_visit
 
-    return F.col("all_fish") / F.aggregate("cells", F.lit(0.0), add_due)
+def _known_dead(visits: DataFrame, carcasses: DataFrame) -> DataFrame:
+    dead = carcasses_by_species(visits, carcasses.where("intNumCarcasses > 0")).withColumnsRenamed(
+        {"strCarcassSpecies": "strLiveSpecies", "intNewNumCarcasses": "new_carcasses"}
+    )
+    return sum_by(dead, RUN, ["new_carcasses"])
 
 
-def _bounded_share(share: Column) -> Column:
-    return F.least(F.greatest(share, F.lit(_LEAST_SHARE)), F.lit(1.0))
+def _weekly_effort(counts: DataFrame) -> DataFrame:
+    return (
+        counts.groupBy(*_CREEK_YEAR, "week")
+        .agg(F.count_distinct("survey_day").alias("days"))
+        .withColumn("surveyed_weeks", F.count("*").over(Window.partitionBy(*_CREEK_YEAR)))
+    )
 
 
 def _weekly_presence(counts: DataFrame, effort: DataFrame) -> DataFrame:
     """Per run and week with fish: the corrected fish ``present`` on an average surveyed day."""
-    corrected = F.col("fish") / F.col("chance")
+    chance = _bounded_share(F.col("chance"))
+    corrected = F.col("fish") / chance
     weeks = (
         counts.where("fish > 0")
         .groupBy(*RUN, "week")
         .agg(
             F.sum("fish").alias("fish_seen"),
             steady_sum(corrected).alias("corrected"),
-            steady_sum(corrected / F.col("chance")).alias("variance"),
+            steady_sum(corrected / chance).alias("variance"),
         )
     )
     return weeks.join(effort, [*_CREEK_YEAR, "week"]).withColumns(

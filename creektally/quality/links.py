@@ -29,7 +29,7 @@ def find_orphans(
 ) -> DataFrame:
     """The records that join no survey, with the reason and the survey that was likely meant.
 
-    Each distinct parent id is judged once, and only the few that fail are joined back.
+    Each distinct parent id is checked once, and only the few that fail are joined back.
     """
     parent = F.col("parentglobalid")
     records = stack(
@@ -45,13 +45,13 @@ def find_orphans(
     lookalikes = surveys.groupBy(_loose_id("globalid").alias("loose")).agg(
         F.min("globalid").alias("likely_survey")
     )
-    judged = materialize(dangling.join(lookalikes, _loose_id("link") == F.col("loose"), "left"))
+    checked = materialize(dangling.join(lookalikes, _loose_id("link") == F.col("loose"), "left"))
     reason = (
         F.when(parent.isNull(), "null_parent")
         .when(F.col("likely_survey").isNotNull(), "misspelled")
         .otherwise("unknown_parent")
     )
-    orphans = lookup(records, judged, ["link"], spread_by="globalid", match_nulls=True)
+    orphans = lookup(records, checked, ["link"], spread_by="globalid", match_nulls=True)
     return orphans.select("layer", "globalid", parent, reason.alias("reason"), "likely_survey")
 
 
@@ -79,10 +79,10 @@ def flag_conflicts(surveys: DataFrame, live_fish: DataFrame, carcasses: DataFram
         .when(flag == YES, F.when(empty, "yes_but_empty"))
         .when(empty, "unconfirmed_zero")
     )
-    judged = checks.select(
+    checked = checks.select(
         "globalid", "layer", "strStream", "flag", "child_rows", problem.alias("problem")
     )
-    return judged.where(F.col("problem").isNotNull())
+    return checked.where(F.col("problem").isNotNull())
 
 
 def recount_excess(visits: DataFrame, carcasses: DataFrame) -> DataFrame:

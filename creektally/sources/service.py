@@ -53,8 +53,8 @@ def bad_lines(lines: DataFrame) -> DataFrame:
         .when(~_is_complete(), "not_a_json_object")
         .when(~_is_good(), "no_globalid")
     )
-    judged = _parse(lines, _ID_ONLY).select(*lines.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    checked = _parse(lines, _ID_ONLY).select(*lines.columns, reason.alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
