@@ -1,7 +1,7 @@
 -- CSV cannot tell empty text from null.
 SELECT
-    globalid_x, nullif(strStream, '') AS strStream, dtmDate_Pacific,
-    nullif(ysnLiveFish, '') AS ysnLiveFish, globalid_y,
+    nullif(globalid_x, '') AS globalid_x, nullif(strStream, '') AS strStream, dtmDate_Pacific,
+    nullif(ysnLiveFish, '') AS ysnLiveFish, nullif(globalid_y, '') AS globalid_y,
     nullif(COLUMNS('strLiveSpecies|strLiveSex|ysnPairs|ysnReddBuilding'), ''),
     redds AS intNumRedds, nullif(COLUMNS('strLiveFishRedd|strReddID'), ''), x, y,
     created_with_offset AS CreationDate_Pacific_x, intReddBuilding, dblPairs, intMales, intFemales,
