@@ -2,5 +2,5 @@
 
 These read the data as entered: orphans are left out, re-sent copies count, and names and codes
 match exactly. Live fish are counted only on ``countable`` visits. Records are summed per visit or
-per day before any window, so a window holds at most one row per calendar day however busy a creek.
+per day before any window, so a window holds at most one row per calendar day and species.
 """

@@ -9,27 +9,28 @@ from creektally.functions.text import coded_or_other
 from creektally.operators.aggregates import latest_by, sum_by
 from creektally.operators.columns import require
 from creektally.operators.joins import stack
-from creektally.plans.carcasses import carcasses_by_species
-from creektally.plans.live_fish import RUN, daily_fish, fish_by_species
+from creektally.plans.carcasses import COUNTED_COLUMNS, new_carcasses
+from creektally.plans.live_fish import RUN, fish_by_species, fish_measure, sum_per_visit
 from creektally.plans.visits import countable, load_visits
 
 _SPECIES_RUN = ("strStream", "survey_year", "species")
 
 
 def live_and_dead(visits: DataFrame, live_fish: DataFrame, carcasses: DataFrame) -> DataFrame:
-    """Per visit and ``species``, one row with its live fish and one with its carcasses."""
-    visits = countable(visits)
-    visit = ("globalid", "strStream", "survey_year", "survey_day")
-    live = fish_by_species(visits, live_fish).select(
-        *visit, F.col("strLiveSpecies").alias("species"), F.col("fish").alias("live_total")
-    )
-    dead = carcasses_by_species(visits, carcasses).select(
-        *visit,
-        F.col("strCarcassSpecies").alias("species"),
-        F.col("intNumCarcasses").alias("dead_total"),
-        F.col("intNewNumCarcasses").alias("new_carcasses"),
-    )
-    return stack([live, dead])
+    """One row per visit and ``species`` with a record: its live fish, all dead, and newly dead."""
+
+    def measures(new_protocol: Column) -> dict[str, Column]:
+        return {
+            "live_total": fish_measure(new_protocol)["fish"],
+            "dead_total": F.col("intNumCarcasses"),
+            "new_carcasses": new_carcasses(),
+        }
+
+    sightings = live_fish.select("parentglobalid", "strLiveSpecies", "strLiveSex", "ysnPairs")
+    finds = require(carcasses, "strCarcassSpecies").select(*COUNTED_COLUMNS)
+    species = F.coalesce("strLiveSpecies", "strCarcassSpecies")
+    records = stack([sightings, finds]).withColumn("species", species)
+    return sum_per_visit(countable(visits), records, measures, ["species"], "inner")
 
 
 def run_totals(visits: DataFrame, live_fish: DataFrame, carcasses: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def run_totals(visits: DataFrame, live_fish: DataFrame, carcasses: DataFrame) ->
         .agg(
             total("live_total").alias("live_total"),
             total("new_carcasses").alias("new_carcasses"),
-            F.count_distinct("globalid").alias("surveys_with_records"),
+            F.count("*").alias("surveys_with_records"),
         )
     )
 
@@ -65,23 +66,20 @@ def spawners_from_fish_days(
     By the trapezoid rule a surveyed day stands for half of the gaps on either side of it, so days
     without fish need no rows of zeros. A gap longer than ``max_gap_days`` is not bridged.
     """
-    creek_year = Window.partitionBy("strStream", "survey_year")
-    in_order, day = creek_year.orderBy("survey_day"), F.col("survey_day")
+    day, creek_year = F.col("day"), Window.partitionBy("strStream", "survey_year")
 
-    def bridged(neighbour: Column) -> Column:
-        gap = F.abs(F.datediff(day, neighbour.over(in_order)))
+    def gap_before(position: Column) -> Column:
+        earlier = creek_year.orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
+        gap = position - F.max(position).over(earlier)
         return or_zero(F.when(gap <= max_gap_days, gap))
 
-    surveyed = countable(visits).select("strStream", "survey_year", day).distinct()
-    calendar = surveyed.withColumns(
-        {
-            "survey_days": F.count("*").over(creek_year),
-            "days_covered": (bridged(F.lag(day)) + bridged(F.lead(day))) / 2,
-        }
-    )
+    counted = fish_by_species(countable(visits), require(live_fish, "strLiveSpecies"), "left")
+    days = sum_by(counted.withColumn("day", F.unix_date("survey_day")), [*RUN, "day"], ["fish"])
     return (
-        daily_fish(visits, live_fish)
-        .join(calendar, surveyed.columns)
+        days.withColumn("days_covered", (gap_before(day) + gap_before(-day)) / 2)
+        .withColumn("day_no", F.dense_rank().over(creek_year.orderBy(day)).cast("long"))
+        .withColumn("survey_days", F.max("day_no").over(creek_year))
+        .where("fish > 0")
         .groupBy(*RUN, "survey_days")
         .agg(F.sum(F.col("fish") * F.col("days_covered")).alias("fish_days"))
         .withColumn("spawners", F.col("fish_days") / residence_days)

@@ -68,11 +68,11 @@ def carcass_sums(finds: DataFrame, keep_unnamed: bool = False) -> DataFrame:
 
 
 def carcasses_by_species(
-    visits: DataFrame, carcasses: DataFrame, keep_unnamed: bool = False
+    visits: DataFrame, carcasses: DataFrame, how: str = "inner", keep_unnamed: bool = False
 ) -> DataFrame:
     """Visits with their carcass sums per species. The finds are summed before the join."""
     sums = carcass_sums(carcasses, keep_unnamed).withColumnRenamed("parentglobalid", "globalid")
-    return visits.join(sums, "globalid")
+    return visits.join(sums, "globalid", how)
 
 
 def carcass_classify(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ def live_totals(visits: DataFrame, live_fish: DataFrame, how: str = "inner") ->
     With ``how="left"``, a visit without counted sightings keeps one row, in which ``intLiveFish``
     is 0 and the counters are null.
     """
-    totals = _sum_per_visit(visits, live_fish, counters, BY_SPECIES, how)
+    totals = sum_per_visit(visits, live_fish, counters, BY_SPECIES, how)
     return totals.withColumn("intLiveFish", row_sum(*FISH_COUNTERS))
 
 
@@ -68,12 +68,12 @@ def fish_by_species(visits: DataFrame, live_fish: DataFrame, how: str = "inner")
 
     ``old_fish`` and ``new_fish`` say what either protocol would have counted.
     """
-    return _sum_per_visit(visits, live_fish, _fish, BY_SPECIES, how)
+    return sum_per_visit(visits, live_fish, fish_measure, BY_SPECIES, how)
 
 
 def fish_by_visit(visits: DataFrame, live_fish: DataFrame) -> DataFrame:
     """Every visit once, with its ``fish`` of all species together: 0 if it had none."""
-    return _sum_per_visit(visits, live_fish, _fish, (), "left").fillna(0, ["fish"])
+    return sum_per_visit(visits, live_fish, fish_measure, (), "left").fillna(0, ["fish"])
 
 
 def daily_fish(visits: DataFrame, live_fish: DataFrame) -> DataFrame:
@@ -82,12 +82,13 @@ def daily_fish(visits: DataFrame, live_fish: DataFrame) -> DataFrame:
     return sum_by(seen, [*RUN, "survey_day"], ["fish"])
 
 
-def _fish(new_protocol: Column) -> dict[str, Column]:
+def fish_measure(new_protocol: Column) -> dict[str, Column]:
+    """The ``fish`` that a sighting stands for under its protocol: 0 to 3."""
     by_sex = counters(new_protocol)
     return {"fish": row_sum(*(by_sex[name] for name in FISH_COUNTERS))}
 
 
-def _sum_per_visit(
+def sum_per_visit(
     visits: DataFrame,
     live_fish: DataFrame,
     measures: Callable[[Column], dict[str, Column]],

@@ -12,36 +12,40 @@ from creektally.operators.joins import attach_lookup, lookup
 from creektally.plans.visits import on_visits
 from creektally.sources.snapshot import load
 
-
-def named_observers(observers: DataFrame) -> DataFrame:
-    """Each observer row with its cleaned ``observer_name`` and its survey id out of braces."""
-    name = full_name("strFirstName", "strLastName").alias("observer_name")
-    return strip_braces(observers, ["parentglobalid"]).select("objectid", "parentglobalid", name)
+_NAME_PARTS = ("strFirstName", "strLastName")
 
 
 def rosters(observers: DataFrame, on_null: Literal["error", "skip"] = "skip") -> DataFrame:
     """Per survey id, the names in source order as ``strFullName``, and ``observer_count``."""
-    named = named_observers(observers).withColumnRenamed("observer_name", "strFullName")
-    return concat_by(
-        named, "parentglobalid", "strFullName", "objectid", ", ", on_null, "observer_count"
-    )
+    return _list_names(_unbraced(observers), on_null)
 
 
 def with_roster(visits: DataFrame, observers: DataFrame, braced_ids: bool = False) -> DataFrame:
     """Add ``strFullName``. Set ``braced_ids`` for a source that braces the surveys' own ids too."""
     key = without_braces("globalid") if braced_ids else F.col("globalid")
-    wanted = visits.select(key.alias("survey"))
-    pointing = observers.withColumn("survey", without_braces("parentglobalid"))
-    present = lookup(pointing, wanted, ["survey"], "left_semi", spread_by="objectid")
-    names = rosters(present).select("parentglobalid", "strFullName")
+    wanted = visits.select(key.alias("parentglobalid"))
+    theirs = lookup(_unbraced(observers), wanted, wanted.columns, "left_semi", spread_by="objectid")
+    names = _list_names(theirs, "skip").drop("observer_count")
     return attach_lookup(visits, names, key, "parentglobalid")
 
 
 def crew_members(visits: DataFrame, observers: DataFrame, *columns: str) -> DataFrame:
     """One row per visit (``parentglobalid``) and ``observer_name``, with the visit's columns."""
-    named = named_observers(require(observers, "parentglobalid", "strFirstName", "strLastName"))
-    listed = named.select("parentglobalid", "observer_name").distinct()
-    return on_visits(listed, visits, *columns, spread_by="observer_name")
+    named = _unbraced(require(observers, "parentglobalid", *_NAME_PARTS))
+    listed = named.select("parentglobalid", full_name(*_NAME_PARTS).alias("observer_name"))
+    return on_visits(listed.distinct(), visits, *columns, spread_by="observer_name")
+
+
+def _unbraced(observers: DataFrame) -> DataFrame:
+    """Observers hold their survey's id in braces, unlike the survey itself."""
+    return strip_braces(observers, ["parentglobalid"])
+
+
+def _list_names(observers: DataFrame, on_null: Literal["error", "skip"]) -> DataFrame:
+    named = observers.withColumn("strFullName", full_name(*_NAME_PARTS))
+    return concat_by(
+        named, "parentglobalid", "strFullName", "objectid", ", ", on_null, "observer_count"
+    )
 
 
 def observer_roster(spark: SparkSession, folder: str) -> DataFrame:

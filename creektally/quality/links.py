@@ -87,25 +87,20 @@ def flag_conflicts(surveys: DataFrame, live_fish: DataFrame, carcasses: DataFram
 
 def recount_excess(visits: DataFrame, carcasses: DataFrame) -> DataFrame:
     """Per creek, day and species: carcasses flagged as counted, against the previous day's find."""
-    visits = located(visits)
-    # Both windows hold at most one row per calendar day.
-    by_creek = Window.partitionBy("strStream").orderBy("survey_day")
-    calendar = (
-        visits.select("strStream", "survey_day")
-        .distinct()
-        .withColumn("previous_day", F.lag("survey_day").over(by_creek))
-    )
     keys = ["strStream", "survey_day", "strCarcassSpecies"]
-    daily = sum_by(
-        carcasses_by_species(visits, carcasses), keys, ["intCountedLast", "intNumCarcasses"]
-    ).toDF(*keys, "counted_last", "found")
+    counted = carcasses_by_species(located(visits), carcasses, "left")
+    daily = sum_by(counted, keys, ["intCountedLast", "intNumCarcasses"])
 
+    # Both windows hold at most one row per calendar day and species.
+    by_creek = Window.partitionBy("strStream").orderBy(F.unix_date("survey_day"))
+    previous_day = F.max("survey_day").over(by_creek.rangeBetween(Window.unboundedPreceding, -1))
     by_run = Window.partitionBy("strStream", "strCarcassSpecies").orderBy("survey_day")
     found_last_visit = F.lag("survey_day").over(by_run) == F.col("previous_day")
     previous_total = or_zero(F.when(found_last_visit, F.lag("found").over(by_run)))
     excess = F.greatest(F.col("counted_last") - F.col("previous_total"), F.lit(0))
     return (
-        daily.join(calendar, ["strStream", "survey_day"])
+        daily.toDF(*keys, "counted_last", "found")
+        .withColumn("previous_day", previous_day)
         .withColumn("previous_total", previous_total)
         .where("counted_last > 0")
         .select(*keys, "counted_last", "previous_day", "previous_total", excess.alias("excess"))

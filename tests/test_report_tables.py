@@ -131,6 +131,16 @@ def test_the_year_reaches_the_scan_as_a_range(spark, sample_folder):
     assert "LessThan(dtmDate,2022-01-01T00:00)" in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [(tables.survey_metadata, 3), (tables.live_fish_detail, 3), (tables.live_fish_summary, 6)],
+)
+def test_shuffles_when_no_table_can_be_broadcast(spark, sample_folder, query, shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(spark, query, sample_folder)
+    assert plan.count("Exchange ") == shuffles and "Broadcast" not in plan
+
+
 def test_totals_read_few_columns_and_sum_before_the_join(spark, sample_folder):
     plan = plan_of(spark, live_fish_totals, sample_folder)
     assert not any(column in plan for column in ("strComments", "SHAPE", "strReddID", "EditDate"))
