@@ -29,8 +29,10 @@ NOTES = [
     "CM-1", " cm-1 ", "CM-2", "é-1", "É-1", "", "  ", "a,b", 'say "x"', '"', "back\\", '\\"',
     "two\nlines", "cr\rhere", "crlf\r\nhere", "\tpad\t", "#hash", "null", "🐟", None, None,
 ]
-FIRST_NAMES = ["Zoe", " Zoe", "zoe", "Zoë", "Zo", "{Zoe}", "Al", " Al\t", "Ali", "🐟l", "", None]
-LAST_NAMES = ["Reed", "Reed ", "REED", "Red", "Moss", "{ Moss}", "de  Lake\n", "", None]
+FIRST_NAMES = [
+    "Zoe", " Zoe", "zoe", "Zoë", "Zo", "{Zoe}", "Al", "\u00a0Al\t", "Ali", "🐟l", "", None,
+]
+LAST_NAMES = ["Reed", "Reed\u2003", "REED", "Red", "Moss", "{ Moss}", "de  Lake\n", "", None]
 # A creek, a spot on the date line, and one next to the pole.
 PLACES = [(-123.5, 46.25)] * 5 + [(180.0, 10.0), (0.0, 89.99999)]
 BAD_POINTS = [

@@ -1,9 +1,11 @@
 """Stored tables under edits that come late, repeated and in any order."""
 
 import random
+from collections import Counter
 
 from creektally import schemas
 from creektally.edits.corrected import FEEDS, edit_field_changes, season_report_with_edits
+from creektally.edits.history import survey_version_history
 from creektally.edits.merging import EditedTable, apply_edits
 from creektally.edits.totals import LiveTotals
 from creektally.plans.receipts import season_report_from_snapshot
@@ -110,3 +112,30 @@ def test_only_the_deciding_edit_of_a_known_record_counts_as_a_correction(spark,
     expected = [("surveys", "strStream", 2, 0, 0, 1), ("surveys", "strWeather", 2, 1, 1, 0)]
     assert_same_rows(changes.where("filled + cleared + replaced > 0"), expected)
     assert changes.count() == sum(len(schemas.LAYERS[layer]) - 1 for layer in FEEDS)
+
+
+def test_field_changes_equal_a_tally_record_by_record(spark, awkward_folder):
+    def plain(value):
+        if isinstance(value, dict):
+            return [None if part is None else repr(part + 0.0) for part in value.values()]
+        return value
+
+    records, expected = awkward_tables(seed=1), []
+    for layer, feed in FEEDS.items():
+        last = {e["globalid"]: e for e in sorted(records[feed], key=lambda e: e["edit_id"])}
+        edited = [(old, last[old["globalid"]]) for old in records[layer] if old["globalid"] in last]
+        kept = [(old, new) for old, new in edited if new["edit_type"] != "delete"]
+        for field in set(schemas.LAYERS[layer].names) - {"globalid"}:
+            pairs = [(plain(old.get(field)), plain(new.get(field))) for old, new in kept]
+            kinds = Counter((old is None, new is None) for old, new in pairs if old != new)
+            filled, cleared, replaced = kinds[True, False], kinds[False, True], kinds[False, False]
+            expected.append((layer, field, len(pairs), filled, cleared, replaced))
+    assert_same_rows(edit_field_changes(spark, awkward_folder), expected)
+
+
+def test_the_history_of_one_endlessly_edited_survey_spans_blocks(spark, tmp_path, as_if_large):
+    draw = random.Random(2)
+    feed = [edit(n, draw.choice(["update", "delete"]), survey("s1")) for n in range(600)]
+    folder = write_folder(tmp_path, surveys=[survey("s1")], survey_edits=feed + feed[::3])
+    expected = run_sql(folder, statement_for(survey_version_history))
+    assert_same_table(survey_version_history(spark, folder), expected)

@@ -29,7 +29,7 @@ def evaluate(spark):
 
 def test_strip_removes_what_python_strips(evaluate):
     spaces = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
-    values = [f"{pad}a{pad}b{pad}{pad}" for pad in [*spaces, "​", "﻿"]] + ["", " \n "]
+    values = [f"{pad}a{pad}b{pad}{pad}" for pad in [*spaces, "\u200b", "\ufeff"]] + ["", " \n "]
     assert evaluate(text.strip, values) == [value.strip() for value in values]
 
 

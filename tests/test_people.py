@@ -8,6 +8,7 @@ import pytest
 
 from creektally.analytics.crews import crew_networks, observer_crew_networks
 from creektally.plans.visits import load_visits
+from creektally.quality.bookings import observer_double_booking
 from creektally.quality.names import observer_name_resolution
 from creektally.statements import statement_for
 from tests.comparing import assert_same_rows, assert_same_table, run_sql, sql_rows
@@ -61,3 +62,18 @@ def test_partners_of_overlapping_large_crews_are_exact(spark, tmp_path, small_cr
     )
     networks = crew_networks(*load_visits(spark, folder, "observers"), small_crew)
     assert_same_table(networks, run_sql(folder, statement_for(observer_crew_networks)))
+
+
+def test_a_placeholder_name_on_hundreds_of_surveys_in_one_day(spark, tmp_path):
+    draw = random.Random(3)
+    surveys = []
+    for number in range(400):
+        start, end = (f"{draw.randrange(6, 18)}:{draw.randrange(0, 60, 5)}" for _ in range(2))
+        clocks = {"dtmManualTimeStart": start, "dtmManualTimeEnd": end}
+        creek = draw.choice(["Alder"] * 30 + ["Birch", "Cedar"])
+        surveys.append(survey(f"s{number}", strStream=creek, **clocks))
+    guests = [observer(visit["globalid"], "Guest", "Helper") for visit in surveys]
+    folder = write_folder(tmp_path, surveys=surveys, observers=guests)
+    expected = run_sql(folder, statement_for(observer_double_booking))
+    assert expected.num_rows > 100
+    assert_same_table(observer_double_booking(spark, folder), expected)

@@ -50,7 +50,7 @@ def test_zoned_timestamps_are_read_as_utc(spark, tmp_path):
 def test_awkward_text_and_points_survive_each_format(spark, tmp_path, file_format):
     schema = "note string, n long, SHAPE struct<x: double, y: double>"
     shapes = [point(-123.123456789, 1e-7), point(None, 2.0), None]
-    notes = [*NOTES, "\r", "\n", "ends\r", "note", "﻿mark", "long " * 9_000]
+    notes = [*NOTES, "\r", "\n", "ends\r", "note", "\ufeffmark", "long " * 9_000]
     rows = [(note, n, shapes[n % 3]) for n, note in enumerate(notes)]
     table = table_of(spark, rows, schema)
     write_dataset(table.coalesce(2), f"{tmp_path}/out", file_format)
