@@ -15,10 +15,6 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A season run or a streaming batch generates more classes than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Keep streaming state off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

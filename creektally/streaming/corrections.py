@@ -13,12 +13,18 @@ from creektally.functions.times import local_day, seconds_between
 from creektally.operators.aggregates import sum_by
 from creektally.plans.carcasses import COUNTED_COLUMNS, carcass_sums
 from creektally.sources.snapshot import load
-from creektally.sources.stored_tables import KeyedTable
+from creektally.sources.stored_tables import AppendedTable, KeyedTable
 from creektally.streaming.job import StreamJob
 
 _GROUP = ("parentglobalid", "strCarcassSpecies")
 _FIGURES = ("finds", "intNumCarcasses", "intCountedLast", "intNewNumCarcasses")
 
+_DAY_AND_TYPE = ("sync_day", "edit_type")
+_EDIT_COUNTS = ("edits", "delayed_edits", "clock_ahead_edits")
+_ACTIVITY = """
+    sync_day date, edit_type string, edits bigint, delayed_edits bigint, clock_ahead_edits bigint
+"""
+
 # An edit that reaches the server later than this has waited on an offline device.
 DELAY_SECONDS = 24 * 3600
 
@@ -62,42 +68,38 @@ def _figures(finds: DataFrame, sign: int = 1) -> DataFrame:
 class SyncActivity(StreamJob):
     """Distinct sighting edits per local day and type: all, delayed, and with a clock ahead.
 
-    A repeat may come at any time, so Spark's state store remembers every edit id, and nothing else
-    of an edit. ``build_session`` chooses the RocksDB store, which keeps those ids off the heap.
+    A repeat may come at any time, so every edit id has to be remembered. Spark's streaming
+    ``dropDuplicates`` would hold them all as executor state and send all copies of an edit to one
+    task. Here copies merge before the shuffle, and the ids lie in a table of which a batch reads
+    only its own range.
     """
 
     feeds = {"live_fish_edits": ("edit_id", "edit_type", "synced_at", "EditDate")}
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        counts = "edits bigint, delayed_edits bigint, clock_ahead_edits bigint"
-        schema = f"sync_day date, edit_type string, {counts}"
-        self.activity = KeyedTable(spark, f"{folder}/activity", schema, ["sync_day", "edit_type"])
+        self.seen = AppendedTable(spark, f"{folder}/seen", f"edit_id bigint, {_ACTIVITY}")
+        self.activity = KeyedTable(spark, f"{folder}/activity", _ACTIVITY, _DAY_AND_TYPE)
 
     def prepare(self, edits: DataFrame) -> DataFrame:
-        waits = edits.select(
+        waited = seconds_between("EditDate", "synced_at")
+        return edits.select(
             "edit_id",
-            "edit_type",
             local_day("synced_at").alias("sync_day"),
-            seconds_between("EditDate", "synced_at").alias("waited"),
-        )
-        return (
-            waits.dropDuplicates(["edit_id"])
-            .groupBy("sync_day", "edit_type")
-            .agg(
-                F.count("*").alias("edits"),
-                F.count_if(F.col("waited") > DELAY_SECONDS).alias("delayed_edits"),
-                F.count_if(F.col("waited") < 0).alias("clock_ahead_edits"),
-            )
+            "edit_type",
+            F.lit(1).cast("long").alias("edits"),
+            (waited > DELAY_SECONDS).cast("long").alias("delayed_edits"),
+            (waited < 0).cast("long").alias("clock_ahead_edits"),
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
-        if version < self.activity.next_version():
-            # A repeated batch has nothing to write, but must still run to advance Spark's state.
-            batch.write.save(format="noop", mode="append")
-        else:
-            self.activity.commit(version, batch)
+        id_range = batch.select(F.min("edit_id"), F.max("edit_id")).first()
+        earlier = self.seen.read(version - 1).where(F.col("edit_id").between(*id_range))
+        fresh = batch.distinct().join(earlier.select("edit_id"), "edit_id", "left_anti")
+        self.seen.append(fresh, version)
+
+        add_up = partial(sum_by, keys=_DAY_AND_TYPE, measures=_EDIT_COUNTS)
+        self.activity.absorb(version, add_up(self.seen.read_versions([version])), add_up)
 
     def result(self) -> DataFrame:
         return self.activity.read()

@@ -31,7 +31,6 @@ class StreamJob(ABC):
 
     # The tables that the job reads as streams, with the columns that it needs of each.
     feeds: Mapping[str, Sequence[str]]
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -58,8 +57,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*(stream.select(*columns) for stream, columns in fed))
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, batch_id: self.process(batch, batch_id + 1))
+            .writeStream.foreachBatch(lambda batch, batch_id: self.process(batch, batch_id + 1))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
