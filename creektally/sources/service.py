@@ -67,7 +67,8 @@ def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
     texts = {field.name for field in schema if field.dataType == schemas.TEXT} - {"globalid"}
     names = [name for name in schema.names if name != _GEOMETRY]
     attributes = ", ".join(f"{name}: {'string' if name in texts else 'variant'}" for name in names)
-    feature = f"struct<attributes: struct<{attributes}>, geometry: variant, {_END}: boolean>"
+    geometry = "geometry: string, " if _GEOMETRY in schema.names else ""
+    feature = f"struct<attributes: struct<{attributes}>, {geometry}{_END}: boolean>"
     envelope = F.from_json(
         F.concat(F.lit('{"features":['), "feature_json", F.lit(f',{{"{_END}":true}}]}}')),
         f"features array<{feature}>, broken string",
@@ -90,7 +91,7 @@ def _is_good() -> Column:
 def _typed(field: StructField) -> Column:
     feature = F.get("features", 0)
     if field.name == _GEOMETRY:
-        return _point(feature["geometry"])
+        return _point(F.try_parse_json(feature["geometry"]))
     value = feature["attributes"][field.name]
     if field.dataType == schemas.TEXT:
         return value.cast("string")

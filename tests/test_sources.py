@@ -1,6 +1,7 @@
 """Reading snapshots and downloads, and writing datasets and stored tables."""
 
 import json
+import random
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -133,6 +134,34 @@ def test_bad_lines_are_told_apart(spark):
         assert bad_lines(download(spark, good, layer=layer)).first().reason == "unknown_layer"
 
 
+def test_damaged_lines_are_good_exactly_when_a_strict_parser_accepts_them(spark):
+    def is_good(text):
+        try:
+            return isinstance(json.loads(text)["attributes"]["globalid"], str)
+        except (ValueError, KeyError, TypeError):
+            return False
+
+    # A made-up line, damaged on purpose in one or two places.
+    whole = json.dumps(
+        {
+            "attributes": {"globalid": "a", "objectid": 7, "strReddID": "x", "other": [1, {}]},
+            "geometry": {"x": -1.5, "y": None},
+        }
+    )
+    draw, lines = random.Random(1), set()
+    for _ in range(6_000):
+        text = whole
+        for place in draw.choices(range(len(whole) + 1), k=draw.randint(1, 2)):
+            stray = draw.choice(["", *'{}[],:"\\0x'])
+            text = text[:place] + stray + text[place + draw.randrange(3) :]
+        lines.add(text)
+
+    table, good = download(spark, *lines), set(filter(is_good, lines))
+    assert {text for (text,) in rows_of(bad_lines(table).select("feature_json"))} == lines - good
+    loaded = parse_layer(table, "live_fish").join(table, "line_no").select("feature_json")
+    assert {text for (text,) in rows_of(loaded)} == good
+
+
 def test_a_wrong_value_costs_only_itself(spark):
     wrong = ["several", "3", 2.0, 1e3, True, [1], {"n": 1}, 10**30]
     ids = {"globalid": "a", "objectid": 2**40}
