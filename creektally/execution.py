@@ -7,17 +7,20 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache, partial
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from creektally.functions import ColumnOrName
+from creektally.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _MIN_TASK_BYTES = 2**20
 _PROCESS_FOLDER_LOCK = threading.Lock()
+_WORKING_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -45,7 +48,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _WORKING_TABLES[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned, once nothing will read them again.
+
+    Any other table is left alone, so only folders that this process made are ever removed.
+    """
+    for table in tables:
+        if path := _WORKING_TABLES.pop(table, None):
+            file_system, location = folders.resolve(table.sparkSession, path)
+            file_system.delete(location, True)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

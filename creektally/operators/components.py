@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creektally.execution import materialize
+from creektally.execution import materialize, release
 from creektally.operators.joins import lookup
 
 # A task connects this many Arrow batches of links at a time, which bounds its memory.
@@ -28,16 +28,19 @@ def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     levels = []
     for seed in count():
         level = materialize(_contract(edges, seed))
-        levels.append(level.select("node", "parent"))
+        levels.append(level)
+        labels = level.select("node", "parent")
         if level.where("pieces > 1").isEmpty():
             break
         touched = level.select(F.explode("roots").alias("node"), F.col("parent").alias("other"))
-        moved = lookup(touched.distinct(), levels[-1], ["node"], spread_by="other")
+        moved = lookup(touched.distinct(), labels, ["node"], spread_by="other")
         edges = moved.select(F.col("parent").alias("node"), "other")
 
-    labels = levels.pop()
-    for level in reversed(levels):
-        labels = _follow(level, "parent", labels, spread_by="node")
+    if len(levels) > 1:
+        for level in reversed(levels[:-1]):
+            labels = _follow(level.select("node", "parent"), "parent", labels, spread_by="node")
+        labels = materialize(labels)
+        release(*levels)
     return _follow(nodes.withColumn("component", F.col(node)), "component", labels, spread_by=node)
 
 

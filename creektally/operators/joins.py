@@ -35,6 +35,7 @@ def lookup(
     *,
     spread_by: ColumnOrName,
     match_nulls: bool = False,
+    row_counts: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one or a few rows per key, without a straggler.
 
@@ -43,14 +44,16 @@ def lookup(
     should differ between the rows of a key, and their table rows are copied once per salt. The
     salt is a hash, so a task that is run again sends every row to the same place.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If a column of the table already
+    holds the number of rows per key, naming it as ``row_counts`` saves the pass.
     """
     join = join_on if match_nulls else DataFrame.join
-    hot = {} if is_small(table) or is_small(rows) else _hot_key_hashes(rows, keys)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    counts = table.select(key_hash, row_counts) if row_counts else rows.groupBy(key_hash).count()
+    hot = {} if is_small(table) or is_small(rows) else _hot_key_hashes(counts)
     if not hot:
         return join(rows, table, list(keys), how)
 
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     by_heat = (F.when(key_hash.isin(hashes), count) for count, hashes in hot.items())
     salts = F.coalesce(*by_heat, F.lit(1)).cast("long")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
@@ -102,11 +105,10 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+def _hot_key_hashes(counts: DataFrame) -> dict[int, list[int]]:
     """The hashes of the hot keys by their number of salts, which grows with their rows."""
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    frequent = rows.groupBy(key_hash).count().where(F.col("count") > HOT_KEY_MIN_ROWS)
-    most = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = counts.toDF("key_hash", "count").where(F.col("count") > HOT_KEY_MIN_ROWS)
+    most = _SALTS_PER_PARTITION * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_salts = defaultdict(list)
     for hashed, count in frequent.orderBy(F.desc("count")).take(HOT_KEY_LIMIT):
         power_of_four = 4 ** math.ceil(math.log(count / HOT_KEY_MIN_ROWS, 4))

@@ -3,20 +3,27 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark would assume, for other libraries to open."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries. A missing folder has none."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -24,21 +31,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless one is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that must not exist yet."""
-    file_system, destination = _resolve(spark, target)
+    file_system, destination = resolve(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
     file_system.mkdirs(destination.getParent())
-    if not file_system.rename(_resolve(spark, source)[1], destination):
+    if not file_system.rename(resolve(spark, source)[1], destination):
         raise OSError(f"Could not move {source} to {target}")
 
 
 def make(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they are there."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     file_system.mkdirs(location)
