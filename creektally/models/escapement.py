@@ -4,30 +4,33 @@
    fish-days.
 2. The species' regional run curve says what share of the run those weeks cover, and the fish-days
    are scaled up to the whole run.
-3. Fish-days over the days that a fish stays are spawners, and never fewer than the new carcasses.
+3. Fish-days over the days that a fish stays are spawners.
+4. Where more new carcasses were found than that, the two figures are weighed by their precision.
+   The carcasses of one find share their errors, so one huge count weighs little.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creektally.codes import SPECIES
-from creektally.execution import materialize
-from creektally.functions.numbers import or_zero, ratio_or_zero, steady_sum
+from creektally.execution import materialize, release
+from creektally.functions.numbers import ratio_or_zero, steady_sum, total
+from creektally.functions.text import coded_or_other
 from creektally.models.detection import detection_chances, with_conditions
 from creektally.models.intervals import with_interval
 from creektally.operators.aggregates import sum_by
-from creektally.plans.carcasses import carcasses_by_species
+from creektally.operators.joins import join_on, stack
+from creektally.plans.carcasses import new_carcasses
 from creektally.plans.live_fish import RUN, fish_by_species
-from creektally.plans.visits import countable, load_visits
+from creektally.plans.visits import countable, load_visits, located
 
 _CREEK_YEAR = ["strStream", "survey_year"]
 _VISIT = ["globalid", *_CREEK_YEAR, "survey_day", "week", "viewing"]
 
 # The regional curve imagines this many further creeks without fish in every week.
 _WEEK_PRIOR = 1
-# Neither poor detection nor missed weeks scale a count up more than tenfold.
-_LEAST_SHARE = 0.1
-# The relative error of the part of a run that is filled in from the regional curve.
+# The relative error of a small part of a run that is filled in from the regional curve. It grows
+# without bound as the part that was surveyed shrinks.
 _FILL_ERROR = 0.5
 
 
@@ -38,50 +41,78 @@ def estimate_spawners(
     observers: DataFrame,
     residence_days: float = 10,
     best_detection: float = 0.9,
+    min_coverage: float = 0.01,
 ) -> DataFrame:
-    """Spawners with a 95 percent interval, per creek, year and known species seen alive."""
-    visits = with_conditions(countable(visits))
-    known = live_fish.where(F.col("strLiveSpecies").isin(*SPECIES))
+    """Spawners with a 95 percent interval, per creek, year and species with a live or dead fish.
+
+    Species are taken as entered, null included. Those that are not on the form share one regional
+    curve. ``basis`` says what an estimate rests on: ``live_counts``, ``carcasses``, ``both``, or
+    ``none``. Live counts from weeks that cover less than ``min_coverage`` of the run are no basis,
+    and a row without any has only a ``low`` end. Carcasses alone give a minimum, as many are lost.
+    """
     counts = materialize(
-        fish_by_species(visits, known, "left").select(*_VISIT, "strLiveSpecies", "fish")
+        fish_by_species(with_conditions(countable(visits)), live_fish, "left").select(
+            *_VISIT, "strLiveSpecies", "fish"
+        )
     )
     detection = detection_chances(sum_by(counts, _VISIT, ["fish"]), observers, best_detection)
     effort = materialize(_weekly_effort(counts))
     weekly = materialize(_weekly_presence(counts.join(detection, "globalid"), effort))
+    release(counts)
 
-    sums = ("fish_seen", "corrected", "present", "variance")
-    runs = weekly.groupBy(*RUN).agg(*(steady_sum(name).alias(name) for name in sums))
-    covered = runs.join(_coverage(runs, weekly, effort), list(RUN))
-    with_dead = covered.join(_known_dead(visits, carcasses), list(RUN), "left")
-    return _scaled_up(with_dead, residence_days)
-
-
-def _scaled_up(runs: DataFrame, residence_days: float) -> DataFrame:
-    coverage = _bounded_share(F.col("coverage"))
-    scale = 7 / residence_days / coverage
-    spawners = scale * F.col("present")
-    variance = scale**2 * F.col("variance") + (_FILL_ERROR * (1 - coverage) * spawners) ** 2
+    sums = ("fish_seen", "corrected", "present", "variance", "new_carcasses")
+    runs = materialize(
+        stack([weekly, _known_dead(located(visits), carcasses)])
+        .groupBy(*RUN)
+        .agg(*(steady_sum(name).alias(name) for name in sums), total("squares").alias("squares"))
+    )
+    covered = join_on(runs, _coverage(runs, weekly, effort), RUN, "left").fillna(0)
+    return _weighed(_scaled_up(covered, residence_days, min_coverage))
+
+
+def _scaled_up(runs: DataFrame, residence_days: float, min_coverage: float) -> DataFrame:
+    """Spawners by live counts as ``alive``, null where they say nothing, with their variance."""
+    coverage = F.col("coverage")
+    usable = (F.col("fish_seen") > 0) & (coverage > 0) & (coverage >= min_coverage)
+    scale = F.when(usable, 7 / residence_days / coverage)
+    alive = scale * F.col("present")
+    from_filling = F.try_divide((_FILL_ERROR * (1 - coverage) * alive) ** 2, coverage)
+    variance = scale**2 * F.col("variance") + from_filling
+    return runs.withColumns({"alive": alive, "variance": variance})
+
+
+def _weighed(runs: DataFrame) -> DataFrame:
+    alive, live_variance = F.col("alive"), F.col("variance")
+    dead, dead_variance = F.col("new_carcasses"), F.col("squares")
+    by_dead = F.when(dead > alive, live_variance / (live_variance + dead_variance)).otherwise(0.0)
+    spawners = F.coalesce(alive + by_dead * (dead - alive), F.when(dead > 0, dead))
+    variance = F.coalesce((1 - by_dead) * live_variance, dead_variance)
+    basis = F.when(dead > alive, "both").when(alive > 0, "live_counts").when(dead > 0, "carcasses")
+    # The number of finds if they are of equal size, and about one if a huge count dominates.
+    certain = ratio_or_zero(dead**2, dead_variance)
     return runs.select(
         *_CREEK_YEAR,
         F.col("strLiveSpecies").alias("species"),
         "surveyed_weeks",
         F.round("coverage", 4).alias("run_coverage"),
         F.col("fish_seen").cast("long"),
-        F.round(F.col("fish_seen") / F.col("corrected"), 4).alias("detection"),
-        or_zero("new_carcasses").alias("new_carcasses"),
-        *with_interval("spawners", spawners, variance, at_least=or_zero("new_carcasses")),
+        F.round(F.try_divide("fish_seen", "corrected"), 4).alias("detection"),
+        dead.try_cast("long").alias("new_carcasses"),
+        F.round(certain, 2).alias("certain_carcasses"),
+        basis.otherwise("none").alias("basis"),
+        *with_interval("spawners", spawners, variance, at_least=F.greatest(certain, F.lit(1))),
     )
 
 
-def _bounded_share(share: Column) -> Column:
-    return F.least(F.greatest(share, F.lit(_LEAST_SHARE)), F.lit(1.0))
-
-
 def _known_dead(visits: DataFrame, carcasses: DataFrame) -> DataFrame:
-    dead = carcasses_by_species(visits, carcasses.where("intNumCarcasses > 0")).withColumnsRenamed(
-        {"strCarcassSpecies": "strLiveSpecies", "intNewNumCarcasses": "new_carcasses"}
+    finds = carcasses.where("intNumCarcasses > 0").select(
+        F.col("parentglobalid").alias("globalid"),
+        F.col("strCarcassSpecies").alias("strLiveSpecies"),
+        new_carcasses().cast("double").alias("new_carcasses"),
+        (new_carcasses() ** 2).alias("squares"),
     )
-    return sum_by(dead, RUN, ["new_carcasses"])
+    sums = sum_by(finds, ["globalid", "strLiveSpecies"])
+    return visits.select("globalid", *_CREEK_YEAR).join(sums, "globalid")
 
 
 def _weekly_effort(counts: DataFrame) -> DataFrame:
@@ -94,7 +125,7 @@ def _weekly_effort(counts: DataFrame) -> DataFrame:
 
 def _weekly_presence(counts: DataFrame, effort: DataFrame) -> DataFrame:
     """Per run and week with fish: the corrected fish ``present`` on an average surveyed day."""
-    chance = _bounded_share(F.col("chance"))
+    chance = F.least("chance", F.lit(1.0))
     corrected = F.col("fish") / chance
     weeks = (
         counts.where("fish > 0")
@@ -122,19 +153,20 @@ def _coverage(runs: DataFrame, weekly: DataFrame, effort: DataFrame) -> DataFram
         steady_sum(other_weeks / F.col("surveyed_weeks")).alias("walked")
     )
     height = F.col("shares") / (F.col("walked") + _WEEK_PRIOR)
-    of_species = F.sum(height).over(Window.partitionBy("strLiveSpecies"))
-    # At most 52 weeks of each known species.
+    of_species = F.sum(height).over(Window.partitionBy("kind"))
+    kind = coded_or_other("strLiveSpecies", SPECIES).alias("kind")
+    # At most 52 weeks of each known species and of all others together.
     curve = (
         weekly.withColumn("share", share_of_run * other_weeks)
-        .groupBy("strLiveSpecies", "week")
+        .groupBy(kind, "week")
         .agg(steady_sum("share").alias("shares"))
         .join(walked, "week")
         .withColumn("share", ratio_or_zero(height, of_species))
     )
     return (
-        runs.select(*RUN)
+        runs.select(*RUN, kind)
         .join(effort, _CREEK_YEAR)
-        .join(F.broadcast(curve), ["strLiveSpecies", "week"], "left")
+        .join(F.broadcast(curve), ["kind", "week"], "left")
         .groupBy(*RUN, "surveyed_weeks")
         .agg(steady_sum("share").alias("coverage"))
     )

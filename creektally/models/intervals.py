@@ -12,13 +12,16 @@ def with_interval(name: str, estimate: Column, variance: Column, at_least: Colum
     """The estimate, ``std_error``, and the ``low`` and ``high`` ends of a 95 percent interval.
 
     The interval is log-normal, as is usual for abundance. Nothing falls below ``at_least``, the
-    number of fish known for certain.
+    number of fish known for certain. An estimate that is lifted to it keeps its relative error.
+    Without an estimate, only ``low`` is known.
     """
-    stretch = F.exp(_Z_95 * F.sqrt(F.log1p(ratio_or_zero(variance, estimate**2))))
+    relative_variance = ratio_or_zero(variance, estimate**2)
+    stretch = F.exp(_Z_95 * F.sqrt(F.log1p(relative_variance)))
+    lifted = F.when(estimate.isNotNull(), F.greatest(estimate, at_least))
     figures = {
-        name: F.greatest(estimate, at_least),
-        "std_error": F.sqrt(variance),
-        "low": F.greatest(estimate / stretch, at_least),
-        "high": F.greatest(estimate, at_least) * stretch,
+        name: lifted,
+        "std_error": lifted * F.sqrt(relative_variance),
+        "low": F.greatest(lifted / stretch, at_least),
+        "high": lifted * stretch,
     }
     return [F.round(value, 2).alias(label) for label, value in figures.items()]

@@ -185,22 +185,37 @@ def test_fewer_distinct_profiles_than_types(spark, tmp_path):
 
 @pytest.mark.parametrize("query", OPEN_MODELS)
 def test_a_fit_does_not_depend_on_partitioning(spark, sample_folder, query):
-    first = sorted(rows_of(query(spark, sample_folder)))
+    first = sorted(rows_of(query(spark, sample_folder)), key=repr)
     spread_out = {
         "spark.sql.shuffle.partitions": "5",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, spread_out):
-        assert sorted(rows_of(query(spark, sample_folder))) == first
+        assert sorted(rows_of(query(spark, sample_folder)), key=repr) == first
 
 
-@pytest.mark.parametrize("query", OPEN_MODELS[-2:])
-def test_estimates_are_ordered_and_never_below_what_was_found(spark, folder, query):
-    estimates = query(spark, folder)
-    estimate = estimates.columns[-4]
-    for row in estimates.toArrow().to_pylist():
-        assert None not in row.values()
-        assert 0 <= row["new_carcasses"] <= row["low"] <= row[estimate] <= row["high"] < math.inf
+def test_dead_spawners_are_ordered_and_never_below_what_was_found(spark, folder):
+    for row in recapture.carcass_mark_recapture(spark, folder).collect():
+        assert None not in tuple(row)
+        assert 0 <= row.new_carcasses <= row.low <= row.dead_spawners <= row.high < math.inf
+
+
+def test_every_run_has_ordered_spawners_that_are_never_below_what_is_certain(spark, folder):
+    seen = """
+        SELECT strStream, survey_year, strLiveSpecies FROM sightings WHERE countable AND fish > 0
+        UNION
+        SELECT strStream, survey_year, strCarcassSpecies
+        FROM finds
+        WHERE located AND intNumCarcasses > 0
+    """
+    estimates = escapement.detection_adjusted_escapement(spark, folder).collect()
+    assert_same_rows([row[:3] for row in estimates], sql_rows(folder, seen))
+    for row in estimates:
+        assert 0 <= row.certain_carcasses <= min(row.low, row.new_carcasses)
+        if row.basis == "none":
+            assert row.spawners is row.std_error is row.high is None
+        else:
+            assert row.low <= row.spawners <= row.high < math.inf and row.std_error > 0
 
 
 def weekly_survey(creek, week, **values):
@@ -287,3 +302,29 @@ def test_a_bulk_upload_does_not_rescale_detection_elsewhere(spark, tmp_path, vie
     folder = write_folder(tmp_path, surveys=surveys, live_fish=live_fish)
     other = escapement.detection_adjusted_escapement(spark, folder).where("strStream = 'creek-5'")
     assert rows_of(other.select("detection", "spawners")) == [(0.9, 77.78)]
+
+
+def test_every_run_has_an_estimate_that_fits_its_interval_or_is_flagged(spark, tmp_path):
+    creeks = ("plain", "typo", "undercounted", "dead-only", "odd-species")
+    surveys = [weekly_survey(creek, week) for creek in creeks for week in range(12)]
+    live_fish = [sighting(f"{creek}/{week}") for creek in creeks[:3] for week in range(12)]
+    surveys += [weekly_survey("one-week", 3), weekly_survey("off-season", -20)]
+    live_fish += [sighting("one-week/3"), sighting("off-season/-20")]
+    live_fish += [sighting("odd-species/1", strLiveSpecies=name) for name in ("Sockeye", None)]
+    carcasses = [find("typo/5", 999), *[find("undercounted/5")] * 60, *[find("dead-only/5", 2)] * 8]
+    folder = write_folder(tmp_path, surveys=surveys, live_fish=live_fish, carcasses=carcasses)
+    estimates = escapement.detection_adjusted_escapement(spark, folder).collect()
+    runs = {row.strStream: row for row in estimates}
+
+    assert {row.species for row in estimates if row.strStream == "odd-species"} == {"Sockeye", None}
+    assert (runs["dead-only"].basis, runs["dead-only"].spawners) == ("carcasses", 16)
+    assert runs["typo"].spawners == pytest.approx(runs["plain"].spawners, rel=0.05)
+    assert runs["undercounted"].low >= 60
+    assert (runs["off-season"].basis, runs["off-season"].spawners) == ("none", None)
+    brief = runs["one-week"]
+    assert brief.run_coverage < 0.1
+    assert brief.spawners == pytest.approx(0.7 / brief.detection / brief.run_coverage, rel=0.01)
+    for row in (row for row in estimates if row.spawners):
+        spread = math.sqrt(math.log1p((row.std_error / row.spawners) ** 2))
+        assert row.high == pytest.approx(row.spawners * math.exp(1.96 * spread), rel=0.02)
+        assert row.low <= row.spawners
