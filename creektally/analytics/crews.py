@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creektally.execution import materialize
+from creektally.execution import materialize, release
 from creektally.operators.aggregates import sum_by, with_group_totals
 from creektally.operators.components import with_components
 from creektally.operators.joins import lookup, stack
@@ -53,58 +53,64 @@ def _partner_counts(members: DataFrame, small_crew: int) -> DataFrame:
     large = members.where(~is_small)
     if large.isEmpty():
         return pairs.select("name", F.lit(1).alias("partners"))
-    circles = _Circles(large)
-    only_small = circles.without_shared_crew(pairs).select("name", F.lit(1).alias("partners"))
-    return only_small.unionByName(circles.partner_counts())
+    names = _numbered_names(large)
+    only_small = _without_shared_crew(materialize(pairs), large, names)
+    return stack([only_small.select("name", F.lit(1).alias("partners")), _reach(large, names)])
 
 
-class _Circles:
-    """Partners through large crews. Names that are in the very same large crews form a circle.
+def _numbered_names(members: DataFrame) -> DataFrame:
+    """Per name: a ``number``, its count of ``crews``, and the ``circle`` that has just those crews.
 
-    A circle's partners are everyone in its largest crew, its *anchor*, whose size is known, plus
-    the circles that it meets only in its other crews. The largest crew thus costs nothing. Any
-    other costs its circles times those of them that are anchored in a still larger crew.
+    Names are numbered by their largest crew, so that a crew's numbers lie close together.
     """
+    # Two sums of hashes identify a set of crews without gathering it.
+    sums = (F.sum(F.xxhash64(F.lit(seed), "crew").cast("decimal(20,0)")) for seed in (0, 1))
+    names = members.groupBy("name").agg(
+        F.concat_ws(":", *(part.cast("string") for part in sums)).alias("circle"),
+        F.count("*").alias("crews"),
+        F.max(F.struct("crew_size", "crew")).alias("largest"),
+    )
+    ordered = names.orderBy("largest", "name").drop("largest")
+    return materialize(ordered.withColumn("number", F.monotonically_increasing_id() + 1))
 
-    def __init__(self, members: DataFrame):
-        # Two sums of hashes identify a set of crews without gathering it.
-        sums = (F.sum(F.xxhash64(F.lit(seed), "crew").cast("decimal(20,0)")) for seed in (0, 1))
-        self.names = materialize(
-            members.groupBy("name").agg(
-                F.concat_ws(":", *(part.cast("string") for part in sums)).alias("circle"),
-                F.max_by("crew", F.struct("crew_size", "crew")).alias("anchor"),
-                F.max("crew_size").alias("anchor_size"),
-            )
-        )
-        self.seats = materialize(
-            lookup(members, self.names, ["name"], spread_by="crew")
-            .groupBy("crew", "circle", "anchor")
-            .agg(F.count("*").alias("circle_size"))
-        )
-        others = self.seats.select("crew", F.col("circle").alias("other"), "circle_size")
-        tasks = members.sparkSession.sparkContext.defaultParallelism
-        away = self.seats.where("crew != anchor").drop("circle_size").repartition(tasks, "circle")
-        met = lookup(away, others, ["crew"], spread_by="circle").drop("crew").distinct()
-        self.met_elsewhere = materialize(self._outside_anchor(met))
-
-    def partner_counts(self) -> DataFrame:
-        """Per name, the number of people with whom it shares a large crew."""
-        elsewhere = sum_by(self.met_elsewhere, ["circle"], ["circle_size"])
-        reach = lookup(self.names, elsewhere, ["circle"], "left", spread_by="name")
-        return reach.selectExpr("name", "anchor_size - 1 + coalesce(circle_size, 0) AS partners")
-
-    def without_shared_crew(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of ``name`` and ``partner`` that share no large crew."""
-        theirs = self.names.select(F.col("name").alias("partner"), F.col("circle").alias("other"))
-        placed = lookup(materialize(pairs), self.names, ["name"], "left", spread_by="partner")
-        placed = materialize(lookup(placed, theirs, ["partner"], "left", spread_by="name"))
-        met = self.met_elsewhere.select("circle", "other")
-        unmet = self._outside_anchor(placed)
-        return lookup(unmet, met, met.columns, "left_anti", spread_by=F.struct("name", "partner"))
-
-    def _outside_anchor(self, rows: DataFrame) -> DataFrame:
-        inside = self.seats.select(F.col("crew").alias("anchor"), F.col("circle").alias("other"))
-        return lookup(rows, inside, inside.columns, "left_anti", spread_by=F.struct(*rows.columns))
+
+def _reach(members: DataFrame, names: DataFrame) -> DataFrame:
+    """Per name, its ``partners`` in large crews, counted without forming a pair.
+
+    A crew is one bitmap per block of 32,768 numbers. A circle reaches the union of its crews.
+    """
+    seated = materialize(lookup(members, names, ["name"], spread_by="crew", row_counts="crews"))
+    bitmaps = seated.groupBy("crew", F.bitmap_bucket_number("number").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap")
+    )
+    seats = seated.select("crew", "circle").distinct()
+    reached = materialize(
+        lookup(seats, bitmaps, ["crew"], spread_by="circle")
+        .groupBy("circle", "block")
+        .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("people"))
+        .groupBy("circle")
+        .agg((F.sum("people") - 1).alias("partners"))
+    )
+    release(seated)
+    return lookup(names, reached, ["circle"], spread_by="name").select("name", "partners")
+
+
+def _without_shared_crew(pairs: DataFrame, members: DataFrame, names: DataFrame) -> DataFrame:
+    """The pairs that share no large crew. Only the crews of whoever has fewer are searched."""
+    sides = ("name", "partner")
+    ranked = pairs
+    for side in sides:
+        busy = names.select("name", F.struct("crews", "name")).toDF(side, f"{side}_rank")
+        ranked = ranked.join(busy, side)
+    ranks = [f"{side}_rank" for side in sides]
+    roles = {"rare": F.least(*ranks)["name"], "frequent": F.greatest(*ranks)["name"]}
+    seats = members.select("crew", "name")
+    shared = (
+        ranked.withColumns(roles)
+        .join(seats.toDF("crew", "rare"), "rare")
+        .join(seats.toDF("crew", "frequent"), ["crew", "frequent"], "left_semi")
+    )
+    return pairs.join(shared.select(*sides), list(sides), "left_anti")
 
 
 def observer_crew_networks(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,14 +6,16 @@ from itertools import combinations
 
 import pytest
 
+from creektally.analytics import crews
 from creektally.analytics.crews import crew_networks, observer_crew_networks
+from creektally.execution import materialize
 from creektally.plans.visits import load_visits
 from creektally.quality.bookings import observer_double_booking
 from creektally.quality.names import observer_name_resolution
 from creektally.statements import statement_for
 from tests.comparing import assert_same_rows, assert_same_table, run_sql, sql_rows
 from tests.graphs import groups_of
-from tests.records import observer, survey, write_folder
+from tests.records import frame, observer, survey, write_folder
 
 
 def within_one_edit(first, second):
@@ -53,17 +55,36 @@ def test_chains_swaps_and_long_names(spark, tmp_path, as_if_large):
 @pytest.mark.parametrize("small_crew", [1, 6])
 def test_partners_of_overlapping_large_crews_are_exact(spark, tmp_path, small_crew):
     draw = random.Random(2)
-    crews = [draw.sample(range(120), size) for size in [70, 50, 20, 20, 9, 7] + [1, 2, 3, 6] * 12]
-    crews += [[200], [201, 202], [202, 203], list(range(300, 330)), ["\0a", 400], ["\0b", 401]]
+    lineups = [draw.sample(range(120), size) for size in [70, 50, 20, 20, 9, 7] + [1, 2, 3, 6] * 12]
+    lineups += [[200], [201, 202], [202, 203], list(range(300, 330)), ["\0a", 400], ["\0b", 401]]
     folder = write_folder(
         tmp_path,
-        surveys=[survey(f"s{n}") for n in range(len(crews))],
-        observers=[observer(f"s{n}", "Jo", f"No{p}") for n, crew in enumerate(crews) for p in crew],
+        surveys=[survey(f"s{n}") for n in range(len(lineups))],
+        observers=[observer(f"s{n}", "Jo", f"No{p}") for n, own in enumerate(lineups) for p in own],
     )
     networks = crew_networks(*load_visits(spark, folder, "observers"), small_crew)
     assert_same_table(networks, run_sql(folder, statement_for(observer_crew_networks)))
 
 
+def test_the_rows_written_grow_in_step_with_the_people_of_many_large_crews(spark, monkeypatch):
+    def counting(rows):
+        table = materialize(rows)
+        written[-1] += table.count()
+        return table
+
+    monkeypatch.setattr(crews, "materialize", counting)
+    draw, written = random.Random(4), []
+    visits = frame(spark, "surveys", [survey(f"s{n}") for n in range(30)])
+    for people in (1_000, 2_000):
+        seats = [set(draw.sample(range(30), 4)) for _ in range(people)]
+        observers = [observer(f"s{n}", "Jo", str(p)) for p, own in enumerate(seats) for n in own]
+        written.append(0)
+        networks = crew_networks(visits, frame(spark, "observers", observers))
+    met = [(f"Jo {p}", sum(bool(own & s) for s in seats) - 1) for p, own in enumerate(seats)]
+    assert_same_rows(networks.select("observer_name", "partners"), met)
+    assert written[1] < 2.1 * written[0]
+
+
 def test_a_placeholder_name_on_hundreds_of_surveys_in_one_day(spark, tmp_path):
     draw = random.Random(3)
     surveys = []
