@@ -28,8 +28,10 @@ def repeated_records(records: DataFrame, content: Sequence[str]) -> DataFrame:
     whose hash repeats are then grouped by the content itself, in which null equals null.
     """
     hashed = records.select("globalid", "objectid", *content, F.xxhash64(*content).alias("hash"))
-    repeats = measured(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    suspects = materialize(lookup(hashed, repeats, ["hash"], "left_semi", spread_by="globalid"))
+    repeats = measured(hashed.groupBy("hash").count().where(F.col("count") > 1))
+    suspects = materialize(
+        lookup(hashed, repeats, ["hash"], "left_semi", spread_by="globalid", row_counts="count")
+    )
     grouped = with_group_totals(
         suspects,
         content,

@@ -24,6 +24,21 @@ def with_child_rows(surveys: DataFrame, live_fish: DataFrame, carcasses: DataFra
     return attach_totals(surveys, counts, "globalid", "parentglobalid", counts.columns[1:])
 
 
+def survey_link(layer: str) -> Column:
+    """The id by which a record of this layer finds its survey."""
+    return without_braces("parentglobalid") if layer == "observers" else F.col("parentglobalid")
+
+
+def dangling_links(surveys: DataFrame, records: DataFrame) -> DataFrame:
+    """Each ``link`` of the records that is no survey's id, with its ``likely_survey`` if any."""
+    known = surveys.select(F.col("globalid").alias("link"))
+    dangling = records.groupBy("link").count().join(known, "link", "left_anti")
+    lookalikes = surveys.groupBy(_loose_id("globalid").alias("loose")).agg(
+        F.min("globalid").alias("likely_survey")
+    )
+    return dangling.join(lookalikes, _loose_id("link") == F.col("loose"), "left").drop("loose")
+
+
 def find_orphans(
     surveys: DataFrame, live_fish: DataFrame, carcasses: DataFrame, observers: DataFrame
 ) -> DataFrame:
@@ -32,26 +47,20 @@ def find_orphans(
     Each distinct parent id is checked once, and only the few that fail are joined back.
     """
     parent = F.col("parentglobalid")
+    layers = {"live_fish": live_fish, "carcasses": carcasses, "observers": observers}
     records = stack(
-        rows.select(F.lit(layer).alias("layer"), "globalid", parent, link.alias("link"))
-        for layer, rows, link in (
-            ("live_fish", live_fish, parent),
-            ("carcasses", carcasses, parent),
-            ("observers", observers, without_braces(parent)),
-        )
+        rows.select(F.lit(name).alias("layer"), "globalid", parent, survey_link(name).alias("link"))
+        for name, rows in layers.items()
     )
-    known = surveys.select(F.col("globalid").alias("link"))
-    dangling = records.select("link").distinct().join(known, "link", "left_anti")
-    lookalikes = surveys.groupBy(_loose_id("globalid").alias("loose")).agg(
-        F.min("globalid").alias("likely_survey")
-    )
-    checked = materialize(dangling.join(lookalikes, _loose_id("link") == F.col("loose"), "left"))
+    checked = materialize(dangling_links(surveys, records))
     reason = (
         F.when(parent.isNull(), "null_parent")
         .when(F.col("likely_survey").isNotNull(), "misspelled")
         .otherwise("unknown_parent")
     )
-    orphans = lookup(records, checked, ["link"], spread_by="globalid", match_nulls=True)
+    orphans = lookup(
+        records, checked, ["link"], spread_by="globalid", match_nulls=True, row_counts="count"
+    )
     return orphans.select("layer", "globalid", parent, reason.alias("reason"), "likely_survey")
 
 

@@ -4,61 +4,77 @@ Only repairs that need no judgement are made: case and padding of codes and cree
 braces of survey ids, and sightings that were sent twice. The report itself never applies them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from creektally.analytics.abundance import live_and_dead
-from creektally.execution import materialize, measured
+from creektally.execution import materialize, materialize_all, release
+from creektally.functions import stored_column
 from creektally.operators.aggregates import sum_by
-from creektally.operators.columns import require
-from creektally.operators.joins import lookup, stack
+from creektally.operators.columns import columns_of_type, require
+from creektally.operators.joins import stack
 from creektally.plans.visits import as_visits
-from creektally.quality.duplicates import resent_sightings
-from creektally.quality.links import find_orphans
-from creektally.quality.values import CODED_LAYERS, creek_spellings, uncoded_values
+from creektally.quality.duplicates import SAME_SIGHTING, resent_sightings
+from creektally.quality.links import dangling_links, survey_link
+from creektally.quality.values import CODED_LAYERS, creek_spellings, loosely
 from creektally.sources.snapshot import Snapshot, load, read_snapshot
 
+# The codes are the choices on three forms, and become part of the query plan.
+_MAX_CODES = 10_000
+_COMPARED = ("globalid", "objectid", "SHAPE", *(n for n in SAME_SIGHTING if n not in ("x", "y")))
 
-def suggested_repairs(snapshot: Snapshot, coded_values: DataFrame) -> DataFrame:
-    """One row per ``layer``, ``field_name`` and ``entered`` value, with the value ``meant``."""
-    layers = snapshot.layers()
-    codes = uncoded_values({name: layers[name] for name in CODED_LAYERS}, coded_values)
-    findings = [
-        codes.select("layer", "field_name", "bad_value", "suggested_code"),
-        find_orphans(*snapshot).select(
-            "layer", F.lit("parentglobalid"), "parentglobalid", "likely_survey"
-        ),
-        creek_spellings(snapshot.surveys).select(
-            F.lit("surveys"), F.lit("strStream"), "strStream", "canonical_name"
-        ),
-    ]
-    keys = ["layer", "field_name", "entered"]
-    ranked = stack(
-        rows.toDF(*keys, "meant").withColumn("precedence", F.lit(place))
-        for place, rows in enumerate(findings)
+
+def repair_snapshot(snapshot: Snapshot, coded_values: DataFrame) -> Snapshot:
+    """The snapshot with the repaired values put in, and then without the re-sent sightings.
+
+    A layer takes one projection for all its codes, and one join for its creeks or survey ids.
+    """
+    children = _with_proper_codes(snapshot, coded_values).layers()
+    surveys = children.pop("surveys")
+    links = stack(rows.select(survey_link(name).alias("link")) for name, rows in children.items())
+    creeks, ids = materialize_all(
+        creek_spellings(surveys).where("strStream != canonical_name").drop("survey_count"),
+        require(dangling_links(surveys, links), "likely_survey").drop("count"),
+    )
+    repaired = Snapshot(
+        _replaced(surveys, "strStream", F.col("strStream"), creeks),
+        *(_replaced(rows, "parentglobalid", survey_link(n), ids) for n, rows in children.items()),
     )
-    chosen = F.min_by("meant", "precedence").alias("meant")
-    return require(ranked, "meant").groupBy(*keys).agg(chosen).where("meant != entered")
 
+    compared = materialize(repaired.live_fish.select(*_COMPARED))
+    resent = materialize(resent_sightings(compared).select("globalid"))
+    release(compared)
+    return repaired._replace(live_fish=repaired.live_fish.join(resent, "globalid", "left_anti"))
 
-def repair_snapshot(snapshot: Snapshot, coded_values: DataFrame) -> Snapshot:
-    """The snapshot with the suggested values put in, and then without the re-sent sightings."""
-    repairs = materialize(suggested_repairs(snapshot, coded_values))
-    layers = snapshot.layers()
-    # At most one row per column of the four layers.
-    for layer, field in repairs.select("layer", "field_name").distinct().collect():
-        own = repairs.where((F.col("layer") == layer) & (F.col("field_name") == field))
-        layers[layer] = _replace_values(layers[layer], field, own.select("entered", "meant"))
-
-    sightings = materialize(layers["live_fish"])
-    resent = measured(resent_sightings(sightings).select("globalid"))
-    return Snapshot(**layers | {"live_fish": sightings.join(resent, "globalid", "left_anti")})
-
-
-def _replace_values(records: DataFrame, field: str, replacements: DataFrame) -> DataFrame:
-    table = measured(replacements.toDF(field, "_meant"))
-    joined = lookup(records, table, [field], "left", spread_by="objectid")
-    return joined.withColumn(field, F.coalesce("_meant", field)).select(*records.columns)
+
+def _with_proper_codes(snapshot: Snapshot, coded_values: DataFrame) -> Snapshot:
+    listed = require(coded_values, "code").where(F.col("layer").isin(*CODED_LAYERS))
+    codes = listed.withColumn("loose", loosely("code")).take(_MAX_CODES + 1)
+    if len(codes) > _MAX_CODES:
+        raise ValueError(f"coded_values lists more than {_MAX_CODES} codes")
+
+    def mended(layer: str, field: str) -> Column:
+        own = sorted((c.code, c.loose) for c in codes if (c.layer, c.field_name) == (layer, field))
+        # Where codes differ only in case or padding, the first of them is meant.
+        meant = {loose: code for code, loose in reversed(own)}
+        by_loose = F.create_map(*(F.lit(text) for pair in meant.items() for text in pair))
+        entered = stored_column(field)
+        wrong = ~entered.isin([code for code, _ in own])
+        return F.coalesce(F.when(wrong, by_loose[loosely(entered)]), entered)
+
+    coded = {(code.layer, code.field_name) for code in codes}
+    return Snapshot._make(
+        rows.withColumns(
+            {f: mended(layer, f) for f in columns_of_type(rows, StringType) if (layer, f) in coded}
+        )
+        for layer, rows in snapshot.layers().items()
+    )
+
+
+def _replaced(records: DataFrame, field: str, entered: Column, pairs: DataFrame) -> DataFrame:
+    joined = records.join(pairs.toDF("_entered", "_meant"), entered == F.col("_entered"), "left")
+    return joined.withColumn(field, F.coalesce("_meant", field)).drop("_entered", "_meant")
 
 
 def repair_impact(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from creektally.functions import stored_column
+from creektally.functions import ColumnOrName, stored_column
 from creektally.functions.text import ascii_lower
 from creektally.operators.aggregates import with_group_totals
 from creektally.operators.columns import columns_of_type, require
@@ -43,12 +43,12 @@ def uncoded_values(layers: Mapping[str, DataFrame], coded_values: DataFrame) ->
         F.count("*").alias("row_count"), F.min("objectid").alias("first_objectid")
     )
     allowed = coded_values.select(*field, F.col("code").alias("bad_value"))
-    suggestions = coded_values.groupBy(*field, _loosely("code").alias("loose")).agg(
+    suggestions = coded_values.groupBy(*field, loosely("code").alias("loose")).agg(
         F.min("code").alias("suggested_code")
     )
     return (
         values.join(allowed, [*field, "bad_value"], "left_anti")
-        .withColumn("loose", _loosely("bad_value"))
+        .withColumn("loose", loosely("bad_value"))
         .join(suggestions, [*field, "loose"], "left")
         .select(*values.columns, "suggested_code")
     )
@@ -68,7 +68,8 @@ def _coded_entries(layer: str, rows: DataFrame, coded_values: DataFrame) -> Data
     return require(unpivoted, "bad_value")
 
 
-def _loosely(text: str) -> Column:
+def loosely(text: ColumnOrName) -> Column:
+    """A text without what does not change its meaning: outer spaces and the case of A to Z."""
     return ascii_lower(F.trim(text))
 
 
@@ -78,7 +79,7 @@ def creek_spellings(surveys: DataFrame) -> DataFrame:
         require(surveys, "strStream")
         .groupBy("strStream")
         .agg(F.count("*").alias("survey_count"))
-        .withColumn("creek", F.regexp_replace(_loosely("strStream"), " +", " "))
+        .withColumn("creek", F.regexp_replace(loosely("strStream"), " +", " "))
     )
     commonest = F.min_by("strStream", F.struct(-F.col("survey_count"), "strStream"))
     grouped = with_group_totals(
