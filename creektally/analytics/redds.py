@@ -49,7 +49,7 @@ def flag_histories(visits: DataFrame, live_fish: DataFrame) -> DataFrame:
     dated_name = F.when(F.col("last_named").isNotNull(), F.struct("survey_day", "last_named"))
     conflict = ~F.min("least_species").eqNullSafe(F.max("greatest_species"))
     return (
-        on_visits(per_visit, located(visits), *_CREEK_YEAR, "survey_day", spread_by="redd_id")
+        on_visits(per_visit, located(visits), *_CREEK_YEAR, "survey_day")
         .groupBy(*_CREEK_YEAR, "redd_id")
         .agg(
             F.min("survey_day").alias("first_day"),

@@ -79,5 +79,6 @@ def with_group_totals(
     rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: ColumnOrName
 ) -> DataFrame:
     """Put aggregates of its group on every row. A window would pull each group into one task."""
-    totals = measured(rows.groupBy(*keys).agg(*aggregates))
-    return lookup(rows, totals, keys, spread_by=spread_by, match_nulls=True)
+    totals = measured(rows.groupBy(*keys).agg(*aggregates, F.count("*").alias("_rows")))
+    joined = lookup(rows, totals, keys, spread_by=spread_by, match_nulls=True, row_counts="_rows")
+    return joined.drop("_rows")

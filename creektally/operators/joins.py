@@ -48,10 +48,11 @@ def lookup(
     holds the number of rows per key, naming it as ``row_counts`` saves the pass.
     """
     join = join_on if match_nulls else DataFrame.join
+    if is_small(table) or is_small(rows):
+        return join(rows, table, list(keys), how)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     counts = table.select(key_hash, row_counts) if row_counts else rows.groupBy(key_hash).count()
-    hot = {} if is_small(table) or is_small(rows) else _hot_key_hashes(counts)
-    if not hot:
+    if not (hot := _hot_key_hashes(counts)):
         return join(rows, table, list(keys), how)
 
     by_heat = (F.when(key_hash.isin(hashes), count) for count, hashes in hot.items())
@@ -88,7 +89,8 @@ def join_children(
 ) -> DataFrame:
     """One row per child that has a parent, the parent's columns first.
 
-    Both tables are identified by ``key``. Names that they share get the two suffixes.
+    Both tables are identified by ``key``. Names that they share get the two suffixes. Adaptive
+    execution splits the partition of a parent with very many children.
     """
     shared = set(parents.columns) & set(children.columns)
     parents, children = (
@@ -96,8 +98,7 @@ def join_children(
         for side, suffix in zip((parents, children), suffixes)
     )
     by_foreign_key = parents.withColumn(foreign_key, F.col(key + suffixes[0]))
-    joined = lookup(children, by_foreign_key, [foreign_key], spread_by=key + suffixes[1])
-    return joined.select(*parents.columns, *children.columns)
+    return children.join(by_foreign_key, foreign_key).select(*parents.columns, *children.columns)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

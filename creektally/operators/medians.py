@@ -26,14 +26,15 @@ def exact_medians(
     """
     value = F.col(column)
     bands = rows.groupBy(*keys).agg(
-        F.percentile_approx(value, _BAND, _SKETCH_ACCURACY).alias("_band")
+        F.percentile_approx(value, _BAND, _SKETCH_ACCURACY).alias("_band"),
+        F.count("*").alias("_rows"),
     )
     clamped = (
         F.when(value < F.col("_band")[0], -math.inf)
         .when(value > F.col("_band")[1], math.inf)
         .otherwise(value)
     )
-    banded = lookup(rows, measured(bands), keys, spread_by=spread_by)
+    banded = lookup(rows, measured(bands), keys, spread_by=spread_by, row_counts="_rows")
     tally = banded.groupBy(*keys, clamped.alias(column)).count()
 
     group = Window.partitionBy(*keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creektally.functions.text import full_name, without_braces
 from creektally.operators.aggregates import concat_by
 from creektally.operators.columns import require, strip_braces
-from creektally.operators.joins import attach_lookup, lookup
+from creektally.operators.joins import attach_lookup
 from creektally.plans.visits import on_visits
 from creektally.sources.snapshot import load
 
@@ -24,7 +24,7 @@ def with_roster(visits: DataFrame, observers: DataFrame, braced_ids: bool = Fals
     """Add ``strFullName``. Set ``braced_ids`` for a source that braces the surveys' own ids too."""
     key = without_braces("globalid") if braced_ids else F.col("globalid")
     wanted = visits.select(key.alias("parentglobalid"))
-    theirs = lookup(_unbraced(observers), wanted, wanted.columns, "left_semi", spread_by="objectid")
+    theirs = _unbraced(observers).join(wanted, "parentglobalid", "left_semi")
     names = _list_names(theirs, "skip").drop("observer_count")
     return attach_lookup(visits, names, key, "parentglobalid")
 
@@ -33,7 +33,7 @@ def crew_members(visits: DataFrame, observers: DataFrame, *columns: str) -> Data
     """One row per visit (``parentglobalid``) and ``observer_name``, with the visit's columns."""
     named = _unbraced(require(observers, "parentglobalid", *_NAME_PARTS))
     listed = named.select("parentglobalid", full_name(*_NAME_PARTS).alias("observer_name"))
-    return on_visits(listed.distinct(), visits, *columns, spread_by="observer_name")
+    return on_visits(listed.distinct(), visits, *columns)
 
 
 def _unbraced(observers: DataFrame) -> DataFrame:

@@ -10,13 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.codes import LOCAL_ZONE, PROTOCOL_CUTOVER
-from creektally.functions import ColumnOrName
 from creektally.functions.clocks import at_clock, clock_minutes, duration_text, elapsed
 from creektally.functions.times import date_text, local_day, offset_text, utc_literal, zoned_text
 from creektally.operators.columns import require
-from creektally.operators.joins import lookup
 from creektally.operators.timestamps import filter_year
-from creektally.sources.snapshot import load, load_all
+from creektally.sources.snapshot import load_all
 
 # The year of the protocol change, which report tables show unless told otherwise.
 DEFAULT_YEAR = PROTOCOL_CUTOVER.year
@@ -84,22 +82,23 @@ def countable(visits: DataFrame) -> DataFrame:
 
 
 def on_visits(
-    records: DataFrame,
-    visits: DataFrame,
-    *columns: str,
-    how: str = "inner",
-    spread_by: ColumnOrName = "globalid",
+    records: DataFrame, visits: DataFrame, *columns: str, how: str = "inner"
 ) -> DataFrame:
-    """Give each record the named columns of the visit that its ``parentglobalid`` points to."""
+    """Give each record the named columns of the visit that its ``parentglobalid`` points to.
+
+    Adaptive execution splits the partition of a bulk upload, so this needs no pass to find one.
+    """
     context = visits.select(F.col("globalid").alias("parentglobalid"), *columns)
-    return lookup(records, context, ["parentglobalid"], how, spread_by=spread_by)
+    return records.join(context, "parentglobalid", how)
 
 
 def load_visits(spark: SparkSession, folder: str, *others: str) -> list[DataFrame]:
     """All visits of a data folder, followed by the other tables named."""
-    return [as_visits(load(spark, folder, "surveys")), *load_all(spark, folder, *others)]
+    surveys, *tables = load_all(spark, folder, "surveys", *others)
+    return [as_visits(surveys), *tables]
 
 
 def load_season(spark: SparkSession, folder: str, year: int, *others: str) -> list[DataFrame]:
     """One year's report visits of a data folder, followed by the other tables named."""
-    return [report_visits(load(spark, folder, "surveys"), year), *load_all(spark, folder, *others)]
+    surveys, *tables = load_all(spark, folder, "surveys", *others)
+    return [report_visits(surveys, year), *tables]

@@ -90,10 +90,18 @@ def test_a_lookup_spreads_hot_and_null_keys_over_the_tasks(lopsided, as_if_large
 
 def test_a_key_gets_no_more_salts_than_its_rows_can_use(spark, lopsided):
     with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
-        by_salts = joins._hot_key_hashes(lopsided[0], ["k"])
+        by_salts = joins._hot_key_hashes(lopsided[0].groupBy(F.xxhash64("k")).count())
     assert {salts: len(hashes) for salts, hashes in by_salts.items()} == {4: 2}
 
 
+def test_known_counts_spare_the_pass_over_the_rows(lopsided, as_if_large):
+    rows, _ = lopsided
+    counts = rows.groupBy("k").count()
+    unreadable = rows.where(F.assert_true(F.col("id") < 0).isNull())
+    planned = joins.lookup(unreadable, counts, ["k"], spread_by="id", row_counts="count")
+    assert "_salt" in planned._jdf.queryExecution().analyzed().toString()
+
+
 def test_a_small_lookup_runs_no_job_while_it_is_planned(lopsided, monkeypatch):
     monkeypatch.delattr(joins, "_hot_key_hashes")
     assert joins.lookup(*lopsided, ["k"], spread_by="id").count() == 5_000
