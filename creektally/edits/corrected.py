@@ -3,25 +3,45 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creektally.edits.merging import apply_edits, deciding_edits, is_delete
-from creektally.execution import scratch_folder
+from creektally.edits.merging import apply_edits, deciding_edits, deleted_ids, is_delete
+from creektally.execution import measured, scratch_folder
+from creektally.functions.text import without_braces
 from creektally.operators.joins import stack
 from creektally.plans.outputs import RunOutputs
 from creektally.plans.receipts import survey_receipts
 from creektally.plans.season import run_season
 from creektally.plans.visits import LAST_FULL_YEAR
-from creektally.sources.snapshot import Snapshot, load, load_all, read_snapshot, write_snapshot
+from creektally.sources.snapshot import (
+    Snapshot,
+    load_all,
+    read_snapshot,
+    read_verified,
+    write_snapshot,
+)
 
 # The edit feed of each layer that has one.
 FEEDS = {"surveys": "survey_edits", "live_fish": "live_fish_edits", "carcasses": "carcass_edits"}
 
 
 def corrected_snapshot(spark: SparkSession, folder: str) -> Snapshot:
-    """The declared columns of the folder's snapshot, with all three feeds applied."""
-    snapshot = read_snapshot(spark, folder).declared()
-    layers = snapshot.layers()
-    edited = {n: apply_edits(layers[n], load(spark, folder, feed)) for n, feed in FEEDS.items()}
-    return snapshot._replace(**edited)
+    """The folder's snapshot, with all its columns, after all three feeds.
+
+    The feeds send no deletes for the records of a deleted survey, so those are removed here.
+    """
+    layers = read_snapshot(spark, folder).layers()
+    feeds = dict(zip(FEEDS, read_verified(spark, folder, *FEEDS.values())))
+    edited = Snapshot(**layers | {name: apply_edits(layers[name], feeds[name]) for name in feeds})
+    deleted = measured(deleted_ids(feeds["surveys"])).toDF("_deleted")
+
+    def remaining(records: DataFrame, survey: Column) -> DataFrame:
+        return records.join(deleted, survey == F.col("_deleted"), "left_anti")
+
+    parent = F.col("parentglobalid")
+    return edited._replace(
+        live_fish=remaining(edited.live_fish, parent),
+        carcasses=remaining(edited.carcasses, parent),
+        observers=remaining(edited.observers, without_braces(parent)),
+    )
 
 
 def corrected_fields(records: DataFrame, edits: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from creektally import schemas
 from creektally.codes import DELETE
 from creektally.execution import scratch_folder
+from creektally.functions import stored_column
 from creektally.operators.aggregates import latest_by
 from creektally.operators.columns import require
 from creektally.operators.joins import lookup
@@ -29,10 +30,21 @@ def deciding_edits(edits: DataFrame) -> DataFrame:
 
 
 def apply_edits(records: DataFrame, edits: DataFrame) -> DataFrame:
-    """The records as they stand after the edits."""
+    """The records as they stand after the edits. A column that the feed lacks keeps its value."""
     unedited = records.join(edits.select("globalid").distinct(), "globalid", "left_anti")
-    edited = deciding_edits(edits.select("edit_id", "edit_type", *records.columns))
-    return unedited.unionByName(edited.where(~is_delete()).select(*records.columns))
+    fed = [stored_column(name) for name in records.columns if name in edits.columns]
+    unfed = [stored_column(name) for name in records.columns if name not in edits.columns]
+    versions = edits.select("globalid", "edit_id", "edit_type", F.struct(*fed).alias("record"))
+    edited = deciding_edits(versions).where(~is_delete()).select("record.*")
+    if unfed:
+        edited = edited.join(records.select("globalid", *unfed), "globalid", "left")
+    return unedited.unionByName(edited).select(*map(stored_column, records.columns))
+
+
+def deleted_ids(edits: DataFrame) -> DataFrame:
+    """The ``globalid`` of every record whose deciding edit deletes it."""
+    fates = deciding_edits(edits.select("globalid", "edit_id", "edit_type"))
+    return fates.where(is_delete()).select("globalid")
 
 
 class EditedTable:
@@ -75,8 +87,7 @@ class EditedTable:
         ``survey_edits`` is the whole survey feed so far. A merge knows nothing of surveys and puts
         every edited record in force, so call this after merging.
         """
-        fates = deciding_edits(survey_edits.select("globalid", "edit_id", "edit_type"))
-        deleted = fates.where(is_delete()).select(
+        deleted = deleted_ids(survey_edits).select(
             F.col("globalid").alias("parentglobalid"), F.lit(WITHDRAWN).alias("due")
         )
         records = self.stored.read().where(F.col("status") != DELETED)

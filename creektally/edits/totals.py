@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.edits.merging import apply_edits
-from creektally.execution import materialize, scratch_folder
-from creektally.operators.aggregates import sum_by
-from creektally.operators.joins import lookup, stack
+from creektally.execution import materialize, release, scratch_folder
+from creektally.operators.aggregates import latest_by, sum_by
+from creektally.operators.joins import stack
 from creektally.plans.carcasses import COUNTED_COLUMNS, carcasses_by_species
 from creektally.plans.live_fish import fish_by_species
 from creektally.plans.visits import as_visits, load_visits, located
@@ -14,38 +14,77 @@ from creektally.sources.stored_tables import KeyedTable
 
 _VISIT = ("globalid", "strStream", "dtmDate", "survey_year", "new_protocol")
 _SIGHTING = ("globalid", "parentglobalid", "strLiveSpecies", "strLiveSex", "ysnPairs")
+_PROTOCOL = ("globalid", "new_protocol")
+_RECORD = ["of_survey", "globalid"]
+_APPLIED = """
+    of_survey boolean, globalid string, edit_id bigint, edit_type string, new_protocol boolean,
+    parentglobalid string, strLiveSpecies string, strLiveSex string, ysnPairs string
+"""
 
 
 class LiveTotals:
-    """Stored sightings and live fish per survey and species, refreshed survey by survey."""
+    """Stored sightings and live fish per survey and species, refreshed survey by survey.
+
+    Beside the totals lies each edited record's deciding edit, so a refresh can tell what is new.
+    """
 
     def __init__(self, folder: str, visits: DataFrame, live_fish: DataFrame):
-        """Open the table for a snapshot, and count that snapshot if it is not stored yet."""
-        self._visits = visits.select(*_VISIT)
+        """Open the tables for a snapshot, and count that snapshot if it is not stored yet."""
+        spark = visits.sparkSession
+        self._visits = visits.select(*_PROTOCOL)
         self._sightings = live_fish.select(*_SIGHTING)
         totals = _count(self._visits, self._sightings)
         keys = ["globalid_x", "strLiveSpecies"]
-        self.table = KeyedTable(visits.sparkSession, folder, totals.schema, keys)
+        self.table = KeyedTable(spark, f"{folder}/totals", totals.schema, keys)
+        self._applied = KeyedTable(spark, f"{folder}/applied", _APPLIED, _RECORD)
         self.table.initialize(totals)
 
-    def refresh(self, visit_edits: DataFrame, sighting_edits: DataFrame) -> None:
-        """Recount the surveys that the edits touch. Both feeds run from the snapshot onward."""
-        touched = materialize(self._touched(visit_edits, sighting_edits))
-        visits = self._visits.join(touched.toDF("globalid"), "globalid", "left_semi")
-        sightings = lookup(
-            self._sightings, touched, ["parentglobalid"], "left_semi", spread_by="globalid"
+    def refresh(self, visit_edits: DataFrame, sighting_edits: DataFrame) -> int:
+        """Recount the surveys that new edits touch, and return how many those were.
+
+        The feeds may be just the latest deliveries. Known and outdated edits are ignored.
+        """
+        counted, version = self.table.next_version() - 1, self._applied.next_version()
+        self._applied.commit(version, self._new_edits(visit_edits, sighting_edits))
+        touched = materialize(self._touched(counted, version))
+
+        def affected(rows: DataFrame, survey: str) -> DataFrame:
+            return rows.join(touched.toDF(survey), survey, "left_semi")
+
+        def current(records: DataFrame, edits: DataFrame, survey: str) -> DataFrame:
+            return affected(apply_edits(affected(records, survey), edits), survey)
+
+        applied = self._applied.read(version)
+        visits = current(self._visits, applied.where("of_survey"), "globalid")
+        sightings = current(self._sightings, applied.where("NOT of_survey"), "parentglobalid")
+        outdated = affected(self.table.read(), "globalid_x")
+        self.table.replace(version, outdated, _count(visits, sightings))
+        surveys = touched.count()
+        release(touched)
+        return surveys
+
+    def _new_edits(self, visit_edits: DataFrame, sighting_edits: DataFrame) -> DataFrame:
+        feeds = ((visit_edits, _PROTOCOL, True), (sighting_edits, _SIGHTING, False))
+        delivered = stack(
+            edits.select(F.lit(of_survey).alias("of_survey"), "edit_id", "edit_type", *columns)
+            for edits, columns, of_survey in feeds
         )
-        recounted = _count(apply_edits(visits, visit_edits), apply_edits(sightings, sighting_edits))
-        outdated = self.table.read().join(touched.toDF("globalid_x"), "globalid_x", "left_semi")
-        self.table.replace(self.table.next_version(), outdated, recounted)
-
-    def _touched(self, visit_edits: DataFrame, sighting_edits: DataFrame) -> DataFrame:
-        """Edited surveys, and every survey that an edited sighting has belonged to."""
-        edited = sighting_edits.select("globalid").distinct()
-        originals = self._sightings.join(edited, "globalid", "left_semi")
-        surveys = visit_edits.select(F.col("globalid").alias("parentglobalid"))
-        sources = (surveys, originals, sighting_edits)
-        return stack(rows.select("parentglobalid") for rows in sources).distinct()
+        known = self._applied.rows_for(delivered).select(*_RECORD, F.col("edit_id").alias("known"))
+        compared = latest_by(delivered, _RECORD, "edit_id").join(known, _RECORD, "left")
+        return compared.where("known IS NULL OR edit_id > known")
+
+    def _touched(self, counted: int, version: int) -> DataFrame:
+        """The surveys that were edited since the last count, or that gained or lost a sighting.
+
+        If a refresh stopped before it wrote its totals, that spans several versions.
+        """
+        changes = self._applied.changes.read_versions(range(counted + 1, version + 1))
+        before = self._applied.rows_for(changes, counted)
+        first_edits = changes.where("NOT of_survey").join(before, _RECORD, "left_anti")
+        originals = self._sightings.join(first_edits, "globalid", "left_semi")
+        surveys = changes.where("of_survey").select(F.col("globalid").alias("parentglobalid"))
+        parents = (rows.select("parentglobalid") for rows in (surveys, changes, before, originals))
+        return stack(parents).dropna().distinct()
 
 
 def _count(visits: DataFrame, sightings: DataFrame) -> DataFrame:

@@ -3,8 +3,16 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
+
 from creektally import schemas
-from creektally.edits.corrected import FEEDS, edit_field_changes, season_report_with_edits
+from creektally.edits.corrected import (
+    FEEDS,
+    corrected_snapshot,
+    edit_field_changes,
+    season_report_with_edits,
+)
 from creektally.edits.history import survey_version_history
 from creektally.edits.merging import EditedTable, apply_edits
 from creektally.edits.totals import LiveTotals
@@ -13,7 +21,7 @@ from creektally.plans.visits import as_visits
 from creektally.statements import statement_for, with_shared_rows
 from tests.awkward_data import awkward_tables
 from tests.comparing import assert_same_rows, assert_same_table, rows_of, run_sql
-from tests.records import edit, frame, sighting, survey, write_folder
+from tests.records import arrow_table, edit, find, frame, observer, sighting, survey, write_folder
 
 
 def newest_changes(table):
@@ -89,6 +97,48 @@ def test_a_refresh_rewrites_only_what_the_edits_change(spark, tmp_path):
     assert_same_rows(totals.table.read(), expected)
 
 
+def test_a_refresh_recounts_only_the_surveys_of_its_new_edits(spark, tmp_path, monkeypatch):
+    visits = as_visits(frame(spark, "surveys", [survey(name) for name in "abcd"]))
+    live_fish = frame(spark, "live_fish", [sighting(name, globalid=f"on-{name}") for name in "ad"])
+
+    def refresh(edit_id, fish, parent):
+        moved = edit(edit_id, "update", sighting(parent, globalid=fish))
+        feed = frame(spark, "live_fish_edits", [moved])
+        return totals.refresh(as_visits(frame(spark, "survey_edits", [])), feed)
+
+    totals = LiveTotals(str(tmp_path), visits, live_fish)
+    assert refresh(5, "on-a", "b") == 2
+    assert refresh(6, "on-d", "d") == 1
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(totals.table, "replace", None)
+        refresh(7, "on-a", "c")
+    assert refresh(4, "on-a", "d") == 2
+    assert_same_rows(totals.table.read(), [("c", "Chum", 1, 1), ("d", "Chum", 1, 1)])
+
+
+def test_corrections_keep_extra_columns_and_take_children_with_their_survey(spark, tmp_path):
+    parents = ["edited", "deleted", None]
+    folder = write_folder(
+        tmp_path,
+        live_fish=[sighting(parent) for parent in parents],
+        carcasses=[find(parent) for parent in parents],
+        observers=[observer(parent, "Jo", "Ash") for parent in parents],
+        survey_edits=[
+            edit(1, "update", survey("edited", strStream="Birch")),
+            edit(2, "delete", {"globalid": "deleted"}),
+            edit(3, "add", survey("new")),
+        ],
+    )
+    surveys = arrow_table("surveys", [survey(name) for name in ("edited", "deleted", "same")])
+    pq.write_table(surveys.append_column("depth.m", [[1, 2, 3]]), tmp_path / "surveys.parquet")
+
+    surveys, *children = corrected_snapshot(spark, folder)
+    expected = [("edited", "Birch", 1), ("same", "Alder", 3), ("new", "Alder", None)]
+    assert_same_rows(surveys.select("globalid", "strStream", "`depth.m`"), expected)
+    for layer in children:
+        assert_same_rows(layer.select("objectid"), [(1,), (3,)])
+
+
 def test_the_corrected_report_is_that_of_the_edited_tables(spark, awkward_folder, tmp_path):
     def records(name):
         return run_sql(awkward_folder, with_shared_rows(f"FROM {name}")).to_pylist()
