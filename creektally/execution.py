@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache, partial
-from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _ROW_GROUP_BYTES = 128 * 2**20
 _MIN_TASK_BYTES = 2**20
 _PROCESS_FOLDER_LOCK = threading.Lock()
-_WORKING_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_WORKING_TABLES: dict[DataFrame, str] = {}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -64,6 +63,19 @@ def release(*tables: DataFrame) -> None:
             file_system.delete(location, True)
 
 
+@contextmanager
+def releasing_working_tables() -> Iterator[None]:
+    """Release, at the end of a block, every working table that this process made during it.
+
+    Wrap a whole job in this, including the writing of its result, and only one job at a time.
+    """
+    earlier = set(_WORKING_TABLES)
+    try:
+        yield
+    finally:
+        release(*(set(_WORKING_TABLES) - earlier))
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables at the same time."""
     return run_together(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))

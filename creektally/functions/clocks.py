@@ -18,21 +18,16 @@ def is_clock(text: ColumnOrName) -> Column:
     return as_column(text).rlike(_CLOCK)
 
 
-def clock_minutes(text: ColumnOrName, strict: bool = False) -> Column:
-    """Minutes after midnight. Malformed text gives null, or fails the job if ``strict``."""
-    text = as_column(text)
+def clock_minutes(text: ColumnOrName) -> Column:
+    """Minutes after midnight. Malformed text gives null."""
     hour, minute = (F.substring_index(text, ":", side).try_cast("long") for side in (1, -1))
-    minutes = F.when(is_clock(text), hour * 60 + minute)
-    if strict:
-        complaint = F.concat(F.lit("Not a clock time: "), text)
-        return minutes.when(text.isNotNull(), F.raise_error(complaint))
-    return minutes
+    return F.when(is_clock(text), hour * 60 + minute)
 
 
-def at_clock(day: ColumnOrName, clock: ColumnOrName, strict: bool = False) -> Column:
+def at_clock(day: ColumnOrName, clock: ColumnOrName) -> Column:
     """The wall time at which the clock shows ``clock`` on the date ``day``."""
     midnight = as_column(day).cast("timestamp_ntz")
-    return F.timestamp_add("MINUTE", clock_minutes(clock, strict), midnight)
+    return F.timestamp_add("MINUTE", clock_minutes(clock), midnight)
 
 
 def elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -21,8 +21,8 @@ ZONED_PATTERN = "MM/dd/yyyy HH:mm:ss zzzZ"
 WEEKS_PER_YEAR = 52
 
 _EPOCH = datetime(1970, 1, 1)
-# Epoch milliseconds of the first and last instant of the years 1 to 9999.
-_CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
+# A timestamp is 64 bits of microseconds, and must still fit when a time zone moves it by a day.
+_FARTHEST_MS = 2**63 // 1000 - 86_400_000
 
 
 def utc_literal(moment: datetime) -> Column:
@@ -38,10 +38,10 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def from_epoch_ms(millis: ColumnOrName) -> Column:
-    """Epoch milliseconds as a UTC timestamp. Null if they lie outside the calendar."""
+    """Epoch milliseconds as a UTC timestamp. Null beyond the 292,000 years that one can span."""
     millis = as_column(millis)
-    in_calendar = F.when(millis.between(*_CALENDAR_MS), millis)
-    return F.timestamp_add("MILLISECOND", in_calendar, utc_literal(_EPOCH))
+    representable = F.when(millis.between(-_FARTHEST_MS, _FARTHEST_MS), millis)
+    return F.timestamp_add("MILLISECOND", representable, utc_literal(_EPOCH))
 
 
 def to_epoch_ms(utc: ColumnOrName) -> Column:

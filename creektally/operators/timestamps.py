@@ -103,10 +103,14 @@ def format_timestamps(rows: DataFrame) -> DataFrame:
     return _replace(rows, texts)
 
 
+def without_local_copies(rows: DataFrame) -> DataFrame:
+    """Drop the columns that ``with_local_times`` added."""
+    return rows.drop(*(field.name for field in rows.schema if _COPY_OF in field.metadata))
+
+
 def parse_timestamps(rows: DataFrame) -> DataFrame:
     """Undo ``with_local_times`` and ``format_timestamps``, by the tags that they left."""
-    copies = [field.name for field in rows.schema if _COPY_OF in field.metadata]
-    originals = rows.drop(*copies)
+    originals = without_local_copies(rows)
     in_utc = [field.name for field in originals.schema if field.metadata.get(_ZONE) == UTC]
     return originals.withColumns({name: parse_utc_text(stored_column(name)) for name in in_utc})
 

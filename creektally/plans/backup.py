@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally import schemas
-from creektally.codes import LOCAL_SUFFIX
+from creektally.codes import LOCAL_SUFFIX, UTC
 from creektally.execution import scratch_folder, spread_out
-from creektally.functions.times import to_epoch_ms
+from creektally.functions.times import parse_utc_text, to_epoch_ms
 from creektally.operators.joins import stack
-from creektally.operators.timestamps import format_timestamps, parse_timestamps, with_local_times
+from creektally.operators.timestamps import (
+    decode_epoch_ms,
+    format_timestamps,
+    parse_timestamps,
+    with_local_times,
+)
 from creektally.plans import layouts
 from creektally.plans.outputs import RunOutputs, SeasonOptions
 from creektally.sources.datasets import read_dataset, require_finished, require_new, write_bundle
@@ -24,25 +29,33 @@ _FREE_TEXT = {
 }
 
 
-def with_local_copies(snapshot: Snapshot, options: SeasonOptions = SeasonOptions()) -> Snapshot:
-    """Give every timestamp a local copy. Carcass audit times get one only in the legacy edition."""
-    return Snapshot._make(
-        with_local_times(
-            layer, options.suffix, target_zone=options.zone, include_zoned=options.legacy
-        )
-        for layer in snapshot.with_decoded_times()
-    )
-
-
 def write_backup(snapshot: Snapshot, outputs: RunOutputs) -> str:
     """Write every row and column of the four layers, and return the backup's folder."""
-    spread = Snapshot._make(spread_out(layer, "objectid") for layer in snapshot)
-    layers = with_local_copies(spread, outputs.options).layers()
-    datasets = {layouts.BACKUP[name]: format_timestamps(rows) for name, rows in layers.items()}
+    datasets = {
+        layouts.BACKUP[name]: _with_time_texts(name, spread_out(rows, "objectid"), outputs.options)
+        for name, rows in snapshot.layers().items()
+    }
     write_bundle(datasets, outputs.backup)
     return outputs.backup
 
 
+def _with_time_texts(layer: str, rows: DataFrame, options: SeasonOptions) -> DataFrame:
+    """Write every time as text, with a local copy. Epoch times get one only in the legacy edition.
+
+    An epoch value that no timestamp can hold stays as its digits, so that nothing is lost.
+    """
+    epochs = schemas.CARCASS_EPOCH_COLUMNS if layer == "carcasses" else ()
+    entered = {f"_entered_{name}": F.col(name).cast("string") for name in epochs}
+    decoded = decode_epoch_ms(rows.withColumns(entered), epochs)
+    texts = format_timestamps(
+        with_local_times(decoded, options.suffix, UTC, options.zone, include_zoned=options.legacy)
+    )
+    for name, digits in zip(epochs, entered):
+        tags = texts.schema[name].metadata
+        texts = texts.withColumn(name, F.coalesce(name, digits)).withMetadata(name, tags)
+    return texts.drop(*entered)
+
+
 def read_backup(spark: SparkSession, backup: str) -> Snapshot:
     """The four datasets of a finished backup, as they were written."""
     require_finished(spark, backup)
@@ -54,9 +67,13 @@ def restore_backup(spark: SparkSession, backup: str, target: str) -> None:
 
     It equals the snapshot that was backed up, except that times have lost their fractions.
     """
-    restored = Snapshot._make(map(parse_timestamps, read_backup(spark, backup)))
-    as_epoch = {name: to_epoch_ms(name) for name in schemas.CARCASS_EPOCH_COLUMNS}
-    write_snapshot(restored._replace(carcasses=restored.carcasses.withColumns(as_epoch)), target)
+    as_epoch = {
+        name: F.coalesce(F.col(name).try_cast("long"), to_epoch_ms(parse_utc_text(name)))
+        for name in schemas.CARCASS_EPOCH_COLUMNS
+    }
+    saved = read_backup(spark, backup)
+    saved = saved._replace(carcasses=saved.carcasses.withColumns(as_epoch))
+    write_snapshot(Snapshot._make(map(parse_timestamps, saved)), target)
 
 
 def back_up_folder(spark: SparkSession, folder: str, out: str | None = None) -> str:

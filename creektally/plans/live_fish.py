@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.codes import FEMALE, MALE, REDD_LABELS, UNKNOWN_SEX, YES
-from creektally.functions.numbers import row_sum
+from creektally.functions.numbers import or_zero, row_sum
 from creektally.operators.aggregates import sum_by
 from creektally.operators.columns import require
 from creektally.plans.visits import countable, load_visits, on_visits
@@ -53,13 +53,19 @@ def with_counters(sightings: DataFrame) -> DataFrame:
     )
 
 
-def live_totals(visits: DataFrame, live_fish: DataFrame, how: str = "inner") -> DataFrame:
+def live_sums(sightings: DataFrame) -> DataFrame:
+    """Counters and ``intLiveFish`` per survey id and species, given ``new_protocol``."""
+    counted = with_counters(require(sightings, "new_protocol"))
+    sums = sum_by(counted, ["parentglobalid", *BY_SPECIES], COUNTERS)
+    return sums.withColumn("intLiveFish", row_sum(*FISH_COUNTERS))
+
+
+def live_totals(visits: DataFrame, live_fish: DataFrame) -> DataFrame:
     """Visits with their summed counters and ``intLiveFish`` per species, null species included.
 
-    With ``how="left"``, a visit without counted sightings keeps one row, in which ``intLiveFish``
-    is 0 and the counters are null.
+    This suits all years at once. For a few of the visits, join first and take ``live_sums``.
     """
-    totals = sum_per_visit(visits, live_fish, counters, BY_SPECIES, how)
+    totals = sum_per_visit(visits, live_fish, counters, BY_SPECIES, "inner")
     return totals.withColumn("intLiveFish", row_sum(*FISH_COUNTERS))
 
 
@@ -98,24 +104,25 @@ def sum_per_visit(
     """Sum protocol-dependent measures *before* the join that reveals the protocol.
 
     Sightings are summed under both protocols, and each visit then picks its own sums. Only sums
-    are shuffled, so a bulk upload under one survey id costs no more than any other survey.
+    are shuffled, so a bulk upload under one survey id costs no more than any other survey. A sum
+    that overflows is an error only for a visit that picks it.
     """
     old, new = measures(F.lit(False)), measures(F.lit(True))
-    both = live_fish.select(
-        "parentglobalid",
-        *by,
-        F.lit(1).alias("sightings"),
-        *(value.alias(f"old_{name}") for name, value in old.items()),
-        *(value.alias(f"new_{name}") for name, value in new.items()),
+    sums = live_fish.groupBy("parentglobalid", *by).agg(
+        F.count("*").alias("sightings"),
+        *(F.try_sum(or_zero(value)).alias(f"old_{name}") for name, value in old.items()),
+        *(F.try_sum(or_zero(value)).alias(f"new_{name}") for name, value in new.items()),
     )
-    sums = sum_by(both, ["parentglobalid", *by])
     new_protocol = F.col("new_protocol")
     belongs = (F.col("globalid") == F.col("parentglobalid")) & new_protocol.isNotNull()
-    own = {
-        name: F.when(new_protocol, F.col(f"new_{name}")).otherwise(F.col(f"old_{name}"))
-        for name in old
-    }
-    return visits.join(sums, belongs, how).withColumns(own).drop("parentglobalid")
+
+    def own(name: str) -> Column:
+        picked = F.when(new_protocol, F.col(f"new_{name}")).otherwise(F.col(f"old_{name}"))
+        overflow = F.raise_error(F.concat(F.lit(f"The sum of {name} overflows in "), "globalid"))
+        return F.when(F.isnotnull("sightings"), F.coalesce(picked, overflow))
+
+    joined = visits.join(sums, belongs, how)
+    return joined.withColumns({name: own(name) for name in old}).drop("parentglobalid")
 
 
 def live_fish_counters(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,15 +3,15 @@
 import hashlib
 from dataclasses import astuple, dataclass, field, replace
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creektally.codes import LOCAL_SUFFIX, LOCAL_ZONE, PROTOCOL_CUTOVER
 from creektally.plans import layouts
 from creektally.sources import folders
 
-_OPTIONS_MARK = "_OPTIONS-"
-
 
 @dataclass(frozen=True)
 class SeasonOptions:
@@ -41,11 +41,7 @@ class SeasonOptions:
     def pin(self, spark: SparkSession, folder: str) -> None:
         """Mark a folder as written with these options, or refuse it if it was with others."""
         shaping = repr(astuple(replace(self, strict=False)))
-        mark = _OPTIONS_MARK + hashlib.sha256(shaping.encode()).hexdigest()[:16]
-        marks = {n for n in folders.list_names(spark, folder) if n.startswith(_OPTIONS_MARK)}
-        if marks - {mark}:
-            raise FileExistsError(f"{folder} was begun with other report options")
-        folders.touch(spark, f"{folder}/{mark}")
+        _pin(spark, folder, "_OPTIONS-", shaping, "other report options")
 
     def headers(self, columns: list[str]) -> list[str]:
         """Column names as published, with this region's suffix."""
@@ -63,6 +59,23 @@ class SeasonOptions:
         return rows.select(*layouts.REPORT[table], *extra).toDF(*self.report_headers(table), *extra)
 
 
+def pin_input(folder: str, *tables: DataFrame) -> None:
+    """Mark a folder as written from the tables' files, or refuse it if any of those has changed."""
+    spark, paths = tables[0].sparkSession, [path for rows in tables for path in rows.inputFiles()]
+    # This reads only the listing of the files, which Spark holds on one machine anyway.
+    files = spark.read.format("binaryFile").load([unquote(path) for path in paths])
+    state = F.xxhash64("path", "length", "modificationTime")
+    states = files.select(state).collect() if paths else []
+    _pin(spark, folder, "_INPUT-", repr(sorted(map(tuple, states))), "other input files")
+
+
+def _pin(spark: SparkSession, folder: str, prefix: str, state: str, otherwise: str) -> None:
+    mark = prefix + hashlib.sha256(state.encode()).hexdigest()[:16]
+    if {name for name in folders.list_names(spark, folder) if name.startswith(prefix)} - {mark}:
+        raise FileExistsError(f"{folder} was begun with {otherwise}")
+    folders.touch(spark, f"{folder}/{mark}")
+
+
 def new_stamp() -> str:
     """The machine's local time as ``YYYY-MM-DD_HHMM``."""
     return datetime.now().strftime("%Y-%m-%d_%H%M")
@@ -95,7 +108,7 @@ class RunOutputs:
         return f"{self._named(year)}.csv"
 
     def problems(self, year: int) -> str:
-        """The list of malformed clocks and missing name parts."""
+        """The list of malformed clocks, missing name parts and impossible times."""
         return f"{self._named(year)}_problems"
 
     def all_paths(self, year: int) -> list[str]:

@@ -21,8 +21,9 @@ from creektally.plans.season import (
     season_rows,
     write_extract,
 )
+from creektally.plans.service_load import LEDGER
 from creektally.plans.visits import DEFAULT_YEAR, LAST_FULL_YEAR, load_season
-from creektally.sources.datasets import MARK_OPTION, require_new, write_dataset
+from creektally.sources.datasets import MARK_OPTION, read_dataset, require_new, write_dataset
 from creektally.sources.service import read_download
 from creektally.sources.snapshot import Snapshot, read_snapshot
 
@@ -51,6 +52,16 @@ def survey_receipts(spark: SparkSession, outputs: RunOutputs, year: int) -> Data
     return attach_totals(surveys, figures, "globalid", "globalid_x", figures.columns[1:])
 
 
+def line_receipts(spark: SparkSession, outputs: RunOutputs, year: int) -> DataFrame:
+    """What became of each line of an export. A reported survey's line has its receipt too."""
+    ledger = read_dataset(spark, f"{outputs.loaded_layers}/{LEDGER}")
+    is_survey = F.expr("layer = 'surveys' AND status = 'loaded'")
+    receipts = survey_receipts(spark, outputs, year)
+    reported = ledger.where(is_survey).join(receipts, "globalid", "left")
+    others = ledger.where(~is_survey).select("layer", "line_no", "status", "globalid")
+    return stack([others, reported]).withColumnRenamed("line_no", "line_position")
+
+
 def season_report_from_snapshot(
     spark: SparkSession, folder: str, year: int = LAST_FULL_YEAR, out: str | None = None
 ) -> DataFrame:

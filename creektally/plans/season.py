@@ -1,7 +1,7 @@
 """The season job: a backup of everything, then one year's CSV extract and five-table report.
 
 Every output is written once and marked when finished. To resume a run that stopped, start it again
-with the same data, output folder, options and stamp.
+with the same output folder and stamp. It is refused if the options or input files have changed.
 """
 
 from collections.abc import Iterator
@@ -10,13 +10,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creektally import schemas
 from creektally.execution import cached, run_together
 from creektally.operators.columns import require
 from creektally.operators.timestamps import filter_year
 from creektally.plans import layouts, tables
 from creektally.plans.backup import write_backup
-from creektally.plans.blockers import find_blockers
-from creektally.plans.outputs import RunOutputs, SeasonOptions, new_stamp
+from creektally.plans.blockers import find_blockers, impossible_times
+from creektally.plans.outputs import RunOutputs, SeasonOptions, new_stamp, pin_input
 from creektally.plans.roster import with_roster
 from creektally.plans.service_load import load_download
 from creektally.plans.visits import report_visits
@@ -28,6 +29,7 @@ from creektally.sources.datasets import (
     write_bundle,
     write_dataset,
 )
+from creektally.sources.service import number_lines, open_feature_files
 from creektally.sources.snapshot import Snapshot, read_snapshot
 
 
@@ -41,19 +43,23 @@ def season_rows(
 ) -> Iterator[tuple[dict[str, DataFrame], DataFrame]]:
     """The rows of the five report tables by name, and the joined sightings behind them.
 
-    The surveys with their rosters, which three tables share, stay cached while the context is open.
+    The surveys with their rosters and the year's joined records, which several tables share, stay
+    cached while the context is open.
     """
     surveys, live_fish, carcasses, observers = snapshot.declared()
     visits = report_visits(surveys, year, options.zone, options.cutover)
-    counted = require(live_fish, "strLiveSpecies") if options.legacy else live_fish
-    sightings = tables.sighting_rows(visits, live_fish)
-    with cached(with_roster(visits, observers, options.braced_ids)) as rostered:
+    with (
+        cached(with_roster(visits, observers, options.braced_ids)) as rostered,
+        cached(tables.sighting_rows(visits, live_fish)) as sightings,
+        cached(tables.find_rows(visits, carcasses)) as finds,
+    ):
+        counted = require(sightings, "strLiveSpecies") if options.legacy else sightings
         report = {
             layouts.METADATA: rostered,
             layouts.LIVE_FISH: tables.detail_table(sightings),
-            layouts.CARCASSES: tables.carcass_table(visits, carcasses),
+            layouts.CARCASSES: tables.detail_table(finds),
             layouts.LIVE_FISH_SUMMARY: tables.live_summary_table(rostered, counted),
-            layouts.CARCASS_SUMMARY: tables.carcass_summary_table(rostered, carcasses),
+            layouts.CARCASS_SUMMARY: tables.carcass_summary_table(rostered, finds),
         }
         yield report, sightings
 
@@ -96,7 +102,10 @@ def begin_season(snapshot: Snapshot, year: int, outputs: RunOutputs) -> None:
     """Write the backup and list the unusable values of all years. A strict run may stop here."""
     spark, surveys, observers = snapshot.surveys.sparkSession, snapshot.surveys, snapshot.observers
     outputs.options.pin(spark, outputs.backup)
-    writes = [partial(write_dataset, find_blockers(surveys, observers), outputs.problems(year))]
+    pin_input(outputs.backup, *snapshot)
+    times = impossible_times(snapshot.carcasses, "carcasses", *schemas.CARCASS_EPOCH_COLUMNS)
+    problems = find_blockers(surveys, observers).unionByName(times)
+    writes = [partial(write_dataset, problems, outputs.problems(year))]
     if not is_finished(spark, outputs.backup):
         writes.append(partial(write_backup, snapshot, outputs))
     run_together(spark, writes)
@@ -114,12 +123,10 @@ def run_season(snapshot: Snapshot, year: int, outputs: RunOutputs) -> None:
         return
 
     with season_rows(snapshot, year, options) as (report, sightings):
-        write_tables = partial(write_report, report, outputs, year)
-        if options.legacy:
-            write_tables()
-            return
-        with cached(sightings):
-            run_together(spark, [write_tables, partial(write_extract, sightings, outputs, year)])
+        writes = [partial(write_report, report, outputs, year)]
+        if not options.legacy:
+            writes.append(partial(write_extract, sightings, outputs, year))
+        run_together(spark, writes)
 
 
 def run_from_snapshot(
@@ -146,7 +153,24 @@ def run_from_download(
 ) -> RunOutputs:
     """Load a service download, setting its bad lines aside, and run the season job on it."""
     outputs = _open_run(lines.sparkSession, int(year), out, stamp, options)
-    loaded = load_download(lines, outputs.loaded_layers)
+    pin_input(outputs.loaded_layers, lines)
+    run_season(load_download(lines, outputs.loaded_layers).declared(), int(year), outputs)
+    return outputs
+
+
+def run_from_feature_files(
+    spark: SparkSession,
+    folder: str,
+    year: int | str,
+    out: str,
+    stamp: str | None = None,
+    options: SeasonOptions = SeasonOptions(),
+) -> RunOutputs:
+    """Run the season job on exported pages of JSON lines, and keep a ledger of every line."""
+    pages = open_feature_files(spark, folder)
+    outputs = _open_run(spark, int(year), out, stamp, options)
+    pin_input(outputs.loaded_layers, pages)
+    loaded = load_download(number_lines(pages), outputs.loaded_layers, with_ledger=True)
     run_season(loaded.declared(), int(year), outputs)
     return outputs
 

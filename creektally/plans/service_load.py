@@ -5,35 +5,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creektally import schemas
-from creektally.execution import scratch_folder, spread_out
-from creektally.operators.aggregates import latest_by
+from creektally.execution import cached, scratch_folder, spread_out
+from creektally.operators.aggregates import latest_by, with_group_totals
+from creektally.operators.columns import require
 from creektally.operators.joins import stack
 from creektally.sources.datasets import read_dataset, require_new, write_bundle
-from creektally.sources.service import bad_lines, parse_layer, read_download
+from creektally.sources.service import bad_lines, classify_lines, good_records, read_download
 from creektally.sources.snapshot import Snapshot, table_file, table_path
 
-QUARANTINE = "quarantine"
+QUARANTINE, LEDGER = "quarantine", "ledger"
 
 # What a record of each layer is about, and how many it counts.
 _SUBJECT = ("strStream", "strLiveSpecies", "strCarcassSpecies", "strLastName")
 _QUANTITY = ("intNumRedds", "intNumCarcasses")
 
 
-def current_features(lines: DataFrame, layer: str) -> DataFrame:
+def current_features(classified: DataFrame, layer: str) -> DataFrame:
     """One layer's records, each from the last line that delivered it, with that ``line_no``."""
-    features = parse_layer(lines, layer)
+    features = good_records(classified, layer)
     return latest_by(features, ["globalid"], "line_no").select(*features.columns)
 
 
-def load_download(lines: DataFrame, target: str) -> Snapshot:
+def line_statuses(classified: DataFrame) -> DataFrame:
+    """Every line once, as ``loaded``, ``superseded`` or ``bad``, with the id that it delivered."""
+    lines = classified.select("layer", "line_no", "feature.globalid")
+    last = F.max("line_no").alias("last_line")
+    good = with_group_totals(
+        require(lines, "globalid"), ["layer", "globalid"], last, spread_by="line_no"
+    )
+    status = F.when(F.col("line_no") == F.col("last_line"), "loaded").otherwise("superseded")
+    bad = lines.where("globalid IS NULL").withColumn("status", F.lit("bad"))
+    return bad.unionByName(good.select(*lines.columns, status.alias("status")))
+
+
+def load_download(lines: DataFrame, target: str, with_ledger: bool = False) -> Snapshot:
     """Write four typed tables and a quarantine of bad lines to ``target``, and open the tables.
 
     ``target`` is then a snapshot like any other. Beside its declared columns, each table has the
-    ``line_no`` that a record came from.
+    ``line_no`` that a record came from. ``with_ledger`` also writes the ``line_statuses``.
     """
-    spark, lines = lines.sparkSession, spread_out(lines, "line_no")
-    tables = {table_file(layer): current_features(lines, layer) for layer in schemas.LAYERS}
-    write_bundle({**tables, QUARANTINE: bad_lines(lines)}, target)
+    spark = lines.sparkSession
+    with cached(classify_lines(spread_out(lines, "line_no"))) as classified:
+        tables = {table_file(name): current_features(classified, name) for name in schemas.LAYERS}
+        ledger = {LEDGER: line_statuses(classified)} if with_ledger else {}
+        write_bundle({**tables, QUARANTINE: bad_lines(classified), **ledger}, target)
     origin = schemas.fields(line_no=schemas.INTEGER)
     return Snapshot._make(
         read_dataset(spark, table_path(target, layer), StructType(schema.fields + origin))

@@ -16,9 +16,9 @@ from creektally.operators.joins import attach_totals, join_children
 from creektally.operators.ordering import sort_report, with_row_number
 from creektally.plans import layouts
 from creektally.plans.carcasses import carcass_sums, carcasses_by_species
-from creektally.plans.live_fish import live_totals, with_counters
+from creektally.plans.live_fish import live_sums, with_counters
 from creektally.plans.roster import with_roster
-from creektally.plans.visits import DEFAULT_YEAR, load_season
+from creektally.plans.visits import DEFAULT_YEAR, load_season, on_visits
 
 # The year leads so that a table of many years can be written year by year without sorting again.
 REPORT_ORDER = ("survey_year", "strStream", "dtmDate_Pacific")
@@ -37,10 +37,10 @@ def detail_table(rows: DataFrame) -> DataFrame:
     return sort_report(rows, REPORT_ORDER, _SOURCE_ORDER)
 
 
-def carcass_table(visits: DataFrame, carcasses: DataFrame) -> DataFrame:
-    """Each carcass find beside its visit's context. Orphans drop out."""
+def find_rows(visits: DataFrame, carcasses: DataFrame) -> DataFrame:
+    """Each carcass find beside its visit's context, unsorted. Orphans drop out."""
     context = _context(visits, "ysnCarcasses", "CreationDate_Pacific")
-    return detail_table(join_children(context, _content(carcasses, schemas.CARCASSES.names)))
+    return join_children(context, _content(carcasses, schemas.CARCASSES.names))
 
 
 def protocol_table(sightings: DataFrame, new_protocol: bool = True) -> DataFrame:
@@ -50,14 +50,19 @@ def protocol_table(sightings: DataFrame, new_protocol: bool = True) -> DataFrame
     return detail_table(shown).select(*layouts.EXTRACT)
 
 
-def live_summary_table(rostered: DataFrame, live_fish: DataFrame) -> DataFrame:
-    """Every visit with its live counts per species, empty visits included."""
-    return _by_species(live_totals(rostered, live_fish, "left"), "strLiveSpecies")
+def live_summary_table(rostered: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Every visit, empty ones included, with its live counts per species.
+
+    ``sightings`` are those of these visits alone, each with its ``new_protocol``.
+    """
+    sums = live_sums(sightings)
+    rows = attach_totals(rostered, sums, "globalid", "parentglobalid", ["intLiveFish"])
+    return _by_species(rows, "strLiveSpecies")
 
 
-def carcass_summary_table(rostered: DataFrame, carcasses: DataFrame) -> DataFrame:
-    """Every visit with its carcass counts per named species, empty visits included."""
-    sums = carcass_sums(carcasses).withColumnRenamed("intNumCarcasses", "intTotalCarcasses")
+def carcass_summary_table(rostered: DataFrame, finds: DataFrame) -> DataFrame:
+    """Every visit, empty ones included, with the sums of its ``finds`` per named species."""
+    sums = carcass_sums(finds).withColumnRenamed("intNumCarcasses", "intTotalCarcasses")
     rows = attach_totals(rostered, sums, "globalid", "parentglobalid", ["intTotalCarcasses"])
     return _by_species(rows, "strCarcassSpecies")
 
@@ -88,7 +93,7 @@ def live_fish_detail(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR)
 
 def carcass_detail(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The Carcasses table: each find of a year with its survey's context and its position."""
-    rows = carcass_table(*load_season(spark, folder, year, "carcasses"))
+    rows = detail_table(find_rows(*load_season(spark, folder, year, "carcasses")))
     return unpack_position(rows.select(*layouts.REPORT[layouts.CARCASSES]))
 
 
@@ -99,27 +104,31 @@ def live_fish_summary(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
     nothing is evidence too.
     """
     visits, observers, live_fish = load_season(spark, folder, year, "observers", "live_fish")
-    rows = live_summary_table(with_roster(visits, observers), live_fish)
+    sightings = on_visits(live_fish, visits, "new_protocol")
+    rows = live_summary_table(with_roster(visits, observers), sightings)
     return rows.select(*layouts.REPORT[layouts.LIVE_FISH_SUMMARY])
 
 
 def carcass_summary(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Every survey of a year with its total, recounted and new carcasses per named species."""
     visits, observers, carcasses = load_season(spark, folder, year, "observers", "carcasses")
-    rows = carcass_summary_table(with_roster(visits, observers), carcasses)
+    rows = carcass_summary_table(with_roster(visits, observers), on_visits(carcasses, visits))
     return rows.select(*layouts.REPORT[layouts.CARCASS_SUMMARY])
 
 
 def live_fish_review(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """A year's live counts by survey, creek, date and species, without the empty surveys."""
-    totals = live_totals(*load_season(spark, folder, year, "live_fish"))
+    visits, live_fish = load_season(spark, folder, year, "live_fish")
+    sums = live_sums(on_visits(live_fish, visits, "new_protocol"))
+    totals = visits.join(sums, F.col("globalid") == F.col("parentglobalid"))
     rows = _by_species(totals, "strLiveSpecies").withColumnRenamed("globalid", "globalid_x")
     return rows.select(*layouts.LIVE_FISH_REVIEW)
 
 
 def carcass_review(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """A year's carcass counts by survey and species, with the unnamed that the summary drops."""
-    totals = carcasses_by_species(*load_season(spark, folder, year, "carcasses"), keep_unnamed=True)
+    visits, carcasses = load_season(spark, folder, year, "carcasses")
+    totals = carcasses_by_species(visits, on_visits(carcasses, visits), keep_unnamed=True)
     rows = _by_species(totals, "strCarcassSpecies").withColumnRenamed("globalid", "globalid_x")
     return rows.select(*layouts.CARCASS_REVIEW)
 

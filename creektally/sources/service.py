@@ -5,18 +5,27 @@ is known and its text is one complete JSON object whose attributes hold a text `
 good line, unknown attributes are ignored and a value of the wrong type becomes null.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
 from creektally import schemas
+from creektally.execution import materialize
 from creektally.functions.times import from_epoch_ms
 from creektally.operators.joins import stack
-from creektally.sources.snapshot import load
+from creektally.sources import folders
+from creektally.sources.snapshot import SnapshotError, load
 
 _GEOMETRY = "SHAPE"
-_END = "end_of_downloaded_line"
-_ID_ONLY = StructType(schemas.fields(globalid=schemas.TEXT))
+# No download can know this name, so none can imitate the mark that follows each of its lines.
+_END = f"end_{uuid.uuid4().hex}"
+_STRICT_JSON = {
+    "columnNameOfCorruptRecord": "broken",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def read_download(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,84 +33,112 @@ def read_download(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "service_features")
 
 
-def read_feature_lines(spark: SparkSession, **layer_files: str) -> DataFrame:
-    """A download kept as one JSON-lines file per layer, as in ``surveys="surveys.jsonl"``.
-
-    ``line_no`` grows along each file, though not in steps of one.
-    """
+def open_feature_files(spark: SparkSession, folder: str) -> DataFrame:
+    """An export's pages of JSON lines, from one folder per layer, ready for ``number_lines``."""
+    missing = [layer for layer in schemas.LAYERS if not folders.exists(spark, f"{folder}/{layer}")]
+    if missing:
+        raise SnapshotError(f"The export in {folder} has no folder for {', '.join(missing)}")
     return stack(
-        spark.read.text(path).select(
-            F.monotonically_increasing_id().alias("line_no"),
+        spark.read.text(f"{folder}/{layer}", lineSep="\n", recursiveFileLookup=True).select(
             F.lit(layer).alias("layer"),
+            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
+            F.col("_metadata.file_block_start").alias("stretch"),
             F.col("value").alias("feature_json"),
         )
-        for layer, path in layer_files.items()
+        for layer in schemas.LAYERS
     )
 
 
-def parse_layer(lines: DataFrame, layer: str) -> DataFrame:
-    """Every good line of one layer as a typed record, followed by its ``line_no``."""
-    schema = schemas.LAYERS[layer]
-    parsed = _parse(lines.where(F.col("layer") == layer), schema).where(_is_good())
-    return parsed.select(*(_typed(field).alias(field.name) for field in schema), "line_no")
+def number_lines(pages: DataFrame) -> DataFrame:
+    """Exported pages as a download, with each line's ``file`` and ``file_line``.
 
+    ``line_no`` numbers a layer's lines from 1, empty ones too, through its files in name order.
+    """
+    # The id counts up within the stretch of a file that one task reads. Saving the lines fixes it.
+    lines = materialize(pages.withColumn("id", F.monotonically_increasing_id()))
+
+    def shift_within(*scope: str) -> Column:
+        up_to_here = Window.partitionBy(*scope).orderBy("file", "stretch")
+        return F.sum("lines").over(up_to_here) - F.col("last_id")
+
+    place = ["layer", "file", "stretch"]
+    stretches = lines.groupBy(*place).agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+    shifts = {"in_layer": shift_within("layer"), "in_file": shift_within("layer", "file")}
+    return lines.join(materialize(stretches.withColumns(shifts)), place).selectExpr(
+        "id + in_layer AS line_no", "layer", "feature_json", "file", "id + in_file AS file_line"
+    )
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot be loaded, with their text and the ``reason``."""
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's parsed ``feature``, and the ``reason`` why it is bad: null if it is good.
+
+    Loading and quarantining both follow this one verdict. Only a bad line keeps its text.
+    """
+    # Filters are not pushed through a generator, so they cannot make Spark parse a line again.
+    parsed = lines.withColumn("parsed", F.explode(F.array(_parse(*_feature_fields()))))
+    feature = F.get("parsed.features", 0)
+    # The parser objects to a wrong type as it does to bad syntax. A second look at the few lines
+    # that it objects to, for no value at all, tells the two apart.
+    second_look = F.exists(F.array(_parse()), _is_one_object)
+    first_look = _is_one_object(F.col("parsed"))
+    complete = F.when(F.isnull("parsed.broken"), first_look).otherwise(second_look)
+    has_id = F.schema_of_variant(feature["attributes"]["globalid"]).eqNullSafe("STRING")
     reason = (
         F.when(F.col("layer").isNull() | ~F.col("layer").isin(*schemas.LAYERS), "unknown_layer")
-        .when(~_is_complete(), "not_a_json_object")
-        .when(~_is_good(), "no_globalid")
+        .when(~complete, "not_a_json_object")
+        .when(~has_id, "no_globalid")
     )
-    checked = _parse(lines, _ID_ONLY).select(*lines.columns, reason.alias("reason"))
-    return checked.where(F.col("reason").isNotNull())
+    values = feature["attributes"]
+    values = values.withField("globalid", values["globalid"].try_cast("string"))
+    judged = parsed.withColumn("reason", F.explode(F.array(reason)))
+    return judged.withColumns(
+        {
+            "feature": F.when(F.isnull("reason"), values.withField(_GEOMETRY, _point(feature))),
+            "feature_json": F.when(F.isnotnull("reason"), F.col("feature_json")),
+        }
+    ).drop("parsed")
+
+
+def good_records(classified: DataFrame, layer: str) -> DataFrame:
+    """Every good line of one layer as a typed record, followed by its ``line_no``."""
+    good = classified.where(F.isnull("reason") & (F.col("layer") == layer))
+    return good.select(*map(_typed, schemas.LAYERS[layer]), "line_no")
 
 
-def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``features`` and ``broken`` from one pass of the JSON parser.
+def bad_lines(classified: DataFrame) -> DataFrame:
+    """The lines that cannot be loaded, with their text and the ``reason``."""
+    return classified.where(F.isnotnull("reason")).drop("feature")
 
-    Values whose JSON type matters are read as variants, since the parser would quietly convert
-    them otherwise. It also stops after the first value of a text, so the line is put in an array
-    before an end mark, which is the second element only if the line is exactly one value.
-    """
-    texts = {field.name for field in schema if field.dataType == schemas.TEXT} - {"globalid"}
-    names = [name for name in schema.names if name != _GEOMETRY]
-    attributes = ", ".join(f"{name}: {'string' if name in texts else 'variant'}" for name in names)
-    geometry = "geometry: string, " if _GEOMETRY in schema.names else ""
-    feature = f"struct<attributes: struct<{attributes}>, {geometry}{_END}: boolean>"
-    envelope = F.from_json(
+
+def _feature_fields() -> list[str]:
+    """The attributes of all layers. The id is a variant, since its JSON type matters."""
+    declared = (field for layer in schemas.LAYERS.values() for field in layer)
+    kinds = {schemas.TEXT: "string", schemas.INTEGER: "long", schemas.TIME: "long"}
+    types = {field.name: kinds[field.dataType] for field in declared if field.name != _GEOMETRY}
+    types["globalid"] = "variant"
+    attributes = ", ".join(f"{name}: {kind}" for name, kind in types.items())
+    return [f"attributes: struct<{attributes}>", "geometry: struct<x: string, y: string>"]
+
+
+def _parse(*fields: str) -> Column:
+    """The parser stops after one value, so the line goes into an array before an end mark."""
+    return F.from_json(
         F.concat(F.lit('{"features":['), "feature_json", F.lit(f',{{"{_END}":true}}]}}')),
-        f"features array<{feature}>, broken string",
-        {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"},
+        f"features array<struct<{', '.join([*fields, f'{_END}: boolean'])}>>, broken string",
+        _STRICT_JSON,
     )
-    # Filters are not pushed through a generator, so they cannot make Spark parse a line again.
-    return lines.select("*", F.inline(F.array(envelope)))
 
 
-def _is_complete() -> Column:
-    whole = F.col("broken").isNull() & F.get("features", 1)[_END]
-    return F.coalesce(whole, F.lit(False))
+def _is_one_object(parsed: Column) -> Column:
+    return parsed["broken"].isNull() & F.get(parsed["features"], 1)[_END].isNotNull()
 
 
-def _is_good() -> Column:
-    globalid = F.get("features", 0)["attributes"]["globalid"]
-    return _is_complete() & F.schema_of_variant(globalid).eqNullSafe("STRING")
+def _typed(field: StructField) -> Column:
+    value = F.col("feature")[field.name]
+    return (from_epoch_ms(value) if field.dataType == schemas.TIME else value).alias(field.name)
 
 
-def _typed(field: StructField) -> Column:
-    feature = F.get("features", 0)
-    if field.name == _GEOMETRY:
-        return _point(F.try_parse_json(feature["geometry"]))
-    value = feature["attributes"][field.name]
-    if field.dataType == schemas.TEXT:
-        return value.cast("string")
-    integer = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
-    return from_epoch_ms(integer) if field.dataType == schemas.TIME else integer
-
-
-def _point(geometry: Column) -> Column:
-    x, y = (
-        F.nanvl(F.try_variant_get(geometry, f"$.{axis}", "double"), F.lit(None)).alias(axis)
-        for axis in "xy"
-    )
-    return F.when(geometry.isNotNull() & ~F.is_variant_null(geometry), F.struct(x, y))
+def _point(feature: Column) -> Column:
+    geometry = feature["geometry"]
+    x, y = (F.nanvl(geometry[axis].try_cast("double"), F.lit(None)).alias(axis) for axis in "xy")
+    return F.when(geometry.isNotNull(), F.struct(x, y))

@@ -51,16 +51,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of one table, in which zoned timestamps are read as UTC.
-
-    The files are not checked, so a column that they lack is null. ``read_verified`` checks them.
-    """
-    return read_table(spark, table_path(folder, name), schemas.TABLES[name])
+    """The declared columns of one table, checked as ``read_verified`` does."""
+    return load_all(spark, folder, name)[0]
 
 
 def load_all(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """The declared columns of several tables."""
-    return [load(spark, folder, name) for name in names]
+    """The declared columns of several tables, checked as ``read_verified`` does."""
+    tables = read_verified(spark, folder, *names)
+    return [table.selectExpr(*schemas.TABLES[name].names) for name, table in zip(names, tables)]
 
 
 def read_verified(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -14,13 +14,13 @@ from creektally.plans.receipts import live_fish_csv_extract
 from creektally.plans.season import read_report, season_rows, write_report
 from creektally.plans.visits import LAST_FULL_YEAR
 from creektally.sources.datasets import read_table
-from creektally.sources.service import parse_layer, read_download
+from creektally.sources.service import classify_lines, good_records, read_download
 from creektally.sources.snapshot import read_snapshot, table_path
 
 
 def downloaded_sightings(spark: SparkSession, folder: str) -> DataFrame:
     """The download's sighting layer as typed attributes and geometry, repeated lines included."""
-    return unpack_position(parse_layer(read_download(spark, folder), "live_fish"))
+    return unpack_position(good_records(classify_lines(read_download(spark, folder)), "live_fish"))
 
 
 def observer_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creektally import schemas
-from creektally.execution import run_together, scratch_folder
+from creektally.execution import cached, run_together, scratch_folder
 from creektally.operators.aggregates import latest_by
 from creektally.operators.joins import stack
-from creektally.sources.service import bad_lines, parse_layer
+from creektally.sources.service import bad_lines, classify_lines, good_records
 from creektally.sources.snapshot import Snapshot
 from creektally.sources.stored_tables import AppendedTable, KeyedTable
 from creektally.streaming.job import StreamJob
@@ -35,12 +35,13 @@ class ServiceIngest(StreamJob):
         self.quarantine = AppendedTable(spark, f"{folder}/quarantine", StructType(rejected))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        upserts = [partial(self._upsert, batch, name, version) for name in self.layers]
-        set_aside = partial(self.quarantine.append, bad_lines(batch), version)
-        run_together(self.spark, [*upserts, set_aside])
+        with cached(classify_lines(batch)) as classified:
+            upserts = [partial(self._upsert, classified, name, version) for name in self.layers]
+            set_aside = partial(self.quarantine.append, bad_lines(classified), version)
+            run_together(self.spark, [*upserts, set_aside])
 
-    def _upsert(self, lines: DataFrame, layer: str, version: int) -> None:
-        features = parse_layer(lines, layer).withColumn("deliveries", F.lit(1))
+    def _upsert(self, classified: DataFrame, layer: str, version: int) -> None:
+        features = good_records(classified, layer).withColumn("deliveries", F.lit(1))
         self.layers[layer].absorb(version, _last_delivered(features), _last_delivered)
 
     def snapshot(self) -> Snapshot:

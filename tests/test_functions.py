@@ -8,7 +8,6 @@ from zoneinfo import ZoneInfo
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from creektally.functions import clocks, geo, numbers, text, times
@@ -50,13 +49,11 @@ def test_clock_minutes(evaluate):
     assert evaluate(clocks.clock_minutes, invalid) == [None] * len(invalid)
 
 
-def test_a_strict_clock_fails_on_bad_text_but_not_on_null(evaluate):
+def test_a_clock_is_placed_on_its_day_even_in_a_skipped_hour(evaluate):
     def on_a_day(clock):
-        return clocks.at_clock(F.lit(date(2021, 3, 14)), clock, strict=True)
+        return clocks.at_clock(F.lit(date(2021, 3, 14)), clock)
 
-    assert evaluate(on_a_day, ["2:30", None]) == [at("2021-03-14 02:30"), None]
-    with pytest.raises(PySparkException, match="Not a clock time: 25:00"):
-        evaluate(on_a_day, ["25:00"])
+    assert evaluate(on_a_day, ["2:30", "25:00", None]) == [at("2021-03-14 02:30"), None, None]
 
 
 def test_duration_text_is_that_of_pandas(evaluate):
@@ -86,10 +83,20 @@ def test_text_reads_back_cut_to_whole_seconds(evaluate):
 def test_epoch_milliseconds(evaluate):
     millis = [0, -1, 1_615_689_000_123]
     decoded = [datetime(1970, 1, 1) + timedelta(milliseconds=value) for value in millis]
-    assert evaluate(times.from_epoch_ms, [*millis, 2**62, None]) == [*decoded, None, None]
+    assert evaluate(times.from_epoch_ms, [*millis, None]) == [*decoded, None]
     assert evaluate(times.to_epoch_ms, decoded) == millis
 
 
+def test_every_instant_that_a_timestamp_holds_is_decoded_and_written(evaluate):
+    def round_trip(value):
+        text = times.zoned_text(times.from_epoch_ms(value), "UTC")
+        return times.to_epoch_ms(times.parse_utc_text(text))
+
+    far = [1_636_095_600_000_000, -1_636_095_600_000_000, 9_223_371 * 10**9, -9_223_371 * 10**9]
+    assert evaluate(round_trip, far) == far
+    assert all(evaluate(lambda value: times.zoned_text(times.from_epoch_ms(value)), far))
+
+
 def test_skipped_and_repeated_local_times_have_no_utc(evaluate):
     expected = {
         "2021-03-14 01:59": "2021-03-14 09:59",

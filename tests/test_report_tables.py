@@ -9,7 +9,7 @@ from creektally.plans.live_fish import COUNTERS, live_fish_totals
 from creektally.plans.roster import rosters, with_roster
 from creektally.steps.rows import surveys_in_report_order
 from tests.comparing import assert_same_rows, rows_of, settings
-from tests.records import frame, observer, survey
+from tests.records import find, frame, observer, sighting, survey, write_folder
 from tests.worked_example import table
 
 
@@ -120,6 +120,20 @@ def test_braced_survey_ids_get_a_roster_on_request(spark):
     assert with_roster(surveys, observers, braced_ids=True).first().strFullName == "Jo Ash"
 
 
+def test_counts_that_a_table_does_not_show_cannot_overflow_it(spark, tmp_path):
+    huge = 2**63 - 1
+    redd = sighting("s1", intNumRedds=huge, strLiveFishRedd="Redd")
+    folder = write_folder(
+        tmp_path,
+        surveys=[survey("s1", "2021-12-01"), survey("old", "2019-12-01")],
+        live_fish=[redd, redd],
+        carcasses=[find("old", huge), find("old", huge), find("s1", 3)],
+    )
+    assert tables.carcass_summary(spark, folder).first().intTotalCarcasses == 3
+    assert tables.live_fish_summary(spark, folder).first().intNumRedds == 2
+    assert live_fish_totals(spark, folder).first().intNumRedds == 2
+
+
 def plan_of(spark, query, folder):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         return query(spark, folder)._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,7 @@
 """The jobs that write: the season run with its restart, the backup, and the backfill."""
 
 import csv
+import math
 import re
 from datetime import datetime
 from pathlib import Path
@@ -15,6 +16,7 @@ from creektally import schemas
 from creektally.plans import layouts, receipts, season, tables
 from creektally.plans.backfill import backfill, read_backfilled
 from creektally.plans.backup import back_up_folder, read_backup, restore_backup, write_backup
+from creektally.plans.comparison import compare_backups
 from creektally.plans.outputs import RunOutputs, SeasonOptions
 from creektally.sources import folders
 from creektally.sources.datasets import UnfinishedOutput, read_dataset
@@ -22,7 +24,7 @@ from creektally.sources.snapshot import SnapshotError, read_snapshot
 from creektally.statements import statement_for
 from tests.awkward_data import awkward_tables, feature_json
 from tests.comparing import assert_same_rows, assert_same_table, files_in, rows_of, run_sql
-from tests.records import arrow_table, at, observer, sighting, survey, write_folder
+from tests.records import arrow_table, at, find, observer, point, sighting, survey, write_folder
 from tests.worked_example import SEASON
 
 STAMP = "2025-02-10_0930"
@@ -127,10 +129,10 @@ def test_a_failed_run_resumes_without_redoing_finished_outputs(
     def run():
         return season.run_from_snapshot(spark, example_folder, 2021, str(tmp_path), STAMP)
 
-    carcass_table = tables.carcass_table
+    find_rows = tables.find_rows
     fails_midway = F.assert_true(F.col("globalid_y") != "c09").isNull()
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        patch.setattr(tables, "carcass_table", lambda *a: carcass_table(*a).where(fails_midway))
+        patch.setattr(tables, "find_rows", lambda *a: find_rows(*a).where(fails_midway))
         run()
     outputs = RunOutputs(str(tmp_path), STAMP)
     with pytest.raises(UnfinishedOutput):
@@ -168,6 +170,15 @@ def test_outputs_are_never_continued_with_other_options(spark, example_folder, t
         backfill(snapshot, f"{tmp_path}/years", 2021)
 
 
+def test_a_run_is_not_resumed_on_changed_data(spark, tmp_path):
+    folder, out = write_folder(tmp_path / "my data", surveys=[survey("s1")]), f"{tmp_path}/out"
+    season.begin_season(read_snapshot(spark, folder), 2022, RunOutputs(out, STAMP))
+    grown = arrow_table("surveys", [survey("s1"), survey("s2")])
+    pq.write_table(grown, f"{folder}/surveys.parquet")
+    with pytest.raises(FileExistsError, match="other input files"):
+        season.run_from_snapshot(spark, folder, 2022, out, STAMP)
+
+
 def test_the_legacy_edition(spark, example_folder, tmp_path):
     options = SeasonOptions(legacy=True)
     outputs = season.run_from_snapshot(spark, example_folder, "2021", str(tmp_path), None, options)
@@ -211,6 +222,53 @@ def test_a_restored_backup_is_its_source_to_the_second(spark, awkward_folder, tm
         assert_same_rows(rows_of(restored), expected)
 
 
+def test_far_off_epoch_values_survive_the_backup_and_impossible_ones_are_listed(spark, tmp_path):
+    times = [1_636_095_600_000_000, 2**62, -(2**63), None]
+    folder = write_folder(tmp_path, carcasses=[find("s1", CreationDate=time) for time in times])
+    outputs = RunOutputs(f"{tmp_path}/out", STAMP, SeasonOptions(legacy=True))
+    season.begin_season(read_snapshot(spark, folder), 2022, outputs)
+    restore_backup(spark, outputs.backup, f"{tmp_path}/new")
+    restored = read_snapshot(spark, f"{tmp_path}/new").carcasses
+    assert_same_rows(restored, read_snapshot(spark, folder).carcasses)
+    problems = read_dataset(spark, outputs.problems(2022)).select("problem", "bad_value")
+    assert_same_rows(problems, [("impossible_time", str(time)) for time in times[1:3]])
+
+
+def test_two_backups_are_compared_as_written(spark, tmp_path):
+    def backup_of(name, surveys, depths, **children):
+        folder = write_folder(tmp_path / name, **children)
+        table = arrow_table("surveys", surveys).append_column("depth.m", pa.array(depths))
+        pq.write_table(table, f"{folder}/surveys.parquet")
+        return back_up_folder(spark, folder)
+
+    earlier = backup_of(
+        "earlier",
+        [survey("same", "2022-11-01 20:00:00.1"), survey("moved"), survey("gone")],
+        [math.nan, 1.0, 1.0],
+        live_fish=[sighting("gone")],
+        observers=[observer("gone", "Jo", "Ash")],
+    )
+    later = backup_of(
+        "later",
+        [survey("same"), survey("moved", dtmDate=at("2023-01-01"), SHAPE=point(None, None))],
+        [math.nan, None],
+        live_fish=[sighting("moved"), sighting(None)],
+    )
+    expected = [
+        ("Metadata", "moved", "changed", "SHAPE,depth.m,dtmDate", 2022, 2023),
+        ("Metadata", "gone", "removed", None, 2022, None),
+        ("Live Fish", "live_fish-1", "changed", "parentglobalid", 2022, 2023),
+        ("Live Fish", "live_fish-2", "added", None, None, None),
+        ("Observers", "observers-1", "removed", None, 2022, None),
+    ]
+    assert_same_rows(compare_backups(spark, earlier, later), expected)
+
+    partial = read_snapshot(spark, f"{tmp_path}/later")
+    partial = partial._replace(live_fish=partial.live_fish.drop("ysnPairs"))
+    with pytest.raises(SnapshotError, match="column ysnPairs of Live Fish is missing"):
+        compare_backups(spark, earlier, write_backup(partial, RunOutputs(f"{tmp_path}/partial")))
+
+
 def test_undeclared_columns_reach_the_backup_and_come_back(spark, tmp_path):
     folder = write_folder(tmp_path / "data")
     surveys = arrow_table("surveys", [survey("s1")])

@@ -11,16 +11,24 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from creektally import execution, schemas
-from creektally.execution import materialize, scratch_folder
+from creektally.execution import materialize, release, releasing_working_tables, scratch_folder
 from creektally.operators.aggregates import sum_by
-from creektally.plans.service_load import current_features, load_download
+from creektally.plans.service_load import current_features, line_statuses, load_download
+from creektally.plans.tables import live_fish_summary
 from creektally.sources.datasets import UnfinishedOutput, read_dataset, read_table, write_dataset
 from creektally.sources.deliveries import in_deliveries
-from creektally.sources.service import bad_lines, parse_layer, read_download, read_feature_lines
+from creektally.sources.service import (
+    bad_lines,
+    classify_lines,
+    good_records,
+    number_lines,
+    open_feature_files,
+    read_download,
+)
 from creektally.sources.snapshot import SnapshotError, load, read_snapshot
 from creektally.sources.stored_tables import AppendedTable, KeyedTable
 from tests.awkward_data import NOTES, feature_json
-from tests.comparing import assert_same_rows, files_in, rows_of
+from tests.comparing import assert_same_rows, files_in, rows_of, settings
 from tests.records import arrow_table, at, frame, point, survey, table_of, write_folder
 
 
@@ -37,6 +45,14 @@ def test_every_fault_of_a_snapshot_is_named(spark, tmp_path):
     assert "table observers is missing" in str(failure.value)
 
 
+def test_a_query_fails_on_a_missing_column_and_does_not_count_it_as_null(spark, tmp_path):
+    folder = write_folder(tmp_path)
+    unsexed = arrow_table("live_fish", []).drop_columns("strLiveSex")
+    pq.write_table(unsexed, tmp_path / "live_fish.parquet")
+    with pytest.raises(SnapshotError, match="column live_fish.strLiveSex is missing"):
+        live_fish_summary(spark, folder)
+
+
 def test_zoned_timestamps_are_read_as_utc(spark, tmp_path):
     folder = write_folder(tmp_path)
     repeated_hour = at("2021-11-07 06:30")
@@ -99,6 +115,19 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_a_jobs_own_working_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            given, earlier = spark.read.parquet(f"{tmp_path}/input"), materialize(spark.range(3))
+            before = files_in(tmp_path)
+            with releasing_working_tables():
+                release(given, materialize(given))
+                assert files_in(tmp_path) == before
+                materialize(earlier)
+    assert files_in(tmp_path) == before
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -117,7 +146,8 @@ def test_deliveries_hold_the_whole_feed_in_stored_order(spark, awkward_folder):
 
 
 def download(spark, *texts, layer="live_fish"):
-    return frame(spark, "service_features", [{"layer": layer, "feature_json": t} for t in texts])
+    lines = [{"layer": layer, "feature_json": text} for text in texts]
+    return classify_lines(frame(spark, "service_features", lines))
 
 
 def test_bad_lines_are_told_apart(spark):
@@ -125,6 +155,7 @@ def test_bad_lines_are_told_apart(spark):
     good = '{"attributes": {"globalid": "a"}}'
     broken = [None, "", "7", good[:-1], good + "}", good * 2, f"[{good}]", good.replace('"', "'")]
     broken += [good + '],"fields":[', good + "]}", f"{good},{good}"]
+    broken += [good + ',{"end_of_downloaded_line":true}', good.replace("}}", ', "n": NaN}}')]
     no_id = ['{"error": {}}', good.replace('"a"', "7"), good.replace("globalid", "GLOBALID")]
     lines = download(spark, f" {good}\n", *broken, *no_id)
     reasons = bad_lines(lines).select("feature_json", "reason")
@@ -158,8 +189,8 @@ def test_damaged_lines_are_good_exactly_when_a_strict_parser_accepts_them(spark)
 
     table, good = download(spark, *lines), set(filter(is_good, lines))
     assert {text for (text,) in rows_of(bad_lines(table).select("feature_json"))} == lines - good
-    loaded = parse_layer(table, "live_fish").join(table, "line_no").select("feature_json")
-    assert {text for (text,) in rows_of(loaded)} == good
+    loaded, in_order = good_records(table, "live_fish").select("line_no"), list(lines)
+    assert {in_order[line_no - 1] for (line_no,) in rows_of(loaded)} == good
 
 
 def test_a_wrong_value_costs_only_itself(spark):
@@ -169,22 +200,61 @@ def test_a_wrong_value_costs_only_itself(spark):
         json.dumps({"attributes": {"intNumRedds": v, "EditDate": v, **ids}, "geometry": v})
         for v in wrong
     ]
-    parsed = parse_layer(download(spark, *lines), "live_fish")
+    parsed = good_records(download(spark, *lines), "live_fish")
     shown = parsed.select("globalid", "objectid", "intNumRedds", "EditDate", "SHAPE.x")
     assert rows_of(shown) == [("a", 2**40, None, None, None)] * len(wrong)
 
 
-def test_each_line_is_parsed_once(spark, sample_folder):
-    parsed = parse_layer(read_download(spark, sample_folder), "surveys")
-    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+def test_odd_keys_and_values_lose_neither_the_line_nor_its_position(spark):
+    # Made-up lines with repeated keys and with a key that looks like an end mark.
+    texts = [
+        '{"attributes":{"intNumRedds":{"k":1,"k":2},"globalid":"a","objectid":1}}',
+        '{"end_of_downloaded_line":"x","attributes":{"globalid":"b","objectid":2}}',
+        '{"attributes":{"globalid":"c"},"geometry":{"x":1.5,"z":1,"z":2,"y":-2}}',
+        '{"attributes":{"globalid":"d","CreationDate":1636095600000000}}',
+    ]
+    loaded = good_records(download(spark, *texts), "live_fish")
+    shown = loaded.select("globalid", "objectid", "intNumRedds", "SHAPE", F.year("CreationDate"))
+    assert rows_of(shown) == [
+        ("a", 1, None, None, None),
+        ("b", 2, None, None, None),
+        ("c", None, None, point(1.5, -2.0), None),
+        ("d", None, None, None, 53815),
+    ]
 
 
-def test_json_lines_files_load_with_the_last_copy_winning(spark, tmp_path):
-    copies = [survey("s1", strStream=name, SHAPE=point(-123.5, 46.0)) for name in ("Old", "New")]
-    (tmp_path / "surveys.jsonl").write_text("\n".join(map(feature_json, copies)))
-    lines = read_feature_lines(spark, surveys=f"{tmp_path}/surveys.jsonl")
-    loaded = current_features(lines, "surveys").select("strStream", "dtmDate", "SHAPE")
-    assert rows_of(loaded) == [("New", at("2022-11-01 20:00"), point(-123.5, 46.0))]
+def test_every_line_is_loaded_superseded_or_bad(spark, awkward_folder):
+    lines = read_download(spark, awkward_folder)
+    classified = classify_lines(lines)
+    statuses = line_statuses(classified).select("line_no", "status")
+    expected = {line_no: "superseded" for (line_no,) in rows_of(lines.select("line_no"))}
+    loaded = [(current_features(classified, layer), "loaded") for layer in schemas.LAYERS]
+    for rows, status in [*loaded, (bad_lines(classified), "bad")]:
+        expected |= {line_no: status for (line_no,) in rows_of(rows.select("line_no"))}
+    assert_same_rows(statuses, expected.items())
+
+
+def test_parsing_is_not_repeated_for_each_field(spark, sample_folder):
+    parsed = good_records(classify_lines(read_download(spark, sample_folder)), "surveys")
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2 and plan.count("ELSE exists(array(from_json") == 1
+
+
+def test_pages_are_numbered_by_name_whatever_their_sizes_and_splits(spark, tmp_path):
+    old, new = (feature_json(survey("s1", strStream=name)) for name in ("Old", "New"))
+    pages = {"page 1.jsonl": [old, ""], "page+2.jsonl": [old] * 300, "page-3.jsonl": ["", new]}
+    for layer in schemas.LAYERS:
+        (tmp_path / layer).mkdir()
+    for name, texts in reversed(pages.items()):
+        (tmp_path / "surveys" / name).write_text("".join(f"{text}\n" for text in texts))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        lines = number_lines(open_feature_files(spark, str(tmp_path)))
+
+    places = [(name, n, text) for name, texts in pages.items() for n, text in enumerate(texts, 1)]
+    shown = lines.select("line_no", F.substring_index("file", "/", -1), "file_line", "feature_json")
+    assert_same_rows(shown, [(line_no, *place) for line_no, place in enumerate(places, 1)])
+    loaded = current_features(classify_lines(lines), "surveys").select("strStream", "dtmDate")
+    assert rows_of(loaded) == [("New", at("2022-11-01 20:00"))]
 
 
 def test_a_loaded_download_is_a_snapshot_of_the_declared_columns(spark, awkward_folder, tmp_path):
