@@ -14,21 +14,34 @@ from pyspark.sql import SparkSession
 
 from creektally.catalog import find_queries, summary
 from creektally.edits.corrected import corrected_snapshot
+from creektally.execution import releasing_working_tables
 from creektally.plans.backfill import backfill
 from creektally.plans.backup import restore_backup
+from creektally.plans.comparison import compare_backups
 from creektally.plans.outputs import SeasonOptions
-from creektally.plans.season import BlockedSeason, run_from_download, run_from_snapshot
-from creektally.plans.visits import load_visits
+from creektally.plans.season import (
+    BlockedSeason,
+    run_from_download,
+    run_from_feature_files,
+    run_from_snapshot,
+)
 from creektally.quality.repairs import repair_snapshot
 from creektally.session import build_session
+from creektally.sources import folders
 from creektally.sources.datasets import FILE_FORMATS, UnfinishedOutput, require_new, write_dataset
 from creektally.sources.service import read_download
-from creektally.sources.snapshot import SnapshotError, load, read_snapshot, write_snapshot
+from creektally.sources.snapshot import (
+    SnapshotError,
+    load,
+    read_snapshot,
+    table_path,
+    write_snapshot,
+)
 from creektally.streaming.corrections import CarcassTotals, SyncActivity
 from creektally.streaming.ingest import ServiceIngest
 from creektally.streaming.matching import SightingMatcher
 from creektally.streaming.sessions import EntrySessions
-from creektally.streaming.sightings import FirstArrivals, RunTotals
+from creektally.streaming.sightings import FirstArrivals, RunTotals, stored_visits
 
 # The streaming jobs that need nothing but their feeds, and those that also need a snapshot.
 _FEED_JOBS = {
@@ -38,8 +51,10 @@ _FEED_JOBS = {
     "sync-activity": SyncActivity,
 }
 _SNAPSHOT_JOBS = {
-    "run-totals": lambda spark, out, data: RunTotals(out, *load_visits(spark, data)),
-    "first-arrivals": lambda spark, out, data: FirstArrivals(out, *load_visits(spark, data)),
+    "run-totals": lambda spark, out, data: RunTotals(spark, out, stored_visits(spark, data)),
+    "first-arrivals": (
+        lambda spark, out, data: FirstArrivals(spark, out, stored_visits(spark, data))
+    ),
     "carcass-totals": lambda spark, out, data: CarcassTotals(out, load(spark, data, "carcasses")),
 }
 
@@ -63,7 +78,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("creektally").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
-        args.run(spark, args)
+        with releasing_working_tables():
+            args.run(spark, args)
     except (SnapshotError, BlockedSeason, UnfinishedOutput, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -72,10 +88,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _season(spark: SparkSession, args: argparse.Namespace) -> None:
     run = (args.year, args.out, args.stamp, _options(args))
-    if args.from_service:
+    if not args.from_service:
+        outputs = run_from_snapshot(spark, args.data, *run)
+    elif folders.exists(spark, table_path(args.data, "service_features")):
         outputs = run_from_download(read_download(spark, args.data), *run)
     else:
-        outputs = run_from_snapshot(spark, args.data, *run)
+        outputs = run_from_feature_files(spark, args.data, *run)
     print(outputs.report(args.year))
 
 
@@ -87,6 +105,11 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     restore_backup(spark, args.backup, args.out)
 
 
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    require_new(spark, args.out)
+    write_dataset(compare_backups(spark, args.earlier, args.later), args.out, args.format)
+
+
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     snapshot = (corrected_snapshot if args.edits else read_snapshot)(spark, args.data)
     if args.repairs:
@@ -130,7 +153,11 @@ def _parser() -> argparse.ArgumentParser:
     season = commands.add_parser("season", help="write a backup and one year's extract and report")
     _add_report_arguments(season)
     season.add_argument("--year", type=int, required=True)
-    season.add_argument("--from-service", action="store_true", help="load service_features first")
+    season.add_argument(
+        "--from-service",
+        action="store_true",
+        help="start from the table service_features or else from JSON lines in DATA/<layer>/",
+    )
     season.add_argument("--stamp", help="resume the run that has this YYYY-MM-DD_HHMM stamp")
     season.add_argument("--strict", action="store_true", help="stop at bad clocks and names")
     season.set_defaults(run=_season)
@@ -145,6 +172,13 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("out", help="the folder of the new snapshot")
     restore.set_defaults(run=_restore)
 
+    compare = commands.add_parser("compare", help="list the records that differ between backups")
+    compare.add_argument("earlier", help="the earlier backup's folder")
+    compare.add_argument("later", help="the later backup's folder")
+    compare.add_argument("out", help="the new folder that receives the list")
+    compare.add_argument("--format", choices=FILE_FORMATS, default="parquet")
+    compare.set_defaults(run=_compare)
+
     correct = commands.add_parser("correct", help="write a corrected copy of a snapshot")
     correct.add_argument("data", help="the folder of input tables")
     correct.add_argument("out", help="the folder of the new snapshot")

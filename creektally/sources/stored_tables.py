@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creektally.execution import materialize
+from creektally.execution import materialize, release
 from creektally.operators.aggregates import latest_by
 from creektally.operators.joins import join_on
 from creektally.sources import folders
@@ -23,27 +23,41 @@ REMOVED = "removed"
 class AppendedTable:
     """A table that only grows: ``<folder>/version=<n>`` holds the rows that version n added."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partition_by = partition_by
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Write one version, unless it is there already."""
-        write_dataset(rows.select(*self.schema.names), self._path(version))
+        rows = rows.repartition(*self.partition_by) if self.partition_by else rows
+        path = self._path(version)
+        write_dataset(rows.select(*self.schema.names), path, partition_by=self.partition_by)
 
-    def newest_version(self, through: int | None = None) -> int:
-        """The greatest finished version, at most ``through``. It is -1 if there is none."""
-        candidates = reversed(self._listed(-1, through))
-        return next((v for v in candidates if is_finished(self.spark, self._path(v))), -1)
+    def has(self, version: int) -> bool:
+        """Whether a version is finished."""
+        return is_finished(self.spark, self._path(version))
 
-    def versions(self, after: int = -1, through: int | None = None) -> list[int]:
-        """The finished versions in a range, ascending."""
-        return [v for v in self._listed(after, through) if is_finished(self.spark, self._path(v))]
+    def versions(self) -> list[int]:
+        """The finished versions, ascending. With one writer, only the last can be unfinished."""
+        names = folders.list_names(self.spark, self.folder)
+        listed = sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
+        return listed if listed and self.has(listed[-1]) else listed[:-1]
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """All rows, or those added up to a version."""
-        return self.read_versions(self.versions(through=through)).drop("version")
+    def newest_version(self) -> int:
+        """The greatest finished version, or -1 if there is none."""
+        return max(self.versions(), default=-1)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.read_versions(self.versions()).drop("version")
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, each with its ``version``."""
@@ -51,23 +65,22 @@ class AppendedTable:
         if not versions:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, versions))
+        return reader.parquet(*map(self._path, versions)).select(*schema.names)
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/version={version}"
 
-    def _listed(self, after: int, through: int | None) -> list[int]:
-        names = folders.list_names(self.spark, self.folder)
-        listed = (int(name.partition("=")[2]) for name in names if name.startswith("version="))
-        return sorted(v for v in listed if v > after and (through is None or v <= through))
-
 
 class KeyedTable:
     """A table with one row per key, in which null is a key value like any other.
 
     ``<folder>/full`` holds complete copies and ``<folder>/changes`` the rows that each version
     replaced or removed. Reading lays the changes over the last copy before them; every
-    ``compact_every`` versions a new copy is written, which keeps reads short.
+    ``compact_every`` versions a new copy is written. Reading a given version therefore touches a
+    bounded number of folders, however old the table is.
+
+    ``block`` may name a key column with at most a few thousand values. Copies are then stored by
+    block, and ``rows_for`` opens only the blocks that it needs.
     """
 
     def __init__(
@@ -77,10 +90,12 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         compact_every: int = 50,
+        block: str | None = None,
     ):
         self.keys = list(keys)
         self.compact_every = compact_every
-        self._copies = AppendedTable(spark, f"{folder}/full", schema)
+        self.block = block
+        self._copies = AppendedTable(spark, f"{folder}/full", schema, [block] if block else [])
         self.columns = self._copies.schema.names
         flagged = StructType(self._copies.schema.fields[:]).add(REMOVED, "boolean")
         self.changes = AppendedTable(spark, f"{folder}/changes", flagged)
@@ -108,6 +123,9 @@ class KeyedTable:
         copy, later = self._versions(through)
         copied = self._copies.read_versions(copy).withColumn(REMOVED, F.lit(False))
         history = copied.unionByName(self.changes.read_versions(later))
+        if self.block:
+            blocks = wanted.agg(F.collect_set(self.block)).first()[0]
+            history = history.where(F.col(self.block).isin(blocks))
         matching = join_on(history, wanted.select(*self.keys), self.keys, "left_semi")
         return self._newest(matching, len(copy + later))
 
@@ -117,7 +135,7 @@ class KeyedTable:
         Versions start at 1, and a key may occur only once in a commit.
         """
         self.changes.append(rows.withColumn(REMOVED, F.lit(removed)), version)
-        if version - max(self._copies.newest_version(), 0) >= self.compact_every:
+        if version - max(self._last_copy(version), 0) >= self.compact_every:
             self._copies.append(self.read(through=version), version)
 
     def replace(self, version: int, before: DataFrame, after: DataFrame) -> None:
@@ -141,11 +159,17 @@ class KeyedTable:
         rows = materialize(incoming.select(*self.columns))
         held = self.rows_for(rows, through=version - 1)
         self.commit(version, combine(held.unionByName(rows)), removed)
+        release(rows)
+
+    def _last_copy(self, through: int) -> int:
+        return next(filter(self._copies.has, range(through, -1, -1)), -1)
 
     def _versions(self, through: int | None) -> tuple[list[int], list[int]]:
         """The version of the last complete copy, if any, and those of the changes after it."""
-        copied = self._copies.newest_version(through)
-        return [copied] if copied >= 0 else [], self.changes.versions(copied, through)
+        through = self.next_version() - 1 if through is None else through
+        copied = self._last_copy(through)
+        later = filter(self.changes.has, range(copied + 1, through + 1))
+        return [copied] if copied >= 0 else [], list(later)
 
     def _newest(self, history: DataFrame, versions: int) -> DataFrame:
         newest = latest_by(history, self.keys, "version") if versions > 1 else history

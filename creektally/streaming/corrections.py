@@ -8,12 +8,12 @@ from pyspark.sql.types import StructType
 
 from creektally import schemas
 from creektally.edits.merging import EditedTable
-from creektally.execution import run_together, scratch_folder
+from creektally.execution import materialize, release, run_together, scratch_folder
 from creektally.functions.times import local_day, seconds_between
 from creektally.operators.aggregates import sum_by
 from creektally.plans.carcasses import COUNTED_COLUMNS, carcass_sums
 from creektally.sources.snapshot import load
-from creektally.sources.stored_tables import AppendedTable, KeyedTable
+from creektally.sources.stored_tables import KeyedTable
 from creektally.streaming.job import StreamJob
 
 _GROUP = ("parentglobalid", "strCarcassSpecies")
@@ -25,6 +25,11 @@ _ACTIVITY = """
     sync_day date, edit_type string, edits bigint, delayed_edits bigint, clock_ahead_edits bigint
 """
 
+_SEEN = "block bigint, word bigint, bits bigint"
+_WORD = ["block", "word"]
+# Runs of 2**24 consecutive ids are dealt in turn to this many blocks.
+_BLOCK_BITS, _BLOCKS = 24, 1024
+
 # An edit that reaches the server later than this has waited on an offline device.
 DELAY_SECONDS = 24 * 3600
 
@@ -70,36 +75,44 @@ class SyncActivity(StreamJob):
 
     A repeat may come at any time, so every edit id has to be remembered. Spark's streaming
     ``dropDuplicates`` would hold them all as executor state and send all copies of an edit to one
-    task. Here copies merge before the shuffle, and the ids lie in a table of which a batch reads
-    only its own range.
+    task. Here copies merge before the shuffle, and an id is one bit in a table of 64-bit words. A
+    batch opens only the blocks of that table that its ids fall in, so a late edit costs one block.
     """
 
     feeds = {"live_fish_edits": ("edit_id", "edit_type", "synced_at", "EditDate")}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = AppendedTable(spark, f"{folder}/seen", f"edit_id bigint, {_ACTIVITY}")
+        self.seen = KeyedTable(spark, f"{folder}/seen", _SEEN, _WORD, block="block")
         self.activity = KeyedTable(spark, f"{folder}/activity", _ACTIVITY, _DAY_AND_TYPE)
 
     def prepare(self, edits: DataFrame) -> DataFrame:
         waited = seconds_between("EditDate", "synced_at")
+        edit_id, one = F.col("edit_id"), F.lit(1).cast("long")
         return edits.select(
-            "edit_id",
+            F.pmod(F.shiftright(edit_id, _BLOCK_BITS), F.lit(_BLOCKS)).alias("block"),
+            F.shiftright(edit_id, 6).alias("word"),
+            F.call_function("shiftleft", one, edit_id.bitwiseAND(63).cast("int")).alias("bits"),
             local_day("synced_at").alias("sync_day"),
             "edit_type",
-            F.lit(1).cast("long").alias("edits"),
+            one.alias("edits"),
             (waited > DELAY_SECONDS).cast("long").alias("delayed_edits"),
             (waited < 0).cast("long").alias("clock_ahead_edits"),
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
-        id_range = batch.select(F.min("edit_id"), F.max("edit_id")).first()
-        earlier = self.seen.read(version - 1).where(F.col("edit_id").between(*id_range))
-        fresh = batch.distinct().join(earlier.select("edit_id"), "edit_id", "left_anti")
-        self.seen.append(fresh, version)
-
+        edits = materialize(batch.distinct())
+        earlier = self.seen.rows_for(edits, version - 1).withColumnRenamed("bits", "seen")
+        compared = edits.join(earlier, _WORD, "left").fillna(0, ["seen"])
+        fresh = materialize(compared.where("bits & seen = 0"))
+        words = fresh.groupBy(*_WORD).agg(F.expr("bit_or(bits | seen) AS bits"))
         add_up = partial(sum_by, keys=_DAY_AND_TYPE, measures=_EDIT_COUNTS)
-        self.activity.absorb(version, add_up(self.seen.read_versions([version])), add_up)
+        commits = [
+            partial(self.seen.commit, version, words),
+            partial(self.activity.absorb, version, add_up(fresh), add_up),
+        ]
+        run_together(self.spark, commits)
+        release(edits, fresh)
 
     def result(self) -> DataFrame:
         return self.activity.read()

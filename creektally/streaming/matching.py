@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.codes import PROTOCOL_CUTOVER
-from creektally.execution import cached, run_together, scratch_folder
+from creektally.execution import (
+    cached,
+    materialize,
+    measured,
+    release,
+    run_together,
+    scratch_folder,
+)
 from creektally.functions.times import seconds_between
+from creektally.operators.aggregates import latest_by
 from creektally.operators.columns import require
-from creektally.operators.joins import lookup, stack
+from creektally.operators.joins import stack
 from creektally.plans.live_fish import protocol_name
 from creektally.plans.visits import as_visits
 from creektally.sources.stored_tables import AppendedTable, KeyedTable
@@ -29,7 +37,8 @@ class SightingMatcher(StreamJob):
 
     A stream-to-stream join would either drop late records at a watermark or hold every sighting in
     its state for good, those of a bulk upload all in one partition. Here a sighting is stored only
-    while it waits for its survey. Each survey and each sighting must be delivered only once.
+    while it waits for its survey. A survey may be delivered again, and its first delivery counts.
+    A sighting must be delivered only once.
     """
 
     feeds = {
@@ -47,7 +56,7 @@ class SightingMatcher(StreamJob):
         super().__init__(spark, folder)
         self.max_lag = max_lag
         self.cutover = cutover
-        self.surveys = AppendedTable(spark, f"{folder}/surveys", _SURVEY)
+        self.surveys = KeyedTable(spark, f"{folder}/surveys", _SURVEY, ["globalid_x"])
         self.waiting = KeyedTable(spark, f"{folder}/waiting", _SIGHTING, ["globalid_y"])
         self.matches = AppendedTable(spark, f"{folder}/matches", _MATCH)
 
@@ -68,24 +77,33 @@ class SightingMatcher(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         is_survey = F.col("globalid_y").isNull()
-        self.surveys.append(batch.where(is_survey), version)
-
+        mentioned = measured(batch.select("globalid_x").distinct())
+        known = materialize(self.surveys.rows_for(mentioned, version - 1))
+        delivered = batch.where(is_survey).select(*self.surveys.columns)
+        once_each = latest_by(delivered, ["globalid_x"], F.struct(*delivered.columns))
+        self.surveys.commit(version, once_each.join(known, "globalid_x", "left_anti"))
+        new = self.surveys.changes.read_versions([version]).select(*known.columns)
+
+        parents = known.unionByName(new).withColumn("found", F.lit(True))
         arrived = batch.where(~is_survey).select(*self.waiting.columns)
-        waited = self.waiting.read(version - 1).withColumn("waited", F.lit(True))
-        known = self.surveys.read(version).withColumn("found", F.lit(True))
-        sightings = stack([waited, arrived])
-        joined = lookup(sightings, known, ["globalid_x"], "left", spread_by="globalid_y")
+        # Only a new survey can end a wait.
+        freed = self.waiting.read(version - 1).join(new, "globalid_x")
+        freed = freed.withColumns({"found": F.lit(True), "waited": F.lit(True)})
+        joined = stack([freed, arrived.join(parents, "globalid_x", "left")])
+        with cached(joined.fillna(False, ["found", "waited"])) as paired:
+            self._commit(paired, version)
+        release(mentioned, known)
 
+    def _commit(self, paired: DataFrame, version: int) -> None:
         lag = seconds_between("survey_created", "created")
-        with cached(joined.fillna(False, ["found", "waited"])) as paired:
-            in_time = paired.where(F.abs(lag) <= self.max_lag.total_seconds())
-            matches = in_time.withColumn("lag_ms", (lag * 1000).cast("long"))
-            starts_or_stops_waiting = paired.where(F.col("found") == F.col("waited"))
-            commits = [
-                partial(self.matches.append, matches, version),
-                partial(self.waiting.commit, version, starts_or_stops_waiting, F.col("found")),
-            ]
-            run_together(self.spark, commits)
+        in_time = paired.where(F.abs(lag) <= self.max_lag.total_seconds())
+        matches = in_time.withColumn("lag_ms", (lag * 1000).cast("long"))
+        starts_or_stops_waiting = paired.where(F.col("found") == F.col("waited"))
+        commits = [
+            partial(self.matches.append, matches, version),
+            partial(self.waiting.commit, version, starts_or_stops_waiting, F.col("found")),
+        ]
+        run_together(self.spark, commits)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -1,9 +1,11 @@
 """Running figures per creek, year and species, from a stream of sightings.
 
-Both jobs match sightings to the stored visits that they were opened with. A sighting of any other
-survey is an orphan and is not looked at again, so store a survey before its sightings land.
+Both jobs open the stored visits anew for every batch, so they follow a growing table of surveys. A
+sighting whose survey is not stored by then is an orphan and is not looked at again.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,19 +19,24 @@ from creektally.streaming.job import StreamJob
 _RUN_SCHEMA = "strStream string, survey_year int, strLiveSpecies string"
 
 
+def stored_visits(spark: SparkSession, folder: str) -> Callable[[], DataFrame]:
+    """A function that opens a data folder's visits as they stand when it is called."""
+    return lambda: load_visits(spark, folder)[0]
+
+
 class RunTotals(StreamJob):
-    """Sightings, live fish and the latest day seen, for sightings of the given stored visits."""
+    """Sightings, live fish and the latest day seen, for sightings of the stored visits."""
 
     feeds = {"live_fish": ("parentglobalid", "strLiveSpecies", "strLiveSex", "ysnPairs")}
 
-    def __init__(self, folder: str, visits: DataFrame):
-        super().__init__(visits.sparkSession, folder)
-        self.visits = countable(visits)
+    def __init__(self, spark: SparkSession, folder: str, open_visits: Callable[[], DataFrame]):
+        super().__init__(spark, folder)
+        self.open_visits = open_visits
         schema = f"{_RUN_SCHEMA}, sightings bigint, live_total bigint, latest_day date"
         self.totals = KeyedTable(self.spark, f"{folder}/totals", schema, RUN)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        per_visit = fish_by_species(self.visits, batch).withColumnsRenamed(
+        per_visit = fish_by_species(countable(self.open_visits()), batch).withColumnsRenamed(
             {"fish": "live_total", "survey_day": "latest_day"}
         )
         self.totals.absorb(version, _add_up(per_visit), _add_up)
@@ -51,9 +58,9 @@ class FirstArrivals(StreamJob):
 
     feeds = {"live_fish": ("parentglobalid", "strLiveSpecies", "objectid", "globalid")}
 
-    def __init__(self, folder: str, visits: DataFrame):
-        super().__init__(visits.sparkSession, folder)
-        self.visits = located(visits)
+    def __init__(self, spark: SparkSession, folder: str, open_visits: Callable[[], DataFrame]):
+        super().__init__(spark, folder)
+        self.open_visits = open_visits
         first = "struct<first_day: date, objectid: bigint, globalid_y: string, globalid_x: string>"
         schema = f"{_RUN_SCHEMA}, first {first}"
         self.arrivals = KeyedTable(self.spark, f"{folder}/arrivals", schema, RUN)
@@ -71,7 +78,7 @@ class FirstArrivals(StreamJob):
             F.col("sighting.globalid").alias("globalid_y"),
             F.col("visit").alias("globalid_x"),
         )
-        placed = self.visits.join(per_visit, F.col("globalid") == F.col("visit"))
+        placed = located(self.open_visits()).join(per_visit, F.col("globalid") == F.col("visit"))
         candidates = placed.groupBy(*RUN).agg(F.min(sighting).alias("first"))
         announced = self.arrivals.read(version - 1).withColumnRenamed("first", "announced")
         compared = candidates.join(announced, list(RUN), "left")
@@ -91,11 +98,11 @@ def _unpacked(arrivals: DataFrame) -> DataFrame:
 
 def stream_live_fish_totals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the folder's sightings into in-season live counts per creek, year and species."""
-    job = RunTotals(out or scratch_folder(spark, "run-totals"), *load_visits(spark, folder))
-    return job.replay(folder)
+    out = out or scratch_folder(spark, "run-totals")
+    return RunTotals(spark, out, stored_visits(spark, folder)).replay(folder)
 
 
 def stream_first_arrivals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the folder's sightings into the first arrival per creek, year and species."""
-    job = FirstArrivals(out or scratch_folder(spark, "arrivals"), *load_visits(spark, folder))
-    return job.replay(folder)
+    out = out or scratch_folder(spark, "arrivals")
+    return FirstArrivals(spark, out, stored_visits(spark, folder)).replay(folder)

@@ -9,6 +9,7 @@ import pytest
 from creektally.catalog import find_queries
 from creektally.cli import main
 from creektally.sources.snapshot import read_snapshot
+from tests.awkward_data import feature_json
 from tests.comparing import files_in
 from tests.records import arrow_table, edit, point, sighting, survey, write_folder
 
@@ -34,6 +35,28 @@ def test_season_then_restore(spark, example_folder, tmp_path, capsys):
     (backup,) = tmp_path.glob("Bay_BKUP_*")
     assert main(["restore", str(backup), f"{tmp_path}/restored"]) == 0
     assert read_snapshot(spark, f"{tmp_path}/restored").live_fish.count() == 15
+    assert main(["compare", str(backup), str(backup), f"{tmp_path}/changes"]) == 0
+    assert pq.read_table(tmp_path / "changes").num_rows == 0
+
+
+def test_a_season_from_exported_pages_keeps_the_last_copy(tmp_path, capsys):
+    old, new = (feature_json(survey("s1", strStream=name)) for name in ("Old", "New"))
+    export = tmp_path / "export"
+    for layer in ("surveys", "live_fish", "carcasses"):
+        (export / layer).mkdir(parents=True)
+    for name, text in {"1": old, "2": f"{old}\n" * 50 + "cut off", "3": new}.items():
+        (export / "surveys" / f"{name}.jsonl").write_text(text)
+    command = ["season", str(export), f"{tmp_path}/out", "--year=2022", "--from-service"]
+    assert main(command) == 1 and not (tmp_path / "out").exists()
+    assert "no folder for observers" in capsys.readouterr().err
+
+    (export / "observers").mkdir()
+    assert main(command) == 0
+    report = capsys.readouterr().out.strip()
+    assert pq.read_table(f"{report}/Metadata")["strStream"].to_pylist() == ["New"]
+    (bad,) = pq.read_table(*tmp_path.glob("out/*_LOAD_*/quarantine")).to_pylist()
+    assert (bad["feature_json"], bad["line_no"], bad["file_line"]) == ("cut off", 52, 51)
+    assert bad["file"].endswith("/surveys/2.jsonl")
 
 
 def test_backfill_of_one_year(example_folder, tmp_path):

@@ -7,23 +7,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from creektally.plans.visits import as_visits, load_visits
+from creektally.plans.visits import as_visits
+from creektally.sources import folders
 from creektally.sources.snapshot import load
+from creektally.sources.stored_tables import AppendedTable, KeyedTable
 from creektally.statements import statement_for
 from creektally.streaming import corrections, ingest, matching, sessions, sightings
 from creektally.streaming.job import open_inbox
+from creektally.streaming.sightings import stored_visits
 from tests.awkward_data import awkward_tables
 from tests.comparing import assert_same_rows, assert_same_table, rows_of, run_sql
-from tests.records import arrow_table, at, frame, sighting, survey
+from tests.records import arrow_table, at, edit, frame, sighting, survey, write_folder
 
 JOBS = {
     ingest.stream_service_ingest: lambda spark, data, out: ingest.ServiceIngest(spark, out),
     sessions.stream_entry_sessions: lambda spark, data, out: sessions.EntrySessions(spark, out),
     sightings.stream_live_fish_totals: (
-        lambda spark, data, out: sightings.RunTotals(out, *load_visits(spark, data))
+        lambda spark, data, out: sightings.RunTotals(spark, out, stored_visits(spark, data))
     ),
     sightings.stream_first_arrivals: (
-        lambda spark, data, out: sightings.FirstArrivals(out, *load_visits(spark, data))
+        lambda spark, data, out: sightings.FirstArrivals(spark, out, stored_visits(spark, data))
     ),
     corrections.stream_carcass_totals_with_edits: (
         lambda spark, data, out: corrections.CarcassTotals(out, load(spark, data, "carcasses"))
@@ -89,7 +92,8 @@ def test_a_late_sighting_bridges_two_sessions(spark, tmp_path):
 
 def test_a_first_arrival_is_announced_once_and_corrected(spark, tmp_path):
     surveys = [survey("early", "2022-10-01 20:00"), survey("late", "2022-10-20 20:00")]
-    job = sightings.FirstArrivals(str(tmp_path), as_visits(frame(spark, "surveys", surveys)))
+    visits = as_visits(frame(spark, "surveys", surveys))
+    job = sightings.FirstArrivals(spark, str(tmp_path), lambda: visits)
     for number, parent in enumerate(["late", "late", "early"]):
         deliver(job, live_fish=[sighting(parent, globalid=f"f{number}", objectid=number)])
     announced = [rows_of(job.announcements(v).select("globalid_y")) for v in (1, 2, 3)]
@@ -108,7 +112,8 @@ def test_a_sighting_is_held_only_until_its_survey_arrives(spark, tmp_path):
 
 
 def test_a_running_job_takes_in_files_as_they_land(spark, tmp_path):
-    job = sightings.RunTotals(f"{tmp_path}/job", as_visits(frame(spark, "surveys", [survey("s1")])))
+    visits = as_visits(frame(spark, "surveys", [survey("s1")]))
+    job = sightings.RunTotals(spark, f"{tmp_path}/job", lambda: visits)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     running = job.start(open_inbox(spark, str(inbox), "live_fish"), every="100 milliseconds")
@@ -120,3 +125,49 @@ def test_a_running_job_takes_in_files_as_they_land(spark, tmp_path):
             assert job.result().first().live_total == landed
     finally:
         running.stop()
+
+
+@pytest.mark.parametrize("kind", [sightings.RunTotals, sightings.FirstArrivals])
+def test_a_survey_stored_after_the_start_is_counted(spark, tmp_path, kind):
+    data = write_folder(tmp_path / "data", surveys=[survey("s1")])
+    job = kind(spark, f"{tmp_path}/job", stored_visits(spark, data))
+    deliver(job, live_fish=[sighting("s1")])
+    write_folder(tmp_path / "data", surveys=[survey("s1"), survey("s2", strStream="Birch")])
+    deliver(job, live_fish=[sighting("s2", globalid="later")])
+    assert_same_rows(job.result().select("strStream"), [("Alder",), ("Birch",)])
+
+
+def test_a_survey_delivered_again_doubles_no_match(spark, tmp_path):
+    job = matching.SightingMatcher(spark, str(tmp_path))
+    for name in ("f1", "f2"):
+        fish = sighting("s1", globalid=name, CreationDate=at("2022-11-01 21:00"))
+        deliver(job, surveys=[survey("s1")] * 2, live_fish=[fish])
+    assert_same_rows(job.result().select("globalid_y"), [("f1",), ("f2",)])
+
+
+@pytest.mark.parametrize("kind", [matching.SightingMatcher, corrections.SyncActivity])
+def test_a_batch_opens_no_more_as_the_job_grows_old(spark, tmp_path, monkeypatch, kind):
+    def counting(function, weight):
+        return lambda *arguments: opened.append(weight(arguments[-1])) or function(*arguments)
+
+    job, opened, per_batch = kind(spark, str(tmp_path)), [], []
+    for table in vars(job).values():
+        if isinstance(table, KeyedTable):
+            table.compact_every = 2
+    monkeypatch.setattr(folders, "exists", counting(folders.exists, bool))
+    monkeypatch.setattr(AppendedTable, "read_versions", counting(AppendedTable.read_versions, len))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    working_tables = set(shared.iterdir())
+
+    for n in range(6):
+        fish = sighting(f"s{n}", globalid=f"f{n}", CreationDate=at("2022-11-01 21:00"))
+        edits = [edit(1, "add", fish) | {"edit_id": far} for far in (-1, 63, n * 2**40)]
+        feeds = {"surveys": [survey(f"s{n}")], "live_fish": [fish], "live_fish_edits": edits}
+        opened.clear()
+        deliver(job, **{feed: feeds[feed] for feed in job.feeds})
+        per_batch.append(sum(opened))
+
+    assert per_batch[4:] == per_batch[2:4] and set(shared.iterdir()) == working_tables
+    result = job.result()
+    counted = result.first().edits - 2 if kind is corrections.SyncActivity else result.count()
+    assert counted == 6
