@@ -1,6 +1,6 @@
 """A small convolutional classifier over UTF-8 bytes, in NumPy.
 
-Bytes are embedded, filters of several widths slide over a window, each keeps its strongest response,
+Bytes are embedded, filters of several widths slide over a window, each keeps its top response,
 and a softmax turns those into probabilities (Kim, "Convolutional neural networks for sentence
 classification", 2014).
 """

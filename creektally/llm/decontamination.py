@@ -1,4 +1,4 @@
-"""Finding benchmark text in a corpus with one Aho-Corasick automaton and one pass over each text."""
+"""Finding benchmark text in a corpus with one Aho-Corasick automaton and one pass per text."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -72,7 +72,7 @@ def find_benchmark_text(
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents, unchanged, in which ``find_benchmark_text`` with these options finds nothing."""
+    """The documents, unchanged, in which ``find_benchmark_text`` finds nothing."""
     clean = ~F.col("contaminated")
     return revise_texts(
         documents, lambda rows: find_benchmark_text(rows, benchmark, **options).where(clean)
@@ -92,7 +92,7 @@ def _benchmark_parts(
 
 
 def _build_automaton(items: DataFrame, window_words: int) -> ahocorasick.Automaton:
-    """Each window leads to its number, its length in words and the ids of the items that have it."""
+    """Each window leads to its number, its length in words and the ids of its items."""
     automaton = ahocorasick.Automaton()
     for item_id, text in items.collect():
         words = bytes(text).translate(_NORMAL_BYTES).split()

@@ -31,7 +31,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` rows.
 
-    Languages get equal shares of the sample, and each row gives an excerpt of up to 1,024 bytes from
+    Languages get equal shares of the sample, and each row gives an excerpt of up to 1 KiB from
     anywhere in its text. Both are picked by a hash of the text, so copies count once and the order
     of rows does not matter. Rows without a language or without a letter teach nothing. The defaults
     suit a handful of languages; raise all three for more.

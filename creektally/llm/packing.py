@@ -87,7 +87,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, its ``length`` and, for attention masks, its ``pieces``."""
+    """One row per sequence: its ``ids``, ``length`` and, for attention masks, its ``pieces``."""
     described = ("offset", "length", "doc_id", "piece")
     in_order = F.array_sort(F.collect_list(F.struct(F.struct(*described).alias("place"), "ids")))
     gathered = placed.groupBy("sequence_id").agg(

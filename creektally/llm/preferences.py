@@ -44,7 +44,7 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     - ``prompt`` and ``prompt_turns``: the shared turns, rendered once, and their number.
     - ``chosen_completion`` and ``rejected_completion``: the rest. The prompt followed by a
       completion is that whole conversation.
-    - ``chosen_mask`` and ``rejected_mask``: the ranges of the completion to train on, in code points
+    - ``chosen_mask`` and ``rejected_mask``: the parts of a completion to train on, in code points
       from 0 and without their end. They cover the text and closing marker of the trained role.
     - ``status``: ``ok``; ``identical``; ``one_sided`` if one conversation ends with the prompt; or
       ``different_prompts`` if they part at a turn that is not the trained role's on both sides.
@@ -56,7 +56,8 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
 
     def split(sides: Column) -> Column:
         chosen, rejected = sides[0], sides[1]
-        return once(_shared_turns(chosen, rejected), lambda n: _parts(chosen, rejected, n, template))
+        shared = _shared_turns(chosen, rejected)
+        return once(shared, lambda turns: _parts(chosen, rejected, turns, template))
 
     sides = F.array(_cleaned("chosen", template), _cleaned("rejected", template))
     return with_fields(pairs, once(sides, split)).drop("chosen", "rejected")

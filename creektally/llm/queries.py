@@ -47,7 +47,7 @@ def archived_pages(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The tokens of every line, which add up to those of its document. An empty text is one line."""
+    """The tokens of every line, which add up to those of its document. Empty text is one line."""
     counted = count_tokens(read_corpus_table(spark, folder, "documents"), LINES, rule="most")
     lines = counted.select("doc_id", "n_tokens", F.posexplode("sections").alias("line", "section"))
     return lines.select(
@@ -68,7 +68,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word windows of which benchmark items."""
     documents = read_corpus_table(spark, folder, "documents")
     benchmark = read_corpus_table(spark, folder, "benchmark")
     return find_benchmark_text(documents, benchmark, window_words=10).select(

@@ -39,11 +39,11 @@ def count_tokens(
 
     ``sections`` is a pattern whose matches each end a section, or an array of structs of name,
     start and end, in code points from 0 and without the end. A token that overlaps several sections
-    goes by ``rule`` to the one that holds ``most`` of its characters (the earlier of equals), to the
+    goes by ``rule`` to the one with ``most`` of its characters (the earlier of equals), to the
     ``first`` or to the ``last``.
 
     Adds ``n_tokens``, ``n_outside`` (tokens that touch no section) and ``sections``, each with its
-    ``name``, ``start``, ``end``, ``n_tokens`` and ``n_crossing``, the tokens that it got by the rule.
+    ``name``, ``start``, ``end``, ``n_tokens`` and ``n_crossing``, those that it got by the rule.
     Given sections are sorted and clipped to the text; an overlap belongs to the earlier one, and a
     null bound is that end of the text. A null text is empty, and a null array has no sections.
     Every row is treated on its own.
@@ -81,7 +81,8 @@ def count_field_tokens(
     for field, value in zip(fields, values):
         spans.append(F.struct(F.lit(field), start, start + F.length(value)))
         start += F.length(value) + len(separator)
-    joined = rows.withColumns({"text": F.concat_ws(separator, *values), "sections": F.array(*spans)})
+    text = F.concat_ws(separator, *values)
+    joined = rows.withColumns({"text": text, "sections": F.array(*spans)})
     return count_tokens(joined, F.col("sections"), rule, tokenizer_file)
 
 

@@ -16,7 +16,7 @@ from creektally.sources import folders
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
-_PAGE_COLUMNS = "page_id long, warc_target_uri string, warc_type string"
+_PAGE_COLUMNS = "page_id long, warc_target_uri string, warc_type string, warc_record_id string"
 
 
 def read_warc(spark: SparkSession, path: str, columns: str = DEFAULT_COLUMNS) -> DataFrame:
@@ -86,13 +86,15 @@ def restore_pages(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def responses() -> DataFrame:
-        columns = f"{_PAGE_COLUMNS}, warc_record_id string, payload binary"
+        columns = f"{_PAGE_COLUMNS}, payload binary"
         return read_warc(spark, path, columns).where("warc_type = 'response'")
 
-    headers = read_warc(spark, path, f"{_PAGE_COLUMNS}, warc_record_id string, warc_refers_to string")
+    headers = read_warc(spark, path, f"{_PAGE_COLUMNS}, warc_refers_to string")
     revisits = materialize(headers.where("warc_type = 'revisit'"))
     originals = responses().select(
-        F.col("warc_record_id").alias("warc_refers_to"), F.col("page_id").alias("refers_to"), "payload"
+        F.col("warc_record_id").alias("warc_refers_to"),
+        F.col("page_id").alias("refers_to"),
+        "payload",
     )
     revisited = possible_matches(originals, revisits, "warc_refers_to")
     resolved = lookup(revisits, revisited, ["warc_refers_to"], "left", spread_by="warc_record_id")
@@ -112,7 +114,7 @@ def _register(spark: SparkSession) -> None:
 
 
 def _records(planned: DataFrame, captured: datetime) -> DataFrame:
-    """A record's id follows from the time and its payload, and from its row unless it is revisitable."""
+    """An original has no ``row``, so its id follows from the time and its payload alone."""
     date = F.lit(captured.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ"))
     revisit = F.isnotnull("original")
     return planned.select(
@@ -135,4 +137,5 @@ def _records(planned: DataFrame, captured: datetime) -> DataFrame:
 def _record_id(*parts: Column) -> Column:
     """A name-based UUID, so that a task that is run again writes the same id."""
     name = F.md5(F.concat_ws(" ", *parts))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

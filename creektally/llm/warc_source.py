@@ -1,6 +1,6 @@
 """The ``warc`` format for ``spark.read`` and ``DataFrame.write``, as a Python data source.
 
-A column stands for the header of the same name, such as ``warc_target_uri`` for ``WARC-Target-URI``,
+A column stands for the header of its name, such as ``warc_target_uri`` for ``WARC-Target-URI``,
 and may be text or a whole number. These columns are special:
 
 - ``payload``: the record's content, without HTTP headers but otherwise as stored.
@@ -98,7 +98,8 @@ class WarcReader(api.DataSourceReader):
 
     def partitions(self) -> Sequence[Files]:
         archives = sorted(_list_archives(self.options["path"]), key=lambda f: (-f.size, f.path))
-        even_share = sum(file.size for file in archives) / int(self.options.get("min_partitions", 1))
+        tasks = int(self.options.get("min_partitions", 1))
+        even_share = sum(file.size for file in archives) / tasks
         limit = min(int(self.options.get("max_partition_bytes", _DEFAULT_BYTES)), even_share)
         planned, filled = [Files([])], 0
         for file in archives:
@@ -154,7 +155,8 @@ class WarcWriter(api.DataSourceArrowWriter):
         self.max_file_bytes = int(options.get("max_file_bytes", _DEFAULT_BYTES))
         self.suffix = {"gzip": ".warc.gz", "none": ".warc"}[options.get("compression", "gzip")]
         special = _BLOCK_COLUMNS + _UNWRITTEN_COLUMNS
-        self.header_names = {name: _header_name(name) for name in schema.names if name not in special}
+        columns = (name for name in schema.names if name not in special)
+        self.header_names = {name: _header_name(name) for name in columns}
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Files:
         file_system, folder = fs.FileSystem.from_uri(self.path)

@@ -56,7 +56,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {piece["doc_id"] for piece in pieces} == remaining
 
 
-@pytest.mark.parametrize("texts", [{}, {1: ("one word", "up"), 2: ("one word", "up"), 3: (ITEM, "up")}])
+@pytest.mark.parametrize(
+    "texts", [{}, {1: ("one word", "up"), 2: ("one word", "up"), 3: (ITEM, "up")}]
+)
 def test_a_whole_run(spark, tmp_path, texts):
     pieces = dicts_of(corpus_pipeline.run(spark, corpus_folder(tmp_path, texts)))
     assert [(piece["doc_id"], piece["length"]) for piece in pieces] == [(1, 3)] * bool(texts)

@@ -46,7 +46,8 @@ def test_random_texts(spark, max_states):
     texts.append(f"{prose(20_000, 2)} {prose(4, 1)}")
     documents = documents_of(spark, [(None, text) for text in texts + texts[-20:]])
     benchmark = table_of(spark, items, ITEMS)
-    rows = dicts_of(find_benchmark_text(documents, benchmark, window_words=4, max_states=max_states))
+    scanned = find_benchmark_text(documents, benchmark, window_words=4, max_states=max_states)
+    rows = dicts_of(scanned)
 
     assert len(rows) == len(texts) + 20
     for row in rows:
@@ -72,7 +73,8 @@ def test_questions_and_answers_with_clashing_columns(spark):
 def test_no_items_or_no_documents(spark):
     scanned = find_benchmark_text(documents_of(spark, [(1, "a b")]), table_of(spark, [], ITEMS))
     assert tuple(scanned.first()) == (1, "a b", 2, 0, [], [], False)
-    assert not dicts_of(find_benchmark_text(documents_of(spark, []), table_of(spark, [(1, "a")], ITEMS)))
+    benchmark = table_of(spark, [(1, "a")], ITEMS)
+    assert dicts_of(find_benchmark_text(documents_of(spark, []), benchmark)) == []
 
 
 def test_the_sample(spark, sample_folder):

@@ -24,7 +24,7 @@ def model(spark):
 
 def test_the_gradient_is_the_slope_of_the_loss():
     draw = np.random.default_rng(1)
-    weights = byte_cnn.Weights(*(part.astype(float) for part in byte_cnn.initial_weights(draw, 2, 3)))
+    weights = byte_cnn.Weights(*map(np.float64, byte_cnn.initial_weights(draw, 2, 3)))
     windows = draw.integers(256, size=(5, byte_cnn.WINDOW_BYTES), dtype=np.uint8)
     labels = draw.integers(3, size=5)
 
@@ -83,7 +83,7 @@ def test_the_sample_is_bounded_and_blind_to_order_and_copies(spark):
     assert language_id._sample(reordered.repartition(3), 20) == sample
 
 
-@pytest.mark.parametrize(("examples", "verdict"), [([], ("und", 0)), ([("a", "only")], ("only", 1))])
+@pytest.mark.parametrize(("examples", "verdict"), [([], ("und", 0)), ([("a", "xx")], ("xx", 1))])
 def test_too_few_languages(spark, examples, verdict):
     model = fit_language_model(table_of(spark, examples, LABELLED), steps=2)
     assert identify_languages(documents_of(spark, [(1, "word")]), model).first()[2:] == verdict

@@ -17,11 +17,13 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 
 def filled(turns):
-    return [(role or "unknown", text or "") for role, text in (t or (None, None) for t in turns or [])]
+    present = (turn or (None, None) for turn in turns or [])
+    return [(role or "unknown", text or "") for role, text in present]
 
 
 def rendered(turns, t):
-    return "".join(t.opening + role + t.after_role + text + t.closing + t.between for role, text in turns)
+    ending = t.closing + t.between
+    return "".join(t.opening + role + t.after_role + text + ending for role, text in turns)
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("### ", ": ", "🔚", "", "user")])
@@ -64,9 +66,10 @@ def test_content_cannot_pose_as_a_turn(spark):
 
 
 def test_turns_are_gathered_in_order_without_repeats(spark):
-    turns = [(1, 1, "b", "2nd"), (1, None, "a", "last"), *[(1, 0, None, "1st")] * 2, (1, 1, "c", "tie")]
+    turns = [(1, 1, "b", "2nd"), (1, None, "a", "last"), *[(1, 0, None, "1st")] * 2]
     turns += [(None, 0, "a", "stray"), (None, 1, "b", "another")]
-    gathered = gather_conversations(table_of(spark, turns, TURNS)).select("conv_id", "messages.text")
+    conversations = gather_conversations(table_of(spark, [*turns, (1, 1, "c", "tie")], TURNS))
+    gathered = conversations.select("conv_id", "messages.text")
     expected = [(1, ["1st", "2nd", "tie", "last"]), (None, ["stray"]), (None, ["another"])]
     assert_same_rows(gathered, expected)
 

@@ -33,7 +33,9 @@ def split_texts(rows):
     return {text for text, own in shards.items() if len(own) > 1}
 
 
-@pytest.mark.parametrize(("shards", "tolerance", "probes"), [(8, 0, 4096), (5, 0.05, 16), (1, 0, 64)])
+@pytest.mark.parametrize(
+    ("shards", "tolerance", "probes"), [(8, 0, 4096), (5, 0.05, 16), (1, 0, 64)]
+)
 def test_a_third_of_the_rows_are_copies(spark, monkeypatch, shards, tolerance, probes):
     monkeypatch.setattr(sharding, "PROBES_PER_PASS", probes)
     draw, hot = random.Random(1), prose(20, 0)
@@ -55,7 +57,7 @@ def test_a_third_of_the_rows_are_copies(spark, monkeypatch, shards, tolerance, p
 
 def test_few_huge_repeated_and_unnamed_rows_with_clashing_columns(spark):
     rows = [(1, prose(100_000, 1)), (2, "b"), (2, "b"), (None, None), (None, "c")]
-    documents = corpora.with_clashes(documents_of(spark, rows), "key", "_key", "_run", "size", "slot")
+    documents = corpora.with_clashes(documents_of(spark, rows), "key", "_key", "_run", "size")
     assigned = dicts_of(assign_shards(documents, 8))
     assert len(assigned) == len(rows)
     assert_balanced(assigned, 8, 0)

@@ -28,7 +28,8 @@ def spans_of():
 def owner_of(token, sections, rule):
     overlaps = {name: min(end, token[1]) - max(start, token[0]) for name, start, end in sections}
     met = [name for name, overlap in overlaps.items() if overlap > 0] or [None]
-    return {"first": met[0], "last": met[-1], "most": max(met, key=overlaps.get)}[rule], len(met) > 1
+    by_rule = {"first": met[0], "last": met[-1], "most": max(met, key=overlaps.get)}
+    return by_rule[rule], len(met) > 1
 
 
 def shape_of(row):
@@ -43,7 +44,8 @@ def test_spans_are_in_code_points(spans_of, file_name):
 
 
 def test_a_million_spaces_in_a_row():
-    starts, ends = span_encoder(vocabulary_path("byte_bpe_50k.tiktoken"))("é" + " " * 1_100_000 + "x")
+    encode = span_encoder(vocabulary_path("byte_bpe_50k.tiktoken"))
+    starts, ends = encode("é" + " " * 1_100_000 + "x")
     assert len(starts) == 1_100_001 and (starts[-1], ends[-1]) == (1_100_000, 1_100_002)
 
 

@@ -105,7 +105,8 @@ def test_a_task_that_ran_twice_counts_once(tmp_path):
 
 def test_pushed_filters_agree_with_spark(spark, tmp_path):
     rows = [(kind, n) for kind in ("response", "revisit", "", None) for n in (1, 2, None)]
-    headers = [{k: str(v) for k, v in zip(("WARC-Type", "N"), row) if v is not None} for row in rows]
+    named = (zip(("WARC-Type", "N"), row) for row in rows)
+    headers = [{name: str(value) for name, value in own if value is not None} for own in named]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(encode_record(own, b"x") for own in headers))
     columns = "warc_type string, n long"
     for condition in [

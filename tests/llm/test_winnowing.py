@@ -1,12 +1,16 @@
 """Winnowing against its definition and its guarantees."""
 
-import random
-
 import numpy as np
 import pytest
 
 from creektally.llm import winnowing
-from creektally.llm.winnowing import gram_hashes, likeness, rightmost_minima, winnow, with_fingerprint
+from creektally.llm.winnowing import (
+    gram_hashes,
+    likeness,
+    rightmost_minima,
+    winnow,
+    with_fingerprint,
+)
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, dicts_of, documents_of, prose
 from tests.records import table_of
