@@ -18,7 +18,7 @@ from creektally.llm.queries import read_corpus_table
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are mostly in one of the languages that the corpus is labelled with."""
+    """Keep the documents that are mostly in one of the languages that the labels name."""
     return drop_unidentified(docs, fit_language_model(docs), min_score=0.5)
 
 
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each from the Parquet that the one before wrote."""
+    """Apply all stages to the folder's documents, each reading the Parquet of the one before."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         result = materialize(stage(spark, docs, sf_dir))
