@@ -1,20 +1,25 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given. ``python corpus_pipeline.py DATA OUT`` runs
+them all and writes the assembled sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creektally.execution import materialize, release
+from creektally.execution import materialize, release, releasing_working_tables
 from creektally.llm.decontamination import drop_contaminated
 from creektally.llm.language_id import drop_unidentified, fit_language_model
 from creektally.llm.line_dedup import drop_repeated_lines
 from creektally.llm.minhash import MinHash
 from creektally.llm.near_dedup import drop_near_duplicates
-from creektally.llm.packing import pack_documents
+from creektally.llm.packing import assemble_sequences, pack_documents
 from creektally.llm.queries import read_corpus_table
+from creektally.session import build_session
+from creektally.sources.datasets import require_new, write_dataset
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean and pack a corpus for training.")
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="the new folder that receives the sequences")
+    args, spark = parser.parse_args(), build_session()
+    require_new(spark, args.out)
+    with releasing_working_tables():
+        write_dataset(assemble_sequences(run(spark, args.data)), args.out)
+
+
+if __name__ == "__main__":
+    main()
