@@ -19,16 +19,20 @@ _HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCo
 _PAGE_COLUMNS = "page_id long, warc_target_uri string, warc_type string, warc_record_id string"
 
 
-def read_warc(spark: SparkSession, path: str, columns: str = DEFAULT_COLUMNS) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, columns: str = DEFAULT_COLUMNS, where: Column | str = "true"
+) -> DataFrame:
     """The records of a WARC file or folder. ``warc_source`` describes the columns.
 
-    Call this anew for each differently filtered read: Spark 4.1 keeps the filters that it last
-    pushed into a Python source with the loaded table.
+    What ``where`` asks of the headers is decided before any payload is read. Later filters are kept
+    out of the source, because Spark 4.1 would apply the last one pushed to every use of the table.
     """
     _register(spark)
     reader = spark.read.format("warc").schema(columns)
     partitions = spark.sparkContext.defaultParallelism
-    return reader.load(folders.full_uri(spark, path), min_partitions=partitions)
+    records = reader.load(folders.full_uri(spark, path), min_partitions=partitions)
+    barrier = F.spark_partition_id() >= 0
+    return records.where(where).where(barrier)
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
@@ -85,20 +89,20 @@ def restore_pages(spark: SparkSession, path: str) -> DataFrame:
     if the response is not in the folder. Only payloads that are revisited are shuffled.
     """
 
-    def responses() -> DataFrame:
-        columns = f"{_PAGE_COLUMNS}, payload binary"
-        return read_warc(spark, path, columns).where("warc_type = 'response'")
+    def read(record_type: str, column: str) -> DataFrame:
+        wanted = F.col("warc_type") == record_type
+        return read_warc(spark, path, f"{_PAGE_COLUMNS}, {column}", where=wanted)
 
-    headers = read_warc(spark, path, f"{_PAGE_COLUMNS}, warc_refers_to string")
-    revisits = materialize(headers.where("warc_type = 'revisit'"))
-    originals = responses().select(
+    responses = read("response", "payload binary")
+    revisits = materialize(read("revisit", "warc_refers_to string"))
+    originals = responses.select(
         F.col("warc_record_id").alias("warc_refers_to"),
         F.col("page_id").alias("refers_to"),
         "payload",
     )
     revisited = possible_matches(originals, revisits, "warc_refers_to")
     resolved = lookup(revisits, revisited, ["warc_refers_to"], "left", spread_by="warc_record_id")
-    return stack([responses(), resolved]).select(
+    return stack([responses, resolved]).select(
         "page_id",
         F.col("warc_target_uri").alias("url"),
         F.col("warc_type").alias("record_type"),

@@ -9,7 +9,7 @@ and may be text or a whole number. These columns are special:
 
 Filters on header columns are decided before a block is touched, and a schema without ``payload``
 and ``http_headers`` reads no block at all. Files are opened by PyArrow, so the path may be local or
-on HDFS, S3 or GCS.
+on HDFS, S3 or GCS. ``creektally.llm.warc`` registers the format and is the safe way to use it.
 """
 
 import io

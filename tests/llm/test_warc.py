@@ -114,12 +114,19 @@ def test_pushed_filters_agree_with_spark(spark, tmp_path):
         "warc_type LIKE 're%' AND warc_type NOT LIKE '%sit' AND NOT (n <=> 2)",
         "warc_type IS NULL AND (n >= 2 OR n IS NULL)",
     ]:
-        filtered = read_warc(spark, str(tmp_path), columns).where(condition)
+        filtered = read_warc(spark, str(tmp_path), columns, where=condition)
         assert_same_rows(filtered, table_of(spark, rows, columns).where(condition))
         plan = filtered._jdf.queryExecution().executedPlan().toString()
         assert "BatchScan warc" in plan and not re.search(r"Filter .*warc_type", plan)
 
 
+def test_one_table_can_be_filtered_in_several_ways(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(ENCODINGS["plain"](numbered(BLOCKS)))
+    records = read_warc(spark, str(tmp_path), "n long")
+    assert_same_rows(records.where("n = 1").union(records.where("n = 2")), [(1,), (2,)])
+    assert records.count() == len(BLOCKS)
+
+
 def test_pages_come_back_exactly(spark, tmp_path, as_if_large):
     payloads = [*ODD_TEXTS, "é" * 49 + "x", "é" * 50, prose(200_000, 1), "\r\n\r\nWARC/1.1" * 20]
     rows = [(n, f"http://example.org/{n}", html) for n, html in enumerate(payloads * 2)]
