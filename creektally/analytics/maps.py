@@ -49,7 +49,7 @@ def spawning_grounds(
     )
     # North and the three to the east; the other four directions are seen from the other side.
     steps = F.explode(F.lit([1, column_height - 1, column_height, column_height + 1]))
-    links = (
+    links = materialize(
         cells.select("cell", steps.alias("step"))
         .select("cell", (F.col("cell") + F.col("step")).alias("neighbour"))
         .join(cells.select(F.col("cell").alias("neighbour")), "neighbour", "left_semi")

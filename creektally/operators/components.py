@@ -1,5 +1,6 @@
 """Connected components of a graph given as links."""
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import batched, count
 
@@ -13,6 +14,8 @@ from creektally.operators.joins import lookup
 
 # A task connects this many Arrow batches of links at a time, which bounds its memory.
 BATCHES_PER_PIECE = 100
+# Small pieces connect little, so a graph is not dealt out more thinly than this.
+MIN_LINKS_PER_TASK = 100_000
 
 
 def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -22,15 +25,16 @@ def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     left: tasks connect bounded pieces of it, every node moves to the first of its pieces' roots,
     and the links between those roots form the next, smaller graph. "First" is by a hash that
     changes with each pass, so the number of passes is logarithmic even for long chains (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    Brand and Todor, "In-database connected component analysis", 2020). ``links`` is read twice.
     """
     edges = links.toDF("node", "other")
-    levels = []
+    levels, size = [], edges.count()
     for seed in count():
-        level = materialize(_contract(edges, seed))
+        level = materialize(_contract(edges, size, seed))
         levels.append(level)
         labels = level.select("node", "parent")
-        if level.where("pieces > 1").isEmpty():
+        size = level.where("pieces > 1").agg(F.sum("pieces")).first()[0]
+        if not size:
             break
         touched = level.select(F.explode("roots").alias("node"), F.col("parent").alias("other"))
         moved = lookup(touched.distinct(), labels, ["node"], spread_by="other")
@@ -44,7 +48,7 @@ def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return _follow(nodes.withColumn("component", F.col(node)), "component", labels, spread_by=node)
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, size: int, seed: int) -> DataFrame:
     """Per linked node, the ``roots`` of the pieces it is in and the first of them as ``parent``."""
 
     def rank(column: str):
@@ -56,6 +60,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
         edges.where("node != other")
         .distinct()
         .orderBy("node", "other")
+        .coalesce(max(1, math.ceil(size / MIN_LINKS_PER_TASK)))
         .withColumns({"node_rank": rank("node"), "other_rank": rank("other")})
         .mapInArrow(_root_finder(BATCHES_PER_PIECE), f"node {kind}, root {kind}")
     )

@@ -45,7 +45,7 @@ def resolve_names(observers: DataFrame) -> DataFrame:
         .withColumn("text", ascii_lower("observer_name"))
     )
     names = materialize(names.withColumn("id", F.unhex(F.md5("text"))))
-    links = one_edit_links(names.select("id", "text").distinct())
+    links = materialize(one_edit_links(names.select("id", "text").distinct()))
     commonest = F.min_by("observer_name", F.struct(-F.col("row_count"), "observer_name"))
     people = with_group_totals(
         with_components(names, "id", links),

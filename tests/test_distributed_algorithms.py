@@ -71,6 +71,7 @@ def test_components_of_chains_hubs_and_loners(spark, as_if_large, monkeypatch):
     ]
     nodes = sorted({node for link in links for node in link} | {-1})
     monkeypatch.setattr(components, "BATCHES_PER_PIECE", 2)
+    monkeypatch.setattr(components, "MIN_LINKS_PER_TASK", 200)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         labelled = components.with_components(
             table_of(spark, [(node,) for node in nodes], "id long"),
