@@ -7,9 +7,8 @@ or two blocks and returns only the links that join something new. That happens i
 1. Every node meets one block of its heaviest bucket and that bucket's most central node. This
    takes linear time and unites a group of near copies however large it is.
 2. Buckets that still hold several groups are examined in full, leaving out the pairs inside a
-   group. So every candidate pair is either decided or connected anyway.
-
-A tile is screened on signatures first, and texts are fetched only for nodes that pass.
+   group. So every candidate pair is either decided or connected anyway. A node may now sit in many
+   tiles, so they are screened on signatures first, and only nodes that pass bring their text.
 """
 
 from functools import cache
@@ -25,14 +24,14 @@ from creektally.llm.key_filter import possible_matches, split_by_key
 from creektally.llm.minhash import VALUE_TYPE, MinHash
 from creektally.llm.tasks import arrow_function, each
 from creektally.operators.components import with_components
-from creektally.operators.joins import lookup
+from creektally.operators.joins import lookup, stack
 
 # A block holds about this many shingles and at most about this many nodes.
 BLOCK_SHINGLES = 2**18
 BLOCK_NODES = 256
 
 _TILE = ("bucket", "low_block", "high_block")
-_SEAT = (*_TILE, "block", "band", "component", "node")
+_SEAT = (*_TILE, "block", "band", "component", "node", "signature")
 
 
 def group_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -75,16 +74,14 @@ def _groups(documents: DataFrame, minhash: MinHash) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = _bucket_members(nodes, minhash)
-    near = _links(_seats_around_centres(members), nodes, documents, minhash)
-    unsettled = _unsettled(with_components(members, "node", near))
-    far = _links(_seats_across_groups(unsettled), nodes, documents, minhash)
+    candidates = _with_texts(nodes.join(members.select("node").distinct(), "node"), documents)
+    near = _verified(_seats_around_centres(members), candidates, minhash)
+    far = _links_across_groups(with_components(members, "node", near), candidates, minhash)
 
     by_text = with_components(nodes.select("digest", "node"), "node", near.union(far))
-    rows = materialize(
-        lookup(sketches.drop("signature"), by_text, ["digest"], "left", spread_by="document")
-        .select("document", "n_shingles", "component")
-    )
-    release(sketches, nodes, members, near, unsettled, far)
+    labelled = lookup(sketches.drop("signature"), by_text, ["digest"], "left", spread_by="document")
+    rows = materialize(labelled.select("document", "n_shingles", "component"))
+    release(sketches, nodes, members, candidates, near, far)
     firsts = rows.groupBy("component").agg(F.min("document").alias("first"))
     grouped = lookup(rows, firsts, ["component"], "left", spread_by="document")
     return grouped.withColumn("first", F.coalesce("first", "document"))
@@ -103,7 +100,7 @@ def _sketches(documents: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The nodes of every bucket that has several, with its number of them and their total weight."""
+    """The nodes of every bucket that has several, with their number and total weight."""
     width = minhash.band_rows * VALUE_TYPE.itemsize
     band = F.col("band")
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))))
@@ -118,39 +115,64 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
         .agg(F.count("*").alias("bucket_nodes"), F.sum("weight").alias("bucket_weight"))
         .where("bucket_nodes > 1")
     )
-    return _in_buckets(possible_matches(entries, shared, "bucket"), shared)
+    members = materialize(_in_buckets(possible_matches(entries, shared, "bucket"), shared))
+    release(shared)
+    return members
+
+
+def _in_buckets(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    return lookup(entries, buckets, ["bucket"], spread_by="node", row_counts="bucket_nodes")
+
+
+def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The nodes with their texts. Other documents are read but not shuffled."""
+    texts = documents.select(document_key().alias("document"), "text")
+    wanted = possible_matches(texts, nodes, "document").dropDuplicates(["document"])
+    joined = nodes.join(wanted, "document")
+    return materialize(joined.select("node", "signature", utf8("text").alias("text")))
 
 
 def _seats_around_centres(members: DataFrame) -> DataFrame:
     """Seat every node once, and add to each tile the member of its bucket with most company."""
-    company = F.sum("bucket_nodes").over(Window.partitionBy("node"))
-    ranked = members.withColumn("company", company)
-    centres = ranked.groupBy("bucket").agg(F.max(F.struct("company", "node")).node.alias("node"))
-    home = F.max(F.struct("bucket_weight", "bucket")).alias("home")
-    block = _block(_blocks(F.col("home.bucket_weight"))).alias("block")
-    seated = members.groupBy("node").agg(home).select("home.bucket", block, "node")
-    guests = seated.drop("node").distinct().join(centres, "bucket")
+    own_buckets, heft = Window.partitionBy("node"), F.struct("bucket_weight", "bucket")
+    ranked = members.select(
+        "bucket",
+        _block(_blocks(F.col("bucket_weight"))).alias("block"),
+        "node",
+        F.sum("bucket_nodes").over(own_buckets).alias("company"),
+        (F.max(heft).over(own_buckets) == heft).alias("seated"),
+    )
+    centre = F.max("best").over(Window.partitionBy("bucket"))["node"]
+    guests = (
+        ranked.groupBy("bucket", "block")
+        .agg(F.max(F.struct("company", "node")).alias("best"), F.max("seated").alias("seated"))
+        .withColumn("node", centre)
+    )
     any_band = F.lit(None).cast("int")
     tile = {"low_block": F.col("block"), "high_block": F.col("block"), "band": any_band}
-    return seated.unionByName(guests).distinct().withColumns(tile | {"component": F.col("node")})
+    return stack([ranked, guests]).where("seated").withColumns(tile | {"component": F.col("node")})
+
 
+def _links_across_groups(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Examine the buckets whose members are not yet all in one ``component``."""
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, and the ``largest`` of those."""
-    parts = members.groupBy("bucket", "bucket_nodes", "component").agg(F.sum("weight").alias("weight"))
+    def screen(tile: pa.Table) -> pa.Table:
+        return tile.take(np.unique(_promising_pairs(tile, minhash)))
+
+    bucket = ["bucket", "bucket_nodes"]
     mixed = materialize(
-        parts.groupBy("bucket", "bucket_nodes")
+        members.groupBy(*bucket, "component")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(*bucket)
         .agg(F.max(F.struct("weight", "component")).alias("largest"), F.count("*").alias("parts"))
         .where("parts > 1")
     )
-    return _in_buckets(members.drop("bucket_nodes"), mixed)
-
-
-def _in_buckets(entries: DataFrame, buckets: DataFrame) -> DataFrame:
-    joined = lookup(entries, buckets, ["bucket"], spread_by="node", row_counts="bucket_nodes")
-    members = materialize(joined)
-    release(buckets)
-    return members
+    seats = _seats_across_groups(_in_buckets(members.drop("bucket_nodes"), mixed))
+    signed = seats.join(candidates, "node").select(*_SEAT)
+    screened = signed.groupBy(*_TILE).applyInArrow(screen, signed.schema)
+    links = _verified(screened.drop("signature"), candidates, minhash)
+    release(mixed)
+    return links
 
 
 def _seats_across_groups(members: DataFrame) -> DataFrame:
@@ -177,26 +199,14 @@ def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _links(seats: DataFrame, nodes: DataFrame, documents: DataFrame, minhash: MinHash) -> DataFrame:
-    """Verified links that connect whatever is linked within a tile."""
-
-    def screen(tile: pa.Table) -> pa.Table:
-        return tile.take(np.unique(_promising_pairs(tile, minhash)))
+def _verified(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Links, confirmed on the texts, that connect whatever is linked within a tile."""
 
     def verify(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, minhash)
 
-    seats = materialize(seats.select(*_SEAT))
-    signatures = possible_matches(nodes.select("node", "document", "signature"), seats, "node")
-    signed = seats.join(signatures, "node")
-    screened = materialize(signed.groupBy(*_TILE).applyInArrow(screen, signed.schema))
-
-    texts = documents.select(document_key().alias("document"), "text")
-    wanted = possible_matches(texts, screened, "document").dropDuplicates(["document"])
-    tiles = screened.join(wanted, "document").withColumn("text", utf8("text")).groupBy(*_TILE)
-    links = materialize(tiles.applyInArrow(verify, "node long, other long"))
-    release(seats, screened)
-    return links
+    tiles = seats.join(candidates, "node").select(*_SEAT, "text").groupBy(*_TILE)
+    return materialize(tiles.applyInArrow(verify, "node long, other long"))
 
 
 def _promising_pairs(tile: pa.Table, minhash: MinHash) -> np.ndarray:
