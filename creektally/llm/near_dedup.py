@@ -9,14 +9,19 @@ or two blocks and returns only the links that join something new. That happens i
 2. Buckets that still hold several groups are examined in full, leaving out the pairs inside a
    group. So every candidate pair is either decided or connected anyway. A node may now sit in many
    tiles, so they are screened on signatures first, and only nodes that pass bring their text.
+
+Texts that share a long passage can crowd a bucket without being alike, and would make the second
+sweep quadratic. So a crowd first sheds every node with too many shingles of its own to match.
 """
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from creektally.execution import materialize, release
 from creektally.llm.columns import document_key, spare_name, utf8, with_fields
@@ -29,6 +34,8 @@ from creektally.operators.joins import lookup, stack
 # A block holds about this many shingles and at most about this many nodes.
 BLOCK_SHINGLES = 2**18
 BLOCK_NODES = 256
+# Beyond this many blocks, counting a bucket's shingles costs less than pairing its blocks.
+CROWD_BLOCKS = 16
 
 _TILE = ("bucket", "low_block", "high_block")
 _SEAT = (*_TILE, "block", "band", "component", "node", "signature")
@@ -108,6 +115,7 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
         F.xxhash64(band, F.substring("signature", band * width + 1, width)).alias("bucket"),
         "band",
         "node",
+        "n_shingles",
         F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_NODES)).alias("weight"),
     )
     shared = materialize(
@@ -159,22 +167,68 @@ def _links_across_groups(members: DataFrame, candidates: DataFrame, minhash: Min
     def screen(tile: pa.Table) -> pa.Table:
         return tile.take(np.unique(_promising_pairs(tile, minhash)))
 
-    bucket = ["bucket", "bucket_nodes"]
-    mixed = materialize(
-        members.groupBy(*bucket, "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy(*bucket)
-        .agg(F.max(F.struct("weight", "component")).alias("largest"), F.count("*").alias("parts"))
-        .where("parts > 1")
-    )
-    seats = _seats_across_groups(_in_buckets(members.drop("bucket_nodes"), mixed))
+    members = members.drop("bucket_nodes", "bucket_weight")
+    mixed = _mixed_buckets(members)
+    crowds = mixed.where(_blocks(F.col("bucket_weight")) > CROWD_BLOCKS)
+    if not crowds.isEmpty():
+        hopeless = _hopeless(_in_buckets(members, crowds), candidates, minhash)
+        members = materialize(members.join(hopeless, ["bucket", "node"], "left_anti"))
+        release(mixed)
+        mixed = _mixed_buckets(members)
+
+    seats = _seats_across_groups(_in_buckets(members, mixed))
     signed = seats.join(candidates, "node").select(*_SEAT)
     screened = signed.groupBy(*_TILE).applyInArrow(screen, signed.schema)
     links = _verified(screened.drop("signature"), candidates, minhash)
-    release(mixed)
+    release(members, mixed)
     return links
 
 
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several components, each with the ``largest`` and ``fewest`` shingles."""
+    parts = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("nodes"),
+        F.sum("weight").alias("weight"),
+        F.min("n_shingles").alias("fewest"),
+    )
+    buckets = parts.groupBy("bucket").agg(
+        F.sum("nodes").alias("bucket_nodes"),
+        F.sum("weight").alias("bucket_weight"),
+        F.min("fewest").alias("fewest"),
+        F.max(F.struct("weight", "component")).alias("largest"),
+    )
+    return materialize(buckets.where("largest.weight < bucket_weight"))
+
+
+def _hopeless(crowded: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that cannot reach the threshold with anyone in their bucket.
+
+    A node shares at most the shingles that some other node of a crowd has too, and its partner has
+    at least the bucket's ``fewest``. A collision of hashes can only spare a node.
+    """
+
+    def hash_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, text in zip(each(batch["node"]), each(batch["text"])):
+                hashes = np.fromiter(map(xxh3_64_intdigest, minhash.shingles(text)), np.uint64)
+                yield pa.record_batch({"node": [node], "shingles": [hashes.view(np.int64)]})
+
+    own = (
+        candidates.join(crowded, "node", "left_semi")
+        .select("node", "text")
+        .mapInArrow(hash_shingles, "node long, shingles array<long>")
+        .withColumn("shingle", F.explode("shingles"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    shared = F.col("n_shingles") - F.col("own")
+    at_best = shared / (F.col("own") + F.greatest("fewest", shared))
+    return crowded.join(own, "node").where(at_best < minhash.threshold).select("bucket", "node")
+
+
 def _seats_across_groups(members: DataFrame) -> DataFrame:
     """Pair every two blocks of a bucket, except those that hold its largest component."""
     total = F.col("bucket_weight")

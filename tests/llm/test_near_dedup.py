@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from creektally.llm import near_dedup
 from creektally.llm.minhash import VALUE_TYPE, MinHash
@@ -72,9 +73,10 @@ def test_pairs_at_the_threshold_survive_and_distant_ones_do_not():
     assert len(minhash.survivors(*signature_pairs(minhash, shared=40, own=20, count=200))) == 0
 
 
-@pytest.mark.parametrize("block_nodes", [256, 8])
-def test_crowds_chains_and_borderline_pairs(spark, as_if_large, monkeypatch, block_nodes):
-    monkeypatch.setattr(near_dedup, "BLOCK_NODES", block_nodes)
+@pytest.mark.parametrize("crowd_blocks", [1_000, 2])
+def test_crowds_chains_and_borderline_pairs(spark, as_if_large, monkeypatch, crowd_blocks):
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 8)
+    monkeypatch.setattr(near_dedup, "CROWD_BLOCKS", crowd_blocks)
     draw, crowd, chain, long = random.Random(1), words(100, 1), words(400, 2), words(30_000, 3)
     texts = [*ODD_TEXTS * 2, "One  two", "one\tTWO", "É a b c d", "é a b c d", *[prose(50, 4)] * 40]
     texts += [varied(crowd, draw.choice([1, 1, 1, 2, 3, 4]), draw) for _ in range(120)]
@@ -87,6 +89,19 @@ def test_crowds_chains_and_borderline_pairs(spark, as_if_large, monkeypatch, blo
     assert_same_rows(groups, by_all_pairs(texts, 4))
 
 
+def test_a_crowd_around_one_passage_is_not_paired_block_by_block(spark, monkeypatch):
+    def recording(members, seat=near_dedup._seats_across_groups):
+        paired.append(members.agg(F.max("bucket_nodes")).first()[0] or 0)
+        return seat(members)
+
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 4)
+    monkeypatch.setattr(near_dedup, "_seats_across_groups", recording)
+    paired, texts = [], [f"{prose(80, 1)} {prose(6 + n % 20, 100 + n)}" for n in range(600)]
+    groups = group_near_duplicates(documents_of(spark, enumerate(texts)))
+    assert_same_rows(groups, by_all_pairs(texts, 5))
+    assert paired[0] <= near_dedup.CROWD_BLOCKS * near_dedup.BLOCK_NODES
+
+
 def test_one_row_stays_despite_repeats_null_ids_and_clashing_columns(spark):
     text, other = prose(100, 1), prose(100, 2)
     rows = [(None, text), (7, text + " a"), *[(3, text + " b")] * 2, (3, other), (None, "alone")]
