@@ -19,8 +19,10 @@ from creektally.llm.packing_plan import plan_layouts
 from creektally.llm.tasks import each, expose_package
 from creektally.llm.tokenizing import ID_BYTES, id_bytes, id_encoder, vocabulary_path
 
-# Pieces of one length are numbered in groups of about this many, so a common length is spread.
+# Pieces of one length are numbered in groups of at least about this many, and in at most this many
+# groups per shuffle partition. So a common length is spread, and its list of groups stays short.
 RANK_GROUP_ROWS = 500
+_GROUPS_PER_PARTITION = 8
 
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 _SLOT_COLUMNS = ("length", "first_rank", "last_rank", "each", "first_sequence", "first_offset")
@@ -139,8 +141,9 @@ def _slot_table(counts: Mapping[int, int], capacity: int) -> pa.Table:
 
 def _with_rank(pieces: DataFrame, counts: Mapping[int, int], name: str) -> DataFrame:
     """Number the pieces of each length from 0: within hashed groups, plus the groups before."""
-    lengths = range(max(counts, default=0) + 1)
-    groups = long_array([math.ceil(counts.get(length, 1) / RANK_GROUP_ROWS) for length in lengths])
+    most = _GROUPS_PER_PARTITION * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_length = (counts.get(length, 1) for length in range(max(counts, default=0) + 1))
+    groups = long_array([min(math.ceil(count / RANK_GROUP_ROWS), most) for count in by_length])
     group, before = spare_name(pieces, "_group"), spare_name(pieces, "_before")
     salt = F.pmod(F.xxhash64("doc_id", "piece"), groups[F.col("length").cast("int")])
     grouped = pieces.withColumn(group, F.struct("length", salt.alias("salt")))
