@@ -1,7 +1,8 @@
-"""Opening tokenizer files once per worker, and the two kinds of encoding that the operators need."""
+"""Opening tokenizer files once per worker, and the two kinds of encoding that operators need."""
 
 import base64
 import os
+import re
 import struct
 from collections.abc import Callable, Sequence
 from functools import cached_property, lru_cache
@@ -19,7 +20,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A worker remembers the ids of this many words of up to this many bytes, in about 100 MB.
 CACHED_WORDS = 650_000
 _CACHED_WORD_BYTES = 32
-_SPACING_PROBE = b" It's  one, Two\t3.\n\nx y\r\n\x0b\x0c(end) "
+# The letters of Latin-1, none of which combines with its neighbour.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,:;!?]*)")
+_PROBE = f" It's  one, Two\t3.\n\nx: y;\r\n\x0b\x0c(end) {_LETTERS}?! "
 
 
 def vocabulary_path(file_name: str) -> str:
@@ -36,21 +40,15 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 def id_encoder(path: str) -> Callable[[bytes], bytes]:
     """A function from a UTF-8 text to its ``id_bytes``, without added special tokens.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Its words are
-    encoded once and then looked up, which is several times faster.
+    A tokenizer that splits at white space and punctuation gives a word the same ids wherever it
+    stands. Its words are encoded once and then looked up, which is several times faster. A probe
+    text shows whether this is such a tokenizer; any other encodes each text whole.
     """
     tokenizer = _open_json(path)
-
-    def whole(text: bytes) -> bytes:
-        [encoding] = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return id_bytes(encoding.ids)
-
-    known = _WordCache(whole)
-
-    def word_by_word(text: bytes) -> bytes:
-        return b"".join(map(known.__getitem__, text.split()))
-
-    return word_by_word if word_by_word(_SPACING_PROBE) == whole(_SPACING_PROBE) else whole
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    words, probe = _WordCache(tokenizer), " ".join([_PROBE, *added]).encode()
+    separable = words.encode_by_word(probe) == words.encode_whole(probe)
+    return words.encode_by_word if separable else words.encode_whole
 
 
 @lru_cache(maxsize=1)
@@ -82,17 +80,37 @@ def _open_json(path: str) -> Tokenizer:
 
 
 class _WordCache(dict):
-    """Frequent words are met early, so a full cache simply takes no more."""
+    """The ids of words. Frequent words are met early, so a full cache simply takes no more."""
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = encode
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._merge = tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+
+    def encode_whole(self, text: bytes) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return id_bytes(encoding.ids)
+
+    def encode_by_word(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
+        if not (plain := _PLAIN_WORD.fullmatch(word.decode())):
+            ids = self.encode_whole(word)
+        elif plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        else:
+            # Preparing a word costs more than merging it, and these letters are prepared already.
+            ids = id_bytes([token.id for token in self._merge(plain[1].translate(self._spelling))])
         if len(self) < CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
             self[word] = ids
         return ids
 
+    def _prepared(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
 
 class _RankFile:
     """A byte-level vocabulary. Its tokens tile the text, so their lengths give their offsets."""
@@ -126,4 +144,5 @@ class _RankFile:
         return self._encoding(r"(?s).+")
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        ranks = self._ranks
+        return tiktoken.Encoding("file", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})

@@ -61,8 +61,12 @@ def test_ids_are_those_of_the_whole_text(file_name, monkeypatch):
     tokenizer, encode = Tokenizer.from_file(path), id_encoder(path)
     parts = [*" \t\n\r\x0b\x0c\x1c\x85  ́'sStΣİ1.é鮭🐟", "'ll", "<|endoftext|>"]
     noise = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(2_000)]
+    latin = [*map(chr, range(32, 256)), *" .,!" * 9]
+    noise += ["".join(draw.choices(latin, k=20)) for _ in range(3_000)]
+    assert encode.__name__ == ("encode_by_word" if "word" in file_name else "encode_whole")
     for text in [*filter(None, ODD_TEXTS), *noise, "x" * 5_000]:
-        assert encode(text.encode()) == id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text.encode()) == id_bytes(expected)
 
 
 def test_plans_hold_every_piece_and_beat_plain_best_fit():
