@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creektally.execution import materialize, release
+from creektally.execution import materialize, materialize_alone, release
 from creektally.operators.aggregates import sum_by, with_group_totals
 from creektally.operators.components import with_components
 from creektally.operators.joins import lookup, stack
@@ -29,9 +29,14 @@ def crew_networks(
         )
     )
     surveys = members.select("name", F.lit(1).alias("survey_count"))
-    people = sum_by(stack([surveys, _partner_counts(members, small_crew)]), ["name"])
+    people = materialize_alone(
+        lambda: sum_by(stack([surveys, _partner_counts(members, small_crew)]), ["name"])
+    )
+    links = members.select("first_name", "name")
+    labelled = materialize_alone(with_components, people, "name", links)
+    release(members, people)
     networks = with_group_totals(
-        materialize(with_components(people, "name", members.select("first_name", "name"))),
+        labelled,
         ["component"],
         F.min("name").alias("network_id"),
         F.count("*").alias("network_size"),
@@ -91,7 +96,6 @@ def _reach(members: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy("circle")
         .agg((F.sum("people") - 1).alias("partners"))
     )
-    release(seated)
     return lookup(names, reached, ["circle"], spread_by="name").select("name", "partners")
 
 

@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache, partial
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _ROW_GROUP_BYTES = 128 * 2**20
 _MIN_TASK_BYTES = 2**20
 _PROCESS_FOLDER_LOCK = threading.Lock()
-_WORKING_TABLES: dict[DataFrame, str] = {}
+_WORKING_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_MADE_IN_BLOCK: ContextVar[list[DataFrame]] = ContextVar("working_tables")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -49,6 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _WORKING_TABLES[table] = path
+    _MADE_IN_BLOCK.get([]).append(table)
     return table
 
 
@@ -65,15 +69,23 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def releasing_working_tables() -> Iterator[None]:
-    """Release, at the end of a block, every working table that this process made during it.
-
-    Wrap a whole job in this, including the writing of its result, and only one job at a time.
-    """
-    earlier = set(_WORKING_TABLES)
+    """Release the working tables that a block makes when it ends. Write its result inside it."""
+    made = []
+    outer = _MADE_IN_BLOCK.set(made)
     try:
         yield
     finally:
-        release(*(set(_WORKING_TABLES) - earlier))
+        _MADE_IN_BLOCK.reset(outer)
+        release(*made)
+
+
+def materialize_alone(build: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize ``build(*arguments)``, and release the working tables made on the way."""
+    with releasing_working_tables():
+        materialize(build(*arguments))
+        result = _MADE_IN_BLOCK.get().pop()
+    _MADE_IN_BLOCK.get([]).append(result)
+    return result
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -96,7 +108,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
     All of them end before their results are returned or the first failure is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherited = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inherited]
     return [action.result() for action in running]
 
 

@@ -16,7 +16,7 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creektally.execution import materialize, materialize_all
+from creektally.execution import materialize, materialize_all, materialize_alone, release
 from creektally.functions.geo import EARTH_RADIUS_M, distance_m, earth_centred
 from creektally.operators.joins import lookup, stack
 
@@ -57,7 +57,11 @@ class NearbySearch:
             probes.withColumn("probe", F.monotonically_increasing_id()),
             self._distinct_points(targets),
         )
-        placed = self._placed_probes(probes)
+        nearest = materialize_alone(self._nearest, self._placed_probes(probes), points)
+        release(points)
+        return probes.join(nearest, "probe", "left").drop("probe")
+
+    def _nearest(self, placed: DataFrame, points: DataFrame) -> DataFrame:
         opened, leaves, counted = self._descend(self._enter_cubes(placed), points)
 
         # Breaking ties takes a sort. So the least distance is found first, and only the points at
@@ -76,14 +80,13 @@ class NearbySearch:
             .select("probe", "box", "matches", "bound")
         )
         match = F.struct(distance_m("probe_x", "probe_y", "x", "y").alias("distance_m"), "label")
-        nearest = (
+        return (
             self._matches(closest_boxes.join(placed, "probe"), leaves)
             .where("chord <= bound")
             .groupBy("probe", "matches")
             .agg(F.min(match).alias("nearest"))
             .select("probe", "matches", "nearest.*")
         )
-        return probes.join(nearest, "probe", "left").drop("probe")
 
     def _descend(
         self, frontier: DataFrame, points: DataFrame

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from creektally.analytics.abundance import live_and_dead
-from creektally.execution import materialize, materialize_all, release
+from creektally.execution import materialize, materialize_all, materialize_alone
 from creektally.functions import stored_column
 from creektally.operators.aggregates import sum_by
 from creektally.operators.columns import columns_of_type, require
@@ -42,12 +42,14 @@ def repair_snapshot(snapshot: Snapshot, coded_values: DataFrame) -> Snapshot:
         *(_replaced(rows, "parentglobalid", survey_link(n), ids) for n, rows in children.items()),
     )
 
-    compared = materialize(repaired.live_fish.select(*_COMPARED))
-    resent = materialize(resent_sightings(compared).select("globalid"))
-    release(compared)
+    resent = materialize_alone(_resent_ids, repaired.live_fish)
     return repaired._replace(live_fish=repaired.live_fish.join(resent, "globalid", "left_anti"))
 
 
+def _resent_ids(live_fish: DataFrame) -> DataFrame:
+    return resent_sightings(materialize(live_fish.select(*_COMPARED))).select("globalid")
+
+
 def _with_proper_codes(snapshot: Snapshot, coded_values: DataFrame) -> Snapshot:
     listed = require(coded_values, "code").where(F.col("layer").isin(*CODED_LAYERS))
     codes = listed.withColumn("loose", loosely("code")).take(_MAX_CODES + 1)

@@ -6,6 +6,7 @@ import statistics
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,12 +73,15 @@ def test_components_of_chains_hubs_and_loners(spark, as_if_large, monkeypatch):
     nodes = sorted({node for link in links for node in link} | {-1})
     monkeypatch.setattr(components, "BATCHES_PER_PIECE", 2)
     monkeypatch.setattr(components, "MIN_LINKS_PER_TASK", 200)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    working_tables = len(list(shared.iterdir()))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         labelled = components.with_components(
             table_of(spark, [(node,) for node in nodes], "id long"),
             "id",
             table_of(spark, links, "a long, b long"),
         )
+    assert len(list(shared.iterdir())) == working_tables + 1
     found = defaultdict(set)
     for node, component in rows_of(labelled):
         found[component].add(node)
