@@ -1,6 +1,6 @@
 """Values that the report cannot use: malformed clocks, missing name parts, impossible times."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.functions.clocks import is_clock
@@ -17,20 +17,17 @@ def find_blockers(surveys: DataFrame, observers: DataFrame) -> DataFrame:
     return clocks.where(~is_clock("bad_value")).unionByName(names.where("bad_value IS NULL"))
 
 
-def impossible_times(records: DataFrame, layer: str, *epoch_fields: str) -> DataFrame:
+def impossible_times(records: DataFrame, layer: str | Column, *epoch_fields: str) -> DataFrame:
     """In the same columns, the epoch milliseconds that no timestamp can hold."""
     times = require(_values(records, layer, "impossible_time", *epoch_fields), "bad_value")
     impossible = times.where(from_epoch_ms("bad_value").isNull())
     return impossible.withColumn("bad_value", F.col("bad_value").cast("string"))
 
 
-def _values(records: DataFrame, layer: str, problem: str, *fields: str) -> DataFrame:
-    return records.unpivot("globalid", list(fields), "field_name", "bad_value").select(
-        F.lit(layer).alias("layer"),
-        "globalid",
-        "field_name",
-        F.lit(problem).alias("problem"),
-        "bad_value",
+def _values(records: DataFrame, layer: str | Column, problem: str, *fields: str) -> DataFrame:
+    ids = [F.lit(layer).alias("layer"), "globalid"]
+    return records.unpivot(ids, list(fields), "field_name", "bad_value").select(
+        "layer", "globalid", "field_name", F.lit(problem).alias("problem"), "bad_value"
     )
 
 

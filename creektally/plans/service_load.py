@@ -9,12 +9,14 @@ from creektally.execution import cached, scratch_folder, spread_out
 from creektally.operators.aggregates import latest_by, with_group_totals
 from creektally.operators.columns import require
 from creektally.operators.joins import stack
+from creektally.plans.blockers import impossible_times
 from creektally.sources.datasets import read_dataset, require_new, write_bundle
 from creektally.sources.service import bad_lines, classify_lines, good_records, read_download
 from creektally.sources.snapshot import Snapshot, table_file, table_path
 
-QUARANTINE, LEDGER = "quarantine", "ledger"
+QUARANTINE, IMPOSSIBLE_TIMES, LEDGER = "quarantine", "impossible_times", "ledger"
 
+_TIMES = ("dtmDate", "CreationDate", "EditDate")
 # What a record of each layer is about, and how many it counts.
 _SUBJECT = ("strStream", "strLiveSpecies", "strCarcassSpecies", "strLastName")
 _QUANTITY = ("intNumRedds", "intNumCarcasses")
@@ -42,13 +44,18 @@ def load_download(lines: DataFrame, target: str, with_ledger: bool = False) -> S
     """Write four typed tables and a quarantine of bad lines to ``target``, and open the tables.
 
     ``target`` is then a snapshot like any other. Beside its declared columns, each table has the
-    ``line_no`` that a record came from. ``with_ledger`` also writes the ``line_statuses``.
+    ``line_no`` that a record came from. A time that no timestamp can hold is null there and listed
+    beside the quarantine. ``with_ledger`` also writes the ``line_statuses``.
     """
     spark = lines.sparkSession
     with cached(classify_lines(spread_out(lines, "line_no"))) as classified:
         tables = {table_file(name): current_features(classified, name) for name in schemas.LAYERS}
-        ledger = {LEDGER: line_statuses(classified)} if with_ledger else {}
-        write_bundle({**tables, QUARANTINE: bad_lines(classified), **ledger}, target)
+        tables[QUARANTINE] = bad_lines(classified)
+        values = classified.select("layer", "feature.*")
+        tables[IMPOSSIBLE_TIMES] = impossible_times(values, F.col("layer"), *_TIMES)
+        if with_ledger:
+            tables[LEDGER] = line_statuses(classified)
+        write_bundle(tables, target)
     origin = schemas.fields(line_no=schemas.INTEGER)
     return Snapshot._make(
         read_dataset(spark, table_path(target, layer), StructType(schema.fields + origin))

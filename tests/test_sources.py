@@ -11,7 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from creektally import execution, schemas
-from creektally.execution import materialize, release, releasing_working_tables, scratch_folder
+from creektally.execution import (
+    materialize,
+    materialize_all,
+    materialize_alone,
+    release,
+    releasing_working_tables,
+    scratch_folder,
+)
 from creektally.operators.aggregates import sum_by
 from creektally.plans.service_load import current_features, line_statuses, load_download
 from creektally.plans.tables import live_fish_summary
@@ -124,7 +131,8 @@ def test_only_a_jobs_own_working_tables_are_released(spark, tmp_path):
             with releasing_working_tables():
                 release(given, materialize(given))
                 assert files_in(tmp_path) == before
-                materialize(earlier)
+                copy = materialize_alone(lambda: materialize_all(earlier, given)[0])
+                assert len(list(tmp_path.iterdir())) == 3 and copy.count() == 3
     assert files_in(tmp_path) == before
 
 
@@ -264,6 +272,14 @@ def test_a_loaded_download_is_a_snapshot_of_the_declared_columns(spark, awkward_
     assert read_dataset(spark, f"{tmp_path}/quarantine").count() == 5 * 90
 
 
+def test_a_downloaded_time_that_no_timestamp_holds_is_listed(spark, tmp_path):
+    text = json.dumps({"attributes": {"globalid": "s1", "dtmDate": 2**62}})
+    lines = frame(spark, "service_features", [{"layer": "surveys", "feature_json": text}])
+    assert load_download(lines, str(tmp_path)).surveys.count() == 1
+    expected = [("surveys", "s1", "dtmDate", "impossible_time", str(2**62))]
+    assert rows_of(read_dataset(spark, f"{tmp_path}/impossible_times")) == expected
+
+
 @pytest.mark.parametrize("compact_every", [2, 50])
 def test_a_keyed_table_through_its_versions(spark, tmp_path, compact_every):
     def rows(*pairs):
