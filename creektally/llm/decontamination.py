@@ -53,7 +53,7 @@ def find_benchmark_text(
     side. An item without an id hits words but is not listed. Every row is scanned on its own.
 
     The automaton is broadcast, and takes about 50 bytes per state. A benchmark that may need more
-    than ``max_states`` is split by hash into parts that do not, at one more pass for each.
+    than ``max_states`` is split by hash into parts of about that size, at one more pass each.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")

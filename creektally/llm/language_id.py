@@ -5,7 +5,7 @@ from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creektally.llm import byte_cnn
@@ -63,11 +63,20 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """The documents, unchanged, that have a learned language with at least this score."""
+    """The documents, unchanged, that have a learned language with at least this score.
+
+    A model that has learned no language rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return documents.where(_has_letter())
     identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return revise_texts(documents, lambda rows: identify_languages(rows, model).where(identified))
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _predict(model: LanguageModel, texts: tuple[bytes, ...]) -> list[tuple[str, float]]:
     if not model.languages:
         return [(UNDETERMINED, 0.0)] * len(texts)
@@ -91,7 +100,7 @@ def _sample(labelled: DataFrame, max_examples: int) -> list[tuple[str, bytes]]:
     starts = F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))
     excerpt = F.substring(text, F.pmod(F.hash("text"), starts) + 1, _EXCERPT_BYTES)
     chosen = (
-        named.where(F.col("text").rlike(r"\p{L}"))
+        named.where(_has_letter())
         .groupBy("lang", slot)
         .agg(F.min(draw).alias("draw"))
         .select("lang", "draw")

@@ -88,6 +88,8 @@ def test_too_few_languages(spark, examples, verdict):
     model = fit_language_model(table_of(spark, examples, LABELLED), steps=2)
     assert identify_languages(documents_of(spark, [(1, "word")]), model).first()[2:] == verdict
     assert dicts_of(identify_languages(documents_of(spark, []), model)) == []
+    kept = drop_unidentified(documents_of(spark, enumerate(["word", "42", None])), model, 0.5)
+    assert dicts_of(kept) == [{"doc_id": 0, "text": "word"}]
 
 
 def test_held_out_accuracy(spark, sample_folder):
