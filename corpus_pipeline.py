@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creektally.execution import materialize, release, releasing_working_tables
+from creektally.execution import materialize_alone, release, releasing_working_tables
 from creektally.llm.decontamination import drop_contaminated
 from creektally.llm.language_id import drop_unidentified, fit_language_model
 from creektally.llm.line_dedup import drop_repeated_lines
@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, each reading the Parquet of the one before."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        result = materialize(stage(spark, docs, sf_dir))
+        result = materialize_alone(stage, spark, docs, sf_dir)
         release(docs)
         docs = result
     return docs
