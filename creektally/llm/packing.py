@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from creektally.execution import materialize
 from creektally.llm.columns import long_array, spare_name, utf8
 from creektally.llm.packing_plan import plan_layouts
-from creektally.llm.tasks import each, expose_package
+from creektally.llm.tasks import each, prepare_workers
 from creektally.llm.tokenizing import ID_BYTES, id_bytes, id_encoder, vocabulary_path
 
 # Pieces of one length are numbered in groups of at least about this many, and in at most this many
@@ -55,7 +55,7 @@ def cut_into_pieces(
             for first in range(0, batch.num_rows, _DOCUMENTS_PER_BATCH):
                 yield _cut_batch(batch.slice(first, _DOCUMENTS_PER_BATCH), path, capacity, end_id)
 
-    expose_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = documents.select("doc_id", utf8("text").alias("text"))
     return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, {_PIECE_COLUMNS}")
 

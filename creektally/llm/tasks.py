@@ -8,12 +8,18 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers that share this file system import the package from where it lies.
 
-    Workers on other machines need it installed or sent with ``--py-files``.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and send them texts in small batches.
+
+    Workers on other machines need the package installed or sent with ``--py-files``. A batch is
+    held several times over outside the Java heap, so unless the session sets its own limit, this
+    one is set for it.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     root = str(Path(__file__).parents[2])
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
@@ -29,7 +35,7 @@ def arrow_function(
     It is declared nondeterministic only so that Spark does not copy it into a later filter, which
     would do its work twice.
     """
-    expose_package(spark)
+    prepare_workers(spark)
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 

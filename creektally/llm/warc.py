@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creektally.execution import materialize, release
 from creektally.llm.columns import utf8
 from creektally.llm.key_filter import possible_matches
-from creektally.llm.tasks import expose_package
+from creektally.llm.tasks import prepare_workers
 from creektally.llm.warc_source import DEFAULT_COLUMNS, WarcSource
 from creektally.operators.joins import lookup, stack
 from creektally.sources import folders
@@ -112,7 +112,7 @@ def restore_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _register(spark: SparkSession) -> None:
-    expose_package(spark)
+    prepare_workers(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 
