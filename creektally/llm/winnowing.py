@@ -26,36 +26,34 @@ _SCRAMBLER = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def with_fingerprint(
-    rows: DataFrame,
-    text: ColumnOrName = "text",
-    name: str = "fingerprint",
-    gram: int = 20,
-    window: int = 21,
+    rows: DataFrame, *, gram: int = 20, window: int = 21, **texts: ColumnOrName
 ) -> DataFrame:
     """Add a struct of the chosen ``hashes`` and their ``positions``, in code points from 0.
 
+    ``texts`` names each new column and what it is made from, by default ``fingerprint="text"``.
     A text that is too short for a window keeps its least hash, and one too short for a gram is
     hashed whole. Null, empty and blank texts have no hashes. Every row is treated on its own.
     """
     if gram < 1 or window < 1:
         raise ValueError("Grams and windows cannot be empty")
 
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        chosen = [winnow(text.decode(), gram, window) for text in each(texts)]
+    def fingerprints(batch: pa.Array) -> pa.Array:
+        chosen = [winnow(text.decode(), gram, window) for text in each(batch)]
         hashes = pa.array([hashes for hashes, _ in chosen], pa.list_(pa.int64()))
         positions = pa.array([positions for _, positions in chosen], pa.list_(pa.int32()))
         return pa.StructArray.from_arrays([hashes, positions], ["hashes", "positions"])
 
     result_type = "hashes array<long>, positions array<int>"
     function = arrow_function(rows.sparkSession, fingerprints, result_type)
-    return rows.withColumn(name, function(utf8(text)))
+    texts = texts or {"fingerprint": "text"}
+    return rows.withColumns({name: function(utf8(text)) for name, text in texts.items()})
 
 
 def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The share of two fingerprints' distinct hashes that both have; 1 if neither has any."""
     hashes = as_column(left)["hashes"], as_column(right)["hashes"]
     shared, either = F.array_size(F.array_intersect(*hashes)), F.array_size(F.array_union(*hashes))
-    return F.when(F.array_size(F.concat(*hashes)) == 0, 1.0).otherwise(shared / either)
+    return F.when(F.greatest(*map(F.array_size, hashes)) == 0, 1.0).otherwise(shared / either)
 
 
 def winnow(text: str, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:

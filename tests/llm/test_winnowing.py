@@ -73,7 +73,7 @@ def test_likeness(spark):
     text = prose(900, 1)
     pairs = [(text, text.upper()), (text, prose(600, 1) + prose(300, 2)), (text, prose(900, 3))]
     rows = table_of(spark, [*pairs, (None, " "), ("", "x"), ("x", "y")], "a string, b string")
-    both = with_fingerprint(with_fingerprint(rows, "a", "a"), "b", "b")
+    both = with_fingerprint(rows, a="a", b="b")
     scores = [score for (score,) in both.select(likeness("a", "b")).collect()]
     assert scores == [1, pytest.approx(0.5, abs=0.05), 0, 1, 0, 0]
 
