@@ -29,9 +29,7 @@ def density_by_cell(
     )
     finds = carcasses.where(is_usable()).select(*place, new_carcasses().alias("new_carcasses"))
     per_visit = sum_by(stack([sightings, finds]), ["parentglobalid", *_CELL])
-    dated = on_visits(
-        per_visit, require(visits, "dtmDate"), "survey_year", spread_by=F.struct(*_CELL)
-    )
+    dated = on_visits(per_visit, require(visits, "dtmDate"), "survey_year")
     return sum_by(dated.withColumn("survey_count", F.lit(1)), ["survey_year", *_CELL])
 
 
