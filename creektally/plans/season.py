@@ -98,11 +98,12 @@ def read_extract(spark: SparkSession, outputs: RunOutputs, year: int) -> DataFra
     return read_dataset(spark, outputs.extract(year), schema, "csv")
 
 
-def begin_season(snapshot: Snapshot, year: int, outputs: RunOutputs) -> None:
+def begin_season(snapshot: Snapshot, year: int, outputs: RunOutputs, pin: bool = True) -> None:
     """Write the backup and list the unusable values of all years. A strict run may stop here."""
     spark, surveys, observers = snapshot.surveys.sparkSession, snapshot.surveys, snapshot.observers
     outputs.options.pin(spark, outputs.backup)
-    pin_input(outputs.backup, *snapshot)
+    if pin:
+        pin_input(outputs.backup, *snapshot)
     times = impossible_times(snapshot.carcasses, "carcasses", *schemas.CARCASS_EPOCH_COLUMNS)
     problems = find_blockers(surveys, observers).unionByName(times)
     writes = [partial(write_dataset, problems, outputs.problems(year))]
@@ -115,10 +116,13 @@ def begin_season(snapshot: Snapshot, year: int, outputs: RunOutputs) -> None:
         raise BlockedSeason(f"Correct the values in {outputs.problems(year)}, then start a new run")
 
 
-def run_season(snapshot: Snapshot, year: int, outputs: RunOutputs) -> None:
-    """Write whichever outputs of a season run are not finished yet."""
+def run_season(snapshot: Snapshot, year: int, outputs: RunOutputs, pin: bool = True) -> None:
+    """Write whichever outputs of a season run are not finished yet.
+
+    The run is pinned to the snapshot's files, unless the caller has pinned it to their source.
+    """
     spark, options = snapshot.surveys.sparkSession, outputs.options
-    begin_season(snapshot, year, outputs)
+    begin_season(snapshot, year, outputs, pin)
     if all(is_finished(spark, path) for path in outputs.all_paths(year)):
         return
 
@@ -153,8 +157,9 @@ def run_from_download(
 ) -> RunOutputs:
     """Load a service download, setting its bad lines aside, and run the season job on it."""
     outputs = _open_run(lines.sparkSession, int(year), out, stamp, options)
-    pin_input(outputs.loaded_layers, lines)
-    run_season(load_download(lines, outputs.loaded_layers).declared(), int(year), outputs)
+    pin_input(outputs.backup, lines)
+    loaded = load_download(lines, outputs.loaded_layers)
+    run_season(loaded.declared(), int(year), outputs, pin=False)
     return outputs
 
 
@@ -169,9 +174,9 @@ def run_from_feature_files(
     """Run the season job on exported pages of JSON lines, and keep a ledger of every line."""
     pages = open_feature_files(spark, folder)
     outputs = _open_run(spark, int(year), out, stamp, options)
-    pin_input(outputs.loaded_layers, pages)
+    pin_input(outputs.backup, pages)
     loaded = load_download(number_lines(pages), outputs.loaded_layers, with_ledger=True)
-    run_season(loaded.declared(), int(year), outputs)
+    run_season(loaded.declared(), int(year), outputs, pin=False)
     return outputs
 
 

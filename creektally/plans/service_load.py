@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creektally import schemas
-from creektally.execution import cached, scratch_folder, spread_out
+from creektally.execution import materialize, release, scratch_folder, spread_out
 from creektally.operators.aggregates import latest_by, with_group_totals
 from creektally.operators.columns import require
 from creektally.operators.joins import stack
 from creektally.plans.blockers import impossible_times
-from creektally.sources.datasets import read_dataset, require_new, write_bundle
+from creektally.sources.datasets import is_finished, read_dataset, require_new, write_bundle
 from creektally.sources.service import bad_lines, classify_lines, good_records, read_download
 from creektally.sources.snapshot import Snapshot, table_file, table_path
 
@@ -48,7 +48,8 @@ def load_download(lines: DataFrame, target: str, with_ledger: bool = False) -> S
     beside the quarantine. ``with_ledger`` also writes the ``line_statuses``.
     """
     spark = lines.sparkSession
-    with cached(classify_lines(spread_out(lines, "line_no"))) as classified:
+    if not is_finished(spark, target):
+        classified = materialize(classify_lines(spread_out(lines, "line_no")))
         tables = {table_file(name): current_features(classified, name) for name in schemas.LAYERS}
         tables[QUARANTINE] = bad_lines(classified)
         values = classified.select("layer", "feature.*")
@@ -56,6 +57,7 @@ def load_download(lines: DataFrame, target: str, with_ledger: bool = False) -> S
         if with_ledger:
             tables[LEDGER] = line_statuses(classified)
         write_bundle(tables, target)
+        release(classified)
     origin = schemas.fields(line_no=schemas.INTEGER)
     return Snapshot._make(
         read_dataset(spark, table_path(target, layer), StructType(schema.fields + origin))
