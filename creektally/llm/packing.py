@@ -7,7 +7,7 @@ column, which ``numpy.frombuffer(ids, "<u4")`` reads without copying.
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -17,7 +17,7 @@ from creektally.execution import materialize
 from creektally.llm.columns import long_array, spare_name, utf8
 from creektally.llm.packing_plan import plan_layouts
 from creektally.llm.tasks import each, prepare_workers
-from creektally.llm.tokenizing import ID_BYTES, id_bytes, id_encoder, vocabulary_path
+from creektally.llm.tokenizing import CACHED_WORDS, ID_BYTES, id_bytes, id_encoder, vocabulary_path
 
 # Pieces of one length are numbered in groups of at least about this many, and in at most this many
 # groups per shuffle partition. So a common length is spread, and its list of groups stays short.
@@ -29,15 +29,17 @@ _SLOT_COLUMNS = ("length", "first_rank", "last_rank", "each", "first_sequence",
 _DOCUMENTS_PER_BATCH = 256
 
 
-def pack_documents(
-    documents: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, end_id: int = 0
-) -> DataFrame:
-    """The documents' pieces with their ``ids``, each placed in a sequence."""
-    return place_pieces(cut_into_pieces(documents, tokenizer_file, capacity, end_id), capacity)
+def pack_documents(documents: DataFrame, capacity: int = 2048, **options) -> DataFrame:
+    """The result of ``cut_into_pieces`` with these options, each piece placed in a sequence."""
+    return place_pieces(cut_into_pieces(documents, capacity=capacity, **options), capacity)
 
 
 def cut_into_pieces(
-    documents: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, end_id: int = 0
+    documents: DataFrame,
+    tokenizer_file: str | None = None,
+    capacity: int = 2048,
+    end_id: int = 0,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut only what is longer than ``capacity``.
 
@@ -45,15 +47,17 @@ def cut_into_pieces(
     and ``ids``. A null or empty text is the end id alone. Every row is a document of its own, even
     if its id is null or repeated. ``tokenizer_file`` is a JSON file of the tokenizers library that
     all executors can open, by default ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
+    ``cached_words`` trades each worker's memory for speed, and changes no result.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
     path = tokenizer_file or vocabulary_path("word_bpe_49k.json")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = id_encoder(path, cached_words)
         for batch in batches:
             for first in range(0, batch.num_rows, _DOCUMENTS_PER_BATCH):
-                yield _cut_batch(batch.slice(first, _DOCUMENTS_PER_BATCH), path, capacity, end_id)
+                yield _cut_batch(batch.slice(first, _DOCUMENTS_PER_BATCH), encode, capacity, end_id)
 
     prepare_workers(documents.sparkSession)
     texts = documents.select("doc_id", utf8("text").alias("text"))
@@ -101,8 +105,10 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _cut_batch(batch: pa.RecordBatch, path: str, capacity: int, end_id: int) -> pa.RecordBatch:
-    encode, end, step = id_encoder(path), id_bytes([end_id]), capacity * ID_BYTES
+def _cut_batch(
+    batch: pa.RecordBatch, encode: Callable[[bytes], bytes], capacity: int, end_id: int
+) -> pa.RecordBatch:
+    end, step = id_bytes([end_id]), capacity * ID_BYTES
     rows, numbers, parts = [], [], []
     for row, text in enumerate(each(batch["text"])):
         ids = encode(text) + end

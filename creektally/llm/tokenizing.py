@@ -17,7 +17,7 @@ ID_BYTES = 4
 # The pattern by which byte-level vocabularies in tiktoken's format split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers the ids of this many words of up to this many bytes, in about 100 MB.
+# By default a worker remembers the ids of this many short words, at about 150 bytes each.
 CACHED_WORDS = 650_000
 _CACHED_WORD_BYTES = 32
 # The letters of Latin-1, none of which combines with its neighbour.
@@ -37,7 +37,7 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def id_encoder(path: str) -> Callable[[bytes], bytes]:
+def id_encoder(path: str, cached_words: int = CACHED_WORDS) -> Callable[[bytes], bytes]:
     """A function from a UTF-8 text to its ``id_bytes``, without added special tokens.
 
     A tokenizer that splits at white space and punctuation gives a word the same ids wherever it
@@ -46,7 +46,7 @@ def id_encoder(path: str) -> Callable[[bytes], bytes]:
     """
     tokenizer = _open_json(path)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    words, probe = _WordCache(tokenizer), " ".join([_PROBE, *added]).encode()
+    words, probe = _WordCache(tokenizer, cached_words), " ".join([_PROBE, *added]).encode()
     separable = words.encode_by_word(probe) == words.encode_whole(probe)
     return words.encode_by_word if separable else words.encode_whole
 
@@ -82,8 +82,8 @@ def _open_json(path: str) -> Tokenizer:
 class _WordCache(dict):
     """The ids of words. Frequent words are met early, so a full cache simply takes no more."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, capacity: int):
+        self._tokenizer, self._capacity = tokenizer, capacity
         self._merge = tokenizer.model.tokenize
         self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
 
@@ -102,7 +102,7 @@ class _WordCache(dict):
         else:
             # Preparing a word costs more than merging it, and these letters are prepared already.
             ids = id_bytes([token.id for token in self._merge(plain[1].translate(self._spelling))])
-        if len(self) < CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
+        if len(self) < self._capacity and len(word) <= _CACHED_WORD_BYTES:
             self[word] = ids
         return ids
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from creektally.llm import packing, tokenizing
+from creektally.llm import packing
 from creektally.llm.packing import assemble_sequences, pack_documents, place_pieces
 from creektally.llm.packing_plan import best_fit, plan_layouts
 from creektally.llm.queries import packed_pieces
@@ -55,10 +55,9 @@ def count_sequences(pieces, capacity):
 
 
 @pytest.mark.parametrize("file_name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_are_those_of_the_whole_text(file_name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 50)
+def test_ids_are_those_of_the_whole_text(file_name):
     path, draw = vocabulary_path(file_name), random.Random(1)
-    tokenizer, encode = Tokenizer.from_file(path), id_encoder(path)
+    tokenizer, encode = Tokenizer.from_file(path), id_encoder(path, cached_words=50)
     parts = [*" \t\n\r\x0b\x0c\x1c\x85  ́'sStΣİ1.é鮭🐟", "'ll", "<|endoftext|>"]
     noise = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(2_000)]
     latin = [*map(chr, range(32, 256)), *" .,!" * 9]
