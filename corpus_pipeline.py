@@ -47,7 +47,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids in pieces, each placed in a sequence of at most 2,048 tokens."""
-    return pack_documents(docs, capacity=2048)
+    # The earlier stages leave the executors little memory to spare.
+    return pack_documents(docs, capacity=2048, cached_words=40_000)
 
 
 STAGES = [
