@@ -68,10 +68,10 @@ def read_verified(spark: SparkSession, folder: str, *names: str) -> list[DataFra
     named in one ``SnapshotError``.
     """
     paths = [table_path(folder, name) for name in names]
-    stored = run_together(spark, (partial(_stored_schema, spark, path) for path in paths))
-    if faults := [fault for name, schema in zip(names, stored) for fault in _faults(name, schema)]:
+    tables = run_together(spark, (partial(_open_in_utc, spark, path) for path in paths))
+    if faults := [fault for name, table in zip(names, tables) for fault in _faults(name, table)]:
         raise SnapshotError(f"Cannot use the snapshot in {folder}: {'; '.join(faults)}")
-    return [read_table(spark, path, schema) for path, schema in zip(paths, stored)]
+    return tables
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
@@ -85,10 +85,13 @@ def write_snapshot(snapshot: Snapshot, folder: str) -> None:
     write_bundle({table_file(name): rows for name, rows in snapshot.layers().items()}, folder)
 
 
-def _stored_schema(spark: SparkSession, path: str) -> StructType | None:
+def _open_in_utc(spark: SparkSession, path: str) -> DataFrame | None:
+    """Opening a table lists all its files, so it is opened again only if its schema must change."""
     if not folders.exists(spark, path):
         return None
-    return StructType([_in_utc(field) for field in spark.read.parquet(path).schema])
+    table = read_table(spark, path)
+    schema = StructType([_in_utc(field) for field in table.schema])
+    return table if schema == table.schema else read_table(spark, path, schema)
 
 
 def _in_utc(field: StructField) -> StructField:
@@ -96,10 +99,10 @@ def _in_utc(field: StructField) -> StructField:
     return StructField(field.name, schemas.TIME if zoned else field.dataType)
 
 
-def _faults(name: str, stored: StructType | None) -> list[str]:
-    if stored is None:
+def _faults(name: str, table: DataFrame | None) -> list[str]:
+    if table is None:
         return [f"table {name} is missing"]
-    found = {field.name: field.dataType.simpleString() for field in stored}
+    found = {field.name: field.dataType.simpleString() for field in table.schema}
     faults = []
     for field in schemas.TABLES[name]:
         declared = field.dataType.simpleString()

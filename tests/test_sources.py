@@ -35,7 +35,7 @@ from creektally.sources.service import (
 from creektally.sources.snapshot import SnapshotError, load, read_snapshot
 from creektally.sources.stored_tables import AppendedTable, KeyedTable
 from tests.awkward_data import NOTES, feature_json
-from tests.comparing import assert_same_rows, files_in, rows_of, settings
+from tests.comparing import assert_same_rows, count_jobs, files_in, rows_of, settings
 from tests.records import arrow_table, at, frame, point, survey, table_of, write_folder
 
 
@@ -60,6 +60,14 @@ def test_a_query_fails_on_a_missing_column_and_does_not_count_it_as_null(spark,
         live_fish_summary(spark, folder)
 
 
+def test_a_verified_table_is_listed_once(spark, tmp_path):
+    folder = write_folder(tmp_path)
+    # With this setting, every listing of files is a job.
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "0"}):
+        plain = count_jobs(spark, lambda: spark.read.parquet(f"{folder}/surveys.parquet"))
+        assert count_jobs(spark, lambda: load(spark, folder, "surveys")) == plain > 1
+
+
 def test_zoned_timestamps_are_read_as_utc(spark, tmp_path):
     folder = write_folder(tmp_path)
     repeated_hour = at("2021-11-07 06:30")
