@@ -95,7 +95,10 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's language, from a model that never saw the fifth of them marked held out."""
+    """Each document's language, from a model that never saw the fifth of them marked held out.
+
+    A document without an id is in no fold. It teaches nothing, and its ``held_out`` is null.
+    """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     documents = read_corpus_table(spark, folder, "documents").withColumn("held_out", fold == 0)
     model = fit_language_model(documents.where(~F.col("held_out")))

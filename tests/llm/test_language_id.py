@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from creektally.llm import byte_cnn, language_id
@@ -92,6 +93,17 @@ def test_too_few_languages(spark, examples, verdict):
     assert dicts_of(kept) == [{"doc_id": 0, "text": "word"}]
 
 
+def test_held_out_and_unnamed_documents_teach_nothing(spark, tmp_path):
+    held = next(n for n in range(99) if zlib.crc32(b"%d" % n) % 5 == 0)
+    taught = next(n for n in range(99) if zlib.crc32(b"%d" % n) % 5)
+    names = list(corpora.LANGUAGES)
+    texts = [in_language(name, 30, 1) for name in names]
+    documents = pa.table({"doc_id": [taught, held, None], "text": texts, "lang": names})
+    rows = dicts_of(predicted_languages(spark, corpora.write_corpus(tmp_path, documents=documents)))
+    assert {r["doc_id"]: r["held_out"] for r in rows} == {taught: False, held: True, None: None}
+    assert {row["lang_pred"] for row in rows} == {names[0]}
+
+
 def test_held_out_accuracy(spark, sample_folder):
     truth = {row["doc_id"]: row["lang"] for row in corpora.stored(sample_folder, "documents")}
     rows = dicts_of(predicted_languages(spark, sample_folder))
