@@ -41,7 +41,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options) -> DataFrame:
     """Compute the rows once, write them to shared storage and continue from there.
 
     This cuts the lineage in a way that survives lost executors, and it tells the planner the true
@@ -49,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.save(path, "parquet", **write_options)
     table = spark.read.schema(rows.schema).parquet(path)
     _WORKING_TABLES[table] = path
     _MADE_IN_BLOCK.get([]).append(table)
