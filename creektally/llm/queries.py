@@ -4,16 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.execution import scratch_folder
+from creektally.functions.numbers import fractions
 from creektally.llm.columns import utf8
 from creektally.llm.decontamination import find_benchmark_text
 from creektally.llm.language_id import fit_language_model, identify_languages
 from creektally.llm.line_dedup import remove_repeated_lines
 from creektally.llm.minhash import MinHash
+from creektally.llm.mixing import plan_mix, usage
 from creektally.llm.near_dedup import group_near_duplicates
 from creektally.llm.packing import cut_into_pieces, place_pieces
 from creektally.llm.sharding import assign_shards
 from creektally.llm.token_counts import LINES, count_tokens
 from creektally.llm.warc import archive_pages, restore_pages
+from creektally.operators.ordering import with_row_number
+
+# Weights at the start, middle and end of a run: a rising, a fading and a steady source. Over the
+# whole run they come to 3, 1 and 2.
+_CURRICULUM = ((2.25, 2.875, 4), (1.75, 1.125, 0), (2, 2, 2))
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +110,15 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_corpus_table(spark, folder, "documents").withColumn("held_out", fold == 0)
     model = fit_language_model(documents.where(~F.col("held_out")))
     return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def curriculum_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """What a run of one and a half times the corpus takes from each document, and when.
+
+    In name order, the sources rise, fade and stay steady by turns. None is read more than twice.
+    """
+    documents = read_corpus_table(spark, folder, "documents")
+    sources = with_row_number(documents.select("source").distinct(), ["source"])
+    turn = ((F.col("row_no") - 1) % len(_CURRICULUM)).cast("int")
+    schedule = sources.withColumn("weights", F.array(*map(fractions, _CURRICULUM))[turn])
+    return usage(plan_mix(documents, schedule, knots=(0, 0.5, 1), budget=1.5, max_epochs=2))
