@@ -12,8 +12,8 @@ FILTER_WORDS = 2**20
 _BITS_PER_KEY = 3
 
 
-def split_by_key(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` may be in the table, and those whose key surely is not.
+def mark_possible(rows: DataFrame, table: DataFrame, key: str, mark: str) -> DataFrame:
+    """Add the column ``mark``, which is false only if the row's ``key`` is not in the table.
 
     This is a blocked Bloom filter, broadcast as a table of bounded size. Beyond some ten million
     keys it fills up and ever more rows count as possible, which costs time but changes no result.
@@ -23,7 +23,14 @@ def split_by_key(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame
     words = table.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
     marked = rows.join(F.broadcast(words), own_word == F.col(word), "left")
     possible = F.col(bits).bitwiseAND(own_bits).eqNullSafe(own_bits)
-    return marked.where(possible).drop(word, bits), marked.where(~possible).drop(word, bits)
+    return marked.withColumn(mark, possible).drop(word, bits)
+
+
+def split_by_key(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the table, and those whose key surely is not."""
+    possible = spare_name(rows, "_possible")
+    marked = mark_possible(rows, table, key, possible)
+    return marked.where(possible).drop(possible), marked.where(~F.col(possible)).drop(possible)
 
 
 def possible_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
