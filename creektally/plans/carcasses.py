@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.codes import DECOMPOSED, FEMALE, FRESH, JUVENILE, MALE, NO, UNKNOWN_SEX, YES
-from creektally.functions.numbers import or_zero
+from creektally.functions.numbers import confirmed, or_zero, tentative_total
 from creektally.operators.aggregates import sum_by
-from creektally.operators.columns import Rule, apply_rules
+from creektally.operators.columns import Rule, apply_rules, require
 from creektally.plans.visits import load_visits
 from creektally.sources.snapshot import load
 
@@ -54,25 +54,42 @@ def classify_carcasses(finds: DataFrame) -> DataFrame:
     return apply_rules(finds, [recounted, *new])
 
 
-def carcass_sums(finds: DataFrame, keep_unnamed: bool = False) -> DataFrame:
-    """``finds`` and summed counters per ``parentglobalid`` and species.
+def carcass_sums(finds: DataFrame) -> DataFrame:
+    """``finds`` and summed counters per ``parentglobalid`` and named species.
 
     ``intNewNumCarcasses`` is everything not counted before. It includes finds of no known sex or
-    flag, so it can exceed the four sexes together. Finds without a species are dropped unless
-    ``keep_unnamed``.
+    flag, so it can exceed the four sexes together.
     """
     classified = classify_carcasses(finds).withColumn("finds", F.lit(1))
     keys = ["parentglobalid", "strCarcassSpecies"]
-    sums = sum_by(classified, keys, ["finds", *COUNTERS], keep_null_keys=keep_unnamed)
-    return sums.withColumn("intNewNumCarcasses", F.col("intNumCarcasses") - F.col("intCountedLast"))
+    return _with_new_carcasses(sum_by(classified, keys, ["finds", *COUNTERS], keep_null_keys=False))
 
 
 def carcasses_by_species(
     visits: DataFrame, carcasses: DataFrame, how: str = "inner", keep_unnamed: bool = False
 ) -> DataFrame:
-    """Visits with their carcass sums per species. The finds are summed before the join."""
-    sums = carcass_sums(carcasses, keep_unnamed).withColumnRenamed("parentglobalid", "globalid")
-    return visits.join(sums, "globalid", how)
+    """Visits with the figures of ``carcass_sums``, for null species too if ``keep_unnamed``.
+
+    The finds are summed before the join, so only sums are shuffled and a bulk upload costs no more
+    than any other survey. A sum that overflows is an error only if its visit is among those given.
+    """
+    named = carcasses if keep_unnamed else require(carcasses, "strCarcassSpecies")
+    sums = (
+        classify_carcasses(named)
+        .groupBy("parentglobalid", "strCarcassSpecies")
+        .agg(F.count("*").alias("finds"), *(tentative_total(name).alias(name) for name in COUNTERS))
+    )
+    found = F.isnotnull("finds")
+    return (
+        visits.join(sums, F.expr("globalid = parentglobalid"), how)
+        .withColumns({name: F.when(found, confirmed(name, name, "globalid")) for name in COUNTERS})
+        .transform(_with_new_carcasses)
+        .drop("parentglobalid")
+    )
+
+
+def _with_new_carcasses(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("intNewNumCarcasses", F.expr("intNumCarcasses - intCountedLast"))
 
 
 def carcass_classify(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.codes import FEMALE, MALE, REDD_LABELS, UNKNOWN_SEX, YES
-from creektally.functions.numbers import or_zero, row_sum
+from creektally.functions.numbers import confirmed, row_sum, tentative_total
 from creektally.operators.aggregates import sum_by
 from creektally.operators.columns import require
 from creektally.plans.visits import countable, load_visits, on_visits
@@ -53,19 +53,12 @@ def with_counters(sightings: DataFrame) -> DataFrame:
     )
 
 
-def live_sums(sightings: DataFrame) -> DataFrame:
-    """Counters and ``intLiveFish`` per survey id and species, given ``new_protocol``."""
-    counted = with_counters(require(sightings, "new_protocol"))
-    sums = sum_by(counted, ["parentglobalid", *BY_SPECIES], COUNTERS)
-    return sums.withColumn("intLiveFish", row_sum(*FISH_COUNTERS))
-
-
-def live_totals(visits: DataFrame, live_fish: DataFrame) -> DataFrame:
+def live_totals(visits: DataFrame, live_fish: DataFrame, how: str = "inner") -> DataFrame:
     """Visits with their summed counters and ``intLiveFish`` per species, null species included.
 
-    This suits all years at once. For a few of the visits, join first and take ``live_sums``.
+    A left join keeps a visit on which nothing was counted, with 0 fish and null counters.
     """
-    totals = sum_per_visit(visits, live_fish, counters, BY_SPECIES, "inner")
+    totals = sum_per_visit(visits, live_fish, counters, BY_SPECIES, how)
     return totals.withColumn("intLiveFish", row_sum(*FISH_COUNTERS))
 
 
@@ -110,16 +103,15 @@ def sum_per_visit(
     old, new = measures(F.lit(False)), measures(F.lit(True))
     sums = live_fish.groupBy("parentglobalid", *by).agg(
         F.count("*").alias("sightings"),
-        *(F.try_sum(or_zero(value)).alias(f"old_{name}") for name, value in old.items()),
-        *(F.try_sum(or_zero(value)).alias(f"new_{name}") for name, value in new.items()),
+        *(tentative_total(value).alias(f"old_{name}") for name, value in old.items()),
+        *(tentative_total(value).alias(f"new_{name}") for name, value in new.items()),
     )
-    new_protocol = F.col("new_protocol")
-    belongs = (F.col("globalid") == F.col("parentglobalid")) & new_protocol.isNotNull()
+    belongs = F.expr("globalid = parentglobalid AND new_protocol IS NOT NULL")
+    counted = F.isnotnull("sightings")
 
     def own(name: str) -> Column:
-        picked = F.when(new_protocol, F.col(f"new_{name}")).otherwise(F.col(f"old_{name}"))
-        overflow = F.raise_error(F.concat(F.lit(f"The sum of {name} overflows in "), "globalid"))
-        return F.when(F.isnotnull("sightings"), F.coalesce(picked, overflow))
+        picked = F.expr(f"if(new_protocol, new_{name}, old_{name})")
+        return F.when(counted, confirmed(picked, name, "globalid"))
 
     joined = visits.join(sums, belongs, how)
     return joined.withColumns({name: own(name) for name in old}).drop("parentglobalid")

@@ -3,6 +3,9 @@
 The builders take ``report_visits`` and return rows in report order: by creek, then by the date as
 *text*, with nulls last and ties in source order. They keep their working columns, from which
 ``layouts`` names the published ones.
+
+Summaries and reviews sum the records where they are read, and only then meet the visits. No single
+record is shuffled for them, however many one survey has.
 """
 
 from collections.abc import Sequence
@@ -11,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally import schemas
+from creektally.functions.numbers import or_zero
 from creektally.operators.columns import unpack_position
-from creektally.operators.joins import attach_totals, join_children
+from creektally.operators.joins import join_children
 from creektally.operators.ordering import sort_report, with_row_number
 from creektally.plans import layouts
-from creektally.plans.carcasses import carcass_sums, carcasses_by_species
-from creektally.plans.live_fish import live_sums, with_counters
+from creektally.plans.carcasses import carcasses_by_species
+from creektally.plans.live_fish import live_totals, with_counters
 from creektally.plans.roster import with_roster
-from creektally.plans.visits import DEFAULT_YEAR, load_season, on_visits
+from creektally.plans.visits import DEFAULT_YEAR, load_season
 
 # The year leads so that a table of many years can be written year by year without sorting again.
 REPORT_ORDER = ("survey_year", "strStream", "dtmDate_Pacific")
@@ -51,19 +55,14 @@ def protocol_table(sightings: DataFrame, new_protocol: bool = True) -> DataFrame
 
 
 def live_summary_table(rostered: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Every visit, empty ones included, with its live counts per species.
-
-    ``sightings`` are those of these visits alone, each with its ``new_protocol``.
-    """
-    sums = live_sums(sightings)
-    rows = attach_totals(rostered, sums, "globalid", "parentglobalid", ["intLiveFish"])
-    return _by_species(rows, "strLiveSpecies")
+    """Every visit, empty ones included, with the counts of its ``sightings`` per species."""
+    return _by_species(live_totals(rostered, sightings, "left"), "strLiveSpecies")
 
 
 def carcass_summary_table(rostered: DataFrame, finds: DataFrame) -> DataFrame:
     """Every visit, empty ones included, with the sums of its ``finds`` per named species."""
-    sums = carcass_sums(finds).withColumnRenamed("intNumCarcasses", "intTotalCarcasses")
-    rows = attach_totals(rostered, sums, "globalid", "parentglobalid", ["intTotalCarcasses"])
+    totals = carcasses_by_species(rostered, finds, "left")
+    rows = totals.withColumn("intTotalCarcasses", or_zero("intNumCarcasses"))
     return _by_species(rows, "strCarcassSpecies")
 
 
@@ -104,31 +103,27 @@ def live_fish_summary(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
     nothing is evidence too.
     """
     visits, observers, live_fish = load_season(spark, folder, year, "observers", "live_fish")
-    sightings = on_visits(live_fish, visits, "new_protocol")
-    rows = live_summary_table(with_roster(visits, observers), sightings)
+    rows = live_summary_table(with_roster(visits, observers), live_fish)
     return rows.select(*layouts.REPORT[layouts.LIVE_FISH_SUMMARY])
 
 
 def carcass_summary(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Every survey of a year with its total, recounted and new carcasses per named species."""
     visits, observers, carcasses = load_season(spark, folder, year, "observers", "carcasses")
-    rows = carcass_summary_table(with_roster(visits, observers), on_visits(carcasses, visits))
+    rows = carcass_summary_table(with_roster(visits, observers), carcasses)
     return rows.select(*layouts.REPORT[layouts.CARCASS_SUMMARY])
 
 
 def live_fish_review(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """A year's live counts by survey, creek, date and species, without the empty surveys."""
-    visits, live_fish = load_season(spark, folder, year, "live_fish")
-    sums = live_sums(on_visits(live_fish, visits, "new_protocol"))
-    totals = visits.join(sums, F.col("globalid") == F.col("parentglobalid"))
+    totals = live_totals(*load_season(spark, folder, year, "live_fish"))
     rows = _by_species(totals, "strLiveSpecies").withColumnRenamed("globalid", "globalid_x")
     return rows.select(*layouts.LIVE_FISH_REVIEW)
 
 
 def carcass_review(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """A year's carcass counts by survey and species, with the unnamed that the summary drops."""
-    visits, carcasses = load_season(spark, folder, year, "carcasses")
-    totals = carcasses_by_species(visits, on_visits(carcasses, visits), keep_unnamed=True)
+    totals = carcasses_by_species(*load_season(spark, folder, year, "carcasses"), keep_unnamed=True)
     rows = _by_species(totals, "strCarcassSpecies").withColumnRenamed("globalid", "globalid_x")
     return rows.select(*layouts.CARCASS_REVIEW)
 

@@ -67,21 +67,42 @@ def count_jobs(spark: SparkSession, action: Callable) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def shuffled_rows(table: DataFrame) -> list[int]:
+    """Compute a result, and return how many rows each of its shuffles wrote."""
+
+    def below(node) -> Iterator[int]:
+        name = node.nodeName()
+        if name == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if name == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from below(node.plan())
+        for index in range(node.children().size()):
+            yield from below(node.children().apply(index))
+
+    table.collect()
+    return list(below(table._jdf.queryExecution().executedPlan()))
+
+
 @contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
+def settings(spark: SparkSession, changes: dict[str, str | None]) -> Iterator[None]:
+    """Change session settings for the length of a block. None stands for Spark's default."""
+
+    def apply(values: dict[str, str | None]) -> None:
+        for key, value in values.items():
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
 
+    before = {key: spark.conf.get(key, None) for key in changes}
+    apply(changes)
+    try:
+        yield
+    finally:
+        apply(before)
+
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]

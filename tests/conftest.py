@@ -5,7 +5,7 @@ import os
 import pytest
 
 from creektally.operators import joins
-from creektally.session import build_session
+from creektally.session import SETTINGS, build_session
 from tests.awkward_data import awkward_tables
 from tests.comparing import settings
 from tests.records import write_folder
@@ -62,6 +62,14 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def untuned(spark):
+    """Spark's own defaults for adaptive execution, and tables too large to broadcast."""
+    defaults = {key: None for key in SETTINGS if key.startswith("spark.sql.adaptive.")}
+    with settings(spark, defaults | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def example_folder(tmp_path_factory):
     """The season that was worked out by hand."""

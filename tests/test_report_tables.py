@@ -7,11 +7,26 @@ from creektally.operators.aggregates import sum_by
 from creektally.plans import tables
 from creektally.plans.live_fish import COUNTERS, live_fish_totals
 from creektally.plans.roster import rosters, with_roster
+from creektally.statements import statement_for
 from creektally.steps.rows import surveys_in_report_order
-from tests.comparing import assert_same_rows, rows_of, settings
+from tests.comparing import (
+    assert_same_rows,
+    assert_same_table,
+    rows_of,
+    run_sql,
+    settings,
+    shuffled_rows,
+)
 from tests.records import find, frame, observer, sighting, survey, write_folder
 from tests.worked_example import table
 
+SUMMED = [
+    tables.live_fish_summary,
+    tables.carcass_summary,
+    tables.live_fish_review,
+    tables.carcass_review,
+]
+
 
 def test_metadata(spark, example_folder):
     shown = "globalid dtmDate_Pacific strFullName dtmManualTimeTotal CreationDate_Pacific"
@@ -126,12 +141,32 @@ def test_counts_that_a_table_does_not_show_cannot_overflow_it(spark, tmp_path):
     folder = write_folder(
         tmp_path,
         surveys=[survey("s1", "2021-12-01"), survey("old", "2019-12-01")],
-        live_fish=[redd, redd],
+        live_fish=[redd, redd, *[sighting("old", intNumRedds=huge)] * 2],
         carcasses=[find("old", huge), find("old", huge), find("s1", 3)],
     )
     assert tables.carcass_summary(spark, folder).first().intTotalCarcasses == 3
     assert tables.live_fish_summary(spark, folder).first().intNumRedds == 2
-    assert live_fish_totals(spark, folder).first().intNumRedds == 2
+    assert tables.carcass_review(spark, folder).first().intNumCarcasses == 3
+    assert tables.live_fish_review(spark, folder).first().intNumRedds == 2
+    assert live_fish_totals(spark, folder).where("globalid_x = 's1'").first().intNumRedds == 2
+    for query in SUMMED:
+        with pytest.raises(PySparkException, match="The sum of intNum.* overflows in old"):
+            query(spark, folder, year=2019).collect()
+
+
+@pytest.mark.parametrize("query", SUMMED)
+def test_a_bulk_upload_is_summed_before_any_shuffle(spark, tmp_path, untuned, query):
+    ids = [f"s{n}" for n in range(20)]
+    parents = ids * 1_000 + ["s0"] * 10_000
+    folder = write_folder(
+        tmp_path,
+        surveys=[survey(name, f"{2021 + n % 2}-12-01") for n, name in enumerate([*ids, "empty"])],
+        live_fish=[sighting(parent, ysnPairs="yes") for parent in parents],
+        carcasses=[find(parent, 2) for parent in parents],
+    )
+    result = query(spark, folder)
+    assert max(shuffled_rows(result)) == len(ids)
+    assert_same_table(result, run_sql(folder, statement_for(query)))
 
 
 def plan_of(spark, query, folder):
