@@ -16,6 +16,7 @@ from creektally.sources.snapshot import Snapshot, table_file, table_path
 
 QUARANTINE, IMPOSSIBLE_TIMES, LEDGER = "quarantine", "impossible_times", "ledger"
 
+_SHELF = "load_shelf"
 _TIMES = ("dtmDate", "CreationDate", "EditDate")
 # What a record of each layer is about, and how many it counts.
 _SUBJECT = ("strStream", "strLiveSpecies", "strCarcassSpecies", "strLastName")
@@ -49,9 +50,16 @@ def load_download(lines: DataFrame, target: str, with_ledger: bool = False) -> S
     """
     spark = lines.sparkSession
     if not is_finished(spark, target):
-        classified = materialize(classify_lines(spread_out(lines, "line_no")))
-        tables = {table_file(name): current_features(classified, name) for name in schemas.LAYERS}
-        tables[QUARANTINE] = bad_lines(classified)
+        # Each output reads only its own shelf of the parsed lines.
+        shelf = F.when(F.isnull("reason"), F.col("layer")).otherwise(QUARANTINE)
+        shelved = classify_lines(spread_out(lines, "line_no")).withColumn(_SHELF, shelf)
+        classified = materialize(shelved, partitionBy=_SHELF)
+
+        def on_shelf(name: str) -> DataFrame:
+            return classified.where(F.col(_SHELF) == name).drop(_SHELF)
+
+        tables = {table_file(n): current_features(on_shelf(n), n) for n in schemas.LAYERS}
+        tables[QUARANTINE] = bad_lines(on_shelf(QUARANTINE))
         values = classified.select("layer", "feature.*")
         tables[IMPOSSIBLE_TIMES] = impossible_times(values, F.col("layer"), *_TIMES)
         if with_ledger:

@@ -18,6 +18,7 @@ from creektally.execution import run_together
 from creektally.functions import stored_column
 from creektally.operators.columns import columns_of_type
 from creektally.sources import folders
+from creektally.sources.footers import stored_schema
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +86,9 @@ def read_dataset(
 ) -> DataFrame:
     """Read back what ``write_dataset`` has finished."""
     require_finished(spark, path)
-    return read_table(spark, path, schema, file_format)
+    if schema is None and file_format == "parquet":
+        schema = stored_schema(spark, path)
+    return read_table(spark, folders.literally(path), schema, file_format)
 
 
 def write_dataset(

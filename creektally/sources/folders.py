@@ -1,11 +1,18 @@
 """The few file system calls that the jobs need. None of them deletes anything."""
 
+import re
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+# The names that Spark's readers pass over.
+_HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as it knows it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -15,6 +22,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def literally(path: str) -> str:
+    """The pattern that matches only this path, for readers that take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = resolve(spark, path)
@@ -29,6 +41,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def hidden_below(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths, at any depth, that reading a folder would pass over."""
+    file_system, level = resolve(spark, folder)[0], literally(folder)
+
+    def matching(names: str):
+        return file_system.globStatus(resolve(spark, f"{level}/{names}")[1]) or ()
+
+    while matching("*"):
+        yield from (entry.getPath().toString() for entry in matching(_HIDDEN_NAMES))
+        level += "/*"
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, which must not exist yet."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless one is there."""
     file_system, location = resolve(spark, path)

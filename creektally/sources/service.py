@@ -6,6 +6,7 @@ good line, unknown attributes are ignored and a value of the wrong type becomes
 """
 
 import uuid
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,12 @@ from creektally.sources import folders
 from creektally.sources.snapshot import SnapshotError, load
 
 _GEOMETRY = "SHAPE"
-# No download can know this name, so none can imitate the mark that follows each of its lines.
-_END = f"end_{uuid.uuid4().hex}"
+# No download can know these names, so no line can imitate the list that it is parsed in or the mark
+# that follows it there.
+_LIST, _END = (f"{name}_{uuid.uuid4().hex}" for name in ("list", "end"))
+_JSON_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
+# What file systems and Spark itself leave beside the pages of an export.
+_MARKERS = ("_SUCCESS", ".*.crc", ".DS_Store")
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "broken",
     "allowSingleQuotes": "false",
@@ -34,18 +39,26 @@ def read_download(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_feature_files(spark: SparkSession, folder: str) -> DataFrame:
-    """An export's pages of JSON lines, from one folder per layer, ready for ``number_lines``."""
-    missing = [layer for layer in schemas.LAYERS if not folders.exists(spark, f"{folder}/{layer}")]
-    if missing:
+    """An export's pages of JSON lines, from one folder per layer, ready for ``number_lines``.
+
+    Spark passes over hidden names. So that no line is lost unseen, an export is refused if it holds
+    any that is not a known marker.
+    """
+    paths = {layer: f"{folder}/{layer}" for layer in schemas.LAYERS}
+    if missing := [layer for layer, path in paths.items() if not folders.exists(spark, path)]:
         raise SnapshotError(f"The export in {folder} has no folder for {', '.join(missing)}")
+    for hidden in (entry for path in paths.values() for entry in folders.hidden_below(spark, path)):
+        if not any(fnmatchcase(hidden.rpartition("/")[2], marker) for marker in _MARKERS):
+            raise SnapshotError(f"{hidden} has a hidden name and cannot be read; rename or move it")
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
     return stack(
-        spark.read.text(f"{folder}/{layer}", lineSep="\n", recursiveFileLookup=True).select(
+        reader.text(folders.literally(path)).select(
             F.lit(layer).alias("layer"),
             F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
             F.col("_metadata.file_block_start").alias("stretch"),
             F.col("value").alias("feature_json"),
         )
-        for layer in schemas.LAYERS
+        for layer, path in paths.items()
     )
 
 
@@ -76,7 +89,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     # Filters are not pushed through a generator, so they cannot make Spark parse a line again.
     parsed = lines.withColumn("parsed", F.explode(F.array(_parse(*_feature_fields()))))
-    feature = F.get("parsed.features", 0)
+    feature = F.get(f"parsed.{_LIST}", 0)
     # The parser objects to a wrong type as it does to bad syntax. A second look at the few lines
     # that it objects to, for no value at all, tells the two apart.
     second_look = F.exists(F.array(_parse()), _is_one_object)
@@ -123,14 +136,14 @@ def _feature_fields() -> list[str]:
 def _parse(*fields: str) -> Column:
     """The parser stops after one value, so the line goes into an array before an end mark."""
     return F.from_json(
-        F.concat(F.lit('{"features":['), "feature_json", F.lit(f',{{"{_END}":true}}]}}')),
-        f"features array<struct<{', '.join([*fields, f'{_END}: boolean'])}>>, broken string",
+        F.concat(F.lit(f'{{"{_LIST}":['), "feature_json", F.lit(f',{{"{_END}":true}}]}}')),
+        f"{_LIST} array<struct<{', '.join([*fields, f'{_END}: boolean'])}>>, broken string",
         _STRICT_JSON,
     )
 
 
 def _is_one_object(parsed: Column) -> Column:
-    return parsed["broken"].isNull() & F.get(parsed["features"], 1)[_END].isNotNull()
+    return parsed["broken"].isNull() & F.get(parsed[_LIST], 1)[_END].isNotNull()
 
 
 def _typed(field: StructField) -> Column:
@@ -140,5 +153,8 @@ def _typed(field: StructField) -> Column:
 
 def _point(feature: Column) -> Column:
     geometry = feature["geometry"]
-    x, y = (F.nanvl(geometry[axis].try_cast("double"), F.lit(None)).alias(axis) for axis in "xy")
-    return F.when(geometry.isNotNull(), F.struct(x, y))
+
+    def coordinate(axis: str) -> Column:
+        return F.when(geometry[axis].rlike(_JSON_NUMBER), geometry[axis]).cast("double").alias(axis)
+
+    return F.when(geometry.isNotNull(), F.struct(coordinate("x"), coordinate("y")))

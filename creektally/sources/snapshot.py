@@ -1,16 +1,15 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from creektally import schemas
-from creektally.execution import run_together
 from creektally.operators.timestamps import decode_epoch_ms
 from creektally.sources import folders
 from creektally.sources.datasets import read_table, require_new, write_bundle
+from creektally.sources.footers import stored_schema
 
 
 class SnapshotError(ValueError):
@@ -67,8 +66,7 @@ def read_verified(spark: SparkSession, folder: str, *names: str) -> list[DataFra
     Extra columns are accepted, and zoned timestamps are read as UTC. Everything that is wrong is
     named in one ``SnapshotError``.
     """
-    paths = [table_path(folder, name) for name in names]
-    tables = run_together(spark, (partial(_open_in_utc, spark, path) for path in paths))
+    tables = [_open_in_utc(spark, table_path(folder, name)) for name in names]
     if faults := [fault for name, table in zip(names, tables) for fault in _faults(name, table)]:
         raise SnapshotError(f"Cannot use the snapshot in {folder}: {'; '.join(faults)}")
     return tables
@@ -86,12 +84,9 @@ def write_snapshot(snapshot: Snapshot, folder: str) -> None:
 
 
 def _open_in_utc(spark: SparkSession, path: str) -> DataFrame | None:
-    """Opening a table lists all its files, so it is opened again only if its schema must change."""
-    if not folders.exists(spark, path):
+    if (stored := stored_schema(spark, path)) is None:
         return None
-    table = read_table(spark, path)
-    schema = StructType([_in_utc(field) for field in table.schema])
-    return table if schema == table.schema else read_table(spark, path, schema)
+    return read_table(spark, folders.literally(path), StructType(list(map(_in_utc, stored))))
 
 
 def _in_utc(field: StructField) -> StructField:

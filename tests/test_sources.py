@@ -34,6 +34,7 @@ from creektally.sources.service import (
 )
 from creektally.sources.snapshot import SnapshotError, load, read_snapshot
 from creektally.sources.stored_tables import AppendedTable, KeyedTable
+from creektally.steps.transfer import downloaded_sightings
 from tests.awkward_data import NOTES, feature_json
 from tests.comparing import assert_same_rows, count_jobs, files_in, rows_of, settings
 from tests.records import arrow_table, at, frame, point, survey, table_of, write_folder
@@ -60,12 +61,18 @@ def test_a_query_fails_on_a_missing_column_and_does_not_count_it_as_null(spark,
         live_fish_summary(spark, folder)
 
 
-def test_a_verified_table_is_listed_once(spark, tmp_path):
+def test_a_table_is_verified_without_a_job_and_listed_once(spark, tmp_path):
     folder = write_folder(tmp_path)
+    assert count_jobs(spark, lambda: read_snapshot(spark, folder)) == 0
     # With this setting, every listing of files is a job.
     with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "0"}):
-        plain = count_jobs(spark, lambda: spark.read.parquet(f"{folder}/surveys.parquet"))
-        assert count_jobs(spark, lambda: load(spark, folder, "surveys")) == plain > 1
+        assert count_jobs(spark, lambda: load(spark, folder, "surveys")) == 1
+
+
+def test_a_partitioned_table_in_a_folder_named_like_a_pattern(spark, tmp_path):
+    surveys = frame(spark, "surveys", [survey("s1"), survey("s2", strStream="Birch")])
+    surveys.write.partitionBy("strStream").parquet(f"{tmp_path}/data[1]/surveys.parquet")
+    assert_same_rows(load(spark, f"{tmp_path}/data[1]", "surveys"), surveys)
 
 
 def test_zoned_timestamps_are_read_as_utc(spark, tmp_path):
@@ -181,6 +188,27 @@ def test_bad_lines_are_told_apart(spark):
         assert bad_lines(download(spark, good, layer=layer)).first().reason == "unknown_layer"
 
 
+def test_no_line_can_pose_as_the_list_that_it_is_parsed_in(spark, tmp_path):
+    # Made-up lines that try to close that list and open another.
+    feature = '{"attributes":{"globalid":"z"}}'
+    crafted = [f'{lead}],"{key}":[{feature}' for lead in ("null", "") for key in ("features", "list")]
+    texts = [feature.replace("z", "a"), *crafted]
+    lines = [{"layer": "live_fish", "feature_json": text} for text in texts]
+    folder = write_folder(tmp_path, service_features=lines)
+    assert rows_of(downloaded_sightings(spark, folder).select("globalid")) == [("a",)]
+    assert load_download(read_download(spark, folder), f"{tmp_path}/out").live_fish.count() == 1
+    quarantine = read_dataset(spark, f"{tmp_path}/out/quarantine").drop("line_no", "layer")
+    assert_same_rows(quarantine, [(text, "not_a_json_object") for text in crafted])
+
+
+def test_a_coordinate_is_a_plain_number_or_null(spark):
+    values = {-1.5: -1.5, 1e-7: 1e-7, 3: 3.0, "2.5": 2.5}
+    values |= dict.fromkeys(["1d", "1f", "0x1p3", " 1", "1\n", "NaN", "inf", "Infinity", ""])
+    texts = (json.dumps({"attributes": {"globalid": "a"}, "geometry": {"x": x}}) for x in values)
+    loaded = good_records(download(spark, *texts), "live_fish")
+    assert rows_of(loaded.select("SHAPE.x")) == [(x,) for x in values.values()]
+
+
 def test_damaged_lines_are_good_exactly_when_a_strict_parser_accepts_them(spark):
     def is_good(text):
         try:
