@@ -143,9 +143,20 @@ def spread_out(rows: DataFrame, by: ColumnOrName) -> DataFrame:
     return rows.repartition(wanted, by)
 
 
+def input_roots(rows: DataFrame) -> set[str]:
+    """The files and folders that were opened to read the rows, without listing their contents."""
+    leaves = _items(rows._jdf.queryExecution().analyzed().collectLeaves())
+    relations = (leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    stored = (r for r in relations if r.getClass().getSimpleName() == "HadoopFsRelation")
+    return {root.toString() for files in stored for root in _items(files.location().rootPaths())}
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
 def _input_bytes(plan) -> int:
-    leaves = plan.collectLeaves()
-    return sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
+    return sum(map(_estimated_bytes, _items(plan.collectLeaves())))
 
 
 def _estimated_bytes(plan) -> int:

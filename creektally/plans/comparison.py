@@ -2,11 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, TimestampType, VariantType
 
 from creektally import schemas
+from creektally.codes import UTC
 from creektally.functions import stored_column
 from creektally.functions.text import without_braces
-from creektally.functions.times import parse_utc_text
+from creektally.functions.times import from_epoch_ms, parse_utc_text
 from creektally.operators.joins import stack
 from creektally.operators.timestamps import without_local_copies
 from creektally.plans import layouts
@@ -18,7 +20,8 @@ def compare_backups(spark: SparkSession, earlier: str, later: str) -> DataFrame:
     """One row per ``dataset`` and ``globalid`` that was ``added``, ``removed`` or ``changed``.
 
     All columns but the local copies of times are compared as written, undeclared ones too; one that
-    only one backup has is null in the other. ``changed_fields`` names those that differ.
+    only one backup has is null in the other. A column whose type has changed is compared as text,
+    and the order of a map's entries does not count. ``changed_fields`` names those that differ.
     ``year_before`` and ``year_after`` are the report years of the record's survey in each backup.
     """
     backups = {"before": _read_complete(spark, earlier), "after": _read_complete(spark, later)}
@@ -49,7 +52,16 @@ def _changed_records(layer: str, before: DataFrame, after: DataFrame) -> DataFra
     sides = {"before": before, "after": after}
 
     def value(side: str, name: str) -> Column:
-        return F.col(side)[name] if name in sides[side].columns else F.lit(None)
+        return F.col(side)[name]
+
+    def differs(name: str) -> Column:
+        kinds = {s: rows.schema[name].dataType for s, rows in sides.items() if name in rows.columns}
+        if len(kinds) == 1:
+            return value(*kinds, name).isNotNull()
+        retyped = len({kind.simpleString() for kind in kinds.values()}) > 1
+        canonical = _as_text if retyped else _comparable
+        was, now = (canonical(value(side, name), kind) for side, kind in kinds.items())
+        return ~was.eqNullSafe(now)
 
     def survey(side: str) -> Column:
         link = value(side, "globalid" if layer == "surveys" else "parentglobalid")
@@ -59,10 +71,7 @@ def _changed_records(layer: str, before: DataFrame, after: DataFrame) -> DataFra
         rows.select("globalid", F.struct(*map(stored_column, rows.columns)).alias(side))
         for side, rows in sides.items()
     )
-    differing = [
-        F.when(~value("before", name).eqNullSafe(value("after", name)), name)
-        for name in sorted({*before.columns, *after.columns})
-    ]
+    differing = [F.when(differs(name), name) for name in sorted({*before.columns, *after.columns})]
     in_one = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed")
     compared = old.join(new, "globalid", "full").select(
         F.lit(layouts.BACKUP[layer]).alias("dataset"),
@@ -72,3 +81,28 @@ def _changed_records(layer: str, before: DataFrame, after: DataFrame) -> DataFra
         *map(survey, sides),
     )
     return compared.where("NOT changed_fields <=> ''")
+
+
+def _comparable(value: Column, kind: DataType) -> Column:
+    """The value with every map in it as its sorted entries, and every variant as JSON."""
+    match kind:
+        case MapType():
+            entry = StructType(schemas.fields(key=kind.keyType, value=kind.valueType))
+            return F.sort_array(_comparable(F.map_entries(value), ArrayType(entry)))
+        case ArrayType():
+            return F.transform(value, lambda element: _comparable(element, kind.elementType))
+        case StructType():
+            parts = (_comparable(value[part.name], part.dataType).alias(part.name) for part in kind)
+            return F.when(value.isNotNull(), F.struct(*parts))
+        case VariantType():
+            return F.to_json(value)
+    return value
+
+
+def _as_text(value: Column, kind: DataType) -> Column:
+    """Nested values are JSON, and zoned times are in UTC whatever the session's zone."""
+    if isinstance(kind, ArrayType | MapType | StructType):
+        return F.to_json(_comparable(value, kind), {"timeZone": UTC})
+    if isinstance(kind, TimestampType):
+        value = F.timestamp_add("MICROSECOND", F.unix_micros(value), from_epoch_ms(F.lit(0)))
+    return value.cast("string")

@@ -3,12 +3,12 @@
 import hashlib
 from dataclasses import astuple, dataclass, field, replace
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.codes import LOCAL_SUFFIX, LOCAL_ZONE, PROTOCOL_CUTOVER
+from creektally.execution import input_roots
 from creektally.plans import layouts
 from creektally.sources import folders
 
@@ -61,12 +61,12 @@ class SeasonOptions:
 
 def pin_input(folder: str, *tables: DataFrame) -> None:
     """Mark a folder as written from the tables' files, or refuse it if any of those has changed."""
-    spark, paths = tables[0].sparkSession, [path for rows in tables for path in rows.inputFiles()]
-    # This reads only the listing of the files, which Spark holds on one machine anyway.
-    files = spark.read.format("binaryFile").load([unquote(path) for path in paths])
-    state = F.xxhash64("path", "length", "modificationTime")
-    states = files.select(state).collect() if paths else []
-    _pin(spark, folder, "_INPUT-", repr(sorted(map(tuple, states))), "other input files")
+    spark, roots = tables[0].sparkSession, {root for rows in tables for root in input_roots(rows)}
+    # No file is opened, and the tasks boil the listing down to one number.
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    state = roots and listing.load(list(map(folders.literally, roots))).agg(digest).collect()[0][0]
+    _pin(spark, folder, "_INPUT-", repr(state), "other input files")
 
 
 def _pin(spark: SparkSession, folder: str, prefix: str, state: str, otherwise: str) -> None:

@@ -86,6 +86,34 @@ def test_a_feature_fetched_twice_counts_once(spark, tmp_path):
     assert rows_of(receipts.season_report_from_service(spark, folder)) == expected
 
 
+def export_of(folder, *pages):
+    for layer in schemas.LAYERS:
+        (folder / layer / "later").mkdir(parents=True, exist_ok=True)
+        (folder / layer / "_SUCCESS").touch()
+    for name in pages:
+        (folder / "surveys" / name).write_text(feature_json(survey(name, "2024-10-01")) + "\n")
+    return str(folder)
+
+
+def test_pages_may_be_named_like_patterns(spark, tmp_path):
+    pages = ["later/page*.jsonl", "page%201.jsonl", "page[1].jsonl", "page{1}.jsonl"]
+    run = export_of(tmp_path / "export{1}", *pages), 2024, f"{tmp_path}/out[1]", STAMP
+    lines = receipts.line_receipts(spark, season.run_from_feature_files(spark, *run), 2024)
+    assert_same_rows(lines.select("line_position", "globalid"), enumerate(pages, 1))
+
+    export_of(tmp_path / "export{1}", "page[2].jsonl")
+    with pytest.raises(FileExistsError, match="other input files"):
+        season.run_from_feature_files(spark, *run)
+
+
+@pytest.mark.parametrize("name", ["_page1.jsonl", "later/.page1.jsonl", "page1.jsonl._COPYING_"])
+def test_a_hidden_page_stops_the_run_before_any_output(spark, tmp_path, name):
+    export = export_of(tmp_path, "page0.jsonl", name)
+    with pytest.raises(SnapshotError, match=f"surveys/{name} has a hidden name"):
+        season.run_from_feature_files(spark, export, 2024, f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_broken_snapshot_stops_the_run_before_any_output(spark, tmp_path):
     with pytest.raises(SnapshotError):
         season.run_from_snapshot(spark, str(tmp_path), 2021, f"{tmp_path}/out")
@@ -269,6 +297,34 @@ def test_two_backups_are_compared_as_written(spark, tmp_path):
         compare_backups(spark, earlier, write_backup(partial, RunOutputs(f"{tmp_path}/partial")))
 
 
+def test_undeclared_columns_of_any_type_are_compared(spark, tmp_path):
+    same = {
+        "retyped": ("7", "'7'"),
+        "widened": ("array(1, 2)", "array(1L, 2L)"),
+        "reordered": ("map('a', 1, 'b', 2)", "map('b', 2, 'a', 1)"),
+        "nested": ("array(struct(map(1, 2, 3, 4) AS m))", "array(struct(map(3, 4, 1, 2) AS m))"),
+        "variant": ("parse_json('[1, 2]')", "parse_json('[1,2]')"),
+    }
+    changed = {
+        "a_in_words": ("7", "'seven'"),
+        "b_padded": ("7", "'07'"),
+        "c_entry": ("map('a', 1)", "map('a', CAST(NULL AS int))"),
+        "d_flattened": ("map('a', 1)", "1"),
+        "e_dropped": ("map('a', 1)", None),
+    }
+    snapshot = read_snapshot(spark, write_folder(tmp_path, surveys=[survey("s1")]))
+
+    def backup_of(side):
+        extra = {name: F.expr(sql[side]) for name, sql in (same | changed).items() if sql[side]}
+        extended = snapshot._replace(surveys=snapshot.surveys.withColumns(extra))
+        return write_backup(extended, RunOutputs(f"{tmp_path}/{side}"))
+
+    earlier, later = backup_of(0), backup_of(1)
+    expected = [("Metadata", "s1", "changed", ",".join(changed), 2022, 2022)]
+    assert rows_of(compare_backups(spark, earlier, later)) == expected
+    assert compare_backups(spark, earlier, earlier).isEmpty()
+
+
 def test_undeclared_columns_reach_the_backup_and_come_back(spark, tmp_path):
     folder = write_folder(tmp_path / "data")
     surveys = arrow_table("surveys", [survey("s1")])
