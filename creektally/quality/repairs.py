@@ -17,11 +17,12 @@ from creektally.operators.joins import stack
 from creektally.plans.visits import as_visits
 from creektally.quality.duplicates import SAME_SIGHTING, resent_sightings
 from creektally.quality.links import dangling_links, survey_link
-from creektally.quality.values import CODED_LAYERS, creek_spellings, loosely
+from creektally.quality.values import CODED_LAYERS, creek_spellings, loosely, uncoded_values
 from creektally.sources.snapshot import Snapshot, load, read_snapshot
 
-# The codes are the choices on three forms, and become part of the query plan.
-_MAX_CODES = 10_000
+# Up to this many codes become part of the query plan. More are joined, with the same result.
+CODES_IN_PLAN = 10_000
+
 _COMPARED = ("globalid", "objectid", "SHAPE", *(n for n in SAME_SIGHTING if n not in ("x", "y")))
 
 
@@ -52,9 +53,11 @@ def _resent_ids(live_fish: DataFrame) -> DataFrame:
 
 def _with_proper_codes(snapshot: Snapshot, coded_values: DataFrame) -> Snapshot:
     listed = require(coded_values, "code").where(F.col("layer").isin(*CODED_LAYERS))
-    codes = listed.withColumn("loose", loosely("code")).take(_MAX_CODES + 1)
-    if len(codes) > _MAX_CODES:
-        raise ValueError(f"coded_values lists more than {_MAX_CODES} codes")
+    codes = listed.withColumn("loose", loosely("code")).take(CODES_IN_PLAN + 1)
+    if len(codes) > CODES_IN_PLAN:
+        return Snapshot._make(
+            _joined_to_codes(layer, rows, listed) for layer, rows in snapshot.layers().items()
+        )
 
     def mended(layer: str, field: str) -> Column:
         own = sorted((c.code, c.loose) for c in codes if (c.layer, c.field_name) == (layer, field))
@@ -74,9 +77,18 @@ def _with_proper_codes(snapshot: Snapshot, coded_values: DataFrame) -> Snapshot:
     )
 
 
+def _joined_to_codes(layer: str, rows: DataFrame, codes: DataFrame) -> DataFrame:
+    mended = materialize(require(uncoded_values({layer: rows}, codes), "suggested_code"))
+    for field in sorted(mended.agg(F.collect_set("field_name")).first()[0]):
+        pairs = mended.where(F.col("field_name") == field).select("bad_value", "suggested_code")
+        rows = _replaced(rows, field, stored_column(field), pairs)
+    return rows
+
+
 def _replaced(records: DataFrame, field: str, entered: Column, pairs: DataFrame) -> DataFrame:
     joined = records.join(pairs.toDF("_entered", "_meant"), entered == F.col("_entered"), "left")
-    return joined.withColumn(field, F.coalesce("_meant", field)).drop("_entered", "_meant")
+    replaced = joined.withColumn(field, F.coalesce("_meant", stored_column(field)))
+    return replaced.drop("_entered", "_meant")
 
 
 def repair_impact(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """The plan of the repairs. Their effect on the totals is compared with SQL elsewhere."""
 
 from creektally import schemas
+from creektally.quality import repairs
 from creektally.quality.repairs import repair_snapshot
 from creektally.sources.snapshot import load, read_snapshot
-from tests.comparing import count_jobs
+from tests.comparing import assert_same_rows, count_jobs
 from tests.records import survey, write_folder
 
 FIELDS = [name for name in schemas.SURVEYS.names if name.startswith(("str", "ysn"))]
@@ -24,3 +25,11 @@ def test_more_coded_fields_take_no_more_jobs(spark, tmp_path, as_if_large):
         return count_jobs(spark, repair)
 
     assert jobs_for(FIELDS) <= jobs_for(FIELDS[:1]) + 2
+
+
+def test_any_number_of_codes_gives_the_same_repairs(spark, awkward_folder, monkeypatch):
+    given = read_snapshot(spark, awkward_folder), load(spark, awkward_folder, "coded_values")
+    planned = repair_snapshot(*given)
+    monkeypatch.setattr(repairs, "CODES_IN_PLAN", 3)
+    for joined, expected in zip(repair_snapshot(*given), planned):
+        assert_same_rows(joined, expected)
