@@ -1,8 +1,8 @@
 """Whitening embeddings with MLlib's distributed block matrices.
 
-The vectors are stored once as numbered blocks of rows. Centred, they are a tall matrix A. Its
-scatter is the block product of A's transpose with A, whose eigenvectors give the whitening matrix
-W, and the block product of A with W projects the rows.
+The centred vectors are stored once as the numbered blocks of a tall matrix A. Its scatter is the
+block product of A's transpose with A, whose eigenvectors give the whitening matrix W, and the block
+product of A with W projects the rows.
 
 MLlib spreads a product over the grid of its *result*. Left as they are, the scatter would be one
 task and the projection only a few. So the blocks are set side by side in *lanes*, which gives both
@@ -10,28 +10,30 @@ results a grid with a cell for every task and multiplies no more blocks than bef
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from creektally.execution import materialize
+from creektally.execution import materialize, release
 from creektally.functions import stored_column
 from creektally.llm.columns import long_array
 from creektally.llm.tasks import prepare_workers
+from creektally.operators.joins import stack
 
 # A block holds about this many numbers, and a task multiplies about this many blocks.
-BLOCK_VALUES = 2**19
-BLOCKS_PER_TASK = 8
+BLOCK_VALUES = 2**18
+BLOCKS_PER_TASK = 16
 # Longer vectors are cut into several strips of columns.
 STRIP_COLUMNS = 1024
 
@@ -39,6 +41,7 @@ STRIP_COLUMNS = 1024
 _ROW_BITS = 33
 # A variance below this share of the greatest one is rounding noise.
 _NOISE = 1e-12
+_STRIPS = ArrayType(MatrixUDT())
 
 
 class Whitening(NamedTuple):
@@ -56,25 +59,25 @@ class Whitening(NamedTuple):
         return self.variances / self.total_variance
 
 
-@dataclass(frozen=True)
-class VectorBlocks:
-    """``count`` vectors, stored in ``blocks`` numbered rows of at most ``height`` vectors each."""
+class VectorBlocks(NamedTuple):
+    """``count`` vectors less their ``centre``, stored in ``blocks`` numbered rows of ``table``.
+
+    Each row has ``strips`` matrices of ``height`` by ``width``, filled up with zeros.
+    """
 
     table: DataFrame
     count: int
-    dimensions: int
+    centre: np.ndarray
     blocks: int
+    strips: int
     height: int
+    width: int
 
     @property
-    def strips(self) -> int:
-        """The number of matrix blocks across one vector."""
-        return math.ceil(self.dimensions / STRIP_COLUMNS)
-
-    @property
-    def width(self) -> int:
-        """The columns of a strip."""
-        return math.ceil(self.dimensions / self.strips)
+    def lanes(self) -> int:
+        """The side of a square grid with a cell for every task."""
+        cores = self.table.sparkSession.sparkContext.defaultParallelism
+        return math.ceil(math.sqrt(max(self.blocks / BLOCKS_PER_TASK, min(self.blocks, cores))))
 
 
 def is_finite_vector(vector: Column) -> Column:
@@ -96,47 +99,35 @@ def index_vectors(
     rows: DataFrame,
     vector: str = "embedding",
     carry: Sequence[str] = ("vec_id",),
-    dimensions: int | None = None,
+    centre: np.ndarray | None = None,
 ) -> VectorBlocks:
-    """Store the usable vectors and their ``carry`` columns in numbered blocks, without a shuffle.
+    """Store the usable vectors, centred, with their ``carry`` columns in blocks. Nothing shuffles.
 
-    A vector is usable if it is finite and has ``dimensions`` entries, by default the most common
-    number and of tied ones the greatest. Other rows are dropped and other columns ignored. Repeated
-    rows all count, and the carried values may be anything, null and repeated ids included.
+    The ``centre`` is by default their mean. A vector is usable if it is finite and as long as the
+    centre, by default of the most common length and of tied ones the greatest. Other rows are
+    dropped and other columns ignored. Repeated rows all count, and so do null or repeated ids.
     """
-    prepare_workers(rows.sparkSession)
-    length = F.array_size("vector").alias("length")
     finite = rows.select(
         stored_column(vector).alias("vector"), F.struct(*map(stored_column, carry)).alias("carried")
     ).where(is_finite_vector(F.col("vector")))
-    if dimensions is None:
-        commonest = F.max(F.struct("count", "length"))["length"]
-        dimensions = finite.groupBy(length).count().agg(commonest).first()[0] or 1
-    height = max(min(dimensions, STRIP_COLUMNS), BLOCK_VALUES // dimensions)
+    length = F.array_size("vector")
+    count, mean, tallest = _mean(finite if centre is None else finite.where(length == len(centre)))
+    centre = mean if centre is None else centre
+    strips = math.ceil(len(centre) / STRIP_COLUMNS)
+    width = math.ceil(len(centre) / strips)
+    height = min(tallest, max(width, BLOCK_VALUES // len(centre)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _in_runs(batches, height):
-            values = _as_array(block["vector"])
+            centred = _padded(_as_array(block["vector"]) - centre, height, strips * width)
             carried = pa.ListArray.from_arrays([0, len(block)], block["carried"])
-            stored = {"size": [len(block)], "sums": [values.sum(0)], "values": [values.tobytes()]}
-            yield pa.record_batch(stored | {"carried": carried})
-
-    schema = StructType.fromDDL("size long, sums array<double>, values binary")
-    schema.add("carried", ArrayType(finite.schema["carried"].dataType))
-    placed = finite.where(length == dimensions).mapInArrow(cut, schema)
-    # Saving the blocks fixes their numbers. Small row groups keep a reader from holding many.
-    table = materialize(
-        placed.withColumn("place", F.monotonically_increasing_id()),
-        **{"compression": "zstd", "parquet.block.row.count.limit": BLOCKS_PER_TASK},
-    )
+            yield pa.record_batch({"strips": _as_matrices(centred, strips), "carried": carried})
 
-    part = F.shiftright("place", _ROW_BITS).cast("int")
-    parts = table.groupBy(part).agg(F.count("*"), F.sum("size"), F.max("size")).collect()
-    numbers, blocks, sizes, heights = zip(*parts or [(0, 0, 0, 0)])
-    by_part = dict(zip(numbers, blocks))
-    firsts = [0, *accumulate(by_part.get(number, 0) for number in range(max(numbers)))]
-    numbered = table.withColumn("block", long_array(firsts)[part] + F.col("place") % 2**_ROW_BITS)
-    return VectorBlocks(numbered, sum(sizes), dimensions, sum(blocks), max(heights))
+    carried_type = ArrayType(finite.schema["carried"].dataType)
+    schema = StructType().add("strips", _STRIPS).add("carried", carried_type)
+    blocks = finite.where(length == len(centre)).mapInArrow(cut, schema)
+    table, number = _numbered(blocks)
+    return VectorBlocks(table, count, centre, number, strips, height, width)
 
 
 def fit_whitening(blocks: VectorBlocks, components: int) -> Whitening:
@@ -148,11 +139,8 @@ def fit_whitening(blocks: VectorBlocks, components: int) -> Whitening:
     """
     if components < 1:
         raise ValueError("There must be at least one component")
-    size = blocks.dimensions
-    if not blocks.count:
-        return Whitening(0, np.zeros(size), np.zeros((size, 0)), np.zeros(0), 0.0)
-    mean = _summed(blocks.table.select("sums")) / blocks.count
-    covariance = _scatter(blocks, mean) / blocks.count
+    mean = blocks.centre
+    covariance = _scatter(blocks) / blocks.count if blocks.count else np.zeros([len(mean)] * 2)
     variances, axes = np.linalg.eigh(covariance)
     noise = max(_NOISE * variances[-1], (_NOISE * np.linalg.norm(mean)) ** 2)
     leading = np.flatnonzero(variances > noise)[::-1][:components]
@@ -164,115 +152,129 @@ def fit_whitening(blocks: VectorBlocks, components: int) -> Whitening:
 def project(blocks: VectorBlocks, fitted: Whitening) -> DataFrame:
     """Per vector, its carried columns and ``whitened``, which replaces a column of that name.
 
-    The blocks need not be those that the whitening was fitted to.
+    To whiten other vectors than those of the fit, index them with its mean as their centre.
     """
-    components = len(fitted.variances)
+    if not np.array_equal(blocks.centre, fitted.mean):
+        raise ValueError("The vectors must be centred on the whitening's mean")
+    components, carried = len(fitted.variances), blocks.table.select("block", "carried")
     if blocks.count and components:
-        if blocks.dimensions != len(fitted.mean):
-            raise ValueError(f"The whitening is for vectors of {len(fitted.mean)} entries")
-        products = _projected_blocks(blocks, fitted).join(blocks.table.drop("values"), "block")
+        products = _projected_blocks(blocks, fitted).join(carried, "block")
     else:
-        products = blocks.table.withColumn("values", F.array().cast("array<double>"))
+        products = carried.withColumn("values", F.array().cast("array<double>"))
+    column_starts = long_array([n * blocks.height for n in range(components)]).cast("array<int>")
 
-    def row(carried: Column, index: Column) -> Column:
-        return carried.withField("whitened", F.slice("values", index * components + 1, components))
+    def row(own: Column, index: Column) -> Column:
+        whitened = F.transform(column_starts, lambda start: F.col("values")[start + index])
+        return own.withField("whitened", whitened)
 
     return products.select(F.inline(F.transform("carried", row)))
 
 
 def identity_error(rows: DataFrame, vector: str = "whitened") -> float:
     """The largest absolute entry of the vectors' covariance minus the identity; 0 without any."""
-    vectors = rows.select(stored_column(vector).alias("vector")).where("size(vector) > 0")
-
-    def total(measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (measure(_as_array(batch["vector"])).ravel() for batch in batches)
-            for first in parts:
-                yield pa.record_batch({"sums": [sum(parts, first)]})
 
-        return _summed(vectors.mapInArrow(add_up, "sums array<double>"))
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centred = (_as_array(batch["vector"]) - mean for batch in batches)
+        summed = sum((part.T @ part for part in centred), np.zeros([len(mean)] * 2))
+        yield pa.record_batch({"values": [summed.ravel()]})
 
-    prepare_workers(rows.sparkSession)
-    sums = total(lambda values: np.append(values.sum(axis=0), len(values)))
-    if not len(sums):
+    vectors = rows.select(stored_column(vector).alias("vector")).where("size(vector) > 0")
+    count, mean, _ = _mean(vectors)
+    if not count:
         return 0.0
-    mean, count = sums[:-1] / sums[-1], sums[-1]
-    scatter = total(lambda values: (values - mean).T @ (values - mean))
-    return float(np.abs(scatter / count - np.eye(len(mean)).ravel()).max())
+    covariance = _summed(vectors.mapInArrow(scatter, "values array<double>")) / count
+    return float(np.abs(covariance - np.eye(len(mean)).ravel()).max())
+
+
+def _mean(vectors: DataFrame) -> tuple[int, np.ndarray, int]:
+    """Of the vectors of the most common length: their number, mean and most in one partition."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sums = Counter(), {}
+        for batch in batches:
+            lengths = batch["vector"].value_lengths().to_numpy()
+            for length in np.unique(lengths).tolist():
+                values = _as_array(batch["vector"].filter(lengths == length))
+                counts[length] += len(values)
+                sums[length] = sums.get(length, 0) + values.sum(axis=0)
+        for length, count in counts.items():
+            yield pa.record_batch({"length": [length], "count": [count], "values": [sums[length]]})
+
+    prepare_workers(vectors.sparkSession)
+    parts = materialize(
+        vectors.select("vector").mapInArrow(add_up, "length long, count long, values array<double>")
+    )
+    tally = F.struct(F.sum("count"), "length", F.max("count")).alias("tally")
+    commonest = parts.groupBy("length").agg(tally).agg(F.max("tally")).first()[0]
+    count, length, tallest = commonest or (0, 1, 1)
+    mean = _summed(parts.where(F.col("length") == length)) / count if count else np.zeros(length)
+    release(parts)
+    return count, mean, tallest
+
+
+def _numbered(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Save the blocks and number them without gaps. Small row groups keep readers small too."""
+    placed = blocks.withColumn("place", F.monotonically_increasing_id())
+    table = materialize(placed, **{"parquet.block.row.count.limit": BLOCKS_PER_TASK})
+    part = F.shiftright("place", _ROW_BITS).cast("int")
+    sizes = dict(table.groupBy(part).count().collect())
+    firsts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
+    number = long_array(firsts)[part] + F.col("place") % 2**_ROW_BITS
+    return table.withColumn("block", number), sum(sizes.values())
 
 
-def _scatter(blocks: VectorBlocks, mean: np.ndarray) -> np.ndarray:
+def _scatter(blocks: VectorBlocks) -> np.ndarray:
     """Each pair of a left and a right lane holds other blocks, and so a part of the scatter."""
-    centred, lanes = _centred(blocks, mean)
-    strips, width = blocks.strips, blocks.width
-    left = _in_lanes(centred, blocks, lanes, lambda block: (block, block % lanes))
-    right = _in_lanes(centred, blocks, lanes, lambda block: (block, block // lanes % lanes))
-
-    def within_scatter(cell: tuple) -> tuple:
-        (row, column), part = cell
-        return part.toArray().ravel().tolist(), (row % strips * strips + column % strips) * width**2
-
-    parts = left.transpose().multiply(right).blocks.map(within_scatter)
-    summed = _summed(_table_of(blocks, parts, "sums array<double>, first long"), F.col("first"))
-    parts.cleanShuffleDependencies()
-    padded = summed.reshape(strips, strips, width, width).swapaxes(1, 2).reshape(strips * width, -1)
-    return padded[: blocks.dimensions, : blocks.dimensions]
+    strips, width, lanes = blocks.strips, blocks.width, blocks.lanes
+    left = _in_lanes(blocks, row="block", lane=f"block % {lanes}")
+    right = _in_lanes(blocks, row="block", lane=f"block div {lanes} % {lanes}")
+    first_entry = F.expr(f"(row % {strips} * {strips} + column % {strips}) * {width**2}")
+    summed = _summed(_cells(left.transpose().multiply(right)), first_entry)
+    grid = summed.reshape(strips, strips, width, width)
+    whole = np.block([[part.T for part in row] for row in grid])
+    return whole[: len(blocks.centre), : len(blocks.centre)]
 
 
 def _projected_blocks(blocks: VectorBlocks, fitted: Whitening) -> DataFrame:
     """The lanes meet a block-diagonal matrix that holds the whitening matrix once for each."""
-    centred, lanes = _centred(blocks, fitted.mean)
-    strips, width, components = blocks.strips, blocks.width, len(fitted.variances)
+    strips, width, lanes = blocks.strips, blocks.width, blocks.lanes
+    components = len(fitted.variances)
     weights = _padded(fitted.axes / np.sqrt(fitted.variances), strips * width, components)
 
     def for_lane(lane: int) -> Iterator[tuple]:
         for strip, part in enumerate(np.vsplit(weights, strips)):
-            yield (lane * strips + strip, lane), _dense(part)
+            yield (lane * strips + strip, lane), DenseMatrix(*part.shape, part.ravel(order="F"))
 
-    def by_block(cell: tuple) -> tuple:
-        (row, lane), part = cell
-        return row * lanes + lane, part.toArray().ravel().tolist()
+    diagonal = blocks.table.sparkSession.sparkContext.parallelize(range(lanes), lanes)
+    shape = width, components, lanes * len(weights), lanes * components
+    folded = _in_lanes(blocks, row=f"block div {lanes}", lane=f"block % {lanes}", per_row=lanes)
+    product = folded.multiply(BlockMatrix(diagonal.flatMap(for_lane), *shape))
+    return _cells(product).selectExpr(f"row * {lanes} + column AS block", "values")
 
-    diagonal = centred.context.parallelize(range(lanes), lanes).flatMap(for_lane)
-    whitening = BlockMatrix(diagonal, width, components, lanes * len(weights), lanes * components)
-    folded = _in_lanes(centred, blocks, lanes, lambda block: divmod(block, lanes))
-    products = folded.multiply(whitening).blocks.map(by_block)
-    return _table_of(blocks, products, "block long, values array<double>")
 
-
-def _centred(blocks: VectorBlocks, mean: np.ndarray) -> tuple[RDD, int]:
-    """The centred rows by block number, and how many lanes they need."""
-    stored = blocks.table.select("block", "values").rdd
+def _in_lanes(blocks: VectorBlocks, row: str, lane: str, per_row: int = 1) -> BlockMatrix:
+    """A matrix with each block in the row and lane that the two expressions give."""
+    table, lanes = blocks.table, blocks.lanes
+    place = f"struct({row} AS row, ({lane}) * {blocks.strips} + pos AS column) AS place"
+    cells = table.select("block", F.posexplode("strips")).selectExpr(place, "col")
     # A product gets as many tasks as its factor has partitions, so empty ones keep tasks small.
-    if (lacking := blocks.blocks // BLOCKS_PER_TASK - stored.getNumPartitions()) > 0:
-        stored = stored.union(stored.context.parallelize([], lacking))
-    centred = stored.mapValues(lambda values: np.frombuffer(values).reshape(-1, len(mean)) - mean)
-    return centred, math.ceil(math.sqrt(stored.getNumPartitions()))
-
-
-def _in_lanes(
-    centred: RDD, blocks: VectorBlocks, lanes: int, place: Callable[[int], tuple[int, int]]
-) -> BlockMatrix:
-    """A matrix with each block in the row and lane that ``place`` gives, filled up with zeros."""
-    height, strips, width = blocks.height, blocks.strips, blocks.width
+    if (lacking := lanes**2 - cells.rdd.getNumPartitions()) > 0:
+        cells = stack([cells, table.sparkSession.range(0, 1, 1, lacking).where("id < 0").select()])
+    shape = blocks.height, blocks.width
+    size = math.ceil(blocks.blocks / per_row) * blocks.height, lanes * blocks.strips * blocks.width
+    # MLlib is handed the table itself. Its Python constructor would box every number on the way.
+    return BlockMatrix(callMLlibFunc("createBlockMatrix", cells, *shape, *size), *shape)
 
-    def cells(numbered: tuple[int, np.ndarray]) -> Iterator[tuple]:
-        row, lane = place(numbered[0])
-        padded = _padded(numbered[1], height, strips * width)
-        for strip, part in enumerate(np.hsplit(padded, strips)):
-            yield (row, lane * strips + strip), _dense(part)
 
-    rows = (place(blocks.blocks - 1)[0] + 1) * height
-    return BlockMatrix(centred.flatMap(cells), height, width, rows, lanes * strips * width)
-
-
-def _table_of(blocks: VectorBlocks, rows: RDD, columns: str) -> DataFrame:
-    return blocks.table.sparkSession.createDataFrame(rows, columns, verifySchema=False)
+def _cells(matrix: BlockMatrix) -> DataFrame:
+    """Each block's ``row``, ``column`` and ``values``, which run column by column."""
+    cells = callMLlibFunc("getMatrixBlocks", matrix._java_matrix_wrapper._java_model)
+    return cells.select("_1.*", F.unwrap_udt("_2")["values"]).toDF("row", "column", "values")
 
 
 def _summed(rows: DataFrame, first: Column | int = 0) -> np.ndarray:
-    """Add the ``sums`` arrays entry by entry, each shifted to start at ``first``."""
-    entries = rows.select(F.lit(first).alias("first"), F.posexplode("sums"))
+    """Add the ``values`` arrays entry by entry, each shifted to start at ``first``."""
+    entries = rows.select(F.lit(first).alias("first"), F.posexplode("values"))
     totals = entries.groupBy(F.expr("first + pos AS entry")).agg(F.sum("col").alias("total"))
     return totals.toArrow().sort_by("entry")["total"].to_numpy()
 
@@ -294,9 +296,13 @@ def _as_array(vectors: pa.Array) -> np.ndarray:
     return np.asarray(vectors.flatten(), np.float64).reshape(len(vectors), -1)
 
 
-def _padded(values: np.ndarray, rows: int, columns: int) -> np.ndarray:
-    return np.pad(values, [(0, rows - values.shape[0]), (0, columns - values.shape[1])])
+def _as_matrices(values: np.ndarray, strips: int) -> pa.Array:
+    """One list of dense matrices, in the fields in which Spark stores a matrix."""
+    rows, columns = len(values), values.shape[1] // strips
+    dense = {"type": 1, "numRows": rows, "numCols": columns, "isTransposed": False}
+    parts = [dense | {"values": part.ravel(order="F")} for part in np.hsplit(values, strips)]
+    return pa.array([parts], to_arrow_type(_STRIPS))
 
 
-def _dense(values: np.ndarray) -> DenseMatrix:
-    return DenseMatrix(*values.shape, values.ravel(order="F"))
+def _padded(values: np.ndarray, rows: int, columns: int) -> np.ndarray:
+    return np.pad(values, [(0, rows - values.shape[0]), (0, columns - values.shape[1])])

@@ -82,10 +82,11 @@ def test_without_variance_there_is_no_component(spark, count):
 def test_tied_variances_and_a_fit_applied_to_other_vectors(spark):
     cross = [[2.0, 0.0], [-2.0, 0.0], [0.0, 2.0], [0.0, -2.0]]
     fitted = whitening.fit_whitening(index_vectors(embeddings_of(spark, enumerate(cross))), 2)
-    later = project(index_vectors(embeddings_of(spark, [(1, [3.0, 3.0])])), fitted)
-    assert np.linalg.norm(in_id_order(later)) == pytest.approx(3)
-    with pytest.raises(ValueError, match="2 entries"):
-        project(index_vectors(embeddings_of(spark, [(1, [3.0])])), fitted)
+    later = embeddings_of(spark, [(1, [3.0, 3.0]), (2, [3.0]), (3, [3.0])])
+    (projected,) = in_id_order(project(index_vectors(later, centre=fitted.mean), fitted))
+    assert np.linalg.norm(projected) == pytest.approx(3)
+    with pytest.raises(ValueError, match="centred"):
+        project(index_vectors(later), fitted)
 
 
 def test_the_identity_error_is_that_of_the_covariance(spark):
