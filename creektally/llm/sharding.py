@@ -6,6 +6,7 @@ sorting algorithm", 1993). Only then do the documents move, once.
 
 import math
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -30,6 +31,16 @@ class KeyRange(NamedTuple):
     rows: int
     size: int
 
+    @property
+    def first_text(self) -> int:
+        """The text's part of the least key. Ranges that cut up one text's copies share it."""
+        return self.low >> _ID_BITS
+
+    @property
+    def one_text(self) -> bool:
+        """Whether all the documents are copies of one text."""
+        return self.first_text == self.high >> _ID_BITS
+
 
 class Run(NamedTuple):
     """Consecutive keys of one shard that one task sorts."""
@@ -45,12 +56,13 @@ def assign_shards(
     """Add ``size`` (UTF-8 bytes plus 1), ``shard`` and ``slot``, the gapless place in the shard.
 
     Documents are ordered by a hash of their text, which ``seed`` reshuffles, and then of their id.
-    A shard differs from the mean size by at most ``tolerance`` of it, or by the largest document if
-    that is more. Equal texts share a shard unless that would break this promise. Rows that repeat
-    both id and text always do, and count as one large document. A null text has size 1, a null id
-    is an id like any other, and with too few documents some shards stay empty.
+    Equal texts form a group, which is never split. A group that outweighs an even share gets one of
+    the last shards to itself. The other shards differ from their mean size by at most ``tolerance``
+    of it, or by their largest group if that is more.
 
-    Slots are numbered in runs of about one shuffle partition, so no task sorts a whole shard.
+    A null text has size 1, a null or repeated id is an id like any other, and with too few texts
+    some shards stay empty. Input columns that have one of the three names are replaced. Slots are
+    numbered in runs of about one shuffle partition, so no task sorts a whole shard or group.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("There must be at least one shard, and the tolerance cannot be negative")
@@ -84,35 +96,47 @@ def _sort_key(seed: int) -> Column:
 
 def _plan_runs(weights: DataFrame, shards: int, tolerance: float, tasks: int) -> list[Run]:
     """Refine the histogram until every splitter is close enough and every range fits a task."""
-    *totals, largest = weights.agg(*_range_measures(), F.max("size")).first()
-    whole = KeyRange(*totals)
+    whole = KeyRange(*weights.agg(*_range_measures()).first())
     if not whole.rows:
         return [Run(0, 0, 0)]
-    targets = [whole.size * shard / shards for shard in range(1, shards)]
-    slack = tolerance * whole.size / shards / 2
-    task_size = math.ceil(whole.size / tasks)
-
-    histogram = [whole]
+    histogram, task_size = [whole], math.ceil(whole.size / tasks)
     while True:
-        below = [0, *accumulate(part.size for part in histogram)]
-        coarse = {part for part in histogram if 2 * part.size > task_size}
-        splitters = []
-        for target in targets:
-            index = bisect_right(below, target) - 1
-            miss, edge = min((target - below[index], index), (below[index + 1] - target, index + 1))
-            splitters.append(edge)
-            part = histogram[index]
-            one_text = part.low >> _ID_BITS == part.high >> _ID_BITS
-            if miss > slack and not (one_text and 2 * miss <= largest):
-                coarse.add(part)
-        coarse = {part for part in coarse if part.low < part.high}
+        sizes = Counter()
+        for part in histogram:
+            sizes[part.first_text] += part.size
+        shard_of, in_the_way = _deal(sizes, shards, tolerance)
+        coarse = {part for part in histogram if part.first_text in in_the_way and not part.one_text}
+        coarse |= {part for part in histogram if 2 * part.size > task_size and part.low < part.high}
         if not coarse:
-            return _gather_runs(histogram, splitters, task_size)
+            return _gather_runs(histogram, shard_of, task_size)
         histogram = sorted({*histogram} - coarse | _probe(weights, sorted(coarse)))
 
 
+def _deal(sizes: Counter, shards: int, tolerance: float) -> tuple[dict[int, int], set[int]]:
+    """The shard of each stretch of whole texts, and the stretches that upset the balance."""
+    shard_of, rest = {}, sizes.total()
+    for stretch, size in sizes.most_common(shards - 1):
+        if size * shards > rest:
+            shards, rest = shards - 1, rest - size
+            shard_of[stretch] = shards
+    in_the_way, others = set(shard_of), sorted(sizes.keys() - shard_of)
+
+    below, splitters = [0, *accumulate(sizes[stretch] for stretch in others)], []
+    for target in (rest * shard / shards for shard in range(1, shards) if others):
+        index = bisect_right(below, target) - 1
+        miss, edge = min((target - below[index], index), (below[index + 1] - target, index + 1))
+        splitters.append(edge)
+        if miss > tolerance * rest / shards / 2:
+            in_the_way.add(others[index])
+    shard_of |= {stretch: bisect_right(splitters, index) for index, stretch in enumerate(others)}
+    return shard_of, in_the_way
+
+
 def _probe(weights: DataFrame, ranges: Sequence[KeyRange]) -> set[KeyRange]:
-    """Cut the ranges at evenly spaced probes and count exactly what lies between them."""
+    """Cut the ranges at evenly spaced probes and count exactly what lies between them.
+
+    Probes are multiples of a power of two, so a range holds whole texts or else a part of one.
+    """
     bits = max(2, (PROBES_PER_PASS // len(ranges)).bit_length() - 1)
     shifts = [max(0, (part.high - part.low).bit_length() - bits) for part in ranges]
     lows, highs = [part.low for part in ranges], [part.high for part in ranges]
@@ -132,15 +156,13 @@ def _range_measures() -> list[Column]:
     return [measure.alias(name) for measure, name in zip(measures, KeyRange._fields)]
 
 
-def _gather_runs(histogram: Sequence[KeyRange], splitters: list[int], task_size: int) -> list[Run]:
-    runs, slot, filled = [], 0, 0
-    for index, part in enumerate(histogram):
-        shard = bisect_right(splitters, index)
-        if runs and runs[-1].shard != shard:
-            slot = 0
-        if slot == 0 or filled + part.size > task_size:
-            runs.append(Run(part.low, shard, slot))
+def _gather_runs(histogram: list[KeyRange], shard_of: dict[int, int], task_size: int) -> list[Run]:
+    runs, slots, filled = [], Counter(), 0
+    for part in histogram:
+        shard = shard_of[part.first_text]
+        if not runs or runs[-1].shard != shard or filled + part.size > task_size:
+            runs.append(Run(part.low, shard, slots[shard]))
             filled = 0
-        slot += part.rows
+        slots[shard] += part.rows
         filled += part.size
     return runs

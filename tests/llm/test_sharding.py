@@ -2,7 +2,8 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,13 +18,19 @@ from tests.llm.corpora import ODD_TEXTS, dicts_of, documents_of, prose
 
 
 def assert_balanced(rows, shards, tolerance):
-    mean = sum(row["size"] for row in rows) / shards
-    allowed = max(tolerance * mean, *(row["size"] for row in rows))
-    assert {row["shard"] for row in rows} <= set(range(shards))
+    groups, sizes = Counter(), [0] * shards
+    for row in rows:
+        groups[row["text"]] += row["size"]
+        sizes[row["shard"]] += row["size"]
     for shard in range(shards):
-        own = [row for row in rows if row["shard"] == shard]
-        assert sorted(row["slot"] for row in own) == list(range(len(own)))
-        assert abs(sum(row["size"] for row in own) - mean) <= allowed
+        slots = sorted(row["slot"] for row in rows if row["shard"] == shard)
+        assert slots == list(range(len(slots)))
+    groups = [0, *sorted(groups.values())]
+    while groups[-1] * len(sizes) > sum(sizes):
+        assert sizes.pop() == groups.pop()
+    mean = sum(sizes) / len(sizes)
+    assert max(abs(size - mean) for size in sizes) <= max(tolerance * mean, groups[-1])
+    assert not split_texts(rows)
 
 
 def split_texts(rows):
@@ -48,13 +55,30 @@ def test_a_third_of_the_rows_are_copies(spark, monkeypatch, shards, tolerance, p
     expected = [(n, text, len((text or "").encode()) + 1) for n, text in enumerate(texts)]
     assert_same_rows([(row["doc_id"], row["text"], row["size"]) for row in rows], expected)
     assert_balanced(rows, shards, tolerance)
-    assert split_texts(rows) == ({hot} if shards > 1 else set())
     by_task = defaultdict(int)
     for row in rows:
         by_task[row["task"]] += row["size"]
     assert max(by_task.values()) <= sum(by_task.values()) / 16 + 1
 
 
+def test_shards_equal_those_of_a_sort_with_prefix_sums(spark):
+    documents = documents_of(spark, enumerate([prose(5 + n % 9, n) for n in range(101)] * 4))
+    hashed = documents.select(F.xxhash64(F.lit(0), "text"), F.xxhash64("doc_id"), "doc_id", "text")
+    groups = defaultdict(list)
+    for of_text, _, doc_id, text in sorted(hashed.collect(), key=lambda r: (r[0], r[1] % 2**24)):
+        groups[of_text].append((doc_id, len(text.encode()) + 1))
+    groups = list(groups.values())
+    below = [0, *accumulate(sum(size for _, size in group) for group in groups)]
+    cuts = [min(range(102), key=lambda n: abs(below[n] - below[-1] * s / 8)) for s in range(9)]
+    expected = [
+        (doc_id, shard, slot)
+        for shard in range(8)
+        for slot, (doc_id, _) in enumerate(sum(groups[cuts[shard] : cuts[shard + 1]], []))
+    ]
+    assigned = assign_shards(documents, 8, tolerance=0)
+    assert_same_rows(assigned.select("doc_id", "shard", "slot"), expected)
+
+
 def test_few_huge_repeated_and_unnamed_rows_with_clashing_columns(spark):
     rows = [(1, prose(100_000, 1)), (2, "b"), (2, "b"), (None, None), (None, "c")]
     documents = corpora.with_clashes(documents_of(spark, rows), "key", "_key", "_run", "size")
@@ -86,7 +110,7 @@ def test_the_sample_is_exchanged_once(spark, sample_folder):
     shards = balanced_shards(spark, sample_folder)
     assert shards._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     corpora.assert_native(shards)
-    rows = dicts_of(shards)
+    rows = dicts_of(shards.withColumn("text", F.col("text_crc32")))
     assert_balanced(rows, 8, 0.001)
     documents = corpora.stored(sample_folder, "documents")
     checksums = {row["doc_id"]: zlib.crc32(row["text"].encode()) for row in documents}
