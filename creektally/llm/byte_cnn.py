@@ -14,12 +14,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 WINDOW_BYTES = 128
 FILTER_WIDTHS = (2, 3, 4, 5)
 EMBEDDING_SIZE = 8
+WINDOWS_PER_STEP = 64
+# This byte never occurs in UTF-8.
+PADDING = b"\xff"
 
 _WIDEST = max(FILTER_WIDTHS)
 # Windows overlap just enough for every filter to start once at every byte.
 _STRIDE = WINDOW_BYTES - _WIDEST + 1
-# This byte never occurs in UTF-8.
-_PADDING = b"\xff"
 _WINDOWS_PER_BATCH = 32
 _LEARNING_RATE = 0.01
 
@@ -34,18 +35,18 @@ class Weights(NamedTuple):
     output_bias: np.ndarray
 
 
-def train(examples: Sequence[Sequence[bytes]], filters_per_width: int, steps: int) -> Weights:
-    """Fit the network with Adam, given some texts for each class. Classes weigh the same.
+def train(examples: Sequence[bytes], filters_per_width: int, steps: int) -> Weights:
+    """Fit the network with Adam, given each class's ``draw_windows``. Classes weigh the same.
 
-    Every step draws new windows, half of them short, so that short texts are learned too. The
-    draws are seeded: the same examples give the same network.
+    The draws are seeded: the same examples give the same network.
     """
+    pools = [np.frombuffer(joined, np.uint8).reshape(-1, WINDOW_BYTES) for joined in examples]
     random = np.random.default_rng(0)
     weights = initial_weights(random, filters_per_width, len(examples))
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
     for step in range(1, steps + 1):
-        labels = random.integers(len(examples), size=2 * _WINDOWS_PER_BATCH)
-        windows = np.stack([_draw_window(random, examples[label]) for label in labels])
+        labels = random.integers(len(examples), size=WINDOWS_PER_STEP)
+        windows = np.stack([pools[label][random.integers(len(pools[label]))] for label in labels])
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)
         slopes = gradient(weights, windows, labels)
         for part, slope, mean, square in zip(weights, slopes, means, squares):
@@ -70,11 +71,26 @@ def windows_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The fixed-length windows that cover a text, and how many bytes each is there for."""
     text = b" " + text.lower()
     starts = np.arange(0, len(text), _STRIDE)
-    padded = np.frombuffer(text.ljust(starts[-1] + WINDOW_BYTES, _PADDING), np.uint8)
+    padded = np.frombuffer(text.ljust(starts[-1] + WINDOW_BYTES, PADDING), np.uint8)
     windows = sliding_window_view(padded, WINDOW_BYTES)[::_STRIDE]
     return windows, np.minimum(_STRIDE, len(text) - starts)
 
 
+def draw_windows(text: bytes, count: int, seed: int) -> bytes:
+    """Training windows from anywhere in a text, end to end.
+
+    Each begins with a word where one is near. Half are cut short, so that short texts are learned.
+    """
+    text, windows = b" " + text.lower(), []
+    for where, how_long in np.random.default_rng(seed).random((count, 2)).tolist():
+        length = min(WINDOW_BYTES, int(4 * (WINDOW_BYTES / 4) ** (2 * how_long)))
+        start = int(where * max(1, len(text) - length // 2))
+        if (space := text.rfind(b" ", max(0, start - 16), start + 1)) >= 0:
+            start = space
+        windows.append(text[start : start + length].ljust(WINDOW_BYTES, PADDING))
+    return b"".join(windows)
+
+
 def initial_weights(random: np.random.Generator, filters_per_width: int, classes: int) -> Weights:
     """Random weights. Filters of all widths share one matrix, with zeros beyond their width."""
     within_width = _within_width(filters_per_width * len(FILTER_WIDTHS))
@@ -133,14 +149,3 @@ def _decide(weights: Weights, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _within_width(filters: int) -> np.ndarray:
     widths = np.repeat(FILTER_WIDTHS, filters // len(FILTER_WIDTHS))
     return np.arange(_WIDEST * EMBEDDING_SIZE)[:, None] < widths * EMBEDDING_SIZE
-
-
-def _draw_window(random: np.random.Generator, texts: Sequence[bytes]) -> np.ndarray:
-    """A window of one of the texts that begins with a word where one is near."""
-    which, where, how_long = random.random(3)
-    text = b" " + texts[int(which * len(texts))].lower()
-    length = min(WINDOW_BYTES, int(4 * (WINDOW_BYTES / 4) ** (2 * how_long)))
-    start = int(where * max(1, len(text) - length))
-    if (space := text.rfind(b" ", max(0, start - 16), start + 1)) >= 0:
-        start = space
-    return np.frombuffer(text[start : start + length].ljust(WINDOW_BYTES, _PADDING), np.uint8)

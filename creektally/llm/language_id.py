@@ -4,26 +4,31 @@ from collections import defaultdict
 from itertools import batched
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creektally.execution import materialize, releasing_working_tables
 from creektally.llm import byte_cnn
 from creektally.llm.columns import revise_texts, utf8, with_fields
+from creektally.llm.familiarity import Familiar, learn_familiar
 from creektally.llm.tasks import arrow_function, each
+from creektally.operators.aggregates import with_group_totals
 
 UNDETERMINED = "und"
 
-_MAX_LANGUAGES = 1_000
-_EXCERPT_BYTES = 1_024
 _TEXTS_PER_BATCH = 256
+_VERDICT = {"lang_pred": pa.string(), "score": pa.float64(), "familiarity": pa.float64()}
+_NO_VERDICT = UNDETERMINED, 0.0, 0.0
 
 
 class LanguageModel(NamedTuple):
-    """The learned languages and the network that tells them apart, if there are any."""
+    """The learned languages and, if there are any, the network and what their texts look like."""
 
     languages: list[str]
-    weights: byte_cnn.Weights | None
+    weights: byte_cnn.Weights | None = None
+    familiar: Familiar | None = None
 
 
 def fit_language_model(
@@ -31,45 +36,54 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` rows.
 
-    Languages get equal shares of the sample, and each row gives an excerpt of up to 1 KiB from
-    anywhere in its text. Both are picked by a hash of the text, so copies count once and the order
-    of rows does not matter. Rows without a language or without a letter teach nothing. The defaults
-    suit a handful of languages; raise all three for more.
+    The languages take turns to give their text with the least hash, so copies count once, the order
+    of rows does not matter, and a corpus within the bound is used in full. The executors draw the
+    training windows from anywhere in those texts. Rows without a language or without a letter teach
+    nothing. The defaults suit a handful of languages; raise all three for more.
     """
     examples = defaultdict(list)
-    for language, excerpt in _sample(labelled, max_examples):
-        examples[language].append(bytes(excerpt))
-    languages = sorted(examples)
-    by_class = [examples[language] for language in languages]
-    weights = byte_cnn.train(by_class, filters_per_width, steps) if languages else None
-    return LanguageModel(languages, weights)
+    with releasing_working_tables():
+        for language, windows in _windows(_sample(labelled, max_examples), steps):
+            examples[language].append(windows)
+    if not examples:
+        return LanguageModel([])
+    weights = byte_cnn.train(list(map(b"".join, examples.values())), filters_per_width, steps)
+    texts = [[text.replace(byte_cnn.PADDING, b" ") for text in own] for own in examples.values()]
+    return LanguageModel(list(examples), weights, learn_familiar(texts))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its probability averaged over all windows of the text.
 
-    A text in several languages thus scores about the share of its main one. A text that is null or
-    has no letter is ``und`` with score 0, as is every text if the model has learned no language.
-    Only ``text`` is read, and every row is treated on its own.
+    A text in several languages thus scores about the share of its main one. ``familiarity`` is
+    added too: near 1 for a text like those learned, and near 0 for another script or for gibberish.
+
+    A text that is null or has no letter is ``und`` with both figures 0, as is every text if the
+    model has learned no language. Only ``text`` is read, every row is treated on its own, and input
+    columns that have one of the three names are replaced.
     """
 
     def predict(texts: pa.Array) -> pa.Array:
         batches = batched(each(texts), _TEXTS_PER_BATCH)
         verdicts = [verdict for batch in batches for verdict in _predict(model, batch)]
-        return pa.array(verdicts, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
+        return pa.array(verdicts, pa.struct(_VERDICT))
 
-    function = arrow_function(documents.sparkSession, predict, "lang_pred string, score double")
+    columns = ", ".join(f"{name} {kind}" for name, kind in _VERDICT.items())
+    function = arrow_function(documents.sparkSession, predict, columns)
     return with_fields(documents, function(utf8("text")))
 
 
-def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """The documents, unchanged, that have a learned language with at least this score.
+def drop_unidentified(
+    documents: DataFrame, model: LanguageModel, min_score: float, min_familiarity: float = 0.5
+) -> DataFrame:
+    """The documents, unchanged, that are in a learned language with this score and familiarity.
 
     A model that has learned no language rejects only the texts without a letter.
     """
     if not model.languages:
         return documents.where(_has_letter())
     identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    identified &= F.col("familiarity") >= min_familiarity
     return revise_texts(documents, lambda rows: identify_languages(rows, model).where(identified))
 
 
@@ -77,33 +91,47 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _predict(model: LanguageModel, texts: tuple[bytes, ...]) -> list[tuple[str, float]]:
+def _predict(model: LanguageModel, texts: tuple[bytes, ...]) -> list[tuple[str, float, float]]:
+    def verdict(text: bytes, shares: np.ndarray) -> tuple[str, float, float]:
+        if not any(map(str.isalpha, text.decode())):
+            return _NO_VERDICT
+        best = shares.argmax()
+        return model.languages[best], round(shares[best], 4), model.familiar.of(text, best)
+
     if not model.languages:
-        return [(UNDETERMINED, 0.0)] * len(texts)
-    return [
-        (model.languages[shares.argmax()], round(shares.max(), 4))
-        if any(map(str.isalpha, text.decode()))
-        else (UNDETERMINED, 0.0)
-        for text, shares in zip(texts, byte_cnn.classify(model.weights, texts))
-    ]
-
-
-def _sample(labelled: DataFrame, max_examples: int) -> list[tuple[str, bytes]]:
-    """Hash each language's texts into its share of the slots, and take one text per slot."""
-    named = labelled.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), "text")
-    languages = named.select("lang").distinct().count()
-    if languages > min(max_examples, _MAX_LANGUAGES):
-        raise ValueError(f"{languages} languages are too many to learn")
-
-    text, draw = utf8("text"), F.xxhash64("text")
-    slot = F.pmod(draw, F.lit(max_examples // max(1, languages)))
-    starts = F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))
-    excerpt = F.substring(text, F.pmod(F.hash("text"), starts) + 1, _EXCERPT_BYTES)
-    chosen = (
-        named.where(_has_letter())
-        .groupBy("lang", slot)
-        .agg(F.min(draw).alias("draw"))
-        .select("lang", "draw")
+        return [_NO_VERDICT] * len(texts)
+    return list(map(verdict, texts, byte_cnn.classify(model.weights, texts)))
+
+
+def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
+    """The chosen rows' ``lang``, ``text``, its hash ``draw``, and ``share`` of the training."""
+    named = labelled.where(F.isnotnull("lang") & _has_letter()).select(
+        F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), "text"
+    )
+    draws = materialize(named.select("lang", "draw").distinct())
+    counted = with_group_totals(draws, ["lang"], F.count("*").alias("texts"), spread_by="draw")
+    # Hashes are spread evenly, so a language's least ones are found without ranking all of them.
+    likely_turn = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts")
+    language = Window.partitionBy("lang")
+    chosen = materialize(
+        counted.where(likely_turn < 2 * max_examples + 100)
+        .withColumn("turn", F.row_number().over(language.orderBy("draw")))
+        .orderBy("turn", "draw", "lang")
+        .limit(max_examples)
     )
-    drawn = named.withColumn("draw", draw).join(F.broadcast(chosen), ["lang", "draw"])
-    return sorted(map(tuple, drawn.select("lang", excerpt).distinct().collect()))
+    languages = max(1, chosen.where("turn = 1").count())
+    share = 1 / (languages * F.count("*").over(language))
+    shares = F.broadcast(chosen.select("lang", "draw", share.alias("share")))
+    return named.join(shares, ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+
+
+def _windows(sample: DataFrame, steps: int) -> list[tuple[str, bytes]]:
+    """Each text's language and its share of as many windows as training will look at."""
+
+    def draw(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(byte_cnn.draw_windows, *map(each, columns)), pa.binary())
+
+    count = F.ceil(F.col("share") * steps * byte_cnn.WINDOWS_PER_STEP)
+    function = arrow_function(sample.sparkSession, draw, "binary")
+    windows = function(utf8("text"), count, F.shiftrightunsigned("draw", 1))
+    return sorted((lang, bytes(drawn)) for lang, drawn in sample.select("lang", windows).collect())

@@ -1,6 +1,8 @@
 """The network against numerical gradients, and the model against held-out labels."""
 
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pytest
 from creektally.llm import byte_cnn, language_id
 from creektally.llm.language_id import drop_unidentified, fit_language_model, identify_languages
 from creektally.llm.queries import predicted_languages
+from tests.comparing import rows_of
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, dicts_of, documents_of, in_language
 from tests.records import table_of
@@ -41,6 +44,29 @@ def test_the_gradient_is_the_slope_of_the_loss():
         assert loss(name, step) - loss(name, -step) == pytest.approx(2 * (slope * step).sum(), 1e-4)
 
 
+def test_the_network_equals_plain_loops_over_the_bytes():
+    draw, text = np.random.default_rng(2), f"É {in_language('up', 60, 1)}".title().encode()
+    weights = byte_cnn.initial_weights(draw, 2, 3)
+    weights = weights._replace(filter_bias=draw.normal(size=8), output_bias=draw.normal(size=3))
+    read, stride = b" " + text.lower(), byte_cnn.WINDOW_BYTES - max(byte_cnn.FILTER_WIDTHS) + 1
+
+    def feature(window, number):
+        width = byte_cnn.FILTER_WIDTHS[number // 2]
+        taps = weights.filters[:, number].reshape(-1, byte_cnn.EMBEDDING_SIZE)
+        responses = (
+            sum(weights.embedding[window[place + tap]] @ taps[tap] for tap in range(width))
+            for place in range(stride)
+        )
+        return max(0, max(responses) + weights.filter_bias[number])
+
+    expected = np.zeros(3)
+    for start in range(0, len(read), stride):
+        window = read[start:] + byte_cnn.PADDING * byte_cnn.WINDOW_BYTES
+        odds = np.exp([feature(window, n) for n in range(8)] @ weights.output + weights.output_bias)
+        expected += odds / odds.sum() * len(read[start : start + stride]) / len(read)
+    assert byte_cnn.classify(weights, [b"other", text])[1] == pytest.approx(expected, abs=1e-5)
+
+
 @pytest.mark.parametrize("length", [0, 1, 123, 124, 125, 1_000])
 def test_windows_cover_every_byte_once(length):
     text = bytes(97 + n % 26 for n in range(length))
@@ -77,17 +103,46 @@ def test_mixtures_and_texts_without_letters_are_rejected(spark, model):
     corpora.assert_carried(kept, "score")
 
 
+def test_other_scripts_and_gibberish_are_rejected_and_the_corpus_is_not(spark, sample_folder):
+    documents = spark.read.parquet(f"{sample_folder}/documents.parquet")
+    model = fit_language_model(documents.where("doc_id % 2 = 0"))
+    # Made-up sentences in scripts that the corpus lacks, and letters typed at random.
+    strange = ["Рыба идёт вверх по реке осенью. ", "秋になると鮭が川を上ります。", "يصعد السمك النهر في الخريف. "]
+    strange += ["qzx wvk jjj kkk ", "sdkfj ghqwpo zmxncv lkjasd "]
+    unknown = documents_of(spark, enumerate(text * 9 for text in strange))
+    assert drop_unidentified(unknown, model, 0).isEmpty()
+    labels = spark.read.parquet(f"{sample_folder}/labels.parquet")
+    good = documents.join(labels.where("quality = 1 AND doc_id % 2 = 1"), "doc_id", "left_semi")
+    assert drop_unidentified(good, model, 0).count() == good.count() > 50
+
+
+def sample_of(spark, rows, max_examples):
+    sample = language_id._sample(table_of(spark, rows, LABELLED).repartition(3), max_examples)
+    return sorted(rows_of(sample.select("text", "lang")))
+
+
 def test_the_sample_is_bounded_and_blind_to_order_and_copies(spark):
-    sample = language_id._sample(table_of(spark, [*EXAMPLES, ("rare", "rare")], LABELLED), 20)
-    assert len(sample) == 3 * 5 + 1
-    reordered = table_of(spark, [("rare", "rare"), *EXAMPLES[::-1], *EXAMPLES[:1] * 99], LABELLED)
-    assert language_id._sample(reordered.repartition(3), 20) == sample
+    sample = sample_of(spark, [*EXAMPLES, ("rare", "rare")], 19)
+    assert sorted(Counter(lang for _, lang in sample).values()) == [1, 6, 6, 6]
+    assert sample_of(spark, [("rare", "rare"), *EXAMPLES[::-1], *EXAMPLES[:1] * 99], 19) == sample
+
+
+def test_a_corpus_within_the_bound_is_used_in_full_whatever_its_languages(spark):
+    rows = [*EXAMPLES, *(("word", f"language {n}") for n in range(1_100))]
+    assert sample_of(spark, rows, len(rows)) == sorted(rows)
+
+
+def test_training_sees_every_part_of_a_long_text(spark):
+    text = " ".join(f"w{n}" for n in range(100_000, 200_000))
+    sample = language_id._sample(table_of(spark, [(text, "numbers")], LABELLED), 10)
+    ((_, windows),) = language_id._windows(sample, steps=50)
+    assert len(set(re.findall(rb"w1(\d\d)", windows))) == 100
 
 
 @pytest.mark.parametrize(("examples", "verdict"), [([], ("und", 0)), ([("a", "xx")], ("xx", 1))])
 def test_too_few_languages(spark, examples, verdict):
     model = fit_language_model(table_of(spark, examples, LABELLED), steps=2)
-    assert identify_languages(documents_of(spark, [(1, "word")]), model).first()[2:] == verdict
+    assert identify_languages(documents_of(spark, [(1, "word")]), model).first()[2:4] == verdict
     assert dicts_of(identify_languages(documents_of(spark, []), model)) == []
     kept = drop_unidentified(documents_of(spark, enumerate(["word", "42", None])), model, 0.5)
     assert dicts_of(kept) == [{"doc_id": 0, "text": "word"}]
