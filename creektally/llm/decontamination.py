@@ -1,9 +1,11 @@
 """Finding benchmark text in a corpus with one Aho-Corasick automaton and one pass per text."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count, repeat
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -11,15 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.execution import materialize
+from creektally.functions.numbers import total
 from creektally.llm.columns import document_key, revise_texts, spare_name, utf8, with_fields
 from creektally.llm.key_filter import sparse_left_join
 from creektally.llm.tasks import arrow_function, each
+from creektally.llm.word_automaton import WordAutomaton, build_automaton
 from creektally.operators.joins import stack
 
 # Words consist of digits, a to z and everything outside ASCII. Every other byte becomes a space.
 _NORMAL_BYTES = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 ).lower()
+_WORD = r"[0-9A-Za-z[^\x00-\x7F]]+"
 
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _SPANS = f"array<struct<{', '.join(f'{name}:long' for name in _SPAN_FIELDS)}>>"
@@ -34,12 +39,27 @@ _ARROW_FINDING = pa.struct(
 )
 
 
+class _Index(NamedTuple):
+    """A benchmark's word numbers, its automaton, and each window's pattern and item by pattern."""
+
+    vocabulary: dict[bytes, int]
+    automaton: WordAutomaton
+    patterns: np.ndarray
+    owners: np.ndarray
+    item_ids: list[str | None]
+
+    def items_of(self, patterns: np.ndarray) -> set[str]:
+        bounds = (self.patterns.searchsorted(np.unique(patterns), s) for s in ("left", "right"))
+        owners = np.concatenate([self.owners[start:end] for start, end in zip(*bounds)])
+        return {self.item_ids[owner] for owner in np.unique(owners)} - {None}
+
+
 def find_benchmark_text(
     documents: DataFrame,
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window_words: int = 10,
-    max_states: int = 4_000_000,
+    max_states: int = 12_000_000,
 ) -> DataFrame:
     """Mark the words of each document that lie inside a window of a benchmark item.
 
@@ -50,10 +70,12 @@ def find_benchmark_text(
     Adds ``n_words``, ``n_hit``, ``item_ids`` (distinct, sorted as text), ``contaminated`` and
     ``spans``. A span is a run of hit words, given by word numbers and by the code points ``start``
     and ``end`` of the original text, both from 0 and without the end. Null has no words, on either
-    side. An item without an id hits words but is not listed. Every row is scanned on its own.
+    side. An item without an id hits words but is not listed. Every row is scanned on its own, and
+    input columns that have one of the new names are replaced.
 
-    The automaton is broadcast, and takes about 50 bytes per state. A benchmark that may need more
-    than ``max_states`` is split by hash into parts of about that size, at one more pass each.
+    The automaton has at most one state of 16 bytes per word of each window, and is broadcast. The
+    default ``max_states`` is room for some 8 MB of English. Only a benchmark beyond that is split
+    by hash into parts that fit, at one more pass each and with the same result.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
@@ -66,8 +88,8 @@ def find_benchmark_text(
         marked = sparse_left_join(documents.withColumn(key, document_key()), gathered, key)
     else:
         marked = documents.withColumn(earlier, _no_findings())
-    automaton = spark.sparkContext.broadcast(_build_automaton(last_part, window_words))
-    scanned = with_fields(marked, _scan_column(spark, automaton, F.col(earlier)))
+    index = spark.sparkContext.broadcast(_build_index(last_part, window_words))
+    scanned = with_fields(marked, _scan_column(spark, index, F.col(earlier)))
     return scanned.withColumn("contaminated", F.col("n_hit") > 0).drop(key, earlier)
 
 
@@ -84,37 +106,43 @@ def _benchmark_parts(
 ) -> list[DataFrame]:
     texts = F.explode(F.array(*map(utf8, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
-    # Each byte lies in at most ``window_words`` windows, and makes at most one state in each.
-    states = window_words * (items.agg(F.sum(F.length("text") + 2)).first()[0] or 0)
+    words = F.regexp_count(F.col("text").cast("string"), F.lit(_WORD)).cast("long")
+    length = F.least(words, F.lit(window_words))
+    states = items.agg(total((words - length + 1) * length)).first()[0]
     parts = max(1, math.ceil(states / max_states))
     part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     return [items.where(part_of_item == part) for part in range(parts)]
 
 
-def _build_automaton(items: DataFrame, window_words: int) -> ahocorasick.Automaton:
-    """Each window leads to its number, its length in words and the ids of its items."""
-    automaton = ahocorasick.Automaton()
-    for item_id, text in items.collect():
-        words = bytes(text).translate(_NORMAL_BYTES).split()
-        size = min(window_words, len(words))
-        for first in range(len(words) - size + 1 if words else 0):
-            window = _spaced(words[first : first + size])
-            if window not in automaton:
-                automaton.add_word(window, (len(automaton), size, set()))
-            if item_id is not None:
-                automaton.get(window)[2].add(item_id)
-    automaton.make_automaton()
-    return automaton
+def _build_index(items: DataFrame, window_words: int) -> _Index:
+    vocabulary, stored = defaultdict(count(1).__next__), items.toArrow()
+    texts = (text.translate(_NORMAL_BYTES).split() for text in each(stored["text"]))
+    words, firsts = _end_to_end(map(vocabulary.__getitem__, text) for text in texts)
+
+    sizes = np.diff(firsts)
+    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    lengths = np.minimum(sizes, window_words)[owners]
+    starts = np.flatnonzero(np.arange(len(words)) + lengths <= firsts[owners + 1])
+    automaton, patterns = build_automaton(words, starts, lengths[starts])
+    order = patterns.argsort()
+    windows = patterns[order].astype(np.int32), owners[starts[order]]
+    return _Index(dict(vocabulary), automaton, *windows, stored["item_id"].to_pylist())
+
+
+def _end_to_end(texts: Iterable[Iterable[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The word numbers of several texts in one array, and where each begins and the last ends."""
+    parts = [np.zeros(0, np.int32), *(np.fromiter(text, np.int32) for text in texts)]
+    return np.concatenate(parts), np.cumsum(list(map(len, parts)))
 
 
 def _findings(documents: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
     """What one part of the benchmark hits, saved so that its automaton can go."""
     spark = documents.sparkSession
-    automaton = spark.sparkContext.broadcast(_build_automaton(items, window_words))
-    finding = _scan_column(spark, automaton, _no_findings()).alias("finding")
+    index = spark.sparkContext.broadcast(_build_index(items, window_words))
+    finding = _scan_column(spark, index, _no_findings()).alias("finding")
     scanned = documents.select(document_key().alias("document"), finding)
     found = materialize(scanned.where("finding.n_hit > 0"))
-    automaton.destroy()
+    index.destroy()
     return found
 
 
@@ -122,36 +150,40 @@ def _no_findings() -> Column:
     return F.lit(None).cast(f"array<struct<{_FINDING}>>")
 
 
-def _scan_column(spark: SparkSession, automaton: Broadcast, earlier: Column) -> Column:
+def _scan_column(spark: SparkSession, index: Broadcast, earlier: Column) -> Column:
     def scan(texts: pa.Array, findings: pa.Array) -> pa.Array:
-        rows = zip(each(texts), each(findings))
-        found = [_scan(automaton.value, text, before or []) for text, before in rows]
+        normal = [text.translate(_NORMAL_BYTES) for text in each(texts)]
+        rows = zip(normal, _scan(index.value, normal), each(findings))
+        found = [_finding(text, *scanned, before or []) for text, scanned, before in rows]
         return pa.array(found, _ARROW_FINDING)
 
     return arrow_function(spark, scan, _FINDING)(utf8("text"), earlier)
 
 
-def _scan(automaton: ahocorasick.Automaton, text: bytes, earlier: list[dict]) -> tuple:
-    normal = text.translate(_NORMAL_BYTES)
-    words = normal.split()
-    spaced = _spaced(words)
-    hits, items_by_window, words_passed, position = [], {}, 0, 0
-    for end, (window, size, item_ids) in automaton.iter(spaced) if len(automaton) else ():
-        words_passed += spaced.count(" ", position, end)
-        position = end
-        hits.append((words_passed - size, words_passed))
-        items_by_window[window] = item_ids
+def _scan(index: _Index, texts: Sequence[bytes]) -> Iterator[tuple[int, list, set[str]]]:
+    """Per text: its number of words, the ranges of words that are hit, and the items hit."""
+    # An unknown word after each text keeps a match from running on into the next.
+    closed = ([*text.split(), b""] for text in texts)
+    words, firsts = _end_to_end(map(index.vocabulary.get, text, repeat(0)) for text in closed)
+    found = np.hstack([np.zeros((2, 0), np.int64), *index.automaton.occurrences(words)])
+    places, patterns = found[:, found[0].argsort()].astype(np.int32)
+    bounds = places.searchsorted(firsts).tolist()
+    for first, size, own in zip(firsts, np.diff(firsts).tolist(), map(slice, bounds, bounds[1:])):
+        if own.start == own.stop:
+            yield size - 1, [], set()
+        else:
+            ends = places[own] - first + 1
+            starts = ends - index.automaton.lengths(patterns[own])
+            yield size - 1, list(zip(starts.tolist(), ends.tolist())), index.items_of(patterns[own])
+
 
-    items = set().union(*items_by_window.values(), *(found["item_ids"] for found in earlier))
-    hits += [(span["first_word"], span["end_word"]) for found in earlier for span in found["spans"]]
+def _finding(normal: bytes, n_words: int, hits: list, items: set, earlier: list[dict]) -> tuple:
+    for found in earlier:
+        items.update(found["item_ids"])
+        hits += [(span["first_word"], span["end_word"]) for span in found["spans"]]
     runs = _merged(hits)
     n_hit = sum(end - first for first, end in runs)
-    return len(words), n_hit, sorted(items), _in_original(normal, runs) if runs else []
-
-
-def _spaced(words: list[bytes]) -> str:
-    """The words between spaces, one character per byte, so that only whole words can match."""
-    return f" {b' '.join(words).decode('latin-1')} "
+    return n_words, n_hit, sorted(items), _in_original(normal, runs) if runs else []
 
 
 def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:

@@ -7,6 +7,7 @@ import pytest
 
 from creektally.llm.decontamination import drop_contaminated, find_benchmark_text
 from creektally.llm.queries import benchmark_overlap
+from tests.comparing import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, dicts_of, documents_of, prose
 from tests.records import table_of
@@ -32,7 +33,7 @@ def by_every_place(text, items, size):
     return hit, sorted(map(str, item_ids - {None}))
 
 
-@pytest.mark.parametrize("max_states", [4_000_000, 1_200])
+@pytest.mark.parametrize("max_states", [4_000_000, 100])
 def test_random_texts(spark, max_states):
     draw = random.Random(1)
 
@@ -70,6 +71,20 @@ def test_questions_and_answers_with_clashing_columns(spark):
     corpora.assert_carried(clean, "n_hit", "_earlier")
 
 
+def test_a_benchmark_of_five_megabytes_takes_one_automaton_and_one_pass(spark):
+    draw, vocabulary = random.Random(1), corpora.words(30_000, 1)
+    items = [(n, " ".join(draw.choices(vocabulary, k=70))) for n in range(10_000)]
+    assert sum(len(text.encode()) for _, text in items) > 5_000_000
+    passages = {n: " ".join(items[n][1].split()[n % 59 :][:12]) for n in range(0, 10_000, 97)}
+    documents = documents_of(spark, [(n, f"🐟 zz, {text}! zz") for n, text in passages.items()])
+    scanned = find_benchmark_text(documents, table_of(spark, items, ITEMS))
+
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan
+    expected = [(n, [str(n)], [6], [6 + len(text)]) for n, text in passages.items()]
+    assert_same_rows(scanned.select("doc_id", "item_ids", "spans.start", "spans.end"), expected)
+
+
 def test_no_items_or_no_documents(spark):
     scanned = find_benchmark_text(documents_of(spark, [(1, "a b")]), table_of(spark, [], ITEMS))
     assert tuple(scanned.first()) == (1, "a b", 2, 0, [], [], False)
