@@ -69,7 +69,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     The plan is made for the whole corpus from the number of pieces of each length, which is all
     that leaves the executors. It has a slot for the first, second, third... piece of each length,
-    and pieces find theirs by rank. A length outside 1 to ``capacity`` is an error.
+    and pieces find theirs by rank. A length outside 1 to ``capacity`` is an error. Input columns
+    that have one of the two names are replaced.
     """
     pieces = materialize(pieces)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))

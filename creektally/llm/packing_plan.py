@@ -85,7 +85,11 @@ class Stock:
 
 
 def plan_layouts(counts: Mapping[int, int], capacity: int) -> list[Layout]:
-    """Layouts that hold ``counts[n]`` pieces of each length ``n``: exact fits, then best fits."""
+    """Layouts that hold ``counts[n]`` pieces of each length ``n``: exact fits, then best fits.
+
+    The last exact fits can use up short pieces that the residual needs. So some are returned to
+    it where that saves sequences, and the plan is never worse than best fit alone.
+    """
     stock, layouts, residual = Stock(counts), [], Counter()
     while stock.lengths:
         pieces, gap = _fill_one(stock, capacity)
@@ -95,7 +99,14 @@ def plan_layouts(counts: Mapping[int, int], capacity: int) -> list[Layout]:
             residual.update({length: count * (1 + repeats) for length, count in pieces.items()})
         else:
             layouts.append(Layout(pieces, 1 + repeats, 0))
-    return layouts + best_fit(residual, capacity)
+    fewest = -(-sum(length * count for length, count in counts.items()) // capacity)
+    best, returned = layouts + best_fit(residual, capacity), 1
+    while layouts and _sequences(best) > fewest:
+        for pieces, sequences, _ in layouts[-returned:]:
+            residual.update({length: count * sequences for length, count in pieces.items()})
+        layouts, returned = layouts[:-returned], 2 * returned
+        best = min(best, layouts + best_fit(residual, capacity), key=_sequences)
+    return best
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Layout]:
@@ -115,6 +126,10 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> list[Layout]:
     return [layout for layout in layouts if layout.pieces]
 
 
+def _sequences(layouts: list[Layout]) -> int:
+    return sum(layout.sequences for layout in layouts)
+
+
 def _fill_one(stock: Stock, capacity: int) -> tuple[Counter[int], int]:
     """Take the longest pieces until the gap has an exact complement or nothing more fits."""
     pieces, gap = Counter(), capacity

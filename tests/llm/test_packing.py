@@ -70,13 +70,15 @@ def test_ids_are_those_of_the_whole_text(file_name):
 
 def test_plans_hold_every_piece_and_beat_plain_best_fit():
     draw, planned, plain = random.Random(2), 0, 0
-    for _ in range(300):
+    for _ in range(600):
         capacity = draw.randint(1, 120)
         low, high = sorted(draw.choices(range(1, capacity + 1), k=2))
         counts = Counter(draw.randint(low, high) for _ in range(draw.randrange(200)))
         expected = plain_best_fit(counts.elements(), capacity)
         assert gaps_of(best_fit(counts, capacity), counts, capacity) == expected
-        planned += len(gaps_of(plan_layouts(counts, capacity), counts, capacity))
+        sequences = len(gaps_of(plan_layouts(counts, capacity), counts, capacity))
+        assert sequences <= len(expected)
+        planned += sequences
         plain += len(expected)
     assert planned < plain
 
