@@ -46,7 +46,7 @@ def count_tokens(
     ``name``, ``start``, ``end``, ``n_tokens`` and ``n_crossing``, those that it got by the rule.
     Given sections are sorted and clipped to the text; an overlap belongs to the earlier one, and a
     null bound is that end of the text. A null text is empty, and a null array has no sections.
-    Every row is treated on its own.
+    Every row is treated on its own. Input columns that have one of the three names are replaced.
 
     ``tokenizer_file`` is a ``.tiktoken`` or tokenizers JSON file that all executors can open, by
     default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``. Special tokens are ordinary text.

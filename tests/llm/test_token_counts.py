@@ -1,7 +1,9 @@
 """Token attribution against a comparison of every token with every section."""
 
 import random
+import re
 from collections import Counter
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from tokenizers import Tokenizer
 from creektally.llm.queries import line_token_counts
 from creektally.llm.token_counts import PARAGRAPHS, RULES, count_field_tokens, count_tokens
 from creektally.llm.tokenizing import span_encoder, vocabulary_path
+from tests.comparing import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, dicts_of, documents_of, prose
 from tests.records import table_of
@@ -94,7 +97,14 @@ def test_no_documents(spark):
     assert dicts_of(count_tokens(documents_of(spark, []))) == []
 
 
-def test_the_lines_of_the_sample_add_up_to_their_documents(spark, sample_folder, spans_of):
-    sums = line_token_counts(spark, sample_folder).groupBy("doc_id").sum("n_tokens")
-    documents = corpora.stored(sample_folder, "documents")
-    assert dict(sums.collect()) == {row["doc_id"]: len(spans_of(row["text"])) for row in documents}
+def test_every_line_of_the_sample(spark, sample_folder, spans_of):
+    expected = []
+    for row in corpora.stored(sample_folder, "documents"):
+        lines, spans = re.findall(r".*\n|.+", row["text"]) or [""], spans_of(row["text"])
+        line_of = [number for number, line in enumerate(lines) for _ in line]
+        met = (Counter(line_of[start:end]) for start, end in spans)
+        owners = Counter((max(own, key=own.get), len(own) > 1) for own in met)
+        for n, bounds in enumerate(pairwise([0, *accumulate(map(len, lines))])):
+            counts = owners[n, False] + owners[n, True], owners[n, True]
+            expected.append((row["doc_id"], n, *bounds, *counts, len(spans)))
+    assert_same_rows(line_token_counts(spark, sample_folder), expected)
