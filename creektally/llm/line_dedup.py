@@ -23,7 +23,8 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     Adds ``n_lines`` (before the cut), ``n_removed`` and ``removed``, the merged ranges of line
     numbers, from 0 and without their end. Every row stays, even if no line does. A text with too
     few lines for a window is unchanged; null stays null and has no lines. Rows that repeat both id
-    and text are one document and get the same result.
+    and text are one document and get the same result. Input columns that have one of the three
+    names are replaced.
     """
     if window_lines < 1:
         raise ValueError("A window needs at least one line")
@@ -34,12 +35,20 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     return with_fields(marked, once(_lines(), lambda lines: _cut(lines, removed))).drop(key, spans)
 
 
-def drop_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFrame:
-    """The documents with their own columns and cut texts, less those that the cut leaves blank."""
-    has_content = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    return revise_texts(
-        documents, lambda rows: remove_repeated_lines(rows, window_lines).where(has_content)
-    )
+def drop_repeated_lines(
+    documents: DataFrame, window_lines: int = 3, min_share: float = 0.0
+) -> DataFrame:
+    """The documents with their own columns and cut texts, less those that the cut leaves blank.
+
+    A document that keeps less than ``min_share`` of its characters was a near copy, and goes too.
+    """
+
+    def cut(rows: DataFrame) -> DataFrame:
+        shortened = remove_repeated_lines(rows.withColumn("before", F.length("text")), window_lines)
+        enough = F.col("text").rlike(r"\S") & (F.length("text") >= min_share * F.col("before"))
+        return shortened.where((F.col("n_removed") == 0) | enough)
+
+    return revise_texts(documents, cut)
 
 
 def _repeated_spans(documents: DataFrame, window_lines: int) -> DataFrame:
