@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. ``python corpus_pipeline.py DATA OUT`` runs
+but the last return the columns that they were given, whatever those are called. Every stage reads
+texts whole, however long, and makes no rows of no rows. ``python corpus_pipeline.py DATA OUT`` runs
 them all and writes the assembled sequences.
 """
 
@@ -23,30 +24,51 @@ from creektally.sources.datasets import require_new, write_dataset
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are mostly in one of the languages that the labels name."""
-    return drop_unidentified(docs, fit_language_model(docs), min_score=0.5)
+    """Keep the documents that are mostly in one of the languages that the labels name.
+
+    Other scripts, gibberish and even mixtures go, as do null texts and those without a letter. A
+    row is judged by its text alone, so ids, repeats and its own label, even a null one, do not
+    matter. Without any label, only the texts without a letter go.
+    """
+    return drop_unidentified(docs, fit_language_model(docs), min_score=0.5, min_familiarity=0.5)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of three lines that occurred before, and drop what that leaves blank."""
-    cut = drop_repeated_lines(docs, window_lines=3)
+    """Cut the runs of three lines that occurred before, and drop what keeps under a fifth.
+
+    Such a document was a near copy, and its remains would no longer be recognized as one. A run
+    stays at the smallest id, with null ids last and ties decided by a hash of the text. Repeated
+    rows get the same cut. Null and empty texts stay as they are.
+    """
+    cut = drop_repeated_lines(docs, window_lines=3, min_share=0.2)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    That is the one with the smallest id, with null ids last and ties decided by a hash of the text.
+    Of repeated rows, one stays. Null and empty texts are like no other text, and stay.
+    """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    A row is judged by its text alone, so ids and repeats do not matter. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, each placed in a sequence of at most 2,048 tokens."""
+    """The documents' token ids in pieces, each placed in a sequence of at most 2,048 tokens.
+
+    Every row is packed, even if it is repeated or its id is null or tied. A null or empty text is
+    the end mark alone.
+    """
     # The earlier stages leave the executors little memory to spare.
     return pack_documents(docs, capacity=2048, cached_words=40_000)
 
