@@ -2,9 +2,11 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from creektally.execution import materialize
+from tests.comparing import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import dicts_of, in_language
 
@@ -26,14 +28,19 @@ def corpus_folder(folder, texts):
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     footer = "\n".join(in_language("up", 20, 800 + n) for n in range(3))
+    lines = [in_language("up", 12, 700 + n) for n in range(20)]
     names = list(corpora.LANGUAGES) * 10
     texts = {n: (in_language(name, 120, n), name) for n, name in enumerate(names)}
     planted = {
         40: None,
         41: "404 404 404",
+        42: "рыба идёт вверх по реке " * 9,
+        43: "qzx wvk jjj kkk " * 9,
         50: f"{in_language('up', 50, 50)}\n{footer}",
         51: f"{in_language('up', 50, 51)}\n{footer}",
         52: footer,
+        53: "\n".join(lines),
+        54: "\n".join([*lines[:9], f"{lines[9]} abc", *lines[10:]]),
         60: texts[0][0],
         61: texts[0][0] + " abc",
         70: f"{in_language('up', 50, 70)} {ITEM.upper()}",
@@ -43,7 +50,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     docs = corpora.with_clashes(spark.read.parquet(f"{folder}/documents.parquet"), *clashes)
 
     remaining = {*texts, *planted}
-    for (_, stage), caught in zip(corpus_pipeline.STAGES, [{40, 41}, {52}, {60, 61}, {70}]):
+    catches = [{40, 41, 42, 43}, {52, 54}, {60, 61}, {70}]
+    for (_, stage), caught in zip(corpus_pipeline.STAGES, catches):
         result = materialize(stage(spark, docs, folder))
         rows = {row["doc_id"]: row for row in dicts_of(result)}
         remaining -= caught
@@ -56,6 +64,46 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {piece["doc_id"] for piece in pieces} == remaining
 
 
+def odd_rows():
+    lines = "\n".join(in_language("up", 20, 600 + n) for n in range(3))
+    own = [in_language("up", 60, 610 + n) for n in range(5)]
+    return {
+        "first": (1, f"{own[0]}\n{lines}"),
+        "repeated": (1, f"{own[0]}\n{lines}"),
+        "tied": (1, own[1]),
+        "unnamed": (None, f"{own[2]}\n{lines}"),
+        "unnamed copy": (None, f"{own[1]} abc"),
+        "very long": (2, f"{in_language('up', 150_000, 620)} {ITEM}"),
+        "null": (3, None),
+        "empty": (4, ""),
+    }
+
+
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.language_id, {"null", "empty"}),
+        (corpus_pipeline.line_dedup, set()),
+        (corpus_pipeline.near_dedup, {"repeated", "unnamed copy"}),
+        (corpus_pipeline.decontamination, {"very long"}),
+    ],
+)
+def test_repeats_null_and_tied_ids_and_a_very_long_text(spark, tmp_path, stage, dropped):
+    rows = odd_rows()
+    docs = corpora.documents_of(spark, rows.values()).withColumn("lang", F.lit("up"))
+    if stage is corpus_pipeline.line_dedup:
+        rows["unnamed"] = None, rows["unnamed"][1].partition("\n")[0]
+    expected = [(*row, "up") for name, row in rows.items() if name not in dropped]
+    assert_same_rows(stage(spark, docs, corpus_folder(tmp_path, {})), expected)
+
+
+def test_packing_keeps_every_one_of_those_rows(spark, tmp_path):
+    rows = odd_rows().values()
+    pieces = corpus_pipeline.packing(spark, corpora.documents_of(spark, rows), str(tmp_path))
+    assert_same_rows(pieces.where("piece = 0").select("doc_id"), [row[:1] for row in rows])
+    assert pieces.where("doc_id = 2").count() > 150_000 / 2048
+
+
 @pytest.mark.parametrize(
     "texts", [{}, {1: ("one word", "up"), 2: ("one word", "up"), 3: (ITEM, "up")}]
 )
