@@ -18,6 +18,7 @@ from creektally.execution import releasing_working_tables
 from creektally.plans.backfill import backfill
 from creektally.plans.backup import restore_backup
 from creektally.plans.comparison import compare_backups
+from creektally.plans.open_data import publish_open_data
 from creektally.plans.outputs import SeasonOptions
 from creektally.plans.season import (
     BlockedSeason,
@@ -110,6 +111,10 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     write_dataset(compare_backups(spark, args.earlier, args.later), args.out, args.format)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    publish_open_data(spark, args.data, args.out)
+
+
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     snapshot = (corrected_snapshot if args.edits else read_snapshot)(spark, args.data)
     if args.repairs:
@@ -179,6 +184,11 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     compare.set_defaults(run=_compare)
 
+    publish = commands.add_parser("publish", help="write all years as an open data archive")
+    publish.add_argument("data", help="the folder of input tables")
+    publish.add_argument("out", help="the new folder for the archive and what it withholds")
+    publish.set_defaults(run=_publish)
+
     correct = commands.add_parser("correct", help="write a corrected copy of a snapshot")
     correct.add_argument("data", help="the folder of input tables")
     correct.add_argument("out", help="the folder of the new snapshot")

@@ -17,6 +17,7 @@ SALTED = """
     carcass_sex_ratio top_creeks_year_over_year redd_histories redd_superimposition
     carcass_nearest_redd spawning_density_grid spawning_ground_clusters observer_crew_networks
     observer_effort escapement_from_redds repair_impact stream_survey_sighting_match
+    implausible_counts open_data_archive
 """.split()
 
 # The queries that write, loop or promise a row even when there is no data.
@@ -24,7 +25,7 @@ FRAGILE_WHEN_EMPTY = """
     season_report_restart all_years_backfill service_layers_load backup_restore report_row_order
     snapshot_load_check coded_value_violations species_year_rollup survey_edits_upsert
     carcass_nearest_redd spawning_ground_clusters stream_live_fish_totals
-    stream_survey_sighting_match
+    stream_survey_sighting_match implausible_counts open_data_archive
 """.split()
 
 
