@@ -108,7 +108,7 @@ def mixed_texts(documents: DataFrame, mix: Mix) -> DataFrame:
     """The run itself, sorted by ``step``: ``doc_id``, ``source``, ``epoch`` and the text taken."""
     texts = documents.select(document_key().alias("document"), "text").dropDuplicates(["document"])
     leading = F.slice(F.split("text", _AFTER_WORD), 1, F.col("words").cast("int"))
-    text = F.when(F.col("words") < F.col("size"), F.array_join(leading, "")).otherwise(F.col("text"))
+    text = F.when(F.expr("words < size"), F.array_join(leading, "")).otherwise(F.col("text"))
     drawn = lookup(mix.draws, texts, ["document"], spread_by="step")
     rows = drawn.select("step", "document.doc_id", "source", "epoch", text.alias("text"))
     # Steps have no gaps, so their ranges are known without the pass that would sample them.

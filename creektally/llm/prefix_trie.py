@@ -171,9 +171,8 @@ def _subtree_sums(
 ) -> DataFrame:
     """``n_leaves`` and ``saved_tokens`` of the nodes that have several members."""
     sums = {"n_leaves": total, "owned": total}
-    credits = stack(
-        [leaves.selectExpr("conv_id", "1L AS n_leaves"), shared.selectExpr("conv_id", "saving owned")]
-    )
+    savings = shared.selectExpr("conv_id", "saving AS owned")
+    credits = stack([savings, leaves.selectExpr("conv_id", "1L AS n_leaves")])
     credited = lookup(paths, _grouped(credits, ["conv_id"], sums), ["conv_id"], spread_by="block")
     common = blocks.where("forked OR n_convs > 1")
     of_members = _refined(common.join(_grouped(credited, ["node"], sums), "node"), sums)
@@ -206,7 +205,8 @@ def _accumulated(
 
 
 def _grouped(rows: DataFrame, keys: Sequence[str], measures: dict[str, Callable]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(combine(name).alias(name) for name, combine in measures.items()))
+    combined = (combine(name).alias(name) for name, combine in measures.items())
+    return rows.groupBy(*keys).agg(*combined)
 
 
 def _ending_digests(ends: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ def test_the_sample(spark, sample_folder):
 
     report = curriculum_usage(spark, sample_folder)
     corpora.assert_native(report)
-    expected = [(r["doc_id"], r["size"], sizes[r["source"]], targets[r["source"]]) for r in documents]
+    of_source = {source: (size, targets[source]) for source, size in sizes.items()}
+    expected = [(row["doc_id"], row["size"], *of_source[row["source"]]) for row in documents]
     assert_same_rows(report.select("doc_id", "size", "source_size", "target"), expected)
     taken = defaultdict(int)
     for row in dicts_of(report):
