@@ -191,7 +191,8 @@ def test_bad_lines_are_told_apart(spark):
 def test_no_line_can_pose_as_the_list_that_it_is_parsed_in(spark, tmp_path):
     # Made-up lines that try to close that list and open another.
     feature = '{"attributes":{"globalid":"z"}}'
-    crafted = [f'{lead}],"{key}":[{feature}' for lead in ("null", "") for key in ("features", "list")]
+    keys = "features", "list"
+    crafted = [f'{lead}],"{key}":[{feature}' for lead in ("null", "") for key in keys]
     texts = [feature.replace("z", "a"), *crafted]
     lines = [{"layer": "live_fish", "feature_json": text} for text in texts]
     folder = write_folder(tmp_path, service_features=lines)
