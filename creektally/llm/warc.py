@@ -1,22 +1,31 @@
 """Archiving web pages as WARC files that store each payload once, and reading them back."""
 
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creektally.execution import materialize, release
 from creektally.llm.columns import utf8
-from creektally.llm.key_filter import possible_matches
+from creektally.llm.key_filter import split_by_key
 from creektally.llm.tasks import prepare_workers
-from creektally.llm.warc_source import DEFAULT_COLUMNS, WarcSource
+from creektally.llm.warc_files import file_system_of, open_archive
+from creektally.llm.warc_records import read_records, split_http
+from creektally.llm.warc_source import DEFAULT_COLUMNS, WarcSource, in_batches
 from creektally.operators.joins import lookup, stack
 from creektally.sources import folders
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
-_PAGE_COLUMNS = "page_id long, warc_target_uri string, warc_type string, warc_record_id string"
+_PAGE_HEADERS = "page_id long, warc_target_uri string, warc_type string"
+_LINKS = "warc_record_id string, warc_refers_to string, file string, offset long"
+_RESTORED = "page_id long, url string, record_type string, refers_to long, payload binary"
 
 
 def read_warc(
@@ -51,6 +60,8 @@ def archive_pages(
     and the others are revisits of it. Null ids come last, and of tied or repeated rows exactly one
     is the response. Null html is an empty payload, and a null id or address has no header. Control
     characters in an address are %-encoded and outer spaces are lost. Other columns are ignored.
+
+    Only payloads that occur several times are shuffled. The rest are written where they are read.
     """
     if folders.list_names(pages.sparkSession, path):
         raise FileExistsError(path)
@@ -76,8 +87,9 @@ def archive_pages(
     )
     copies = lookup(entries, repeated, ["digest"], spread_by="row", row_counts="copies")
     first = F.min(F.struct("page", "size", "payload")).alias("first")
-    originals = described.where(~small).groupBy("digest").agg(first).select("digest", "first.*")
-    planned = stack([originals, entries.where(small), copies.where("row != original.row")])
+    contested, single = split_by_key(described.where(~small), repeated, "digest")
+    originals = contested.groupBy("digest").agg(first).select("digest", "first.*")
+    planned = stack([single, originals, entries.where(small), copies.where("row != original.row")])
     write_warc(_records(planned, captured or datetime.now(UTC)), path)
     release(entries, repeated)
 
@@ -86,29 +98,43 @@ def restore_pages(spark: SparkSession, path: str) -> DataFrame:
     """Per archived page: ``page_id``, ``url``, ``record_type``, ``refers_to`` and its ``payload``.
 
     A revisit gets the payload of its response, and that page's id as ``refers_to``. Both are null
-    if the response is not in the folder. Only payloads that are revisited are shuffled.
+    if the response is not in the folder. Revisits are matched on headers alone and then fetch their
+    payload by its offset, so no payload is shuffled and no other one is decoded twice.
     """
-
-    def read(record_type: str, column: str) -> DataFrame:
-        wanted = F.col("warc_type") == record_type
-        return read_warc(spark, path, f"{_PAGE_COLUMNS}, {column}", where=wanted)
-
-    responses = read("response", "payload binary")
-    revisits = materialize(read("revisit", "warc_refers_to string"))
-    originals = responses.select(
-        F.col("warc_record_id").alias("warc_refers_to"),
-        F.col("page_id").alias("refers_to"),
-        "payload",
+    is_response, is_revisit = (F.col("warc_type") == kind for kind in ("response", "revisit"))
+    page = "page_id", "warc_target_uri AS url", "warc_type AS record_type"
+    index = materialize(read_warc(spark, path, f"{_PAGE_HEADERS}, {_LINKS}"))
+    originals = index.where(is_response).selectExpr(
+        "warc_record_id AS original", "page_id AS refers_to", "file", "offset"
     )
-    revisited = possible_matches(originals, revisits, "warc_refers_to")
-    resolved = lookup(revisits, revisited, ["warc_refers_to"], "left", spread_by="warc_record_id")
-    return stack([responses, resolved]).select(
-        "page_id",
-        F.col("warc_target_uri").alias("url"),
-        F.col("warc_type").alias("record_type"),
-        "refers_to",
-        "payload",
+    revisits = index.where(is_revisit).selectExpr(
+        *page, "warc_record_id", "warc_refers_to AS original"
     )
+    located = lookup(revisits, originals, ["original"], "left", spread_by="warc_record_id")
+    uri, schema = folders.full_uri(spark, path), StructType.fromDDL(_RESTORED)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        return in_batches(_with_payloads(uri, rows), schema)
+
+    # The record's own id lets the revisits of one response spread over many tasks.
+    in_order = located.orderBy("file", "offset", "original", "warc_record_id")
+    responses = read_warc(spark, path, f"{_PAGE_HEADERS}, payload binary", where=is_response)
+    return stack([in_order.mapInArrow(fetch, schema), responses.selectExpr(*page, "payload")])
+
+
+def _with_payloads(uri: str, revisits: Iterable[dict]) -> Iterator[dict]:
+    file_system, _ = file_system_of(uri)
+    for path, in_file in groupby(revisits, itemgetter("file")):
+        if path is None:
+            yield from in_file
+            continue
+        with open_archive(file_system, path) as file:
+            for (offset, wanted), rows in groupby(in_file, itemgetter("offset", "original")):
+                file.seek(offset)
+                found = next(r for r in read_records(file) if r.headers["warc-record-id"] == wanted)
+                _, payload = split_http(found.headers, found.read_block())
+                yield from (row | {"payload": payload} for row in rows)
 
 
 def _register(spark: SparkSession) -> None:

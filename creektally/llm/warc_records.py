@@ -7,12 +7,12 @@ import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 Headers = dict[str, str]
 
 _BLANK_LINE = b"\r\n\r\n"
-_MAX_LINE_BYTES = 2**24
+_VERSION_PREFIX = b"WARC/"
 _COMPRESSION_LEVEL = 3
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header with the extra field "sl", whose two numbers are the lengths of the member and of
@@ -21,6 +21,18 @@ _SIZED_MEMBER = _GZIP_MAGIC + b"\x08\x04\0\0\0\0\0\xff" + b"\x0c\0" + b"sl\x08\0
 _TWO_NUMBERS = struct.Struct("<II")
 
 
+class Record(NamedTuple):
+    """Headers named in lower case, a function that reads the block, and where to find it again.
+
+    Reading from ``offset`` comes to the record at once. In gzip that does not state its members'
+    lengths, the offset is that of the first such record, and the others come after it.
+    """
+
+    headers: Headers
+    read_block: Callable[[], bytes]
+    offset: int
+
+
 def encode_record(headers: Mapping[str, str], block: bytes, compress: bool = True) -> bytes:
     """One record, as a gzip member of its own if compressed. Control characters are %-encoded."""
     escape = partial(re.sub, r"[\x00-\x1f\x7f]", lambda found: f"%{ord(found[0]):02X}")
@@ -35,8 +47,8 @@ def encode_record(headers: Mapping[str, str], block: bytes, compress: bool = Tru
     return b"".join([_SIZED_MEMBER, lengths, deflated, trailer])
 
 
-def read_records(file: BinaryIO) -> Iterator[tuple[Headers, Callable[[], bytes]]]:
-    """Each record's headers, named in lower case, and a function that reads its block.
+def read_records(file: BinaryIO) -> Iterator[Record]:
+    """The records from the file's current position on.
 
     A block that is not asked for before the next record is skipped: by seeking in plain files and
     in gzip members that state their length, else by inflating it in small pieces. A malformed or
@@ -51,15 +63,17 @@ def read_records(file: BinaryIO) -> Iterator[tuple[Headers, Callable[[], bytes]]
         end = start + _TWO_NUMBERS.unpack_from(lead, len(_SIZED_MEMBER))[0]
         member = io.BufferedReader(_Member(file, end), buffer_size=512)
         headers = _read_headers(member)
-        yield headers, partial(_read_member_block, member, _block_length(headers))
+        yield Record(headers, partial(_read_member_block, member, _block_length(headers)), start)
         _skip_to(file, end)
 
     stream = gzip.GzipFile(fileobj=file) if lead.startswith(_GZIP_MAGIC) else file
     while (headers := _read_headers(stream)) is not None:
         length = _block_length(headers)
         end = stream.tell() + length
-        yield headers, partial(_read_exactly, stream, length)
+        yield Record(headers, partial(_read_exactly, stream, length), start)
         _skip_to(stream, end)
+        if stream is file:
+            start = end
 
 
 def split_http(headers: Headers, block: bytes) -> tuple[str | None, bytes]:
@@ -100,14 +114,15 @@ class _Member(io.RawIOBase):
 
 
 def _read_headers(stream: BinaryIO) -> Headers | None:
-    while (version := stream.readline(_MAX_LINE_BYTES)).isspace():
+    while (version := stream.read(1)).isspace():
         pass
     if not version:
         return None
-    if not version.startswith(b"WARC/"):
-        raise ValueError(f"a record starts with {version[:20]!r}")
+    if (version := version + stream.read(len(_VERSION_PREFIX) - 1)) != _VERSION_PREFIX:
+        raise ValueError(f"a record starts with {version!r}")
+    stream.readline()
     headers, name = {}, None
-    while line := stream.readline(_MAX_LINE_BYTES).decode(errors="replace").rstrip("\r\n"):
+    while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if name and line[0] in " \t":
             headers[name] += " " + line.strip(" \t")
         else:

@@ -5,28 +5,27 @@ and may be text or a whole number. These columns are special:
 
 - ``payload``: the record's content, without HTTP headers but otherwise as stored.
 - ``http_headers``: the HTTP status line and headers, if the record has them.
-- ``headers`` and ``file``, when reading: all WARC headers as a map, and where the record lies.
+- ``headers``, when reading: all WARC headers as a map.
+- ``file`` and ``offset``, when reading: where the record can be found again.
 
 Filters on header columns are decided before a block is touched, and a schema without ``payload``
 and ``http_headers`` reads no block at all. Files are opened by PyArrow, so the path may be local or
 on HDFS, S3 or GCS. ``creektally.llm.warc`` registers the format and is the safe way to use it.
 """
 
-import io
 import operator
 import re
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
+from creektally.llm.warc_files import Write, file_system_of, list_archives, open_archive
 from creektally.llm.warc_records import Headers, encode_record, join_http, read_records, split_http
 
 DEFAULT_COLUMNS = (
@@ -36,7 +35,7 @@ DEFAULT_COLUMNS = (
 )
 
 _BLOCK_COLUMNS = ("http_headers", "payload")
-_UNWRITTEN_COLUMNS = ("headers", "file", "content_length")
+_UNWRITTEN_COLUMNS = ("headers", "file", "offset", "content_length")
 _REQUIRED_COLUMNS = ("warc_type", "warc_record_id", "warc_date")
 # The words that header names spell in capitals.
 _ACRONYMS = ("warc", "id", "ip", "uri")
@@ -97,7 +96,7 @@ class WarcReader(api.DataSourceReader):
         return [test for test in filters if not _is_on_header(test)]
 
     def partitions(self) -> Sequence[Files]:
-        archives = sorted(_list_archives(self.options["path"]), key=lambda f: (-f.size, f.path))
+        archives = sorted(list_archives(self.options["path"]), key=lambda f: (-f.size, f.path))
         tasks = int(self.options.get("min_partitions", 1))
         even_share = sum(file.size for file in archives) / tasks
         limit = min(int(self.options.get("max_partition_bytes", _DEFAULT_BYTES)), even_share)
@@ -111,23 +110,15 @@ class WarcReader(api.DataSourceReader):
         return planned
 
     def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
-        schema, rows, size = to_arrow_schema(self.schema), [], 0
-        for row in chain.from_iterable(map(self._rows, partition.paths)):
-            rows.append(row)
-            size += len(row.get("payload") or b"")
-            if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, size = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        return in_batches(chain.from_iterable(map(self._rows, partition.paths)), self.schema)
 
     def _rows(self, path: str) -> Iterator[dict]:
         needs_block = any(name in _BLOCK_COLUMNS for name in self.schema.names)
-        file_system, _ = fs.FileSystem.from_uri(self.options["path"])
-        with io.BufferedReader(file_system.open_input_file(path), 2**18) as file:
+        with open_archive(file_system_of(self.options["path"])[0], path) as file:
             try:
-                for headers, read_block in read_records(file):
-                    row = self._header_values(headers) | {"headers": headers, "file": path}
+                for headers, read_block, offset in read_records(file):
+                    row = self._header_values(headers)
+                    row.update(headers=headers, file=path, offset=offset)
                     if all(_holds(test, row) for test in self.filters):
                         if needs_block:
                             row.update(zip(_BLOCK_COLUMNS, split_http(headers, read_block())))
@@ -146,44 +137,37 @@ class WarcReader(api.DataSourceReader):
 
 
 class WarcWriter(api.DataSourceArrowWriter):
-    """Tasks write hidden files. Only those of the attempts that Spark accepts become visible."""
+    """Tasks write files in place. Only those of the attempts that Spark accepts come to count."""
 
     def __init__(self, options: dict, schema: StructType):
         if missing := [name for name in _REQUIRED_COLUMNS if name not in schema.names]:
             raise ValueError(f"WARC records need the columns {missing}")
-        self.path = options["path"]
         self.max_file_bytes = int(options.get("max_file_bytes", _DEFAULT_BYTES))
         self.suffix = {"gzip": ".warc.gz", "none": ".warc"}[options.get("compression", "gzip")]
         special = _BLOCK_COLUMNS + _UNWRITTEN_COLUMNS
         columns = (name for name in schema.names if name not in special)
         self.header_names = {name: _header_name(name) for name in columns}
+        self.files = Write(options["path"])
+        self.files.publish([])
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Files:
-        file_system, folder = fs.FileSystem.from_uri(self.path)
-        file_system.create_dir(folder)
         rows = (row.as_py() for batch in iterator for row in batch.to_struct_array())
         records, names = map(self._record, rows), []
         for first in records:
-            names.append(f"part-{uuid.uuid4().hex}{self.suffix}")
-            with file_system.open_output_stream(f"{folder}/.{names[-1]}", None, 2**20) as file:
+            name, file = self.files.create(self.suffix)
+            names.append(name)
+            with file:
                 for record in chain([first], records):
                     file.write(record)
                     if file.tell() >= self.max_file_bytes:
                         break
         return Files(names)
 
-    def commit(self, messages: list[Files | None]) -> None:
-        file_system, folder = fs.FileSystem.from_uri(self.path)
-        file_system.create_dir(folder)
-        for name in _written(messages):
-            file_system.move(f"{folder}/.{name}", f"{folder}/{name}")
+    def commit(self, messages: list[Files]) -> None:
+        self.files.publish([name for written in messages for name in written.paths])
+        file_system, folder = file_system_of(self.files.uri)
         file_system.open_output_stream(f"{folder}/_SUCCESS").close()
 
-    def abort(self, messages: list[Files | None]) -> None:
-        file_system, folder = fs.FileSystem.from_uri(self.path)
-        for name in _written(messages):
-            file_system.delete_file(f"{folder}/.{name}")
-
     def _record(self, row: dict) -> bytes:
         named = self.header_names.items()
         headers = {header: str(row[column]) for column, header in named if row[column] is not None}
@@ -191,8 +175,17 @@ class WarcWriter(api.DataSourceArrowWriter):
         return encode_record(headers, block, compress=self.suffix.endswith(".gz"))
 
 
-def _written(messages: list[Files | None]) -> list[str]:
-    return [name for files in messages if files for name in files.paths]
+def in_batches(rows: Iterable[dict], columns: StructType) -> Iterator[pa.RecordBatch]:
+    """The rows in Arrow batches that hold a bounded number of payload bytes."""
+    schema, batch, size = to_arrow_schema(columns), [], 0
+    for row in rows:
+        batch.append(row)
+        size += len(row.get("payload") or b"")
+        if size >= _BATCH_BYTES or len(batch) >= _BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, size = [], 0
+    if batch:
+        yield pa.RecordBatch.from_pylist(batch, schema)
 
 
 def _header_name(column: str) -> str:
@@ -200,19 +193,6 @@ def _header_name(column: str) -> str:
     return "-".join(word.upper() if word in _ACRONYMS else word.capitalize() for word in words)
 
 
-def _list_archives(uri: str) -> list[fs.FileInfo]:
-    file_system, path = fs.FileSystem.from_uri(uri)
-    if (single := file_system.get_file_info(path)).is_file:
-        return [single]
-    return [
-        file
-        for file in file_system.get_file_info(fs.FileSelector(path, recursive=True))
-        if file.is_file
-        and file.path.endswith((".warc", ".warc.gz"))
-        and not re.search(r"(^|/)[._]", file.path.removeprefix(path))
-    ]
-
-
 def _is_on_header(test: api.Filter) -> bool:
     if isinstance(test, api.Not):
         return _is_on_header(test.child)

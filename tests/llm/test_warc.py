@@ -4,19 +4,23 @@ import gzip
 import hashlib
 import io
 import re
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.sql import datasource as api
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from creektally.llm import warc, warc_files
 from creektally.llm.queries import archived_pages
 from creektally.llm.warc import archive_pages, read_warc, restore_pages
 from creektally.llm.warc_records import encode_record, read_records
 from creektally.llm.warc_source import WarcReader, WarcWriter
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, shuffled_rows
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, dicts_of, prose
 from tests.records import table_of
@@ -46,7 +50,7 @@ def read_locally(path, columns, *filters):
 @pytest.mark.parametrize("wanted", ["0123", "13", "02"])
 def test_blocks_are_read_or_skipped(encoding, wanted):
     records = read_records(io.BytesIO(ENCODINGS[encoding](numbered(BLOCKS))))
-    found = [read() if headers["n"] in wanted else None for headers, read in records]
+    found = [read() if headers["n"] in wanted else None for headers, read, _ in records]
     assert found == [block if str(n) in wanted else None for n, block in enumerate(BLOCKS)]
 
 
@@ -57,10 +61,16 @@ def test_any_gzip_reader_can_inflate_the_files():
 
 def test_folded_headers_in_any_case_with_bare_line_feeds():
     record = b"WARC/1.0\nwarc-TYPE:response\nNote: one\n\ttwo\ncontent-length: 2\n\nhi\n\n"
-    headers, read = next(read_records(io.BytesIO(record)))
+    headers, read, _ = next(read_records(io.BytesIO(record)))
     assert (headers["warc-type"], headers["note"], read()) == ("response", "one two", b"hi")
 
 
+def test_a_header_of_any_length_is_read_whole():
+    address = "x" * (2**24 + 9)
+    (record,) = read_records(io.BytesIO(encode_record({"WARC-Target-URI": address}, b"")))
+    assert record.headers == {"warc-target-uri": address, "content-length": "0"}
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 @pytest.mark.parametrize("column", [{"n": pa.string()}, {"payload": pa.binary()}])
 def test_a_truncated_file_is_named(tmp_path, encoding, column):
@@ -103,6 +113,29 @@ def test_a_task_that_ran_twice_counts_once(tmp_path):
     assert_same_rows(read_locally(tmp_path, {"warc_record_id": pa.string()}), zip(ids))
 
 
+def test_a_commit_makes_no_call_per_file(tmp_path, monkeypatch):
+    def calls_for(count):
+        ids = list(map(str, range(count)))
+        batch = pa.record_batch(dict.fromkeys(["warc_type", "warc_record_id", "warc_date"], ids))
+        options = {"path": str(tmp_path), "max_file_bytes": "1"}
+        writer = WarcWriter(options, from_arrow_schema(batch.schema))
+        written = writer.write(iter([batch]))
+        watched.reset_mock()
+        writer.commit([written])
+        return len(watched.method_calls)
+
+    watched = Mock(wraps=fs.LocalFileSystem())
+    monkeypatch.setattr(warc_files, "file_system_of", lambda uri: (watched, uri))
+    assert 0 < calls_for(1) == calls_for(50)
+    assert len(read_locally(tmp_path, {"warc_record_id": pa.string()})) == 51
+
+
+def test_hadoop_names_of_object_stores_are_mapped(monkeypatch):
+    monkeypatch.setattr(warc_files.fs, "FileSystem", SimpleNamespace(from_uri=lambda uri: uri))
+    assert warc_files.file_system_of("s3a://example/s3a") == "s3://example/s3a"
+    assert warc_files.file_system_of("hdfs://example/a") == "hdfs://example/a"
+
+
 def test_pushed_filters_agree_with_spark(spark, tmp_path):
     rows = [(kind, n) for kind in ("response", "revisit", "", None) for n in (1, 2, None)]
     named = (zip(("WARC-Type", "N"), row) for row in rows)
@@ -163,6 +196,29 @@ def test_ties_repeats_null_ids_and_addresses_with_line_breaks(spark, tmp_path):
     assert_same_rows(restore_pages(spark, str(tmp_path)).drop("payload"), expected)
 
 
+def test_only_repeated_payloads_are_shuffled(spark, tmp_path, monkeypatch):
+    shuffled, texts = [], [prose(30, n) for n in [*range(300), 0, 0, 1]]
+    monkeypatch.setattr(warc, "write_warc", lambda rows, _: shuffled.extend(shuffled_rows(rows)))
+    pages = table_of(spark, [(n, None, text) for n, text in enumerate(texts)], PAGES)
+    archive_pages(pages, str(tmp_path))
+    assert 2 <= max(shuffled) <= 5
+
+
+@pytest.mark.parametrize("encoding", ENCODINGS)
+def test_revisits_fetch_their_payload_in_any_encoding(spark, tmp_path, encoding):
+    def record(number, refers_to=None, block=b""):
+        kind = {"WARC-Type": "revisit", "WARC-Refers-To": refers_to} if refers_to else {}
+        own = {"WARC-Type": "response", "WARC-Record-ID": f"id{number}", "Page-ID": str(number)}
+        return own | kind, block
+
+    parts = [record(n, block=block) for n, block in enumerate(BLOCKS)]
+    parts += [record(4, "id3"), record(5, "id1"), record(6, "id3"), record(7, "lost")]
+    (tmp_path / "a.warc").write_bytes(ENCODINGS[encoding](parts))
+    revisits = restore_pages(spark, str(tmp_path)).where("record_type = 'revisit'")
+    expected = [(4, 3, BLOCKS[3]), (5, 1, BLOCKS[1]), (6, 3, BLOCKS[3]), (7, None, None)]
+    assert_same_rows(revisits.select("page_id", "refers_to", "payload"), expected)
+
+
 def test_no_pages(spark, tmp_path):
     archive_pages(table_of(spark, [], PAGES), f"{tmp_path}/none")
     assert rows_of(restore_pages(spark, f"{tmp_path}/none").select(F.count("*"))) == [(0,)]
