@@ -6,10 +6,12 @@ as the posterior leaves it next to no chance of reaching the threshold.
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 from xxhash import xxh32_intdigest
@@ -18,6 +20,7 @@ from xxhash import xxh32_intdigest
 VALUE_TYPE = np.dtype("<u2")
 
 _SHINGLES_PER_SLICE = 256
+_SHINGLES_PER_PRODUCT = 2048
 _SCRAMBLER = np.uint32(0x9E3779B1)
 
 
@@ -74,13 +77,32 @@ class MinHash:
     def first_shared_band(self, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """Per pair, the first band in which the signatures agree throughout, or -1."""
         bands = signatures.view(f"S{self.band_rows * VALUE_TYPE.itemsize}")
+        bands = np.unique(bands, return_inverse=True)[1].reshape(bands.shape).astype(np.int32)
         shared = bands[pairs[:, 0]] == bands[pairs[:, 1]]
         return np.where(shared.any(axis=1), shared.argmax(axis=1), -1)
 
     def alike(self, left: set[bytes], right: set[bytes]) -> bool:
         """Whether the Jaccard similarity of two full sets reaches the threshold, in exact terms."""
-        shared, (parts, whole) = len(left & right), self._threshold_ratio
-        return whole * shared >= parts * (len(left) + len(right) - shared)
+        return self._enough(len(left & right), len(left) + len(right))
+
+    def alike_pairs(self, sets: Sequence[set[bytes]], pairs: np.ndarray) -> np.ndarray:
+        """The pairs of row numbers that are ``alike``, with all intersections from one product."""
+        numbers, sizes = defaultdict(count().__next__), np.array(list(map(len, sets)))
+        shingles = np.concatenate([np.fromiter(map(numbers.__getitem__, s), int) for s in sets])
+        common = np.bincount(shingles)[shingles] > 1
+        rows = np.repeat(np.arange(len(sets)), sizes)[common]
+        renumbered = np.unique(shingles[common], return_inverse=True)[1]
+        parts, columns = np.divmod(renumbered, _SHINGLES_PER_PRODUCT)
+        shared = np.zeros((len(sets), len(sets)), np.int64)
+        for part in np.unique(parts):
+            holds = np.zeros((len(sets), _SHINGLES_PER_PRODUCT), np.float32)
+            holds[rows[parts == part], columns[parts == part]] = 1
+            shared += (holds @ holds.T).astype(np.int64)
+        return pairs[self._enough(shared[*pairs.T], sizes[pairs].sum(axis=1))]
+
+    def _enough(self, shared, both_sizes):
+        parts, whole = self._threshold_ratio
+        return whole * shared >= parts * (both_sizes - shared)
 
     @cached_property
     def pruning_schedule(self) -> list[tuple[slice, int]]:

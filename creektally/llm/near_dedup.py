@@ -10,32 +10,38 @@ or two blocks and returns only the links that join something new. That happens i
    group. So every candidate pair is either decided or connected anyway. A node may now sit in many
    tiles, so they are screened on signatures first, and only nodes that pass bring their text.
 
-Texts that share a long passage can crowd a bucket without being alike, and would make the second
-sweep quadratic. So a crowd first sheds every node with too many shingles of its own to match.
+Texts that share a template or a long passage can crowd a bucket without being alike, and would make
+the second sweep quadratic. They meet in smaller buckets of their rarest shingles: see ``crowds``.
 """
 
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from creektally.execution import materialize, release
+from creektally.execution import materialize, materialize_alone, release
+from creektally.llm.buckets import (
+    BLOCK_SHINGLES,
+    blocks_for,
+    in_buckets,
+    in_largest_part,
+    is_crowd,
+    mixed_buckets,
+)
 from creektally.llm.columns import document_key, spare_name, utf8, with_fields
+from creektally.llm.crowds import NODE_COLUMNS, by_rare_traits
 from creektally.llm.key_filter import possible_matches, split_by_key
 from creektally.llm.minhash import VALUE_TYPE, MinHash
 from creektally.llm.tasks import arrow_function, each
 from creektally.operators.components import with_components
 from creektally.operators.joins import lookup, stack
 
-# A block holds about this many shingles and at most about this many nodes.
-BLOCK_SHINGLES = 2**18
+# A block holds at most about this many nodes, however short their texts.
 BLOCK_NODES = 256
-# Beyond this many blocks, counting a bucket's shingles costs less than pairing its blocks.
-CROWD_BLOCKS = 16
+# With more pairs than this per node, a tile intersects all its sets at once.
+PAIRS_PER_NODE = 16
 
 _TILE = ("bucket", "low_block", "high_block")
 _SEAT = (*_TILE, "block", "band", "component", "node", "signature")
@@ -123,15 +129,11 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
         .agg(F.count("*").alias("bucket_nodes"), F.sum("weight").alias("bucket_weight"))
         .where("bucket_nodes > 1")
     )
-    members = materialize(_in_buckets(possible_matches(entries, shared, "bucket"), shared))
+    members = materialize(in_buckets(possible_matches(entries, shared, "bucket"), shared))
     release(shared)
     return members
 
 
-def _in_buckets(entries: DataFrame, buckets: DataFrame) -> DataFrame:
-    return lookup(entries, buckets, ["bucket"], spread_by="node", row_counts="bucket_nodes")
-
-
 def _with_texts(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """The nodes with their texts. Other documents are read but not shuffled."""
     texts = documents.select(document_key().alias("document"), "text")
@@ -145,7 +147,7 @@ def _seats_around_centres(members: DataFrame) -> DataFrame:
     own_buckets, heft = Window.partitionBy("node"), F.struct("bucket_weight", "bucket")
     ranked = members.select(
         "bucket",
-        _block(_blocks(F.col("bucket_weight"))).alias("block"),
+        _block(blocks_for(F.col("bucket_weight"))).alias("block"),
         "node",
         F.sum("bucket_nodes").over(own_buckets).alias("company"),
         (F.max(heft).over(own_buckets) == heft).alias("seated"),
@@ -167,16 +169,14 @@ def _links_across_groups(members: DataFrame, candidates: DataFrame, minhash: Min
     def screen(tile: pa.Table) -> pa.Table:
         return tile.take(np.unique(_promising_pairs(tile, minhash)))
 
-    members = members.drop("bucket_nodes", "bucket_weight")
-    mixed = _mixed_buckets(members)
-    crowds = mixed.where(_blocks(F.col("bucket_weight")) > CROWD_BLOCKS)
-    if not crowds.isEmpty():
-        hopeless = _hopeless(_in_buckets(members, crowds), candidates, minhash)
-        members = materialize(members.join(hopeless, ["bucket", "node"], "left_anti"))
+    members = members.select("bucket", "band", *NODE_COLUMNS, F.lit(False).alias("crowded"))
+    mixed = mixed_buckets(members)
+    if not (crowds := mixed.where(is_crowd())).isEmpty():
+        members = materialize_alone(_with_crowds_divided, members, crowds, candidates, minhash)
         release(mixed)
-        mixed = _mixed_buckets(members)
+        mixed = mixed_buckets(members)
 
-    seats = _seats_across_groups(_in_buckets(members, mixed))
+    seats = _seats_across_groups(in_buckets(members, mixed))
     signed = seats.join(candidates, "node").select(*_SEAT)
     screened = signed.groupBy(*_TILE).applyInArrow(screen, signed.schema)
     links = _verified(screened.drop("signature"), candidates, minhash)
@@ -184,57 +184,22 @@ def _links_across_groups(members: DataFrame, candidates: DataFrame, minhash: Min
     return links
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with several components, each with the ``largest`` and ``fewest`` shingles."""
-    parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("nodes"),
-        F.sum("weight").alias("weight"),
-        F.min("n_shingles").alias("fewest"),
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.sum("nodes").alias("bucket_nodes"),
-        F.sum("weight").alias("bucket_weight"),
-        F.min("fewest").alias("fewest"),
-        F.max(F.struct("weight", "component")).alias("largest"),
-    )
-    return materialize(buckets.where("largest.weight < bucket_weight"))
-
-
-def _hopeless(crowded: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that cannot reach the threshold with anyone in their bucket.
-
-    A node shares at most the shingles that some other node of a crowd has too, and its partner has
-    at least the bucket's ``fewest``. A collision of hashes can only spare a node.
-    """
-
-    def hash_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for node, text in zip(each(batch["node"]), each(batch["text"])):
-                hashes = np.fromiter(map(xxh3_64_intdigest, minhash.shingles(text)), np.uint64)
-                yield pa.record_batch({"node": [node], "shingles": [hashes.view(np.int64)]})
-
-    own = (
-        candidates.join(crowded, "node", "left_semi")
-        .select("node", "text")
-        .mapInArrow(hash_shingles, "node long, shingles array<long>")
-        .withColumn("shingle", F.explode("shingles"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
-    )
-    shared = F.col("n_shingles") - F.col("own")
-    at_best = shared / (F.col("own") + F.greatest("fewest", shared))
-    return crowded.join(own, "node").where(at_best < minhash.threshold).select("bucket", "node")
+def _with_crowds_divided(
+    members: DataFrame, crowds: DataFrame, candidates: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """Give the nodes of all crowds new buckets, and spare them each other in those of the bands."""
+    crowded = materialize(in_buckets(members, crowds).select(*NODE_COLUMNS).distinct())
+    marks = crowded.select("node", F.lit(True).alias("crowded"))
+    marked = members.drop("crowded").join(marks, "node", "left").fillna(False, ["crowded"])
+    return stack([marked, by_rare_traits(crowded, candidates, minhash)])
 
 
 def _seats_across_groups(members: DataFrame) -> DataFrame:
-    """Pair every two blocks of a bucket, except those that hold its largest component."""
+    """Pair every two blocks of a bucket, except those that hold its largest part."""
     total = F.col("bucket_weight")
     set_apart = F.when(total > BLOCK_SHINGLES, F.col("largest.weight")).otherwise(0)
-    mixed_blocks, pure_blocks = _blocks(total - set_apart), _blocks(set_apart)
-    pure = (set_apart > 0) & (F.col("component") == F.col("largest.component"))
+    mixed_blocks, pure_blocks = blocks_for(total - set_apart), blocks_for(set_apart)
+    pure = (set_apart > 0) & in_largest_part()
     own = F.when(pure, mixed_blocks + _block(pure_blocks)).otherwise(_block(mixed_blocks))
     partners = mixed_blocks + F.when(pure, 0).otherwise(pure_blocks)
     tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
@@ -245,10 +210,6 @@ def _seats_across_groups(members: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(weight: Column) -> Column:
-    return F.ceil(weight / BLOCK_SHINGLES)
-
-
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
@@ -284,7 +245,10 @@ def _spanning_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
     """Compare full shingle sets, skipping the pairs that earlier links have already connected."""
     shingles = cache(lambda row: minhash.shingles(tile["text"][row].as_py()))
     component, links = tile["component"].to_numpy().copy(), []
-    for left, right in _promising_pairs(tile, minhash).tolist():
+    pairs = _promising_pairs(tile, minhash)
+    if len(pairs) > PAIRS_PER_NODE * len(tile):
+        pairs = minhash.alike_pairs(list(map(shingles, range(len(tile)))), pairs)
+    for left, right in pairs.tolist():
         if component[left] != component[right] and minhash.alike(shingles(left), shingles(right)):
             component[component == component[right]] = component[left]
             links.append((left, right))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creektally.llm import near_dedup
+from creektally.llm import buckets, crowds, near_dedup
 from creektally.llm.minhash import VALUE_TYPE, MinHash
 from creektally.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 from creektally.llm.queries import near_duplicate_groups
@@ -73,10 +73,19 @@ def test_pairs_at_the_threshold_survive_and_distant_ones_do_not():
     assert len(minhash.survivors(*signature_pairs(minhash, shared=40, own=20, count=200))) == 0
 
 
+def test_sets_intersected_at_once_agree_with_pair_by_pair():
+    draw, base, minhash = random.Random(2), words(3_000, 1), MinHash()
+    texts = [varied(base, draw.randrange(70), draw) for _ in range(40)] + [prose(9, 2)]
+    sets, pairs = [minhash.shingles(t.encode()) for t in texts], list(combinations(range(41), 2))
+    expected = [[a, b] for a, b in pairs if minhash.alike(sets[a], sets[b])]
+    assert minhash.alike_pairs(sets, np.array(pairs)).tolist() == expected
+    assert 100 < len(expected) < 700
+
+
 @pytest.mark.parametrize("crowd_blocks", [1_000, 2])
 def test_crowds_chains_and_borderline_pairs(spark, as_if_large, monkeypatch, crowd_blocks):
     monkeypatch.setattr(near_dedup, "BLOCK_NODES", 8)
-    monkeypatch.setattr(near_dedup, "CROWD_BLOCKS", crowd_blocks)
+    monkeypatch.setattr(buckets, "CROWD_BLOCKS", crowd_blocks)
     draw, crowd, chain, long = random.Random(1), words(100, 1), words(400, 2), words(30_000, 3)
     texts = [*ODD_TEXTS * 2, "One  two", "one\tTWO", "É a b c d", "é a b c d", *[prose(50, 4)] * 40]
     texts += [varied(crowd, draw.choice([1, 1, 1, 2, 3, 4]), draw) for _ in range(120)]
@@ -99,7 +108,46 @@ def test_a_crowd_around_one_passage_is_not_paired_block_by_block(spark, monkeypa
     paired, texts = [], [f"{prose(80, 1)} {prose(6 + n % 20, 100 + n)}" for n in range(600)]
     groups = group_near_duplicates(documents_of(spark, enumerate(texts)))
     assert_same_rows(groups, by_all_pairs(texts, 5))
-    assert paired[0] <= near_dedup.CROWD_BLOCKS * near_dedup.BLOCK_NODES
+    assert paired[0] <= buckets.CROWD_BLOCKS * near_dedup.BLOCK_NODES
+
+
+def form_letters(count, values):
+    """Made-up letters from one template of 200 words, with ten fields of so many values each."""
+    draw, template = random.Random(1), words(200, 1)
+    for _ in range(count):
+        fields = {place: f"value{draw.randrange(values)}" for place in range(10, 200, 20)}
+        yield " ".join(fields.get(place, word) for place, word in enumerate(template))
+
+
+def test_form_letters_take_seats_in_proportion_and_lose_no_link(spark, monkeypatch):
+    def recording(members, seat=near_dedup._seats_across_groups):
+        seats.append(seat(members).count())
+        return seat(members)
+
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 64)
+    monkeypatch.setattr(near_dedup, "_seats_across_groups", recording)
+    seats, texts = [], list(form_letters(1_600, 30))
+    for count in (800, 1_600):
+        documents = documents_of(spark, enumerate(texts[:count]))
+        groups = group_near_duplicates(documents, MinHash(shingle_words=4))
+    expected = by_all_pairs(texts, 4)
+    assert_same_rows(groups, expected)
+    assert not all(kept for *_, kept in expected)
+    assert seats[1] < 2.2 * seats[0] and seats[1] < 10 * len(texts)
+
+
+def test_a_crowd_is_divided_again_while_that_pays(spark, as_if_large, monkeypatch):
+    def recording(offers, minhash, divide=crowds._divided):
+        members = divide(offers, minhash)
+        largest.append(members.agg(F.max("bucket_nodes")).first()[0] or 0)
+        return members
+
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 4)
+    monkeypatch.setattr(crowds, "_divided", recording)
+    largest, texts = [], list(form_letters(400, 12))
+    groups = group_near_duplicates(documents_of(spark, enumerate(texts)), MinHash(shingle_words=4))
+    assert_same_rows(groups, by_all_pairs(texts, 4))
+    assert len(largest) == 2 and largest[1] < largest[0] / 2
 
 
 def test_one_row_stays_despite_repeats_null_ids_and_clashing_columns(spark):
