@@ -5,19 +5,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creektally.execution import is_small
 from creektally.llm.columns import spare_name
 
 # The filter is a table of at most this many 64-bit words, whatever the number of keys.
 FILTER_WORDS = 2**20
 _BITS_PER_KEY = 3
+# With this many keys per word, half of all other keys would pass too.
+_KEYS_PER_FULL_WORD = 32
 
 
 def mark_possible(rows: DataFrame, table: DataFrame, key: str, mark: str) -> DataFrame:
     """Add the column ``mark``, which is false only if the row's ``key`` is not in the table.
 
-    This is a blocked Bloom filter, broadcast as a table of bounded size. Beyond some ten million
-    keys it fills up and ever more rows count as possible, which costs time but changes no result.
+    This is a blocked Bloom filter, broadcast as a table of bounded size. Some thirty million keys
+    would fill it, and then it is not built. All rows count as possible, which changes no result.
     """
+    if not is_small(table) and table.count() > _KEYS_PER_FULL_WORD * FILTER_WORDS:
+        return rows.withColumn(mark, F.lit(True))
     word, bits = spare_name(rows, "_word"), spare_name(rows, "_bits")
     own_word, own_bits = _filter_position(key)
     words = table.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
