@@ -130,14 +130,16 @@ def is_small(rows: DataFrame) -> bool:
     return min(_estimated_bytes(plan), _input_bytes(plan)) <= threshold
 
 
-def spread_out(rows: DataFrame, by: ColumnOrName) -> DataFrame:
+def spread_out(rows: DataFrame, by: ColumnOrName, effort: int = 1) -> DataFrame:
     """Before costly work on every row, deal out a table that too few tasks would read.
 
     A Parquet file splits only between row groups, so a modest table in one file is a single task.
     A table that already keeps the cluster busy is left as it is. ``by`` has many distinct values.
+    Work that takes several times the usual ``effort`` per stored byte is dealt out more thinly.
     """
     size = _input_bytes(rows._jdf.queryExecution().analyzed())
-    wanted = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = min(cores, size * effort // _MIN_TASK_BYTES)
     if 2 * (size // _ROW_GROUP_BYTES) >= wanted or 2 * len(rows.inputFiles()) >= wanted:
         return rows
     return rows.repartition(wanted, by)

@@ -11,6 +11,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """How SQL names the top-level column of exactly this name, even with dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def stored_column(name: str) -> Column:
-    """The top-level column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The top-level column of exactly this name."""
+    return F.col(quoted(name))

@@ -25,20 +25,6 @@ def total(value: ColumnOrName) -> Column:
     return or_zero(F.sum(value))
 
 
-def tentative_total(value: ColumnOrName) -> Column:
-    """Aggregate: a group's ``total``, but null and not an error where it overflows.
-
-    This lets groups be summed before it is known which of them are wanted. See ``confirmed``.
-    """
-    return F.try_sum(or_zero(value))
-
-
-def confirmed(tentative: ColumnOrName, name: str, group: ColumnOrName) -> Column:
-    """A ``tentative_total`` that is wanted after all. An overflow now fails, naming its group."""
-    overflow = F.raise_error(F.concat(F.lit(f"The sum of {name} overflows in "), group))
-    return F.coalesce(tentative, overflow)
-
-
 def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient, or 0 where the denominator is 0."""
     return or_zero(F.try_divide(numerator, denominator))

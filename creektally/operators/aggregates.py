@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from creektally.execution import measured
-from creektally.functions import ColumnOrName
+from creektally.functions import ColumnOrName, quoted
 from creektally.functions.numbers import total
 from creektally.operators.columns import columns_of_type, require
 from creektally.operators.joins import lookup
@@ -70,7 +70,8 @@ def latest_by(
     rows: DataFrame, keys: Sequence[str], order: ColumnOrName, *aggregates: Column
 ) -> DataFrame:
     """Per key, the whole row with the greatest ``order``, beside any further aggregates."""
-    values = F.struct(*(name for name in rows.columns if name not in keys))
+    others = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    values = F.expr(f"struct({others})")
     grouped = rows.groupBy(*keys).agg(F.max_by(values, order).alias("_row"), *aggregates)
     return grouped.select(*("_row.*" if name == "_row" else name for name in grouped.columns))
 

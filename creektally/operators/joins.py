@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creektally.execution import is_small
-from creektally.functions import ColumnOrName, as_column
+from creektally.functions import ColumnOrName, as_column, quoted
 
 # A key is spread if it is among the most frequent ones and has more than this many rows. Every
 # other key holds under a thousandth of the table, and joins like in any shuffle.
@@ -98,7 +98,8 @@ def join_children(
         for side, suffix in zip((parents, children), suffixes)
     )
     by_foreign_key = parents.withColumn(foreign_key, F.col(key + suffixes[0]))
-    return children.join(by_foreign_key, foreign_key).select(*parents.columns, *children.columns)
+    in_order = map(quoted, parents.columns + children.columns)
+    return children.join(by_foreign_key, foreign_key).selectExpr(*in_order)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from creektally.codes import LOCAL_SUFFIX, LOCAL_ZONE, UTC
-from creektally.functions import stored_column
+from creektally.functions import quoted, stored_column
 from creektally.functions.times import (
     TIME_PATTERN,
     from_epoch_ms,
@@ -127,5 +127,5 @@ def _as_text(field: StructField, schema: StructType) -> Column:
 
 def _replace(rows: DataFrame, changes: dict[str, Column]) -> DataFrame:
     """Like ``withColumns``, but keeping the metadata of the aliases given."""
-    unchanged = {name: stored_column(name) for name in rows.columns}
+    unchanged = {name: quoted(name) for name in rows.columns}
     return rows.select(*(unchanged | changes).values())

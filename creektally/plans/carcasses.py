@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.codes import DECOMPOSED, FEMALE, FRESH, JUVENILE, MALE, NO, UNKNOWN_SEX, YES
-from creektally.functions.numbers import confirmed, or_zero, tentative_total
+from creektally.functions.numbers import or_zero
 from creektally.operators.aggregates import sum_by
 from creektally.operators.columns import Rule, apply_rules, require
-from creektally.plans.visits import load_visits
+from creektally.plans.visits import confirmed, load_visits, tentative_total
 from creektally.sources.snapshot import load
 
 # The counter that takes new carcasses of each sex.
@@ -79,10 +79,9 @@ def carcasses_by_species(
         .groupBy("parentglobalid", "strCarcassSpecies")
         .agg(F.count("*").alias("finds"), *(tentative_total(name).alias(name) for name in COUNTERS))
     )
-    found = F.isnotnull("finds")
     return (
         visits.join(sums, F.expr("globalid = parentglobalid"), how)
-        .withColumns({name: F.when(found, confirmed(name, name, "globalid")) for name in COUNTERS})
+        .withColumns({name: confirmed(name, name, "finds") for name in COUNTERS})
         .transform(_with_new_carcasses)
         .drop("parentglobalid")
     )

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.codes import FEMALE, MALE, REDD_LABELS, UNKNOWN_SEX, YES
-from creektally.functions.numbers import confirmed, row_sum, tentative_total
+from creektally.functions.numbers import row_sum
 from creektally.operators.aggregates import sum_by
 from creektally.operators.columns import require
-from creektally.plans.visits import countable, load_visits, on_visits
+from creektally.plans.visits import confirmed, countable, load_visits, on_visits, tentative_total
 
 FISH_COUNTERS = ("intMales", "intFemales", "intUnknown")
 COUNTERS = ("intNumRedds", "intReddBuilding", "dblPairs", *FISH_COUNTERS)
@@ -107,11 +107,9 @@ def sum_per_visit(
         *(tentative_total(value).alias(f"new_{name}") for name, value in new.items()),
     )
     belongs = F.expr("globalid = parentglobalid AND new_protocol IS NOT NULL")
-    counted = F.isnotnull("sightings")
 
     def own(name: str) -> Column:
-        picked = F.expr(f"if(new_protocol, new_{name}, old_{name})")
-        return F.when(counted, confirmed(picked, name, "globalid"))
+        return confirmed(f"if(new_protocol, new_{name}, old_{name})", name, "sightings")
 
     joined = visits.join(sums, belongs, how)
     return joined.withColumns({name: own(name) for name in old}).drop("parentglobalid")

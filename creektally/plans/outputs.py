@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creektally.codes import LOCAL_SUFFIX, LOCAL_ZONE, PROTOCOL_CUTOVER
 from creektally.execution import input_roots
+from creektally.functions import quoted
 from creektally.plans import layouts
 from creektally.sources import folders
 
@@ -56,7 +57,8 @@ class SeasonOptions:
 
     def publish(self, table: str, rows: DataFrame, *extra: str) -> DataFrame:
         """Cut a report table's rows down to its published columns, followed by ``extra``."""
-        return rows.select(*layouts.REPORT[table], *extra).toDF(*self.report_headers(table), *extra)
+        named = zip(layouts.REPORT[table], self.report_headers(table))
+        return rows.selectExpr(*(f"{name} AS {quoted(header)}" for name, header in named), *extra)
 
 
 def pin_input(folder: str, *tables: DataFrame) -> None:

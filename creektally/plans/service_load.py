@@ -26,7 +26,7 @@ _QUANTITY = ("intNumRedds", "intNumCarcasses")
 def current_features(classified: DataFrame, layer: str) -> DataFrame:
     """One layer's records, each from the last line that delivered it, with that ``line_no``."""
     features = good_records(classified, layer)
-    return latest_by(features, ["globalid"], "line_no").select(*features.columns)
+    return latest_by(features, ["globalid"], "line_no").selectExpr(*features.columns)
 
 
 def line_statuses(classified: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def load_download(lines: DataFrame, target: str, with_ledger: bool = False) -> S
     if not is_finished(spark, target):
         # Each output reads only its own shelf of the parsed lines.
         shelf = F.when(F.isnull("reason"), F.col("layer")).otherwise(QUARANTINE)
-        shelved = classify_lines(spread_out(lines, "line_no")).withColumn(_SHELF, shelf)
+        shelved = classify_lines(spread_out(lines, "line_no", effort=4)).withColumn(_SHELF, shelf)
         classified = materialize(shelved, partitionBy=_SHELF)
 
         def on_shelf(name: str) -> DataFrame:

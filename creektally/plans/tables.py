@@ -51,7 +51,7 @@ def protocol_table(sightings: DataFrame, new_protocol: bool = True) -> DataFrame
     """The ``sighting_rows`` of one protocol with their counters, as the CSV extract shows them."""
     counted = with_counters(sightings.where(F.col("new_protocol") == new_protocol))
     shown = counted.withColumn("CreationDate_Pacific_x", F.col("created_with_offset"))
-    return detail_table(shown).select(*layouts.EXTRACT)
+    return detail_table(shown).selectExpr(*layouts.EXTRACT)
 
 
 def live_summary_table(rostered: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def _context(visits: DataFrame, *columns) -> DataFrame:
 
 
 def _content(records: DataFrame, declared: Sequence[str]) -> DataFrame:
-    return records.select(*declared).drop("CreationDate", "Creator", "EditDate", "Editor")
+    return records.selectExpr(*declared).drop("CreationDate", "Creator", "EditDate", "Editor")
 
 
 def _by_species(rows: DataFrame, species: str) -> DataFrame:
@@ -81,19 +81,19 @@ def _by_species(rows: DataFrame, species: str) -> DataFrame:
 def survey_metadata(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The Metadata table: one year's surveys with roster, local date and time spent."""
     rostered = with_roster(*load_season(spark, folder, year, "observers"))
-    return rostered.select(*layouts.REPORT[layouts.METADATA])
+    return rostered.selectExpr(*layouts.REPORT[layouts.METADATA])
 
 
 def live_fish_detail(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The Live Fish table: each sighting of a year with its survey's context and its position."""
     rows = detail_table(sighting_rows(*load_season(spark, folder, year, "live_fish")))
-    return unpack_position(rows.select(*layouts.REPORT[layouts.LIVE_FISH]))
+    return unpack_position(rows.selectExpr(*layouts.REPORT[layouts.LIVE_FISH]))
 
 
 def carcass_detail(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The Carcasses table: each find of a year with its survey's context and its position."""
     rows = detail_table(find_rows(*load_season(spark, folder, year, "carcasses")))
-    return unpack_position(rows.select(*layouts.REPORT[layouts.CARCASSES]))
+    return unpack_position(rows.selectExpr(*layouts.REPORT[layouts.CARCASSES]))
 
 
 def live_fish_summary(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -104,28 +104,28 @@ def live_fish_summary(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
     """
     visits, observers, live_fish = load_season(spark, folder, year, "observers", "live_fish")
     rows = live_summary_table(with_roster(visits, observers), live_fish)
-    return rows.select(*layouts.REPORT[layouts.LIVE_FISH_SUMMARY])
+    return rows.selectExpr(*layouts.REPORT[layouts.LIVE_FISH_SUMMARY])
 
 
 def carcass_summary(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Every survey of a year with its total, recounted and new carcasses per named species."""
     visits, observers, carcasses = load_season(spark, folder, year, "observers", "carcasses")
     rows = carcass_summary_table(with_roster(visits, observers), carcasses)
-    return rows.select(*layouts.REPORT[layouts.CARCASS_SUMMARY])
+    return rows.selectExpr(*layouts.REPORT[layouts.CARCASS_SUMMARY])
 
 
 def live_fish_review(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """A year's live counts by survey, creek, date and species, without the empty surveys."""
     totals = live_totals(*load_season(spark, folder, year, "live_fish"))
     rows = _by_species(totals, "strLiveSpecies").withColumnRenamed("globalid", "globalid_x")
-    return rows.select(*layouts.LIVE_FISH_REVIEW)
+    return rows.selectExpr(*layouts.LIVE_FISH_REVIEW)
 
 
 def carcass_review(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """A year's carcass counts by survey and species, with the unnamed that the summary drops."""
     totals = carcasses_by_species(*load_season(spark, folder, year, "carcasses"), keep_unnamed=True)
     rows = _by_species(totals, "strCarcassSpecies").withColumnRenamed("globalid", "globalid_x")
-    return rows.select(*layouts.CARCASS_REVIEW)
+    return rows.selectExpr(*layouts.CARCASS_REVIEW)
 
 
 def live_counts_old_protocol(

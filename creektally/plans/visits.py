@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creektally.codes import LOCAL_ZONE, PROTOCOL_CUTOVER
+from creektally.functions import ColumnOrName
 from creektally.functions.clocks import at_clock, clock_minutes, duration_text, elapsed
+from creektally.functions.numbers import or_zero
 from creektally.functions.times import date_text, local_day, offset_text, utc_literal, zoned_text
 from creektally.operators.columns import require
 from creektally.operators.timestamps import filter_year
@@ -92,6 +94,23 @@ def on_visits(
     return records.join(context, "parentglobalid", how)
 
 
+def tentative_total(value: ColumnOrName) -> Column:
+    """Aggregate: a group's ``total``, but null and not an error where it overflows.
+
+    This lets records be summed before it is known whose visits are wanted. See ``confirmed``.
+    """
+    return F.try_sum(or_zero(value))
+
+
+def confirmed(tentative: str, name: str, rows: str) -> Column:
+    """A visit's ``tentative_total``, given as SQL. An overflow now fails, and names the visit.
+
+    The result is null where the count of ``rows`` is, since a left join found no group then.
+    """
+    overflow = f"raise_error('The sum of {name} overflows in ' || globalid)"
+    return F.expr(f"CASE WHEN {rows} IS NOT NULL THEN coalesce({tentative}, {overflow}) END")
+
+
 def load_visits(spark: SparkSession, folder: str, *others: str) -> list[DataFrame]:
     """All visits of a data folder, followed by the other tables named."""
     surveys, *tables = load_all(spark, folder, "surveys", *others)

@@ -147,8 +147,8 @@ def _is_one_object(parsed: Column) -> Column:
 
 
 def _typed(field: StructField) -> Column:
-    value = F.col("feature")[field.name]
-    return (from_epoch_ms(value) if field.dataType == schemas.TIME else value).alias(field.name)
+    value = F.col(f"feature.{field.name}")
+    return from_epoch_ms(value).alias(field.name) if field.dataType == schemas.TIME else value
 
 
 def _point(feature: Column) -> Column:

@@ -31,7 +31,7 @@ class Snapshot(NamedTuple):
     def declared(self) -> "Snapshot":
         """The layers without any extra columns."""
         columns = (schema.names for schema in schemas.LAYERS.values())
-        return self._make(layer.select(*names) for layer, names in zip(self, columns))
+        return self._make(layer.selectExpr(*names) for layer, names in zip(self, columns))
 
     def with_decoded_times(self) -> "Snapshot":
         """The layers with the carcasses' epoch milliseconds as UTC timestamps."""
