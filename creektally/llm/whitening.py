@@ -82,8 +82,10 @@ class VectorBlocks(NamedTuple):
 
 def is_finite_vector(vector: Column) -> Column:
     """Whether a vector has entries, and none of them is null, NaN or infinite. Never null."""
-    finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < math.inf)
-    return F.coalesce(finite & (F.array_size(vector) > 0), F.lit(False))
+    entries = vector.cast("array<double>")
+    # A search that fails is null if any entry is, and NaN is greater than every other number.
+    finite = ~F.array_contains(entries, -math.inf) & (F.array_max(entries) < math.inf)
+    return F.coalesce(finite, F.lit(False))
 
 
 def whiten(
