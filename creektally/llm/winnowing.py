@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creektally.functions import ColumnOrName, as_column
-from creektally.llm.columns import utf8
+from creektally.llm.columns import utf8, with_fields
 from creektally.llm.tasks import arrow_function, each
 
 # Windows are hashed this many at a time, so that a very long text needs little memory.
 WINDOWS_PER_SLICE = 2**16
 
+_FINGERPRINT = "struct<hashes: array<long>, positions: array<int>>"
 # The base of the rolling hash, and the multiplier that scrambles its result. Both are odd.
 _BASE = 0x9E3779B97F4A7C15
 _SCRAMBLER = np.uint64(0xBF58476D1CE4E5B9)
@@ -32,21 +33,24 @@ def with_fingerprint(
 
     ``texts`` names each new column and what it is made from, by default ``fingerprint="text"``.
     A text that is too short for a window keeps its least hash, and one too short for a gram is
-    hashed whole. Null, empty and blank texts have no hashes. Every row is treated on its own.
+    hashed whole. Null, empty and blank texts have no hashes. Every row is treated on its own, and
+    an input column of a new one's name is replaced. A text that recurs in nearby rows, in any of
+    the columns, is winnowed once.
     """
     if gram < 1 or window < 1:
         raise ValueError("Grams and windows cannot be empty")
 
-    def fingerprints(batch: pa.Array) -> pa.Array:
-        chosen = [winnow(text.decode(), gram, window) for text in each(batch)]
-        hashes = pa.array([hashes for hashes, _ in chosen], pa.list_(pa.int64()))
-        positions = pa.array([positions for _, positions in chosen], pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([hashes, positions], ["hashes", "positions"])
+    texts = texts or {"fingerprint": "text"}
+    names = list(texts)
+
+    def fingerprints(*columns: pa.Array) -> pa.Array:
+        winnowed = cache(lambda text: winnow(text.decode(), gram, window))
+        structs = [_as_structs(list(map(winnowed, each(column)))) for column in columns]
+        return pa.StructArray.from_arrays(structs, names)
 
-    result_type = "hashes array<long>, positions array<int>"
+    result_type = ", ".join(f"`{name}` {_FINGERPRINT}" for name in names)
     function = arrow_function(rows.sparkSession, fingerprints, result_type)
-    texts = texts or {"fingerprint": "text"}
-    return rows.withColumns({name: function(utf8(text)) for name, text in texts.items()})
+    return with_fields(rows, function(*map(utf8, texts.values())))
 
 
 def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -104,6 +108,12 @@ def rightmost_minima(hashes: np.ndarray, window: int) -> np.ndarray:
     return starts + window - 1 - sliding_window_view(hashes, window)[starts, ::-1].argmin(axis=1)
 
 
+def _as_structs(chosen: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    hashes = pa.array([hashes for hashes, _ in chosen], pa.list_(pa.int64()))
+    positions = pa.array([positions for _, positions in chosen], pa.list_(pa.int32()))
+    return pa.StructArray.from_arrays([hashes, positions], ["hashes", "positions"])
+
+
 @cache
 def _powers(bits: int) -> tuple[np.ndarray, ...]:
     bases = _BASE, pow(_BASE, -1, 2**64)
