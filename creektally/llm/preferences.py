@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creektally.functions.numbers import or_zero
 from creektally.llm.columns import once, with_fields
 
 _MESSAGES = "array<struct<role:string,text:string>>"
-_MASK = "array<struct<start:int,end:int>>"
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
 
     Every row stays and is treated on its own. A null conversation has no turns, a null text is
     empty, and a null role is ``unknown``. Markers inside a role or text are broken by a space, so
-    that content cannot pose as a turn.
+    that content cannot pose as a turn. Input columns that have one of the new names are replaced.
     """
 
     def split(sides: Column) -> Column:
@@ -115,14 +115,28 @@ def _rendered(messages: Column, template: ChatTemplate) -> Column:
 
 
 def _mask(messages: Column, template: ChatTemplate) -> Column:
-    def state(position: Column, mask: Column) -> Column:
-        return F.struct(position.alias("position"), mask.alias("mask"))
+    def trained_length(message: Column) -> Column:
+        return F.length(message["text"]) + len(template.closing)
 
-    def advance(before: Column, message: Column) -> Column:
-        start = before["position"] + F.length(_header(message, template))
-        end = start + F.length(message["text"]) + len(template.closing)
-        extended = F.array_append(before["mask"], F.struct(start.alias("start"), end.alias("end")))
-        mask = F.when(message["role"] == template.trained_role, extended).otherwise(before["mask"])
-        return state(end + len(template.between), mask)
+    def whole_length(message: Column) -> Column:
+        around = F.length(_header(message, template)) + len(template.between)
+        return around + trained_length(message)
 
-    return F.aggregate(messages, state(F.lit(0), F.array().cast(_MASK)), advance)["mask"]
+    def span(message: Column, turn_end: Column) -> Column:
+        end = turn_end - len(template.between)
+        bounds = F.struct((end - trained_length(message)).alias("start"), end.alias("end"))
+        return F.when(message["role"] == template.trained_role, bounds)
+
+    turn_ends = _running_sums(F.transform(messages, whole_length), F.size(messages))
+    return F.array_compact(F.zip_with(messages, turn_ends, span))
+
+
+def _running_sums(numbers: Column, count: Column) -> Column:
+    """Each pass adds the entry twice as far back, so the array is copied only a few times."""
+
+    def add_earlier(sums: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, index: own + or_zero(F.get(sums, index - reach)))
+
+    powers = F.sequence(F.lit(0), F.log2(F.greatest(count, F.lit(1))).cast("int"))
+    return F.aggregate(powers, numbers, add_earlier)

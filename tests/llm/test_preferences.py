@@ -1,6 +1,7 @@
 """Preference formatting against plain string handling. All chat turns are made up."""
 
 import random
+import time
 from os.path import commonprefix
 
 import pytest
@@ -9,11 +10,11 @@ from creektally.llm.preferences import ChatTemplate, format_preferences, gather_
 from tests.comparing import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import dicts_of, prose
+from tests.llm.tries import TURNS, conversations_in
 from tests.records import table_of
 
 MESSAGES = "array<struct<role: string, text: string>>"
 PAIRS = f"chosen {MESSAGES}, rejected {MESSAGES}"
-TURNS = "conv_id long, turn long, role string, text string"
 
 
 def filled(turns):
@@ -26,6 +27,18 @@ def rendered(turns, t):
     return "".join(t.opening + role + t.after_role + text + ending for role, text in turns)
 
 
+def assert_formatted(formatted, pairs, template):
+    for pair, row in zip(pairs, dicts_of(formatted), strict=True):
+        sides = dict(zip(("chosen", "rejected"), map(filled, pair)))
+        prefix = commonprefix(list(sides.values()))
+        assert (row["prompt"], row["prompt_turns"]) == (rendered(prefix, template), len(prefix))
+        for side, whole in sides.items():
+            completion, rest = row[f"{side}_completion"], whole[len(prefix) :]
+            assert row["prompt"] + completion == rendered(whole, template)
+            trained = [completion[span["start"] : span["end"]] for span in row[f"{side}_mask"]]
+            assert trained == [t + template.closing for r, t in rest if r == template.trained_role]
+
+
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("### ", ": ", "🔚", "", "user")])
 def test_random_pairs(spark, template):
     draw = random.Random(1)
@@ -35,16 +48,25 @@ def test_random_pairs(spark, template):
         shared = draw.choices(turns, k=draw.randrange(4))
         pairs.append(tuple(shared + draw.choices(turns, k=draw.randrange(4)) for _ in range(2)))
 
-    formatted = dicts_of(format_preferences(table_of(spark, pairs, PAIRS), template))
-    for pair, row in zip(pairs, formatted, strict=True):
-        sides = dict(zip(("chosen", "rejected"), map(filled, pair)))
-        prefix = commonprefix(list(sides.values()))
-        assert (row["prompt"], row["prompt_turns"]) == (rendered(prefix, template), len(prefix))
-        for side, whole in sides.items():
-            completion, rest = row[f"{side}_completion"], whole[len(prefix) :]
-            assert row["prompt"] + completion == rendered(whole, template)
-            trained = [completion[span["start"] : span["end"]] for span in row[f"{side}_mask"]]
-            assert trained == [t + template.closing for r, t in rest if r == template.trained_role]
+    assert_formatted(format_preferences(table_of(spark, pairs, PAIRS), template), pairs, template)
+
+
+def test_a_conversation_of_very_many_turns(spark):
+    turns = [("user", "é"), ("assistant", "yes")] * 100_000
+    pairs = [(turns, [turns[0], ("assistant", "no"), *turns])]
+    started = time.perf_counter()
+    assert_formatted(format_preferences(table_of(spark, pairs, PAIRS)), pairs, ChatTemplate())
+    # Copying the masks at every turn would take many minutes.
+    assert time.perf_counter() - started < 120
+
+
+def test_the_sample_against_itself_without_its_fourth_turn(spark, sample_folder):
+    stored = conversations_in(map(dict.values, corpora.stored(sample_folder, "conversations")))
+    gathered = gather_conversations(spark.read.parquet(f"{sample_folder}/conversations.parquet"))
+    shortened = "filter(messages, (turn, index) -> index != 3) AS rejected"
+    formatted = format_preferences(gathered.selectExpr("conv_id", "messages AS chosen", shortened))
+    pairs = [(turns, turns[:3] + turns[4:]) for _, turns in sorted(stored.items())]
+    assert_formatted(formatted.orderBy("conv_id"), pairs, ChatTemplate())
 
 
 def test_statuses_with_clashing_columns(spark):
