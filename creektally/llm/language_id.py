@@ -36,10 +36,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` rows.
 
-    The languages take turns to give their text with the least hash, so copies count once, the order
-    of rows does not matter, and a corpus within the bound is used in full. The executors draw the
-    training windows from anywhere in those texts. Rows without a language or without a letter teach
-    nothing. The defaults suit a handful of languages; raise all three for more.
+    The languages give about equally many of their texts with the least hashes. So copies count
+    once, the order of rows does not matter, and a corpus within the bound is used in full. The
+    executors draw the training windows from anywhere in those texts. Rows without a language or a
+    letter teach nothing. The defaults suit a handful of languages; raise all three for more.
     """
     examples = defaultdict(list)
     with releasing_working_tables():
@@ -110,18 +110,13 @@ def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
     )
     draws = materialize(named.select("lang", "draw").distinct())
     counted = with_group_totals(draws, ["lang"], F.count("*").alias("texts"), spread_by="draw")
-    # Hashes are spread evenly, so a language's least ones are found without ranking all of them.
-    likely_turn = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts")
-    language = Window.partitionBy("lang")
-    chosen = materialize(
-        counted.where(likely_turn < 2 * max_examples + 100)
-        .withColumn("turn", F.row_number().over(language.orderBy("draw")))
-        .orderBy("turn", "draw", "lang")
-        .limit(max_examples)
-    )
-    languages = max(1, chosen.where("turn = 1").count())
-    share = 1 / (languages * F.count("*").over(language))
-    shares = F.broadcast(chosen.select("lang", "draw", share.alias("share")))
+    # Hashes are spread evenly, so a text's rank in its language is known closely without a sort.
+    turn = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts")
+    first = counted.orderBy(turn, "draw", "lang").limit(max_examples)
+    examples = F.count("*").over(Window.partitionBy("lang"))
+    chosen = materialize(first.select("lang", "draw", examples.alias("examples")))
+    share = 1 / (chosen.select("lang").distinct().count() * F.col("examples"))
+    shares = F.broadcast(chosen.withColumn("share", share))
     return named.join(shares, ["lang", "draw"]).dropDuplicates(["lang", "draw"])
 
 

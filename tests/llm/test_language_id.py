@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from creektally.llm import byte_cnn, language_id
 from creektally.llm.language_id import drop_unidentified, fit_language_model, identify_languages
@@ -123,10 +124,19 @@ def sample_of(spark, rows, max_examples):
 
 def test_the_sample_is_bounded_and_blind_to_order_and_copies(spark):
     sample = sample_of(spark, [*EXAMPLES, ("rare", "rare")], 19)
-    assert sorted(Counter(lang for _, lang in sample).values()) == [1, 6, 6, 6]
+    assert len(sample) == 19 and len({lang for _, lang in sample}) == 4
     assert sample_of(spark, [("rare", "rare"), *EXAMPLES[::-1], *EXAMPLES[:1] * 99], 19) == sample
 
 
+def test_languages_give_equally_many_of_their_least_hashes(spark):
+    labelled = spark.range(30_000).selectExpr("concat('w', id) text", "string(id % 10 = 0) lang")
+    hashed = sorted(rows_of(labelled.select("lang", F.xxhash64("text"))))
+    chosen = sorted(rows_of(language_id._sample(labelled, 2_000).select("lang", "draw")))
+    for language, count in Counter(lang for lang, _ in chosen).items():
+        least = [row for row in hashed if row[0] == language][:count]
+        assert 900 < count < 1_100 and set(least) <= set(chosen)
+
+
 def test_a_corpus_within_the_bound_is_used_in_full_whatever_its_languages(spark):
     rows = [*EXAMPLES, *(("word", f"language {n}") for n in range(1_100))]
     assert sample_of(spark, rows, len(rows)) == sorted(rows)
