@@ -7,9 +7,10 @@ from xml.etree import ElementTree
 import pytest
 
 from creektally.cli import main
-from creektally.plans.open_data import publish_open_data
+from creektally.plans.open_data import occurrences, publish_open_data, withheld
+from creektally.plans.visits import load_visits
 from creektally.sources.datasets import read_dataset
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, settings
 from tests.records import find, observer, point, sighting, survey, write_folder
 
 CREEK = ' Ål, "upper"\r\nfork\\'
@@ -98,3 +99,19 @@ def test_what_is_withheld_is_listed_outside_the_archive(spark, out):
 def test_a_published_archive_is_never_written_over(spark, out):
     with pytest.raises(FileExistsError):
         publish_open_data(spark, str(out.parent), str(out))
+
+
+def test_a_bulk_upload_is_split_without_any_tuning(spark, tmp_path, untuned):
+    parents = [f"s{n}" for n in range(300)]
+    records = {"live_fish": [sighting(parent) for parent in parents + parents[:1] * 5_000]}
+    folder = write_folder(tmp_path, surveys=list(map(survey, parents)), **records)
+    skewed_from = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, skewed_from):
+        visits, live_fish, carcasses = load_visits(spark, folder, "live_fish", "carcasses")
+        for build in (occurrences, withheld):
+            rows = build(visits, live_fish.repartition(4), carcasses, ["Chum"])
+            rows.collect()
+            assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
