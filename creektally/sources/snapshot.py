@@ -30,8 +30,7 @@ class Snapshot(NamedTuple):
 
     def declared(self) -> "Snapshot":
         """The layers without any extra columns."""
-        columns = (schema.names for schema in schemas.LAYERS.values())
-        return self._make(layer.selectExpr(*names) for layer, names in zip(self, columns))
+        return self._make(map(_declared, schemas.LAYERS, self))
 
     def with_decoded_times(self) -> "Snapshot":
         """The layers with the carcasses' epoch milliseconds as UTC timestamps."""
@@ -56,8 +55,7 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_all(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The declared columns of several tables, checked as ``read_verified`` does."""
-    tables = read_verified(spark, folder, *names)
-    return [table.selectExpr(*schemas.TABLES[name].names) for name, table in zip(names, tables)]
+    return list(map(_declared, names, read_verified(spark, folder, *names)))
 
 
 def read_verified(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -83,6 +81,11 @@ def write_snapshot(snapshot: Snapshot, folder: str) -> None:
     write_bundle({table_file(name): rows for name, rows in snapshot.layers().items()}, folder)
 
 
+def _declared(name: str, table: DataFrame) -> DataFrame:
+    columns = schemas.TABLES[name].names
+    return table if table.columns == columns else table.selectExpr(*columns)
+
+
 def _open_in_utc(spark: SparkSession, path: str) -> DataFrame | None:
     if (stored := stored_schema(spark, path)) is None:
         return None
