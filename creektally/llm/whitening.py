@@ -231,7 +231,9 @@ def _scatter(blocks: VectorBlocks) -> np.ndarray:
     left = _in_lanes(blocks, row="block", lane=f"block % {lanes}")
     right = _in_lanes(blocks, row="block", lane=f"block div {lanes} % {lanes}")
     first_entry = F.expr(f"(row % {strips} * {strips} + column % {strips}) * {width**2}")
-    summed = _summed(_cells(left.transpose().multiply(right)), first_entry)
+    parts = _cells(left.transpose().multiply(right))
+    summed = _summed(parts, first_entry)
+    parts.rdd.cleanShuffleDependencies(blocking=True)
     grid = summed.reshape(strips, strips, width, width)
     whole = np.block([[part.T for part in row] for row in grid])
     return whole[: len(blocks.centre), : len(blocks.centre)]
