@@ -50,7 +50,8 @@ def lookup(
     join = join_on if match_nulls else DataFrame.join
     if is_small(table) or is_small(rows):
         return join(rows, table, list(keys), how)
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    fields = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).cast(fields[key].dataType) for key in keys))
     counts = table.select(key_hash, row_counts) if row_counts else rows.groupBy(key_hash).count()
     if not (hot := _hot_key_hashes(counts)):
         return join(rows, table, list(keys), how)

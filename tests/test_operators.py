@@ -88,6 +88,12 @@ def test_a_lookup_spreads_hot_and_null_keys_over_the_tasks(lopsided, as_if_large
     assert largest_share(joins.lookup(rows, table, ["k"], "left", spread_by="id")) < 0.4
 
 
+def test_a_hot_struct_key_may_allow_nulls_on_one_side_only(values, as_if_large):
+    rows = values("n, id", ", ".join(f"(1, {n})" for n in range(9))).selectExpr("struct(n) k", "id")
+    table = values("n, value", "(1, 'a'), (NULL, 'b')").selectExpr("struct(n) k", "value")
+    assert_same_rows(joins.lookup(rows, table, ["k"], spread_by="id"), rows.join(table, "k"))
+
+
 def test_a_key_gets_no_more_salts_than_its_rows_can_use(spark, lopsided):
     with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
         by_salts = joins._hot_key_hashes(lopsided[0].groupBy(F.xxhash64("k")).count())
