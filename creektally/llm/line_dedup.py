@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from creektally.execution import materialize, release
 from creektally.llm.columns import document_key, once, revise_texts, spare_name, with_fields
 from creektally.llm.key_filter import possible_matches, sparse_left_join
+from creektally.llm.remnants import copies_of_lenders
 from creektally.operators.joins import lookup
 
 _PADDING = " \t\r"
 _SPANS = "array<struct<start:int,end:int>>"
 
 
-def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, window_lines: int = 3, copy_similarity: float | None = None
+) -> DataFrame:
     """Cut from ``text`` every line that is covered by a later occurrence of a window.
 
     A window is ``window_lines`` consecutive lines, compared without outer spaces, tabs and carriage
@@ -25,34 +28,43 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     few lines for a window is unchanged; null stays null and has no lines. Rows that repeat both id
     and text are one document and get the same result. Input columns that have one of the three
     names are replaced.
+
+    With ``copy_similarity``, a document loses all its lines if its five-word shingles are at least
+    that similar to those of an earlier one that a window of it came from. See ``remnants``.
     """
     if window_lines < 1:
         raise ValueError("A window needs at least one line")
     key, spans = spare_name(documents, "_document"), spare_name(documents, "_spans")
-    repeats = _repeated_spans(documents, window_lines).toDF(key, spans)
+    repeats = _repeated_spans(documents, window_lines, copy_similarity).toDF(key, spans)
     marked = sparse_left_join(documents.withColumn(key, document_key()), repeats, key)
     removed = F.coalesce(spans, F.array().cast(_SPANS))
     return with_fields(marked, once(_lines(), lambda lines: _cut(lines, removed))).drop(key, spans)
 
 
 def drop_repeated_lines(
-    documents: DataFrame, window_lines: int = 3, min_share: float = 0.0
+    documents: DataFrame,
+    window_lines: int = 3,
+    min_share: float = 0.0,
+    copy_similarity: float | None = None,
 ) -> DataFrame:
     """The documents with their own columns and cut texts, less those that the cut leaves blank.
 
-    A document that keeps less than ``min_share`` of its characters was a near copy, and goes too.
+    A document that keeps less than ``min_share`` of its characters goes too.
     """
 
     def cut(rows: DataFrame) -> DataFrame:
-        shortened = remove_repeated_lines(rows.withColumn("before", F.length("text")), window_lines)
+        sized = rows.withColumn("before", F.length("text"))
+        shortened = remove_repeated_lines(sized, window_lines, copy_similarity)
         enough = F.col("text").rlike(r"\S") & (F.length("text") >= min_share * F.col("before"))
         return shortened.where((F.col("n_removed") == 0) | enough)
 
     return revise_texts(documents, cut)
 
 
-def _repeated_spans(documents: DataFrame, window_lines: int) -> DataFrame:
-    """Per document that repeats anything, the ranges of lines to remove."""
+def _repeated_spans(
+    documents: DataFrame, window_lines: int, copy_similarity: float | None
+) -> DataFrame:
+    """Per document that repeats anything, the ranges of lines to remove. A null end is the last."""
     hashed = once(_filled_lines(), lambda lines: _windows(lines, window_lines))
     windows = materialize(documents.select(document_key().alias("document"), F.inline(hashed)))
     place = F.struct("document", "start")
@@ -65,10 +77,23 @@ def _repeated_spans(documents: DataFrame, window_lines: int) -> DataFrame:
     matched = lookup(suspects, repeated, ["window"], spread_by=place, row_counts="occurrences")
     # A document has fewer windows than lines, so this list is no larger than its text.
     covered = F.array_sort(F.collect_set(F.struct("start", "end")))
-    later = matched.where(place != F.col("first")).groupBy("document").agg(covered.alias("covered"))
-    spans = materialize(later.select("document", once(F.col("covered"), _merged).alias("spans")))
+    gathered = [covered.alias("spans")]
+    if copy_similarity is not None:
+        gathered.append(F.collect_set("first.document").alias("lenders"))
+    later = matched.where(place != F.col("first")).groupBy("document").agg(*gathered)
+    spans = materialize(later.withColumn("spans", once(F.col("spans"), _merged)))
     release(windows, repeated)
-    return spans
+    return spans if copy_similarity is None else _whole_if_copied(spans, documents, copy_similarity)
+
+
+def _whole_if_copied(spans: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
+    """A lender of the same text is the document itself, or else has covered all of it already."""
+    lent = spans.select("document", F.explode("lenders").alias("lender"))
+    loans = lent.where("lender.text_hash != document.text_hash")
+    everything = F.array(F.struct(F.lit(0), F.lit(None))).cast(_SPANS)
+    copies = copies_of_lenders(documents, loans, similarity).withColumn("everything", everything)
+    marked = spans.join(copies, "document", "left")
+    return materialize(marked.select("document", F.coalesce("everything", "spans").alias("spans")))
 
 
 def _lines() -> Column:
@@ -108,8 +133,12 @@ def _merged(spans: Column) -> Column:
     return F.arrays_zip(opening["start"], closing["end"]).cast(_SPANS)
 
 
-def _cut(lines: Column, removed: Column) -> Column:
+def _cut(lines: Column, spans: Column) -> Column:
+    def closed(span: Column) -> Column:
+        return span.withField("end", F.coalesce(span["end"], n_lines))
+
     n_lines = F.coalesce(F.array_size(lines), F.lit(0))
+    removed = F.transform(spans, closed)
     between = F.zip_with(
         F.array_prepend(removed["end"], 0),
         F.array_append(removed["start"], n_lines),
