@@ -34,13 +34,14 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of three lines that occurred before, and drop what keeps under a fifth.
+    """Cut the runs of three lines that occurred before, and leave no remnants of near copies.
 
-    Such a document was a near copy, and its remains would no longer be recognized as one. A run
-    stays at the smallest id, with null ids last and ties decided by a hash of the text. Repeated
-    rows get the same cut. Null and empty texts stay as they are.
+    A document goes whole if it keeps under a fifth, or is a near copy of one that a run came from,
+    since the next stage would not recognize its remains. A run stays at the smallest id, with null
+    ids last and ties decided by a hash of the text. Repeated rows get the same cut. Null and empty
+    texts stay as they are.
     """
-    cut = drop_repeated_lines(docs, window_lines=3, min_share=0.2)
+    cut = drop_repeated_lines(docs, window_lines=3, min_share=0.2, copy_similarity=0.8)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
