@@ -29,6 +29,7 @@ def corpus_folder(folder, texts):
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     footer = "\n".join(in_language("up", 20, 800 + n) for n in range(3))
     lines = [in_language("up", 12, 700 + n) for n in range(20)]
+    paragraphs = [in_language("up", 40, 750 + n) for n in range(6)]
     names = list(corpora.LANGUAGES) * 10
     texts = {n: (in_language(name, 120, n), name) for n, name in enumerate(names)}
     planted = {
@@ -41,6 +42,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         52: footer,
         53: "\n".join(lines),
         54: "\n".join([*lines[:9], f"{lines[9]} abc", *lines[10:]]),
+        55: "\n".join(paragraphs),
+        56: "\n".join([*paragraphs[:3], f"{paragraphs[3]} abc", *paragraphs[4:]]),
         60: texts[0][0],
         61: texts[0][0] + " abc",
         70: f"{in_language('up', 50, 70)} {ITEM.upper()}",
@@ -50,7 +53,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     docs = corpora.with_clashes(spark.read.parquet(f"{folder}/documents.parquet"), *clashes)
 
     remaining = {*texts, *planted}
-    catches = [{40, 41, 42, 43}, {52, 54}, {60, 61}, {70}]
+    catches = [{40, 41, 42, 43}, {52, 54, 56}, {60, 61}, {70}]
     for (_, stage), caught in zip(corpus_pipeline.STAGES, catches):
         result = materialize(stage(spark, docs, folder))
         rows = {row["doc_id"]: row for row in dicts_of(result)}
